@@ -8,9 +8,10 @@ Queries and targets have ``lon`` and ``lat`` columns, which are null in a row wi
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriometer.functions import sphere
@@ -77,26 +78,47 @@ def nearest(
     return found.where("NOT _open").selectExpr(*answers).union(searched.fillna({"position": 1}).selectExpr(*answers))
 
 
-def aggregate_within(
-    queries: DataFrame, targets: DataFrame, radius_m: float, measures: Mapping[str, str]
-) -> DataFrame:
-    """Add to each of the distinct ``queries`` the measures of the targets ``radius_m`` or less away.
+@dataclass(frozen=True)
+class RadiusIndex:
+    """Targets prepared for totals within one radius. Build it once for any number of query tables."""
 
-    ``measures`` maps columns of the targets to ``"sum"``, ``"min"`` or ``"max"``. They are null where no target
-    is in reach. Targets at one position are combined first, and pairs are aggregated as they are found.
-    """
-    aggregates = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in measures.items()]
-    combined = _as_targets(targets).groupBy("target_lon", "target_lat").agg(*aggregates)
-    targets, counts = materialize_with(combined, sites="count(1)")
-    cells, any_crowded = _targets_by_cell(targets, radius_m)
-    grouped = _pairs(queries, cells, radius_m).groupBy(*queries.columns)
-    if not any_crowded:
-        return grouped.agg(*aggregates)
-    found = materialize(grouped.agg(*aggregates, F.expr("count_if(_crowded) > 0 AS _open")))
-    crowded = found.where("_open").select(*queries.columns)
-    tree = SiteTree.of(targets, counts["sites"], measures)
-    totals = tree.aggregate_within(crowded.select("lon", "lat").distinct(), _limit(radius_m))
-    return found.where("NOT _open").drop("_open").unionByName(lookup_join(crowded, totals, ["lon", "lat"], "left"))
+    cells: Lookup
+    tree: SiteTree | None
+    radius_m: float
+    measures: Mapping[str, str]
+
+    @classmethod
+    def of(cls, targets: DataFrame, radius_m: float, measures: Mapping[str, str]) -> RadiusIndex:
+        """``measures`` maps columns of the targets to ``"sum"``, ``"min"`` or ``"max"``."""
+        combined = _as_targets(targets).groupBy("target_lon", "target_lat").agg(*_aggregates(measures))
+        targets, counts = materialize_with(combined, sites="count(1)")
+        cells, any_crowded = _targets_by_cell(targets, radius_m)
+        return cls(cells, SiteTree.of(targets, counts["sites"], measures) if any_crowded else None, radius_m, measures)
+
+    def aggregate(self, queries: DataFrame) -> DataFrame:
+        """Add to each of the distinct ``queries`` the measures of the targets in reach; null if there are none."""
+        grouped = _pairs(queries, self.cells, self.radius_m).groupBy(*queries.columns)
+        if self.tree is None:
+            return grouped.agg(*_aggregates(self.measures))
+        found = materialize(grouped.agg(*_aggregates(self.measures), F.expr("count_if(_crowded) > 0 AS _open")))
+        crowded = found.where("_open").select(*queries.columns)
+        totals = self.tree.aggregate_within(crowded.select("lon", "lat").distinct(), _limit(self.radius_m))
+        return found.where("NOT _open").drop("_open").unionByName(lookup_join(crowded, totals, ["lon", "lat"], "left"))
+
+
+def aggregate_within(queries: DataFrame, targets: DataFrame, radius_m: float, measures: Mapping[str, str]) -> DataFrame:
+    """Add to each of the distinct ``queries`` the ``measures`` of the targets ``radius_m`` or less away."""
+    return RadiusIndex.of(targets, radius_m, measures).aggregate(queries)
+
+
+def beyond_reach(targets: DataFrame, radius_m: float) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps those of the distinct queries that have no target within ``radius_m``."""
+    index = RadiusIndex.of(targets.selectExpr("lon", "lat", "true AS _reached"), radius_m, {"_reached": "max"})
+    return lambda queries: index.aggregate(queries).where("_reached IS NULL").drop("_reached")
+
+
+def _aggregates(measures: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in measures.items()]
 
 
 def _as_targets(targets: DataFrame) -> DataFrame:

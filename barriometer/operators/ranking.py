@@ -1,14 +1,14 @@
 """Positions, running totals and ranks over groups of any size.
 
 A window puts each group into one task, and a ranking of a whole table into a single one. Here the rows are
-range-partitioned instead, so a large group spans many tasks, and each task is told what came before it.
+range-partitioned first, so a large group spans many ranges, and each range is told what lies around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriometer.runtime import materialize
@@ -18,21 +18,49 @@ def with_position(
     df: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
     """Number the rows of each group from 1. ``order`` should leave no ties."""
-    ranges = _sorted_ranges(df, order, within)
-    starts = _totals_before(ranges, within, {"_before": "1"}, F.expr("min(_row) AS _first_row"))
-    numbered = _attach(ranges, starts, within).withColumn(name, F.expr("_before + _row - _first_row + 1"))
-    return numbered.drop("_range", "_row", "_before", "_first_row")
+    return with_running_totals(df, order, within, {name: "1L"})
 
 
 def with_running_totals(
-    df: DataFrame, order: Sequence[Column | str], within: Sequence[str], totals: Mapping[str, str]
+    df: DataFrame,
+    order: Sequence[Column | str],
+    within: Sequence[str],
+    totals: Mapping[str, str],
+    following: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add a column per entry of ``totals``: the sum of its expression over the group's rows up to this one."""
-    ranges = _sorted_ranges(df, order, within)
-    starts = _totals_before(ranges, within, totals)
-    so_far = f"OVER (PARTITION BY {', '.join(['_range', *within])} ORDER BY _row ROWS UNBOUNDED PRECEDING)"
-    sums = {name: F.expr(f"{name} + sum({value}) {so_far}") for name, value in totals.items()}
-    return _attach(ranges, starts, within).withColumns(sums).drop("_range", "_row")
+    """Add a column per entry of ``totals``: the sum of its expression over the group's rows up to this one.
+
+    An entry of ``following`` adds the value that its expression, which is never null, has in the group's next row.
+    """
+    following = following or {}
+    # Range limits come from a sample, so the ranges are stored: a recomputation could choose other ones.
+    ranges = materialize(
+        df.repartitionByRange(*within, *order)
+        .sortWithinPartitions(*within, *order)
+        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
+        .selectExpr("*", f"struct({', '.join(within) or 0}) AS _group")
+    )
+    parts = ranges.groupBy("_group", "_range").agg(
+        *(F.expr(f"sum({value}) AS {name}") for name, value in totals.items()),
+        *(F.expr(f"min_by({value}, _row) AS {name}") for name, value in following.items()),
+    )
+    across = "PARTITION BY _group ORDER BY _range"
+    surroundings = parts.selectExpr(
+        "_group",
+        "_range",
+        "count(1) OVER (PARTITION BY _group) AS _parts",
+        *(f"sum({name}) OVER ({across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS {name}" for name in totals),
+        *(f"lead({name}) OVER ({across}) AS {name}" for name in following),
+    )
+    # Only a range's first and last group can reach beyond it, so this has at most two rows per range.
+    split_groups = F.broadcast(surroundings.where("_parts > 1").drop("_parts"))
+    inside = "PARTITION BY _range, _group ORDER BY _row"
+    columns = {
+        **{name: f"coalesce({name}, 0) + sum({value}) OVER ({inside} ROWS UNBOUNDED PRECEDING)" for name, value in totals.items()},
+        **{name: f"coalesce(lead({value}) OVER ({inside}), {name})" for name, value in following.items()},
+    }
+    joined = ranges.join(split_groups, ["_group", "_range"], "left")
+    return joined.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop("_group", "_range", "_row")
 
 
 def value_ranks(df: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
@@ -46,27 +74,3 @@ def top_per_group(df: DataFrame, order: str, within: Sequence[str], limit: int,
     """The first ``limit`` rows of each group, numbered. Spark trims every group before the shuffle."""
     position = f"row_number() OVER (PARTITION BY {', '.join(within)} ORDER BY {order}) AS {name}"
     return df.selectExpr("*", position).where(f"{name} <= {limit}").withColumn(name, F.expr(f"bigint({name})"))
-
-
-def _sorted_ranges(df: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
-    """Range limits come from a sample, so the ranges are stored: a recomputation could choose other ones."""
-    ranges = df.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    return materialize(ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"))
-
-
-def _totals_before(ranges: DataFrame, within: Sequence[str], totals: Mapping[str, str], *more: Column) -> DataFrame:
-    """Per group and range, the totals of the group's earlier ranges. A group has at most one row per task."""
-    sums = ranges.groupBy(_group(within).alias("_group"), "_range").agg(
-        *(F.expr(f"sum({value}) AS {name}") for name, value in totals.items()), *more
-    )
-    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    return sums.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals})
-
-
-def _attach(ranges: DataFrame, starts: DataFrame, within: Sequence[str]) -> DataFrame:
-    return ranges.withColumn("_group", _group(within)).join(starts, ["_group", "_range"]).drop("_group")
-
-
-def _group(within: Sequence[str]) -> Column:
-    """The group as one value, which joins even where a key is null."""
-    return F.struct(*within) if within else F.expr("_range >= 0")

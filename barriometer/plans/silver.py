@@ -9,18 +9,19 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barriometer.functions.crs import WGS84, crs_of
+from barriometer.functions.crs import WGS84
 from barriometer.functions.rates import rate_per
 from barriometer.kernels.files import locate
 from barriometer.operators.geometry import encode_geometry, reproject
 from barriometer.operators.joins import union_all
 from barriometer.operators.names import with_match_name
 from barriometer.plans.territory import Territory
-from barriometer.runtime import concurrently, materialize, spread
+from barriometer.runtime import materialize, spread
 from barriometer.sources.parquet import read_table
 from barriometer.sources.versions import resolve
 
 LAYERS = ("health_centres", "schools", "social_centres", "housing")
+SHORT_NAMES = {"health_centres": "health", "schools": "schools", "social_centres": "social", "housing": "housing"}
 
 
 class Silver:
@@ -54,20 +55,16 @@ class Silver:
 
     def homes(self, *columns: str) -> DataFrame:
         """Each home once, with its ``objectid``, the given columns and ``geometry``. Repeated rows are copies."""
-        return self.table("housing", "objectid", *columns, "geometry").distinct()
+        return self.table("housing", *dict.fromkeys(["objectid", *columns, "geometry"])).distinct()
 
     def facility_counts(self) -> DataFrame:
         """The populated districts, with one column per layer that counts its rows inside the district."""
-        territory = self.territory
-
-        def count() -> DataFrame:
-            features = spread(self.facilities(epsg=crs_of(territory.pieces)))
-            counts = territory.index.count(features, by=["layer"])
-            return counts.groupBy("coddistrit").agg(
-                *(F.expr(f"sum(if(layer = '{layer}', facilities, 0)) AS {layer}") for layer in LAYERS)
-            )
-
-        counts, districts, _ = concurrently(self.spark, count, lambda: territory.populated, lambda: territory.index)
+        index, districts = self.territory.indexed_and_populated()
+        counts = (
+            index.count(spread(self.facilities(epsg=index.epsg)), by=["layer"])
+            .groupBy("coddistrit")
+            .agg(*(F.expr(f"sum(if(layer = '{layer}', facilities, 0)) AS {layer}") for layer in LAYERS))
+        )
         return materialize(districts.join(counts, "coddistrit", "left").fillna(0, list(LAYERS)))
 
     def indicators(self, *columns: str) -> DataFrame:

@@ -17,7 +17,7 @@ from barriometer.operators.dissolve import first_per_key, merged_geometry
 from barriometer.operators.names import join_by_name
 from barriometer.operators.overlay import touching_zones
 from barriometer.operators.shapes import Shapes
-from barriometer.runtime import materialize
+from barriometer.runtime import concurrently, materialize
 
 
 def _once(compute: Callable) -> property:
@@ -84,3 +84,7 @@ class Territory:
         """The codes ``a`` and ``b`` of each two districts that have a point in common, ``a`` being the lesser."""
         pairs = touching_zones(self.shapes, "a.coddistrit < b.coddistrit")
         return materialize(pairs.selectExpr("a.coddistrit AS a", "b.coddistrit AS b"))
+
+    def indexed_and_populated(self) -> tuple[ZoneIndex, DataFrame]:
+        """:attr:`index` and :attr:`populated`, computed side by side."""
+        return tuple(concurrently(self.pieces.sparkSession, lambda: self.index, lambda: self.populated))

@@ -21,12 +21,15 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def for_each_partition(df: DataFrame, sink: Callable[..., None], **settings) -> None:
     """Hand the Arrow batches of each partition to ``sink``, on the executors."""
+    names = df.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sink(batches, **settings)
+        sink((batch.rename_columns(names) for batch in batches), **settings)
         return iter(())
 
-    df.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
+    # Columns travel under their numbers, because mapInArrow takes a dot in a name for a nested field.
+    numbered = df.toDF(*map(str, range(len(names))))
+    numbered.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
 
 
 def write_files(df: DataFrame, folder: str, segments: str, content: str) -> None:

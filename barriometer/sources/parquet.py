@@ -20,7 +20,7 @@ from barriometer.kernels.files import DATASET, locate, published, spread_map, wr
 from barriometer.operators.geometry import decode_geometry
 from barriometer.sources import geo_metadata
 from barriometer.sources.files import for_each_partition
-from barriometer.sources.versions import new_version, resolve
+from barriometer.sources.versions import new_version, resolve, versions
 
 _SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
 
@@ -59,6 +59,12 @@ def read_datasets(spark: SparkSession, folders: Sequence[str], schema: str) -> D
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
+def read_appended(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of all versions of a table to which each version adds a batch."""
+    folders = [version.folder for version in versions(spark, table)]
+    return spark.read.schema(read_table(spark, table).schema).parquet(*folders)
+
+
 def write_table(df: DataFrame, table: str, label: str = "", partition_by: Sequence[str] = ()) -> None:
     """Replace a plain Parquet table."""
     with new_version(df.sparkSession, table, label) as folder:

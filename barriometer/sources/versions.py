@@ -30,6 +30,10 @@ class Version:
     folder: str
     label: str
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
 
 @contextmanager
 def new_version(spark: SparkSession, table: str, label: str = "") -> Iterator[str]:
