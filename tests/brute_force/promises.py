@@ -1,0 +1,261 @@
+"""Checks for the jobs whose result is not fixed row by row. Each takes the tables and the job's rows."""
+
+from __future__ import annotations
+
+import json
+import math
+import struct
+from collections import defaultdict
+from itertools import pairwise
+from statistics import fmean
+
+import numpy as np
+from pytest import approx
+
+from tests.brute_force import plane
+from tests.brute_force.base import LAYERS, fold, grouped
+from tests.brute_force.distances import home_distances
+from tests.brute_force.indicators import components, gold_health_centres, rates_by_layer
+
+
+def export_map_layer(tables, rows):
+    gold = {code: (name, count, people, rate) for code, name, people, count, rate in gold_health_centres(tables)}
+    assert sorted(row[0] for row in rows) == sorted(gold)
+    labels = ["Distrito:", "Hospitales:", "Población 2024:", "Hospitales por 10k hab.:"]
+    for code, text, *values, area in rows:
+        feature = json.loads(text)
+        geometry = feature.pop("geometry")
+        assert feature == {"type": "Feature", "id": code, "properties": dict(zip(labels, gold[code]))}
+        assert tuple(values) == gold[code]
+        if not tables.map.districts[code].shape:
+            assert geometry is None and area is None
+            continue
+        shape = {"Polygon": [geometry["coordinates"]], "MultiPolygon": geometry["coordinates"]}[geometry["type"]]
+        assert all(ring[0] == ring[-1] for polygon in shape for ring in polygon)
+        assert [area, plane.plain_area(shape)] == approx([plane.area(tables.cover(code))] * 2, rel=1e-9, abs=0)
+
+
+def _douglas_peucker(ring, tolerance):
+    gaps = [plane.distance_to(np.array([[*ring[0], *ring[-1]]]), *position) for position in ring[1:-1]]
+    if max(gaps, default=0) <= tolerance:
+        return 2
+    split = int(np.argmax(gaps)) + 1
+    return _douglas_peucker(ring[: split + 1], tolerance) + _douglas_peucker(ring[split:], tolerance) - 1
+
+
+def simplify_district_borders(tables, rows):
+    pieces, allowed = {row.row_id: row for row in tables.rows("districts")}, 0
+    assert sorted(row[0] for row in rows) == sorted(pieces)
+    for row_id, code, rings, before, after, error, geometry in rows:
+        (kind, old), (new_kind, new) = (plane.parse_wkb(g, "Polygon") or (None, []) for g in (pieces[row_id].geometry, geometry))
+        assert (code, new_kind, list(map(len, new))) == (pieces[row_id].coddistrit, kind, list(map(len, old)))
+        assert (rings, before, after) == (sum(map(len, old)), len(plane.positions(old)), len(plane.positions(new)))
+        gaps = [0.0]
+        for ring, thin in zip(sum(old, []), sum(new, [])):
+            assert len(thin) >= 4 and (thin[0], thin[-1]) == (ring[0], ring[-1])
+            kept = [0]
+            for position in thin[1:-1]:
+                kept.append(ring.index(position, kept[-1] + 1))
+            for a, b in pairwise([*kept, len(ring) - 1]):
+                gaps += [plane.distance_to(np.array([[*ring[a], *ring[b]]]), *dropped) for dropped in ring[a + 1 : b]]
+            allowed += max(_douglas_peucker(ring, 0.0001), 4)
+        assert error == approx(max(gaps), abs=1e-12) and error <= 0.0001
+    assert sum(row[4] for row in rows) <= 1.02 * allowed
+
+
+def approx_district_counts(tables, rows):
+    points = [members[0] for row in tables.rows("housing") if len(members := plane.points_of(row.geometry)) == 1]
+    outlines = {code: plane.outline(tables.cover(code)) for code in tables.map.regions}
+    least, most = defaultdict(int), defaultdict(int)
+    for point, copies in grouped(points, tuple).items():
+        for code in tables.map.near(point * 2, 0.0003):
+            doubtful = plane.distance_to(outlines[code], *point) <= 0.0002
+            inside = tables.map.regions[code].contains([point])
+            least[code] += len(copies) * (inside and not doubtful)
+            most[code] += len(copies) * (inside or doubtful)
+    assert sorted(code for code, _ in rows) == sorted(tables.map.districts)
+    assert all(least[code] <= estimate <= most[code] for code, estimate in rows)
+
+
+def _by_town(tables, homes, overall):
+    groups = defaultdict(list, {("all", None): overall})
+    for home in homes:
+        for town in {tables.map.districts[code].town for code in tables.codes(home.geometry)}:
+            groups["town", town].append(home)
+    return groups
+
+
+def approx_distinct_sites(tables, rows):
+    assigned = [row for row in tables.rows("housing") if tables.codes(row.geometry)]
+    groups = _by_town(tables, assigned, assigned)
+    assert len(rows) == len(groups)
+    for level, town, count, *estimates in rows:
+        homes = groups.pop((level, town))
+        truths = len({plane.points_of(h.geometry)[0] for h in homes}), len({h.promotor_id for h in homes} - {None})
+        assert count == len(homes) and estimates == approx(truths, rel=0.05, abs=2)
+
+
+def approx_distance_quantiles(tables, rows):
+    known = home_distances(tables)
+    homes = [home for home in tables.homes if home.objectid in known]
+    groups = _by_town(tables, homes, homes)
+    assert len(rows) == len(groups)
+    for level, town, count, *estimates in rows:
+        gaps = np.array([known[home.objectid] for home in groups.pop((level, town))])
+        assert count == len(gaps)
+        for share, estimate in zip((0.5, 0.9, 0.99), estimates):
+            if not count:
+                assert estimate is None
+                continue
+            assert abs(gaps - estimate).min() < 1e-6
+            assert (gaps <= estimate + 1e-6).mean() >= share - 0.005 and (gaps < estimate - 1e-6).mean() <= share + 0.005
+
+
+def sample_map_points(tables, rows):
+    inside, drawn = tables.by_district(tables.homes), grouped(sorted(rows), lambda row: row[0])
+    assert drawn.keys() == inside.keys()
+    early = 0.0
+    for code, homes in inside.items():
+        ids, size = [home.objectid for home in homes], min(len(homes), 50)
+        _, slots, chosen, weights = zip(*drawn[code])
+        assert slots == tuple(range(1, size + 1)) and list(chosen) == sorted(set(chosen) & set(ids))
+        assert weights == approx([len(ids) / size] * size)
+        early += len(set(chosen) & set(ids[: len(ids) // 2])) - size * (len(ids) // 2) / len(ids)
+    assert abs(early) <= 2.5 * math.sqrt(len(rows))
+
+
+def expected_facility_counts(tables, rows):
+    """The fit is the best one if its logarithm is linear in the predictors and the residuals are orthogonal to them."""
+    used = {(row.layer, row.code): row for row in tables.inhabited if row.shape}
+    assert sorted(row[:3] for row in rows) == sorted((*key, row.facilities) for key, row in used.items())
+    for layer, group in grouped(rows, lambda row: row[0]).items():
+        counts, expected, ratios = (np.array([row[n] for row in group], float) for n in (2, 3, 4))
+        if not counts.any():
+            assert np.isnan(expected).all() and np.isnan(ratios).all()
+            continue
+        design = np.log([[math.e, used[layer, row[1]].population, plane.area(tables.cover(row[1]))] for row in group])
+        assert design @ np.linalg.lstsq(design, np.log(expected))[0] == approx(np.log(expected), abs=1e-8)
+        assert design.T @ expected == approx(design.T @ counts, rel=1e-9)
+        assert ratios == approx(counts / expected)
+
+
+def district_profiles(tables, rows):
+    rates = rates_by_layer(tables)
+    assert sorted(row[0] for row in rows) == sorted(rates["schools"])
+    if not rows:
+        return
+    logs = np.log1p([[rates[layer][row[0]] for layer in LAYERS] for row in rows])
+    points = (logs - logs.mean(axis=0)) / np.where(np.ptp(logs, axis=0) > 0, logs.std(axis=0), np.inf)
+    assert np.array([row[1:5] for row in rows]) == approx(points, abs=1e-9)
+    labels, different = np.array([row[5] for row in rows]), np.unique(points, axis=0)
+    k = min(5, len(different))
+    assert set(labels) == set(range(k))
+
+    def gaps_to_means(groups):
+        return np.linalg.norm(points[:, None] - [points[groups == n].mean(axis=0) for n in np.unique(groups)], axis=2)
+
+    own = gaps_to_means(labels)[np.arange(len(rows)), labels]
+    assert [row[6] for row in rows] == approx(own, abs=1e-9)
+    assert (own <= gaps_to_means(labels).min(axis=1) + 1e-12).mean() >= 0.99
+    for seed in range(20):
+        groups = np.linalg.norm(points[:, None] - np.random.default_rng(seed).choice(different, k, False), axis=2).argmin(axis=1)
+        for _ in range(100):
+            groups = gaps_to_means(groups).argmin(axis=1)
+        assert (own**2).sum() <= 1.15 * (gaps_to_means(groups).min(axis=1) ** 2).sum() + 1e-12
+
+
+def impute_school_regime(tables, rows):
+    regimes = ("PUBLICO", "PRIVADO", "CONCERTADO")
+    folded = {row.objectid: fold(row.regimen, True) for row in tables.rows("schools")}
+    assert sorted(row[:2] for row in rows) == [(school, label if label in regimes else None) for school, label in folded.items()]
+    labelled = [row for row in rows if row[1]]
+    for _, known, predicted, confidence, regime in rows:
+        assert regime == (known or predicted)
+        if len(labelled) > bool(known):
+            assert predicted in regimes and 1 / 3 - 1e-9 <= confidence <= 1
+        else:
+            assert predicted is None and confidence is None
+    if len(labelled) >= 1000:
+        accuracy = fmean(row[1] == row[2] for row in labelled)
+        assert accuracy >= 0.15 + max(fmean(row[1] == regime for row in labelled) for regime in regimes)
+        assert fmean(row[3] for row in labelled) == approx(accuracy, abs=0.05)
+
+
+def balanced_service_regions(tables, rows):
+    centres = tables.by_district(tables.rows("health_centres"))
+    expected = [(d.code, max(d.population, 0), len(centres[d.code])) for d in tables.districts]
+    assert sorted((row[0], *row[2:4]) for row in rows) == sorted(expected)
+    for region, members in grouped(rows, lambda row: row[1]).items():
+        codes = {row[0] for row in members}
+        people, count = sum(row[2] for row in members), sum(row[3] for row in members)
+        assert region == min(codes) and {row[4:] for row in members} == {(len(codes), people, count)}
+        assert len(list(components(codes, tables.neighbours.__getitem__))) == 1
+        if any(tables.neighbours[code] - codes for code in codes):
+            assert count > 0 and people >= 0.6 * 150_000
+
+
+def _varints(data):
+    number = shift = 0
+    for byte in data:
+        number, shift = number | (byte & 127) << shift, shift + 7
+        if byte < 128:
+            yield number
+            number = shift = 0
+
+
+def _message(data):
+    fields, stream = defaultdict(list), iter(data)
+    for key in _varints(stream):
+        value = 8 if key & 7 == 1 else next(_varints(stream))
+        fields[key >> 3].append(value if key & 7 == 0 else bytes(next(stream) for _ in range(value)))
+    return fields
+
+
+def _signed(number):
+    return (number >> 1) ^ -(number & 1)
+
+
+def read_tile(data):
+    """The layer name, properties and closed rings of each feature of a vector tile."""
+    readers = {1: bytes.decode, 3: lambda raw: struct.unpack("<d", raw)[0], 6: _signed}
+    for layer in map(_message, _message(data)[3]):
+        assert (layer[15], layer[5]) == ([2], [4096])
+        values = [readers[kind](raw) for value in layer[4] for kind, (raw,) in _message(value).items()]
+        for feature in map(_message, layer[2]):
+            assert feature[3] == [3]
+            tags, commands, rings, x, y = list(_varints(feature[2][0])), _varints(feature[4][0]), [], 0, 0
+            for command in commands:
+                rings += [[]] * (command & 7 == 1)
+                for _ in range((command >> 3) * (command & 7 != 7)):
+                    x, y = x + _signed(next(commands)), y + _signed(next(commands))
+                    rings[-1].append((x, y))
+            properties = {layer[3][key].decode(): values[value] for key, value in zip(tags[::2], tags[1::2])}
+            yield layer[1][0].decode(), properties, [ring + ring[:1] for ring in rings]
+
+
+def district_vector_tiles(tables, rows):
+    """Tiles carry the indicators, and at the closest zoom they draw each district where it is."""
+    described = defaultdict(dict)
+    for row in tables.indicators:
+        values = {"coddistrit": row.code, "nombre": row.name, "population": row.population}
+        values |= {row.layer: row.facilities, f"{row.layer}_per_10k": row.rate}
+        described[row.code] |= {key: value for key, value in values.items() if value is not None}
+    closest, seen = max((row[0] for row in rows), default=0), set()
+    for zoom, tile_x, tile_y, _, count, data in rows:
+        features, drawn = list(read_tile(data)), defaultdict(list)
+        assert len(features) == count
+        for _, properties, rings in features:
+            assert properties == described[properties["coddistrit"]]
+            turns = [sum(ax * by - bx * ay for (ax, ay), (bx, by) in pairwise(ring)) for ring in rings]
+            assert turns[0] > 0 > max(turns[1:], default=-1) and np.abs(np.concatenate(rings) - 2048).max() <= 2048 + 64
+            drawn[properties["coddistrit"]].append(rings)
+        if zoom < closest:
+            continue
+        seen |= drawn.keys()
+        for x, y in np.random.default_rng(tile_x + tile_y).uniform(0, 4096, (5, 2)):
+            lon = (tile_x + x / 4096) / 2**zoom * 360 - 180
+            lat = math.degrees(math.atan(math.sinh(math.pi * (1 - 2 * (tile_y + y / 4096) / 2**zoom))))
+            shown = {code for code, shape in drawn.items() if plane.Region(shape).contains([(x, y)])}
+            for code in shown ^ set(tables.map.containing([(lon, lat)])):
+                assert plane.distance_to(tables.map.regions[code].all_lines, lon, lat) < 360 / 4096 / 2**zoom
+    assert seen == tables.map.regions.keys()
