@@ -1,72 +1,69 @@
 """Reading Points and MultiPoints from WKB with built-in expressions only.
 
 Facility layers are by far the largest tables, so their geometry is decoded in generated code and never
-crosses to a Python worker. A member is handled as the 42 hex digits of its own WKB Point record.
+crosses to a Python worker. A *record* is the WKB of one point: byte order, type, x and y.
 """
 
 from __future__ import annotations
 
+import zlib
+
+RECORD_BYTES = 21
+
+_POINT_HEADERS = "(X'0101000000', X'0000000001')"
+_ONE_MEMBER_HEADERS = "(X'010400000001000000', X'000000000400000001')"
 _LITTLE_NAN = "(?!0{12}F0).{12}F.[7F]F"
 _BIG_NAN = "[7F]FF(?!0{13}).{13}"
-_EMPTY_MEMBER = (
-    f"0101000000(?=(?:.{{16}})?{_LITTLE_NAN}).{{32}}|0000000001(?=(?:.{{16}})?{_BIG_NAN}).{{32}}"
-)
-_MEMBER = "(?:0101000000|0000000001).{32}"
-_LOW_NIBBLES = 0x0F0F0F0F0F0F0F0F
+_EMPTY_RECORD = f"0101000000(?=(?:.{{16}})?{_LITTLE_NAN}).{{32}}|0000000001(?=(?:.{{16}})?{_BIG_NAN}).{{32}}"
+_RECORD = "(?:0101000000|0000000001).{32}"
 _IMPLICIT_BIT = 1 << 52
 
+# Spark cannot read a byte as a number, and going through hex text is several times slower than this: the top
+# eight bits of the CRC-32 of one byte differ for all 256 bytes, so they index a table of the byte values.
+_BYTES_BY_CHECKSUM = sorted(range(256), key=lambda value: zlib.crc32(bytes([value])))
+_BYTE_TABLE = f"CAST(split('{','.join(map(str, _BYTES_BY_CHECKSUM))}', ',') AS array<bigint>)"
+
 
 def kind(wkb: str) -> str:
     """``Point`` or ``MultiPoint``, even when empty; null for anything else."""
-    return f"CASE WHEN {_is_point(wkb)} THEN 'Point' WHEN {_is_multipoint(wkb)} THEN 'MultiPoint' END"
+    return f"if({records(wkb)} IS NULL, NULL, if(length({wkb}) = {RECORD_BYTES}, 'Point', 'MultiPoint'))"
 
 
 def may_have_several(wkb: str) -> str:
     """True if the value is longer than a one-member MultiPoint."""
-    return f"coalesce(length({wkb}) > 30, false)"
+    return f"coalesce(length({wkb}) > {9 + RECORD_BYTES}, false)"
 
 
-def members(wkb: str) -> str:
-    """The member records in stored order, without a MultiPoint's empty ones; null if unreadable."""
+def records(wkb: str) -> str:
+    """The members' records, one after the other; null if unreadable. Of several members, empty ones are left out."""
+    members = f"((length({wkb}) - 9) DIV {RECORD_BYTES})"
+    count = f"lpad(hex({members}), 8, '0')"
+    headers = f"'0000000004' || {count}, '0104000000' || regexp_replace({count}, '(..)(..)(..)(..)', '$4$3$2$1')"
+    found = f"regexp_extract_all(hex(substring({wkb}, 10)), '{_EMPTY_RECORD}|({_RECORD})', 1)"
     return f"""CASE
-        WHEN {_is_point(wkb)} THEN array(hex({wkb}))
-        WHEN {_is_multipoint(wkb)} THEN array_remove({_records(wkb)}, '')
-    END"""
-
-
-def ordinate_steps(member: str) -> list[dict[str, str]]:
-    """Successive projections that turn a member record into the doubles ``_x`` and ``_y``; NaN is null."""
-    little = f"startswith({member}, '01')"
-    digits = {"_x": f"substring({member}, 11, 16)", "_y": f"substring({member}, 27, 16)"}
-    return [
-        {name: f"bigint(conv(if({little}, reverse({d}), {d}), 16, -10))" for name, d in digits.items()},
-        {name: f"if({little}, {_swap_nibbles(name)}, {name})" for name in digits},
-        {name: _double_from_bits(name) for name in digits},
-    ]
-
-
-def _is_point(wkb: str) -> str:
-    return f"length({wkb}) = 21 AND substring({wkb}, 1, 5) IN (X'0101000000', X'0000000001')"
-
-
-def _is_multipoint(wkb: str) -> str:
-    """The header must announce exactly the point records that fill the rest of the value."""
-    count = f"hex(substring({wkb}, 6, 4))"
-    announced = f"""CASE substring({wkb}, 1, 5)
-        WHEN X'0104000000' THEN {_swap_nibbles(f"bigint(conv(reverse({count}), 16, 10))")}
-        WHEN X'0000000004' THEN bigint(conv({count}, 16, 10))
+        WHEN length({wkb}) = {RECORD_BYTES} AND substring({wkb}, 1, 5) IN {_POINT_HEADERS}
+        THEN {wkb}
+        WHEN length({wkb}) = {9 + RECORD_BYTES} AND substring({wkb}, 1, 9) IN {_ONE_MEMBER_HEADERS}
+            AND substring({wkb}, 10, 5) IN {_POINT_HEADERS}
+        THEN substring({wkb}, 10)
+        WHEN length({wkb}) % {RECORD_BYTES} = 9 AND hex(substring({wkb}, 1, 9)) IN ({headers}) AND size({found}) = {members}
+        THEN unhex(array_join({found}, ''))
     END"""
-    return f"length({wkb}) = 9 + 21 * {announced} AND length({wkb}) = 9 + 21L * size({_records(wkb)})"
 
 
-def _records(wkb: str) -> str:
-    """A MultiPoint's well-formed members, with an empty text in place of each empty one."""
-    return f"regexp_extract_all(hex(substring({wkb}, 10)), '{_EMPTY_MEMBER}|({_MEMBER})', 1)"
+def ordinate_steps(record: str) -> list[dict[str, str]]:
+    """Successive projections that turn a record into the doubles ``_x`` and ``_y``; NaN becomes null."""
 
+    def bits(first: int) -> str:
+        at = (f"if(_little, {first + place}, {first + 7 - place})" for place in range(8))
+        values = (f"_bytes[int(shiftright(crc32(substring({record}, {position}, 1)), 24))]" for position in at)
+        return " | ".join(f"shiftleft({value}, {8 * place})" for place, value in enumerate(values))
 
-def _swap_nibbles(bits: str) -> str:
-    """Reversing hex digits reverses the bytes and the two digits of each; this undoes the latter."""
-    return f"(shiftleft({bits} & {_LOW_NIBBLES}, 4) | (shiftrightunsigned({bits}, 4) & {_LOW_NIBBLES}))"
+    return [
+        {"_bytes": _BYTE_TABLE, "_little": f"substring({record}, 1, 1) = X'01'"},
+        {"_x_bits": bits(6), "_y_bits": bits(14)},
+        {"_x": _double_from_bits("_x_bits"), "_y": _double_from_bits("_y_bits")},
+    ]
 
 
 def _double_from_bits(bits: str) -> str:

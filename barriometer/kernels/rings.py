@@ -1,4 +1,4 @@
-"""Work along the rings of one geometry: linking an outline's edges into them, and thinning them out."""
+"""Work along the rings of polygons: measuring them, linking an outline's edges into them, and thinning them out."""
 
 from __future__ import annotations
 
@@ -9,11 +9,31 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from barriometer.kernels.wkb import from_arrow, to_arrow
+from barriometer.kernels.wkb import decode, from_arrow, owners, to_arrow
 
 Vertex = tuple[float, float]
 
 
+def list_rings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each distinct row's WKB ``geometry`` by a row per ring, with its ``signed_area`` and ``length``."""
+    for batch in batches:
+        rows = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+        shapes = decode(rows["geometry"], ("Polygon", "MultiPolygon")).field("parts")
+        rings = shapes.flatten().flatten()
+        polygon, ring = owners(shapes.flatten()), owners(rings)
+        x, y = (axis.to_numpy() - axis.to_numpy()[np.searchsorted(ring, ring)] for axis in rings.flatten().flatten())
+        # Every ring starts at the origin now, so the start of the next ring closes this one.
+        next_x, next_y = np.roll(x, -1), np.roll(y, -1)
+        columns = {
+            **{key: rows[key].take(owners(shapes)[polygon]) for key in batch.column_names if key != "geometry"},
+            "ring_no": np.arange(len(rings)) - np.searchsorted(polygon, polygon),
+            "ring": rings,
+            "signed_area": np.bincount(ring, x * next_y - next_x * y, len(rings)) / 2,
+            "length": np.bincount(ring, np.hypot(next_x - x, next_y - y), len(rings)).astype(float),
+        }
+        yield from pa.table(columns).to_batches()
+
+
 def link_outlines(outlines: pa.ListArray) -> pa.StructArray:
     """Turn each list of directed edges, which have the interior on their left, into a valid (Multi)Polygon."""
     edges = np.column_stack([field.to_numpy() for field in outlines.flatten().flatten()])

@@ -9,12 +9,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from barriometer.kernels.wkb import owners
+
 
 def self_crossing(geometries: pa.StructArray) -> pa.Array:
     """Per geometry, whether two non-adjacent segments of one of its closed rings share a point."""
     shapes = geometries.flatten()[1]
     rings = shapes.flatten().flatten()
-    ring = _owners(rings)
+    ring = owners(rings)
     x, y = (ordinate.to_numpy() for ordinate in rings.flatten().flatten())
     start = np.flatnonzero((ring[1:] == ring[:-1]) & ((x[1:] != x[:-1]) | (y[1:] != y[:-1])))
     ring, ends = ring[start], np.array([x[start], y[start], x[start + 1], y[start + 1]])
@@ -23,7 +25,7 @@ def self_crossing(geometries: pa.StructArray) -> pa.Array:
     a, b = a[apart], b[apart]
     first, second = _as_integers(np.array([ends[:, a], ends[:, b]]))[0]
     meet = _straddles(first, second) & _straddles(second, first)
-    crossed = _owners(shapes)[_owners(shapes.flatten())[ring[a[meet]]]]
+    crossed = owners(shapes)[owners(shapes.flatten())[ring[a[meet]]]]
     return pa.array(np.isin(np.arange(len(geometries)), crossed))
 
 
@@ -34,7 +36,7 @@ def outline_nodes(cells: pa.ListArray, level: pa.Array, cx: pa.Array, cy: pa.Arr
     the weight ``w`` that the edge has from there on in the outline of the union: 0 if it is not part of it.
     Where several edges run along each other, only the first carries the outline.
     """
-    cell = _owners(cells)
+    cell = owners(cells)
     *ends, weight = (field.to_numpy() for field in cells.flatten().flatten())
     ends = np.array(ends)
     exact, shift = _as_integers(ends)
@@ -136,8 +138,3 @@ def _as_integers(values: np.ndarray) -> tuple[np.ndarray, int]:
     lowest = int(exponent.min(initial=0))
     whole = np.ldexp(mantissa, 53).astype(np.int64).astype(object)
     return whole << (exponent - lowest).astype(object), 53 - lowest
-
-
-def _owners(lists: pa.ListArray) -> np.ndarray:
-    """For each flattened item, the position of its list."""
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())

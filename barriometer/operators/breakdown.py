@@ -31,10 +31,10 @@ def count_by_category(index: ZoneIndex, features: DataFrame, breakdowns: Sequenc
     One spatial join serves all breakdowns. Values are folded only after they have been counted, so once per
     zone and spelling. Null values count in the total alone.
     """
-    counts = index.count(features, [breakdown.attribute for breakdown in breakdowns])
-    total = "struct(string(NULL) AS attribute, string(NULL) AS value)"
     if not breakdowns:
-        return counts.selectExpr("*", "string(NULL) AS attribute", "string(NULL) AS category")
+        return index.count(features).selectExpr("*", "string(NULL) AS attribute", "string(NULL) AS category")
+    counts = index.tally(features, [breakdown.attribute for breakdown in breakdowns])
+    total = "struct(string(NULL) AS attribute, string(NULL) AS value)"
     values = [f"struct('{b.attribute}' AS attribute, string({b.attribute}) AS value)" for b in breakdowns]
     spellings = (
         counts.selectExpr(*index.keys, "facilities", f"inline(array({', '.join([total, *values])}))")

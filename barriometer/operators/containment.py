@@ -68,9 +68,14 @@ class ZoneIndex:
         return cls(Lookup.of(cells), shapes.keys, tuple(scope), shapes.levels, shapes.epsg)
 
     def count(self, features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The number of ``facilities`` per zone and value of the columns ``by``, where there are any.
+        """The number of ``facilities`` per zone and value of the columns ``by``, where there are any."""
+        return self.tally(features, by).groupBy(*self.keys, *by).agg(F.expr("sum(facilities) AS facilities"))
 
-        The features are scanned once, and only partial counts are shuffled if the index is broadcast.
+    def tally(self, features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Rows that add up to :meth:`count`: one for a group's single points, and one per MultiPoint of several.
+
+        Use it to save a shuffle where the rows are summed further, or where ``by`` identifies a feature. The
+        features are scanned once, and only partial counts are shuffled if the index is broadcast.
         """
         members = self.relate(features.select(*self.scope, *by, "geometry"))
         groups = members.groupBy(*self.keys, *by, "_members", F.expr("if(_members > 1, geometry, NULL)")).agg(
@@ -78,9 +83,8 @@ class ZoneIndex:
             F.expr(f"count_if(relation != {OUTSIDE}) AS covered"),
             F.expr("count_if(_member = 0) AS copies"),
         )
-        contained = "CASE WHEN _members = 1 THEN inside WHEN covered = copies * _members THEN copies END"
-        counts = groups.where("inside > 0").groupBy(*self.keys, *by).agg(F.expr(f"sum({contained}) AS facilities"))
-        return counts.where("facilities > 0")
+        contained = groups.where("inside > 0 AND (_members = 1 OR covered = copies * _members)")
+        return contained.selectExpr(*self.keys, *by, "if(_members = 1, inside, copies) AS facilities")
 
     def assign(self, features: DataFrame, how: str = "inner") -> DataFrame:
         """One row per feature and zone that contains it, with the zone's keys added.
@@ -95,23 +99,24 @@ class ZoneIndex:
         several = "coalesce(array_size(geometry.parts) > 1, false)"
         if is_encoded(features):
             several = point_wkb.may_have_several("geometry")
-        probes = self._probes(features.where(f"NOT {several}"))
-        single = lookup_join(probes, self.cells, [*self.scope, *_CELL], how, f"{_RELATION} = {INSIDE}")
+        single = self._join_cells(features.where(f"NOT {several}"), how, f"{_RELATION} = {INSIDE}")
         return single.drop(*_PROBE, "_solid", "_edges").unionByName(
             self._assign_by_geometry(features.where(several), how)
         )
 
     def relate(self, features: DataFrame) -> DataFrame:
         """Each member point with every zone that reaches its cell, and its ``relation`` to that zone."""
-        candidates = lookup_join(self._probes(features), self.cells, [*self.scope, *_CELL])
-        return candidates.selectExpr("* EXCEPT (_solid, _edges)", f"{_RELATION} AS relation")
+        return self._join_cells(features).selectExpr("* EXCEPT (_solid, _edges)", f"{_RELATION} AS relation")
 
     def _assign_by_geometry(self, features: DataFrame, how: str) -> DataFrame:
         distinct = features.select(*self.scope, "geometry").distinct().selectExpr("*", "geometry AS _shape")
-        matches = self.count(distinct, by=["_shape"]).drop("facilities")
+        matches = self.tally(distinct, by=["_shape"]).drop("facilities")
         keyed = features.selectExpr("*", "geometry AS _shape")
         return lookup_join(keyed, matches, [*self.scope, "_shape"], how).drop("_shape")
 
+    def _join_cells(self, features: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
+        return lookup_join(features, self.cells, [*self.scope, *_CELL], how, where, add_keys=self._probes)
+
     def _probes(self, features: DataFrame) -> DataFrame:
         """Member points with the cell they fall in, on each grid that is in use."""
         grids = ", ".join(f"struct({level} AS _level, {double(2.0**level)} AS _side)" for level in self.levels)

@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType
 
 from barriometer.functions import crs, point_wkb
 from barriometer.functions import geometry as geo
-from barriometer.functions.sql import let
+from barriometer.functions.sql import let, quoted
 from barriometer.kernels import wkb
 
 
@@ -77,22 +77,19 @@ def unproject_rows(df: DataFrame, epsg: str) -> DataFrame:
 def convert_points(df: DataFrame, x: str, y: str, source: int, target: int, into: tuple[str, str]) -> DataFrame:
     """Add the two columns ``into``: the position ``x``, ``y`` in another coordinate system."""
     steps, *ordinates = crs.conversion(x, y, source, target)
-    for name, sql in steps.items():
-        df = df.selectExpr("*", f"{sql} AS {name}")
-    return pinned(df, **dict(zip(into, ordinates))).drop(*steps)
+    return pinned(_project(df, [{name: sql} for name, sql in steps.items()]), **dict(zip(into, ordinates))).drop(*steps)
 
 
 def extract_lat_lon(df: DataFrame) -> DataFrame:
     """Replace the geometry by ``lat`` and ``lon``; they are null unless it is exactly one point."""
-    df = reproject(df)
     if is_encoded(df):
-        records = df.selectExpr("*", f"{point_wkb.members('geometry')} AS _records")
-        df = _decode_member(records.selectExpr("*", "if(size(_records) = 1, _records[0], NULL) AS _record"))
-        x, y = "_x", "_y"
+        lone = f"if(length(_records) = {point_wkb.RECORD_BYTES}, _records, NULL)"
+        steps = [{"_records": point_wkb.records("geometry")}, {"_record": lone}, *point_wkb.ordinate_steps("_record")]
     else:
-        x, y = (f"{geo.lone_position('geometry')}.{axis}" for axis in "xy")
-    located = pinned(df, lat=f"if({x} IS NULL, NULL, {y})", lon=f"if({y} IS NULL, NULL, {x})")
-    return located.drop("geometry", "_records", "_record", "_x", "_y")
+        steps = [{f"_{axis}": f"{geo.lone_position('geometry')}.{axis}" for axis in "xy"}]
+    both = ("if(_y IS NULL, NULL, _x)", "if(_x IS NULL, NULL, _y)")
+    located = convert_points(_project(df, steps), *both, crs.crs_of(df), crs.WGS84, into=("lon", "lat"))
+    return located.selectExpr(*(quoted(name) for name in df.columns if name != "geometry"), "lat", "lon")
 
 
 def explode_points(df: DataFrame, epsg: int) -> DataFrame:
@@ -102,23 +99,23 @@ def explode_points(df: DataFrame, epsg: int) -> DataFrame:
     null or empty ones too, keeps one row in which a coordinate is null.
     """
     if is_encoded(df):
-        records = point_wkb.members("geometry")
+        size = point_wkb.RECORD_BYTES
+        records, count = point_wkb.records("geometry"), f"int(length(_records) DIV {size})"
+        steps = [{"_record": f"substring(_records, _member * {size} + 1, {size})"}, *point_wkb.ordinate_steps("_record")]
     else:
-        records = f"if(geometry.kind IN {geo.POINTS}, {geo.vertices('geometry')}, NULL)"
-    members = df.selectExpr("*", f"{records} AS _records").selectExpr(
-        "*", "array_size(_records) AS _members", "posexplode_outer(_records) AS (_member, _record)"
+        records, count = f"if(geometry.kind IN {geo.POINTS}, {geo.vertices('geometry')}, NULL)", "array_size(_records)"
+        steps = [{f"_{axis}": f"_records[_member].{axis}" for axis in "xy"}]
+    members = _project(df, [{"_records": records}, {"_members": count}]).selectExpr(
+        "*", "posexplode_outer(array_repeat(true, _members)) AS (_member, _present)"
     )
-    if is_encoded(df):
-        members = _decode_member(members)
-    else:
-        members = members.selectExpr("*", "_record.x AS _x", "_record.y AS _y")
-    located = convert_points(members, "_x", "_y", crs.crs_of(df), epsg, into=("_px", "_py"))
-    return located.drop("_records", "_record", "_x", "_y")
+    located = convert_points(_project(members, steps), "_x", "_y", crs.crs_of(df), epsg, into=("_px", "_py"))
+    return located.selectExpr(*map(quoted, df.columns), "_members", "_member", "_px", "_py")
 
 
-def _decode_member(df: DataFrame) -> DataFrame:
-    for step in point_wkb.ordinate_steps("_record"):
-        df = df.withColumns({name: F.expr(sql) for name, sql in step.items()})
+def _project(df: DataFrame, steps: list[dict[str, str]]) -> DataFrame:
+    """Add columns step by step, so that each step can use those before it."""
+    for step in steps:
+        df = df.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
     return df
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -46,20 +46,26 @@ class Lookup:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: Lookup | DataFrame, on: Sequence[str], how: str = "inner", where: str = "true"
+    facts: DataFrame,
+    lookup: Lookup | DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    where: str = "true",
+    add_keys: Callable[[DataFrame], DataFrame] = lambda facts: facts,
 ) -> DataFrame:
     """Join ``facts`` to a table on equal columns ``on`` and a further condition ``where``.
 
     The table is broadcast if its measured size allows. Otherwise both sides are shuffled, and the facts of
     each hot key are salted over as many tasks as they need. ``how`` is inner, left, left_semi or left_anti.
+    If the facts' keys are costly to derive, pass that step as ``add_keys``, so that finding hot keys stays cheap.
     """
     if isinstance(lookup, DataFrame):
         lookup = Lookup.of(lookup)
     keys = list(on)
     if lookup.fits_broadcast:
-        table, strategy = lookup.table, "broadcast"
+        facts, table, strategy = add_keys(facts), lookup.table, "broadcast"
     else:
-        facts, table = _salted(facts, lookup.table, keys)
+        facts, table = _salted(add_keys(facts), lookup.table, keys, _hot_keys(facts, keys, add_keys))
         keys, strategy = [*keys, "_salt"], "merge"
     renamed = {key: f"_lookup_{number}" for number, key in enumerate(keys)}
     condition = " AND ".join([*(f"{quoted(key)} = {name}" for key, name in renamed.items()), f"({where})"])
@@ -83,15 +89,12 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def _salted(facts: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt`` to both sides. A sample only estimates how far to split each key; every row is joined.
-
-    The salt depends on a row's values and input split, not its position, so a retried task repeats it.
-    """
+def _hot_keys(facts: DataFrame, keys: list[str], add_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each ``_hot_key`` and how many ``_ways`` to split it. The sample only sizes the split; every row is joined."""
     rows_per_task = ROWS_PER_TASK.of(facts.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    hot_keys = materialize(
-        facts.sample(fraction, seed=0)
+    return materialize(
+        add_keys(facts.sample(fraction, seed=0))
         .groupBy(*keys)
         .agg(F.expr(f"int(ceil(count(1) / {fraction * rows_per_task})) AS _ways"))
         .where("_ways > 1")
@@ -100,6 +103,10 @@ def _salted(facts: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFr
         .select(F.struct(*keys).alias("_hot_key"), "_ways")
     )
 
+
+def _salted(facts: DataFrame, table: DataFrame, keys: list[str], hot_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both sides. It depends on a row's values and input split, so a retried task repeats it."""
+
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), "left")
         return marked.selectExpr("*", f"{salt} AS _salt").drop("_hot_key", "_ways")

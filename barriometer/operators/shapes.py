@@ -18,11 +18,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from barriometer.functions import geometry as geo
 from barriometer.functions.crs import crs_of
 from barriometer.functions.sql import finite
-from barriometer.operators.geometry import decode_geometry, pinned
+from barriometer.kernels.rings import list_rings
+from barriometer.operators.geometry import encode_geometry
 from barriometer.operators.joins import Lookup, lookup_join
 from barriometer.runtime import materialize_with, shuffle_partitions
 
@@ -34,6 +35,7 @@ _LEVEL_STEP = 4
 # A cell spans at least 2 ** -30 of its coordinates' magnitude, far above their floating-point error.
 _FINEST_RELATIVE_LEVEL = -30
 _SLACK = 2.0**-16
+_RING = "ring_no bigint, ring array<struct<x:double,y:double>>, signed_area double, length double"
 
 
 @dataclass(frozen=True)
@@ -190,13 +192,8 @@ def _wall(bottom: str, weight: str) -> str:
 
 def _rings(layer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per ring. ``winding`` is 1 if its polygon lies on its left; ``scale`` is its natural level."""
-    pieces = layer.select(*keys, "geometry").dropna().distinct()
-    rings = (
-        decode_geometry(pieces, geo.POLYGONS)
-        .selectExpr(*keys, f"explode(if(geometry.kind IN {geo.POLYGONS}, geometry.parts, NULL)) AS part")
-        .selectExpr(*keys, "posexplode(part) AS (ring_no, ring)")
-    )
-    measured = pinned(rings, signed_area=geo.signed_ring_area("ring"), length=geo.ring_length("ring"))
+    pieces = encode_geometry(layer.select(*keys, "geometry").dropna())
+    measured = pieces.mapInArrow(list_rings, StructType([*pieces.schema[:-1], *StructType.fromDDL(_RING)]))
     natural_side = f"""greatest(
         length / size(ring),
         sqrt(abs(signed_area) / size(ring)),

@@ -26,7 +26,7 @@ def nearest_health_centre(spark: SparkSession, silver: str) -> DataFrame:
     """The nearest health centre to every home, however far, and its distance."""
     tables = Silver(spark, silver)
     centres = sites(tables.table("health_centres").selectExpr("objectid AS target_id", "geometry"))
-    found = nearest(with_site(tables.homes()), centres, ["objectid"])
+    found = nearest(tables.home_sites(), centres, ["objectid"])
     return found.selectExpr("objectid", "target_id AS centre_id", "distance_m")
 
 
@@ -35,7 +35,7 @@ def nearest_public_schools(spark: SparkSession, silver: str, k: int = 3, within_
     tables = Silver(spark, silver)
     public = tables.table("schools").where(fold_category("regimen") == "PUBLICO")
     schools = sites(public.selectExpr("objectid AS target_id", "geometry"))
-    found = nearest(sites(tables.homes()), schools, ["objectid"], k, within_m).where("target_id IS NOT NULL")
+    found = nearest(tables.home_sites().dropna(), schools, ["objectid"], k, within_m).where("target_id IS NOT NULL")
     return found.selectExpr("objectid", "position", "target_id AS school_id", "distance_m")
 
 
@@ -45,7 +45,7 @@ def services_within_walk(spark: SparkSession, silver: str, walk_m: float = WALK_
     services = sites(tables.facilities(layers=SERVICES)).selectExpr(
         "lon", "lat", *(f"bigint(layer = '{layer}') AS {layer}" for layer in SERVICES)
     )
-    reached = aggregate_within(with_site(tables.homes()), services, walk_m, dict.fromkeys(SERVICES, "sum"))
+    reached = aggregate_within(tables.home_sites(), services, walk_m, dict.fromkeys(SERVICES, "sum"))
     counts = reached.selectExpr("objectid", *(f"if(lon IS NULL, NULL, coalesce({n}, 0)) AS {n}" for n in SERVICES))
     return counts.selectExpr("*", f"least({', '.join(SERVICES)}) > 0 AS has_all")
 
@@ -54,7 +54,7 @@ def district_accessibility(spark: SparkSession, silver: str) -> DataFrame:
     """Per district, how far its homes are from a health centre: mean, exact median, maximum and share within a walk."""
     tables = Silver(spark, silver)
     distances, index = concurrently(spark, lambda: nearest_health_centre(spark, silver), lambda: tables.territory.index)
-    placed = index.count(tables.homes(), by=["objectid"])
+    placed = index.tally(tables.table("housing"), by=["objectid"])
     homes = placed.join(distances.where("distance_m IS NOT NULL"), "objectid").select("coddistrit", "distance_m")
     homes = materialize(homes)
     summary = homes.groupBy("coddistrit").agg(
@@ -93,7 +93,7 @@ def bed_catchment_access(spark: SparkSession, silver: str, reach_m: float = 3000
 def site_new_health_centres(spark: SparkSession, silver: str, count: int = 10, walk_m: float = WALK_M) -> DataFrame:
     """Choose, one by one, the social centres where a health service would bring most homes within a walk of one."""
     tables = Silver(spark, silver)
-    buildings = sites(tables.homes()).groupBy("lon", "lat").agg(F.expr("count(1) AS weight"))
+    buildings = tables.home_sites().dropna().groupBy("lon", "lat").agg(F.expr("count(1) AS weight"))
     uncovered = buildings.transform(beyond_reach(sites(tables.table("health_centres", "geometry")), walk_m))
     candidates = sites(tables.table("social_centres").selectExpr("objectid AS id", "geometry"))
     chosen = greedy_cover(uncovered, candidates, walk_m, count)

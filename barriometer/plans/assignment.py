@@ -18,8 +18,7 @@ from barriometer.operators.overlay import zones_within
 from barriometer.operators.proximity import sites
 from barriometer.operators.shapes import Shapes
 from barriometer.plans.districts import METRIC_CRS
-from barriometer.plans.gold import PROMOTER, REGIME, USE
-from barriometer.plans.silver import LAYERS, Silver
+from barriometer.plans.silver import LAYERS, PROMOTER, REGIME, USE, Silver
 from barriometer.runtime import concurrently, materialize, spread
 
 # The layers that also publish a position in metres, and the range in which it is believed.
@@ -68,7 +67,7 @@ def district_drilldown(spark: SparkSession, silver: str, search: str = "masies d
     chosen = Lookup.of(districts.selectExpr("coddistrit", "nombre AS district_name"))
     pieces = lookup_join(tables.territory.pieces, chosen, ["coddistrit"], "left_semi")
     centres = tables.table("health_centres", "objectid", "nombre", "tipo", "geometry")
-    assigned = ZoneIndex.of(Shapes.of(pieces, ["coddistrit"])).count(centres, by=["objectid", "nombre", "tipo"])
+    assigned = ZoneIndex.of(Shapes.of(pieces, ["coddistrit"])).tally(centres, by=["objectid", "nombre", "tipo"])
     return lookup_join(assigned, chosen, ["coddistrit"]).selectExpr(
         "objectid", "coddistrit", "district_name", "nombre AS centre_name", "tipo"
     )
@@ -80,7 +79,7 @@ def audit_gold_joins(spark: SparkSession, silver: str) -> DataFrame:
     territory, features = tables.territory, tables.facilities()
     by_place = spread(features).selectExpr("*", "geometry AS place")
     matches, districts = concurrently(
-        spark, lambda: materialize(territory.index.count(by_place, by=["layer", "place"])), lambda: territory.populated
+        spark, lambda: materialize(territory.index.tally(by_place, by=["layer", "place"])), lambda: territory.populated
     )
     district_totals = districts.selectExpr(
         "count(1) AS districts",
@@ -117,7 +116,7 @@ def declared_district_mismatches(spark: SparkSession, silver: str) -> DataFrame:
         lambda: Lookup.of(tables.territory.districts.selectExpr("coddistrit AS declared_code", "true AS known")),
     )
     located = (
-        index.count(centres, by=["objectid", "declared_code"])
+        index.tally(centres, by=["objectid", "declared_code"])
         .groupBy("objectid")
         .agg(F.expr("min(coddistrit) AS located_code"), F.expr("bool_or(coddistrit = declared_code) AS agrees"))
     )

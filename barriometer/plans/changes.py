@@ -86,7 +86,7 @@ def monthly_housing_stock(spark: SparkSession, silver: str, year: int = 2024) ->
     )
     states = union_all([spans.where("NOT op <=> 'delete'"), untouched.selectExpr("*", "13 AS until")])
     stocks = ", ".join(f"sum(if(since <= {month} AND {month} < until, facilities, 0))" for month in range(13))
-    counts = index.count(states, by=["since", "until"]).groupBy("coddistrit").agg(F.expr(f"array({stocks}) AS stock"))
+    counts = index.tally(states, by=["since", "until"]).groupBy("coddistrit").agg(F.expr(f"array({stocks}) AS stock"))
     months = districts.join(counts, "coddistrit", "left").selectExpr("*", "explode(sequence(1, 12)) AS month")
     return months.select(
         "coddistrit",

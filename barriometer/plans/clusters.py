@@ -15,7 +15,7 @@ from barriometer.runtime import materialize, spread
 
 def housing_clusters(spark: SparkSession, silver: str, radius_m: float = 150, min_homes: int = 25) -> DataFrame:
     """Concentrations of subsidised housing by density, regardless of district borders."""
-    homes = sites(Silver(spark, silver).homes()).withColumnRenamed("objectid", "id")
+    homes = Silver(spark, silver).home_sites().dropna().withColumnRenamed("objectid", "id")
     return density_clusters(homes, radius_m, min_homes).selectExpr("id AS objectid", "role", "cluster AS cluster_id")
 
 

@@ -33,7 +33,7 @@ def approx_district_counts(spark: SparkSession, silver: str, tolerance: float =
     homes = extract_lat_lon(spread(tables.table("housing", "geometry")))
     pixels = homes.groupBy(*(F.expr(f"(floor({axis} / {pixel}) + 0.5D) * {pixel} AS {axis}") for axis in ("lon", "lat")))
     centres = pixels.agg(F.expr("count(1) AS homes")).selectExpr("homes", f"{geo.point('lon', 'lat')} AS geometry")
-    counts = tables.territory.index.count(centres, by=["homes"])
+    counts = tables.territory.index.tally(centres, by=["homes"])
     estimates = counts.groupBy("coddistrit").agg(F.expr("sum(homes * facilities) AS homes_estimate"))
     return tables.territory.districts.select("coddistrit").join(estimates, "coddistrit", "left").fillna(0)
 
@@ -57,7 +57,7 @@ def approx_distance_quantiles(spark: SparkSession, silver: str) -> DataFrame:
     """Approximate percentiles of the distance from homes to the nearest health centre, per town and overall."""
     tables = Silver(spark, silver)
     distances, in_towns = concurrently(
-        spark, lambda: nearest_health_centre(spark, silver), lambda: _in_towns(tables, tables.homes(), ["objectid"])
+        spark, lambda: nearest_health_centre(spark, silver), lambda: _in_towns(tables, tables.table("housing"), ["objectid"])
     )
     homes = distances.where("distance_m IS NOT NULL").join(in_towns, "objectid", "left")
     groups = homes.selectExpr("distance_m", "explode(array_append(coalesce(towns, array()), NULL)) AS codmuni")
@@ -72,7 +72,7 @@ def sample_map_points(spark: SparkSession, silver: str, size: int = 50, seed: in
     The draw is by a seeded hash of the home, so it does not depend on how the table is partitioned.
     """
     tables = Silver(spark, silver)
-    homes = materialize(tables.territory.index.count(tables.homes(), by=["objectid"]).drop("facilities"))
+    homes = materialize(tables.territory.index.tally(tables.table("housing"), by=["objectid"]).drop("facilities"))
     drawn = top_per_group(homes, f"xxhash64({seed}L, coddistrit, objectid), objectid", ["coddistrit"], size, "draw")
     slots = drawn.selectExpr("*", "bigint(row_number() OVER (PARTITION BY coddistrit ORDER BY objectid)) AS slot")
     weights = homes.groupBy("coddistrit").agg(F.expr(f"count(1) / least(count(1), {size}) AS weight"))
@@ -85,7 +85,7 @@ def _in_towns(tables: Silver, homes: DataFrame, by: list[str]) -> DataFrame:
     index, towns = concurrently(
         tables.spark, lambda: territory.index, lambda: Lookup.of(territory.districts.select("coddistrit", "codmuni"))
     )
-    placed = lookup_join(index.count(homes, by), towns, ["coddistrit"])
+    placed = lookup_join(index.tally(homes, by), towns, ["coddistrit"])
     return placed.groupBy(*by).agg(F.expr("collect_set(codmuni) AS towns"), F.expr("max(facilities) AS copies"))
 
 

@@ -107,7 +107,7 @@ def read_window(spark: SparkSession, table: str, window: Window) -> DataFrame:
     xmin, ymin, xmax, ymax = (f"{BOX_COLUMN}.{field}" for field in BOX_FIELDS)
     near = read_table(spark, table).where(f"{xmax} >= {west} AND {xmin} <= {east} AND {ymax} >= {south} AND {ymin} <= {north}")
     inside = f"filter({geo.vertices('geometry')}, v -> v.x BETWEEN {west} AND {east} AND v.y BETWEEN {south} AND {north})"
-    return decode_geometry(near).selectExpr("*", f"inline(slice({inside}, 1, 1)) AS (lon, lat)")
+    return decode_geometry(near, geo.POINTS).selectExpr("*", f"inline(slice({inside}, 1, 1)) AS (lon, lat)")
 
 
 def map_tile_counts(spark: SparkSession, silver: str, max_zoom: int = 16) -> DataFrame:

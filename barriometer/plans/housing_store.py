@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barriometer.functions.rates import rate_per
 from barriometer.operators.joins import Lookup, lookup_join, union_all
-from barriometer.plans.gold import USE
+from barriometer.plans.silver import USE
 from barriometer.plans.territory import Territory
 from barriometer.runtime import concurrently, spread
 from barriometer.sources.parquet import read_appended, read_table, write_table
@@ -96,7 +96,7 @@ class HousingStore:
 
     def _snapshot_figures(self, territory: Territory) -> DataFrame:
         index, districts = territory.indexed_and_populated()
-        counts = index.count(spread(read_table(self.spark, self._snapshot, ["uso", "geometry"])), by=["uso"])
+        counts = index.tally(spread(read_table(self.spark, self._snapshot, ["uso", "geometry"])), by=["uso"])
         figures = counts.withColumn("uso", USE.fold("uso")).groupBy("coddistrit").agg(*_stock("facilities"))
         complete = districts.select("coddistrit", "population").join(figures, "coddistrit", "left").fillna(0)
         return complete.selectExpr("*", "homes AS homes_before", "0L AS gained", "0L AS lost")
@@ -123,7 +123,7 @@ def _stock(homes: str) -> list[Column]:
 
 def _figure_changes(territory: Territory, transitions: DataFrame) -> DataFrame:
     """By how much each figure moves in the districts that the transitions touch."""
-    placed = territory.index.count(transitions, by=["objectid", "stage", "uso"]).withColumn("uso", USE.fold("uso"))
+    placed = territory.index.tally(transitions, by=["objectid", "stage", "uso"]).withColumn("uso", USE.fold("uso"))
     per_home = placed.groupBy("coddistrit", "objectid").agg(
         F.expr("bool_or(stage = 'original') AS was_here"),
         *_stock("CASE stage WHEN 'present' THEN 1 WHEN 'previous' THEN -1 ELSE 0 END"),

@@ -13,8 +13,7 @@ from barriometer.operators.breakdown import expected_column, folded
 from barriometer.operators.geometry import decode_geometry
 from barriometer.operators.joins import union_all
 from barriometer.operators.proximity import sites
-from barriometer.plans.gold import PROMOTER, REGIME, USE
-from barriometer.plans.silver import LAYERS, Silver
+from barriometer.plans.silver import LAYERS, PROMOTER, REGIME, USE, Silver
 from barriometer.runtime import spread
 from barriometer.sources.parquet import read_table
 

@@ -10,8 +10,8 @@ from barriometer.functions.text import fold_category
 from barriometer.operators.breakdown import count_by_category, pivot_counts
 from barriometer.operators.joins import lookup_join, outer_join_all
 from barriometer.operators.ranking import with_position
-from barriometer.plans.gold import INDICATORS, REGIME, refresh_gold
-from barriometer.plans.silver import LAYERS, Silver
+from barriometer.plans.gold import INDICATORS, refresh_gold
+from barriometer.plans.silver import LAYERS, REGIME, Silver
 from barriometer.runtime import run_folder, spread
 from barriometer.sources.parquet import read_table
 
@@ -125,7 +125,7 @@ def beds_by_financing(spark: SparkSession, silver: str) -> DataFrame:
     tables = Silver(spark, silver)
     index, districts = tables.territory.indexed_and_populated()
     centres = tables.table("health_centres", "camas", "financiaci", "geometry").where("camas > 0")
-    counts = index.count(centres.withColumn("public", fold_category("financiaci") == "PUBLICO"), by=["camas", "public"])
+    counts = index.tally(centres.withColumn("public", fold_category("financiaci") == "PUBLICO"), by=["camas", "public"])
     beds = counts.groupBy("coddistrit").agg(
         F.expr("sum(facilities) AS centres_with_beds"),
         F.expr("sum(facilities * camas) AS beds"),

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from barriometer.functions.text import fold_category
 from barriometer.operators.joins import union_all
-from barriometer.plans.gold import REGIME
-from barriometer.plans.silver import Silver
+from barriometer.plans.silver import REGIME, Silver
 from barriometer.runtime import concurrently, materialize_with, run_folder
 from barriometer.sources.versions import new_version, resolve, write_note
 

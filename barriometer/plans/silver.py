@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from barriometer.functions.crs import WGS84
 from barriometer.functions.rates import rate_per
+from barriometer.functions.text import fold_category, fold_category_compact
 from barriometer.kernels.files import locate
+from barriometer.operators.breakdown import Breakdown
 from barriometer.operators.geometry import encode_geometry, reproject
 from barriometer.operators.joins import union_all
 from barriometer.operators.names import with_match_name
+from barriometer.operators.proximity import with_site
 from barriometer.plans.territory import Territory
 from barriometer.runtime import materialize, spread
 from barriometer.sources.parquet import read_table
@@ -23,6 +26,14 @@ from barriometer.sources.versions import resolve
 LAYERS = ("health_centres", "schools", "social_centres", "housing")
 SHORT_NAMES = {"health_centres": "health", "schools": "schools", "social_centres": "social", "housing": "housing"}
 
+# The categories that each breakdown expects, and their count columns.
+REGIME = Breakdown(
+    "regimen", fold_category, {"PUBLICO": "num_publicos", "PRIVADO": "num_privados", "CONCERTADO": "num_concertados"}
+)
+PROMOTER = Breakdown("tipopromo", fold_category_compact, {"PUBLICA": "num_publicas", "PRIVADA": "num_privadas"})
+USE = Breakdown("uso", fold_category_compact, {"ALQUILER": "num_alquiler", "VENTA": "num_venta"})
+AUDIENCE = Breakdown("colectivo", F.col, {"juventud": "num_juv", "mayores": "num_may", "general": "num_gen"})
+
 
 class Silver:
     """A folder that holds each table as ``NAME.parquet`` or ``NAME``."""
@@ -57,11 +68,18 @@ class Silver:
         """Each home once, with its ``objectid``, the given columns and ``geometry``. Repeated rows are copies."""
         return self.table("housing", *dict.fromkeys(["objectid", *columns, "geometry"])).distinct()
 
+    def home_sites(self) -> DataFrame:
+        """Each home once, with its ``objectid``, ``lon`` and ``lat``; the latter two are null if it has no site."""
+        return with_site(self.table("housing", "objectid", "geometry")).dropDuplicates(["objectid"])
+
     def facility_counts(self) -> DataFrame:
-        """The populated districts, with one column per layer that counts its rows inside the district."""
+        """The populated districts, with one column per layer: the total that its gold table would show."""
         index, districts = self.territory.indexed_and_populated()
+        social = self.facilities("colectivo", layers=["social_centres"], epsg=index.epsg)
+        others = self.facilities(layers=[layer for layer in LAYERS if layer != "social_centres"], epsg=index.epsg)
+        features = others.union(social.where(f"colectivo IN {tuple(AUDIENCE.columns)}").drop("colectivo"))
         counts = (
-            index.count(spread(self.facilities(epsg=index.epsg)), by=["layer"])
+            index.tally(spread(features), by=["layer"])
             .groupBy("coddistrit")
             .agg(*(F.expr(f"sum(if(layer = '{layer}', facilities, 0)) AS {layer}") for layer in LAYERS))
         )

@@ -37,7 +37,7 @@ def count_district_activity(changes: DataFrame, index: ZoneIndex, root: str, eve
     )
 
     def count(batch: DataFrame, label: str) -> None:
-        counts = index.count(batch, by=["change_day", "op", "is_late"]).selectExpr(
+        counts = index.tally(batch, by=["change_day", "op", "is_late"]).selectExpr(
             "*",
             "if(op = 'insert', facilities, 0) AS inserts",
             "if(op = 'update', facilities, 0) AS updates",

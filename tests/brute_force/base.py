@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from tests.brute_force import plane
 
 LAYERS = ("health_centres", "schools", "social_centres", "housing")
+AUDIENCES = ("juventud", "mayores", "general")
 
 
 def fold(text, spaces=False):
@@ -146,7 +147,8 @@ class Tables:
     def indicators(self):
         rows = []
         for layer in LAYERS:
-            counts = Counter(code for row in self.rows(layer) for code in self.codes(row.geometry))
+            counted = [row for row in self.rows(layer) if getattr(row, "colectivo", "general") in AUDIENCES]
+            counts = Counter(code for row in counted for code in self.codes(row.geometry))
             for d in self.districts:
                 rows.append(SimpleNamespace(**vars(d), layer=layer, facilities=counts[d.code], rate=rate(counts[d.code], d.population)))
         return rows

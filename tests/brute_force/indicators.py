@@ -7,7 +7,7 @@ from collections import Counter
 from itertools import combinations
 from statistics import correlation, fmean, pstdev
 
-from tests.brute_force.base import LAYERS, fold, grouped, rate, whole
+from tests.brute_force.base import AUDIENCES, LAYERS, fold, grouped, rate, whole
 from tests.brute_force.zones import CATEGORIES
 
 
@@ -37,7 +37,7 @@ def gold_housing(tables):
 def gold_social_centres(tables):
     inside = tables.by_district(tables.rows("social_centres"))
     for d in tables.districts:
-        counts = [sum(row.colectivo == name for row in inside[d.code]) for name in ("juventud", "mayores", "general")]
+        counts = [sum(row.colectivo == name for row in inside[d.code]) for name in AUDIENCES]
         yield d.code, d.name, d.population, *([*counts, sum(counts)] if any(counts) else [None] * 4), rate(sum(counts), d.population)
 
 
