@@ -6,8 +6,6 @@ crosses to a Python worker. A *record* is the WKB of one point: byte order, type
 
 from __future__ import annotations
 
-import zlib
-
 RECORD_BYTES = 21
 
 _POINT_HEADERS = "(X'0101000000', X'0000000001')"
@@ -18,11 +16,6 @@ _EMPTY_RECORD = f"0101000000(?=(?:.{{16}})?{_LITTLE_NAN}).{{32}}|0000000001(?=(?
 _RECORD = "(?:0101000000|0000000001).{32}"
 _IMPLICIT_BIT = 1 << 52
 
-# Spark cannot read a byte as a number, and going through hex text is several times slower than this: the top
-# eight bits of the CRC-32 of one byte differ for all 256 bytes, so they index a table of the byte values.
-_BYTES_BY_CHECKSUM = sorted(range(256), key=lambda value: zlib.crc32(bytes([value])))
-_BYTE_TABLE = f"CAST(split('{','.join(map(str, _BYTES_BY_CHECKSUM))}', ',') AS array<bigint>)"
-
 
 def kind(wkb: str) -> str:
     """``Point`` or ``MultiPoint``, even when empty; null for anything else."""
@@ -52,20 +45,23 @@ def records(wkb: str) -> str:
 
 
 def ordinate_steps(record: str) -> list[dict[str, str]]:
-    """Successive projections that turn a record into the doubles ``_x`` and ``_y``; NaN becomes null."""
-
-    def bits(first: int) -> str:
-        at = (f"if(_little, {first + place}, {first + 7 - place})" for place in range(8))
-        values = (f"_bytes[int(shiftright(crc32(substring({record}, {position}, 1)), 24))]" for position in at)
-        return " | ".join(f"shiftleft({value}, {8 * place})" for place, value in enumerate(values))
+    """Successive projections that turn a record into the doubles ``_x`` and ``_y``.
 
+    NaN becomes null. So does a null record, which is read as all ones to spare the later steps their null checks.
+    """
+    starts = {"_x": 6, "_y": 14}
+    big_endian = f"substring({record}, 1, 1) = X'00'"
     return [
-        {"_bytes": _BYTE_TABLE, "_little": f"substring({record}, 1, 1) = X'01'"},
-        {"_x_bits": bits(6), "_y_bits": bits(14)},
-        {"_x": _double_from_bits("_x_bits"), "_y": _double_from_bits("_y_bits")},
+        {f"{name}_word": f"coalesce(bigint(conv(hex(substring({record}, {at}, 8)), 16, -10)), -1)" for name, at in starts.items()},
+        {f"{name}_bits": f"if({big_endian}, {name}_word, {_reverse_bytes(f'{name}_word')})" for name in starts},
+        {name: _double_from_bits(f"{name}_bits") for name in starts},
     ]
 
 
+def _reverse_bytes(word: str) -> str:
+    return " | ".join(f"shiftleft(shiftright({word}, {shift}) & 255, {56 - shift})" for shift in range(0, 64, 8))
+
+
 def _double_from_bits(bits: str) -> str:
     """The IEEE 754 value of a bit pattern. Scaling a 53-bit integer by a power of two is exact."""
     exponent = f"(shiftright({bits}, 52) & 2047)"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,28 +54,26 @@ def similar_texts(left: DataFrame, right: DataFrame, scope: Sequence[str], max_e
     so that the texts of a large scope are not all compared, not even those that begin alike.
     """
     pieces = max_edits + 2
-    choices = ", ".join(f"struct({i} AS i, {j} AS j)" for j in range(pieces) for i in range(j))
-
-    def signature(text: str, length: str, shifts: tuple[str, str]) -> str:
-        cuts = [(f"{length} * pair.{n} DIV {pieces}", f"{length} * (pair.{n} + 1) DIV {pieces}") for n in "ij"]
-        parts = [f"substr({text}, int({start} + {shift} + 1), int({end} - {start}))" for (start, end), shift in zip(cuts, shifts)]
-        return f"xxhash64({length}, pair, {', '.join(parts)})"
-
-    span = range(-max_edits, max_edits + 1)
+    choices = ", ".join(f"struct({i} AS piece_a, {j} AS piece_b)" for i, j in combinations(range(pieces), 2))
     alignments = ", ".join(
-        f"struct({first} AS first, {second} AS second, {longer} AS longer)"
-        for first in span
-        for second in span
-        for longer in span
-        if abs(first) + abs(second - first) + abs(longer - second) <= max_edits
-    )
-    offered = f"transform(array({choices}), pair -> {signature('other', 'length(other)', ('0', '0'))})"
-    sought = f"""array_distinct(flatten(transform(array({alignments}), shift -> transform(array({choices}),
-        pair -> {signature("text", "(length(text) - shift.longer)", ("shift.first", "shift.second"))}))))"""
-    candidates = lookup_join(
-        left.select(*scope, "text").distinct().selectExpr("*", f"explode({sought}) AS signature"),
-        right.select(*scope, "other").distinct().selectExpr("*", f"explode({offered}) AS signature"),
-        [*scope, "signature"],
+        f"struct({a} AS shift_a, {b} AS shift_b, {longer} AS longer)"
+        for a, b, longer in product(range(-max_edits, max_edits + 1), repeat=3)
+        if abs(a) + abs(b - a) + abs(longer - b) <= max_edits
     )
+
+    def signatures(texts: DataFrame, text: str, shifts: str) -> DataFrame:
+        length = f"(length({text}) - longer)"
+        cuts = {n: (f"{length} * piece_{n} DIV {pieces}", f"{length} * (piece_{n} + 1) DIV {pieces}") for n in "ab"}
+        parts = [f"substr({text}, int({start} + shift_{n} + 1), int({end} - {start}))" for n, (start, end) in cuts.items()]
+        return (
+            texts.select(*scope, text)
+            .distinct()
+            .selectExpr("*", f"inline(array({shifts}))")
+            .selectExpr("*", f"inline(array({choices}))")
+            .selectExpr(*scope, text, f"xxhash64({length}, piece_a, piece_b, {', '.join(parts)}) AS signature")
+        )
+
+    offered = signatures(right, "other", "struct(0 AS shift_a, 0 AS shift_b, 0 AS longer)")
+    candidates = lookup_join(signatures(left, "text", alignments), offered, [*scope, "signature"])
     measured = pinned(candidates.drop("signature").distinct(), edits=f"bigint(levenshtein(text, other, {max_edits}))")
     return measured.where("edits >= 0")

@@ -8,7 +8,7 @@ Queries and targets have ``lon`` and ``lat`` columns, which are null in a row wi
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +20,16 @@ from barriometer.functions.sql import double
 from barriometer.operators.geometry import extract_lat_lon, pinned
 from barriometer.operators.joins import Lookup, lookup_join
 from barriometer.operators.ranking import top_per_group
-from barriometer.operators.site_tree import TO_TARGET, SiteTree
+from barriometer.operators.site_tree import SITE_KEY, TO_TARGET, SiteTree, vector
 from barriometer.runtime import SITES_PER_CELL, concurrently, materialize, materialize_with
 
-# Radii from which the first step of a nearest search chooses: 2 m to 1,000 km, each twice the last.
-_TRIAL_RADII_M = tuple(2.0**power for power in range(1, 21))
+# Radii from which the first step of a nearest search chooses: 16 m to 130 km, each twice the last.
+_TRIAL_RADII_M = tuple(2.0**power for power in range(4, 18))
+# A nearest search sorts its candidates and does well in the tree, so it gives up on a cell this much sooner.
+_NEAREST_CROWDING = 8
+# Ranking uses this form of the distance, in which mirror images come out exactly equal.
+_HAVERSINE = sphere.haversine("lon", "lat", "target_lon", "target_lat")
+_SITE = ["lon", "lat"]
 
 
 def with_site(features: DataFrame) -> DataFrame:
@@ -48,15 +53,15 @@ def nearest(
     Queries are unique by ``key``; targets have a ``target_id``, whose lowest value wins a tie. A query that
     has no target within ``within_m`` keeps one row with a null ``target_id``.
     """
-    key = list(key)
-    leading = top_per_group(_as_targets(targets), "target_id", ["target_lon", "target_lat"], k).drop("position")
-    targets, density = materialize_with(leading, sites="count(1)", **_occupied_cells())
+    spark, key = queries.sparkSession, list(key)
+    leading = top_per_group(targets, "target_id", _SITE, k).drop("position")
+    targets, density = materialize_with(_as_targets(leading), sites="count(1)", **_occupied_cells())
     radius = min(within_m, _radius_holding(k, density))
-    cells, _ = _targets_by_cell(targets, radius)
 
     def search_grid() -> tuple[DataFrame, dict]:
-        pairs = _pairs(queries.select(*key, "lon", "lat"), cells, radius).selectExpr(
-            *key, "lon", "lat", "target_id", f"if(_crowded, -1D, {TO_TARGET}) AS _haversine"
+        cells, _ = _targets_by_cell(targets, radius, SITES_PER_CELL.of(spark) // _NEAREST_CROWDING)
+        pairs = _join_cells(queries.select(*key, *_SITE), cells, radius, "left").selectExpr(
+            *key, *_SITE, "target_id", f"if(_crowded, -1D, {_HAVERSINE}) AS _haversine"
         )
         of_query = f"OVER (PARTITION BY {', '.join(key)})"
         too_few = f"count(target_id) {of_query} < {k} AND lon IS NOT NULL" if radius < within_m else "false"
@@ -65,22 +70,20 @@ def nearest(
         )
         return materialize_with(best, open="count_if(_open)")
 
-    (found, counts), tree = concurrently(
-        queries.sparkSession, search_grid, lambda: SiteTree.of(targets, density["sites"], {})
-    )
+    (found, counts), tree = concurrently(spark, search_grid, lambda: SiteTree.of(targets, density["sites"], {}))
     answers = [*key, "position", "target_id", f"{sphere.metres('_haversine')} AS distance_m"]
     if not counts["open"]:
         return found.selectExpr(*answers)
-    remote = found.where("_open AND position = 1").select(*key, "lon", "lat")
-    candidates = tree.nearest_candidates(remote.select("lon", "lat").distinct(), k, _limit(within_m))
-    measured = candidates.selectExpr("lon", "lat", "target_id", f"{TO_TARGET} AS _haversine")
-    searched = lookup_join(remote, top_per_group(measured, "_haversine, target_id", ["lon", "lat"], k), ["lon", "lat"], "left")
+    remote = found.where("_open AND position = 1").select(*key, *_SITE)
+    candidates = tree.nearest_candidates(remote.select(*_SITE).distinct(), k, _limit(within_m))
+    measured = candidates.selectExpr(*SITE_KEY, "target_id", f"{_HAVERSINE} AS _haversine")
+    searched = lookup_join(remote, top_per_group(measured, "_haversine, target_id", SITE_KEY, k), _SITE, "left")
     return found.where("NOT _open").selectExpr(*answers).union(searched.fillna({"position": 1}).selectExpr(*answers))
 
 
 @dataclass(frozen=True)
 class RadiusIndex:
-    """Targets prepared for totals within one radius. Build it once for any number of query tables."""
+    """Targets prepared for searches within one radius. Build it once for any number of query tables."""
 
     cells: Lookup
     tree: SiteTree | None
@@ -88,22 +91,34 @@ class RadiusIndex:
     measures: Mapping[str, str]
 
     @classmethod
-    def of(cls, targets: DataFrame, radius_m: float, measures: Mapping[str, str]) -> RadiusIndex:
+    def of(cls, targets: DataFrame, radius_m: float, measures: Mapping[str, str] | None = None) -> RadiusIndex:
         """``measures`` maps columns of the targets to ``"sum"``, ``"min"`` or ``"max"``."""
-        combined = _as_targets(targets).groupBy("target_lon", "target_lat").agg(*_aggregates(measures))
-        targets, counts = materialize_with(combined, sites="count(1)")
-        cells, any_crowded = _targets_by_cell(targets, radius_m)
+        measures = measures or {}
+        combined = targets.groupBy(*_SITE).agg(*_aggregates(measures)) if measures else targets.select(*_SITE).distinct()
+        targets, counts = materialize_with(_as_targets(combined), sites="count(1)")
+        cells, any_crowded = _targets_by_cell(targets, radius_m, SITES_PER_CELL.of(targets.sparkSession))
         return cls(cells, SiteTree.of(targets, counts["sites"], measures) if any_crowded else None, radius_m, measures)
 
     def aggregate(self, queries: DataFrame) -> DataFrame:
         """Add to each of the distinct ``queries`` the measures of the targets in reach; null if there are none."""
-        grouped = _pairs(queries, self.cells, self.radius_m).groupBy(*queries.columns)
+        grouped = _join_cells(queries, self.cells, self.radius_m, "left").groupBy(*queries.columns)
         if self.tree is None:
             return grouped.agg(*_aggregates(self.measures))
         found = materialize(grouped.agg(*_aggregates(self.measures), F.expr("count_if(_crowded) > 0 AS _open")))
         crowded = found.where("_open").select(*queries.columns)
-        totals = self.tree.aggregate_within(crowded.select("lon", "lat").distinct(), _limit(self.radius_m))
-        return found.where("NOT _open").drop("_open").unionByName(lookup_join(crowded, totals, ["lon", "lat"], "left"))
+        totals = self.tree.aggregate_within(crowded.select(*_SITE).distinct(), _limit(self.radius_m))
+        return found.where("NOT _open").drop("_open").unionByName(lookup_join(crowded, totals, _SITE, "left"))
+
+    def out_of_reach(self, queries: DataFrame) -> DataFrame:
+        """The queries that have no target in reach. The search for a query ends at the first target it finds."""
+        if self.tree is None:
+            return _join_cells(queries, self.cells, self.radius_m, "left_anti")
+        queries = materialize(queries)
+        crowded = _join_cells(queries, self.cells.where("_crowded"), self.radius_m, "left_semi")
+        reached = self.tree.nearest_candidates(crowded.select(*_SITE).distinct(), 1, _limit(self.radius_m))
+        return _join_cells(queries, self.cells, self.radius_m, "left_anti").unionByName(
+            lookup_join(crowded, reached.select(*_SITE).distinct(), _SITE, "left_anti")
+        )
 
 
 def aggregate_within(queries: DataFrame, targets: DataFrame, radius_m: float, measures: Mapping[str, str]) -> DataFrame:
@@ -111,18 +126,13 @@ def aggregate_within(queries: DataFrame, targets: DataFrame, radius_m: float, me
     return RadiusIndex.of(targets, radius_m, measures).aggregate(queries)
 
 
-def beyond_reach(targets: DataFrame, radius_m: float) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps those of the distinct queries that have no target within ``radius_m``."""
-    index = RadiusIndex.of(targets.selectExpr("lon", "lat", "true AS _reached"), radius_m, {"_reached": "max"})
-    return lambda queries: index.aggregate(queries).where("_reached IS NULL").drop("_reached")
-
-
 def _aggregates(measures: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in measures.items()]
 
 
 def _as_targets(targets: DataFrame) -> DataFrame:
-    return targets.where("lon IS NOT NULL").withColumnsRenamed({"lon": "target_lon", "lat": "target_lat"})
+    ordinates = (f"{value} AS {name}" for name, value in vector("_target_").items())
+    return targets.where("lon IS NOT NULL").selectExpr("* EXCEPT (lon, lat)", "lon AS target_lon", "lat AS target_lat", *ordinates)
 
 
 def _limit(radius_m: float) -> str:
@@ -133,26 +143,21 @@ def _occupied_cells() -> dict[str, str]:
     """Aggregates that estimate how many cells the targets occupy at each trial radius."""
     sides = (double(math.degrees(radius / sphere.EARTH_RADIUS_M)) for radius in _TRIAL_RADII_M)
     cells = (f"shiftleft(floor(target_lat / {side}), 32) + floor(target_lon / {side})" for side in sides)
-    return {f"cells_{trial}": f"approx_count_distinct({cell}, 0.1)" for trial, cell in enumerate(cells)}
+    return {f"cells_{trial}": f"hll_sketch_estimate(hll_sketch_agg({cell}, 9))" for trial, cell in enumerate(cells)}
 
 
 def _radius_holding(k: int, density: Mapping[str, int]) -> float:
-    """The least radius at which an occupied cell holds more than ``k`` targets on average."""
+    """The least radius at which an occupied cell holds about one target more than ``k`` on average."""
     for trial, radius in enumerate(_TRIAL_RADII_M):
         if density["sites"] >= (k + 0.8) * density[f"cells_{trial}"]:
             return radius
     return _TRIAL_RADII_M[-1]
 
 
-def _with_cell(df: DataFrame, grid: SphereGrid, lon: str, lat: str) -> DataFrame:
-    rows = df.selectExpr("*", f"{grid.row(lat)} AS _row").selectExpr("*", f"{grid.columns('_row')} AS _columns")
-    return pinned(rows, _cell=grid.cell(lon, "_row", "_columns")).drop("_row", "_columns")
-
-
-def _targets_by_cell(targets: DataFrame, radius_m: float) -> tuple[Lookup, bool]:
+def _targets_by_cell(targets: DataFrame, radius_m: float, capacity: int) -> tuple[Lookup, bool]:
     """Each target under every cell from which it may be in reach, and whether any cell is crowded.
 
-    A crowded cell has a single row that says so, in place of its targets.
+    A cell with more than ``capacity`` targets has a single row that marks it ``_crowded`` in their place.
     """
     grid = SphereGrid(radius_m)
     own_row = grid.row("target_lat")
@@ -162,11 +167,10 @@ def _targets_by_cell(targets: DataFrame, radius_m: float) -> tuple[Lookup, bool]
         .selectExpr("*", "explode(if(_columns = 1, array(0), array(-1, 0, 1))) AS _step")
         .selectExpr(*targets.columns, f"{grid.cell('target_lon', '_row', '_columns', '_step')} AS _cell")
     )
-    counts = listed.groupBy("_cell").count()
     cells, crowded = concurrently(
         targets.sparkSession,
         lambda: Lookup.of(listed.selectExpr("*", "false AS _crowded")),
-        lambda: Lookup.of(counts.where(f"count > {SITES_PER_CELL.of(targets.sparkSession)}").drop("count")),
+        lambda: Lookup.of(listed.groupBy("_cell").count().where(f"count > {capacity}").drop("count")),
     )
     if not crowded.rows:
         return cells, False
@@ -175,9 +179,14 @@ def _targets_by_cell(targets: DataFrame, radius_m: float) -> tuple[Lookup, bool]
     return Lookup.of(others.unionByName(markers, allowMissingColumns=True)), True
 
 
-def _pairs(queries: DataFrame, cells: Lookup, radius_m: float) -> DataFrame:
-    """Each query with the targets in reach, with its cell's crowding marker, or else alone."""
-    band = double(math.degrees(radius_m / sphere.EARTH_RADIUS_M) * 1.0001)
-    in_reach = f"_crowded OR abs(lat - target_lat) <= {band} AND {TO_TARGET} <= {_limit(radius_m)}"
-    located = _with_cell(queries, SphereGrid(radius_m), "lon", "lat")
-    return lookup_join(located, cells, ["_cell"], "left", in_reach)
+def _join_cells(queries: DataFrame, cells: Lookup, radius_m: float, how: str) -> DataFrame:
+    """Join each query to the targets in reach, or to the marker of its cell if that is crowded."""
+    grid = SphereGrid(radius_m)
+
+    def locate(rows: DataFrame) -> DataFrame:
+        rows = rows.selectExpr("*", f"{grid.row('lat')} AS _row", f"{grid.columns('_row')} AS _columns")
+        return pinned(rows, _cell=grid.cell("lon", "_row", "_columns"), **vector("_"))
+
+    in_reach = f"_crowded OR {TO_TARGET} <= {_limit(radius_m)}"
+    joined = lookup_join(queries, cells, ["_cell"], how, in_reach, add_keys=locate)
+    return joined.drop("_row", "_columns", "_cell", *vector("_"))

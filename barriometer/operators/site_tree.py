@@ -2,8 +2,10 @@
 
 Sites are numbered along a space-filling curve, and each run of them is summarised by a bounding box, each run
 of boxes by a larger one, and so on (Kamel and Faloutsos, "On packing R-trees", 1993). A search is one equi-join
-per level that replaces a box by its children and drops those that cannot matter. The fan-out is fixed, so the
-work per query does not depend on how the sites are spread.
+per level that replaces a box by its children and drops those that cannot matter. The fan-out is fixed, so no
+join key is heavier than another however the sites are spread.
+
+Positions are vectors here (see :func:`barriometer.functions.sphere.half_vector`), so a test needs no trigonometry.
 """
 
 from __future__ import annotations
@@ -21,19 +23,25 @@ from barriometer.operators.joins import Lookup, lookup_join
 from barriometer.operators.ranking import with_position
 from barriometer.runtime import materialize, shuffle_partitions
 
-_MAX_FAN_OUT = 32
-# Boxes are padded by far more than the rounding error of a position, about 10 micrometres on the ground.
+_MAX_FAN_OUT = 20
+# Bounds are padded by far more than the rounding error of a position: about 10 micrometres on the ground.
 _PADDING = double(1e-12)
+# Spark does not reuse a partitioning by doubles for grouping, so sites are partitioned by a hash of theirs.
+SITE_KEY = ("_site", "lon", "lat")
+_SITE = (*SITE_KEY, "_x", "_y", "_z")
+
 
-TO_TARGET = sphere.haversine("lon", "lat", "target_lon", "target_lat")
+def vector(prefix: str, lon: str = "lon", lat: str = "lat") -> dict[str, str]:
+    """The columns ``PREFIXx``, ``PREFIXy`` and ``PREFIXz`` of a position."""
+    return {prefix + axis: value for axis, value in sphere.half_vector(lon, lat).items()}
 
 
 def box_aggregates(lon: str, lat: str) -> list[Column]:
     """Aggregates for the corners ``low_x`` ... ``high_z`` of the box around a group of positions."""
     return [
-        F.expr(f"{extreme}({value}) {sign} {_PADDING} AS {corner}_{axis}")
-        for corner, extreme, sign in (("low", "min", "-"), ("high", "max", "+"))
-        for axis, value in sphere.half_vector(lon, lat).items()
+        F.expr(f"{extreme}({value}) {sign} {_PADDING} AS {name}")
+        for corner, extreme, sign in (("low_", "min", "-"), ("high_", "max", "+"))
+        for name, value in vector(corner, lon, lat).items()
     ]
 
 
@@ -42,13 +50,14 @@ def squared_length(component: str) -> str:
     return "(" + " + ".join(f"{component} * {component}".format(axis) for axis in "xyz") + ")"
 
 
+TO_TARGET = squared_length("(_{0} - _target_{0})")
 _TO_BOX = squared_length("greatest(low_{0} - _{0}, _{0} - high_{0}, 0D)")
 _ACROSS_BOX = squared_length("greatest(_{0} - low_{0}, high_{0} - _{0})")
 
 
 @dataclass(frozen=True)
 class SiteTree:
-    """Targets (``target_lon``, ``target_lat`` and their values) with the levels of boxes above them, top first."""
+    """Targets with the levels of boxes above them, top first."""
 
     levels: tuple[Lookup, ...]
     targets: Lookup
@@ -56,7 +65,10 @@ class SiteTree:
 
     @classmethod
     def of(cls, targets: DataFrame, count: int, measures: Mapping[str, str]) -> SiteTree:
-        """``measures`` maps columns of the ``count`` targets to the aggregate that each box keeps of them."""
+        """Pack ``count`` targets, which have ``target_lon``, ``target_lat`` and the vector ``_target_``.
+
+        ``measures`` maps their columns to the aggregate that each box keeps of them.
+        """
         depth = max(2, math.ceil(math.log(max(count, 1), _MAX_FAN_OUT)))
         fan_out = max(2, math.ceil(count ** (1 / depth)) + 1)
         ordered = with_position(targets, [F.expr(sphere.z_order("target_lon", "target_lat"))], name="_position")
@@ -67,8 +79,7 @@ class SiteTree:
             .groupBy("_span", F.expr("_parent DIV _span AS _box"))
             .agg(
                 *box_aggregates("target_lon", "target_lat"),
-                F.expr("first(target_lon) AS target_lon"),
-                F.expr("first(target_lat) AS target_lat"),
+                *(F.expr(f"first({name}) AS {name}") for name in vector("_target_")),
                 *(F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in measures.items()),
             )
             .selectExpr("*", f"_box DIV {fan_out} AS _parent")
@@ -85,53 +96,51 @@ class SiteTree:
 
         Each box names one of its targets, so the k-th nearest of those bounds the search.
         """
-        kth = f"""nth_value(_sample, {k}) OVER (PARTITION BY lon, lat ORDER BY _sample
+        kth = f"""nth_value(_sample, {k}) OVER (PARTITION BY {", ".join(SITE_KEY)} ORDER BY _sample
             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
 
-        def prune(boxes: DataFrame) -> DataFrame:
-            near = boxes.selectExpr(
-                "lon", "lat", "_x", "_y", "_z", "_bound", "_box", f"{_TO_BOX} AS _gap", f"{TO_TARGET} AS _sample"
-            ).where("_gap <= _bound")
-            bounded = near.withColumn("_bound", F.expr(f"least(_bound, {kth})")).where("_gap <= _bound")
-            return bounded.selectExpr("lon", "lat", "_x", "_y", "_z", "_bound", "_box AS _parent")
+        def step(frontier: DataFrame, level: Lookup) -> DataFrame:
+            near = lookup_join(frontier, level, ["_parent"], where=f"{_TO_BOX} <= _bound")
+            measured = near.selectExpr(*_SITE, "_bound", "_box", f"{_TO_BOX} AS _gap", f"{TO_TARGET} AS _sample")
+            bounded = measured.withColumn("_bound", F.expr(f"least(_bound, pow(sqrt({kth}) + {_PADDING}, 2))"))
+            return bounded.where("_gap <= _bound").selectExpr(*_SITE, "_bound", "_box AS _parent")
 
-        frontier = self._descend(sites, [f"{limit} AS _bound"], "inner", prune)
-        candidates = lookup_join(frontier, self.targets, ["_parent"], where=f"{TO_TARGET} <= _bound")
-        return candidates.drop("_x", "_y", "_z", "_bound", "_parent")
+        frontier = self._descend(sites, [f"{limit} AS _bound"], step)
+        return lookup_join(frontier, self.targets, ["_parent"], where=f"{TO_TARGET} <= _bound")
 
     def aggregate_within(self, sites: DataFrame, limit: str) -> DataFrame:
         """For each of the distinct ``sites``, the measures of the targets up to the haversine ``limit``.
 
         A box that lies wholly within the limit is settled by its own measures; it loses its ``_parent`` and
-        passes through the remaining joins.
+        passes through the remaining joins. Only targets near the rim of the circle are looked at one by one.
         """
         settled = {name: f"_settled_{number}" for number, name in enumerate(self.measures)}
 
-        def prune(boxes: DataFrame) -> DataFrame:
-            whole = f"{_ACROSS_BOX} <= {limit}"
-            return boxes.where(f"_parent IS NULL OR {_TO_BOX} <= {limit}").selectExpr(
-                *("lon", "lat", "_x", "_y", "_z", f"if({whole}, NULL, _box) AS _parent"),
-                *(f"if({whole}, {name}, {kept}) AS {kept}" for name, kept in settled.items()),
+        def step(frontier: DataFrame, level: Lookup) -> DataFrame:
+            near = lookup_join(frontier, level, ["_parent"], "left", f"{_TO_BOX} <= {limit}")
+            rim = near.selectExpr("*", f"{_ACROSS_BOX} <= {limit} AS _whole").selectExpr(
+                *_SITE,
+                "if(_whole, NULL, _box) AS _parent",
+                *(f"if(_whole, {name}, {kept}) AS {kept}" for name, kept in settled.items()),
             )
+            # This moves no rows. It ends the generated method, which for all levels would be too long to compile.
+            return rim.coalesce(shuffle_partitions(sites.sparkSession)) if level.fits_broadcast else rim
 
         types = dict(self.targets.table.dtypes)
-        nothing_yet = [f"CAST(NULL AS {types[name]}) AS {kept}" for name, kept in settled.items()]
-        frontier = self._descend(sites, nothing_yet, "left", prune)
+        frontier = self._descend(sites, [f"CAST(NULL AS {types[name]}) AS {kept}" for name, kept in settled.items()], step)
         found = lookup_join(frontier, self.targets, ["_parent"], "left", f"{TO_TARGET} <= {limit}")
-        return found.groupBy("lon", "lat").agg(
+        totals = found.groupBy(*SITE_KEY).agg(
             *(F.expr(f"{self.measures[name]}(coalesce({name}, {kept})) AS {name}") for name, kept in settled.items())
         )
+        return totals.drop("_site")
 
-    def _descend(
-        self, sites: DataFrame, state: list[str], how: str, prune: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Take the sites from the root to the lowest boxes. Broadcast levels all run in one stage."""
-        vector = [f"{value} AS _{axis}" for axis, value in sphere.half_vector("lon", "lat").items()]
-        frontier = sites.repartition(shuffle_partitions(sites.sparkSession), "lon", "lat").selectExpr(
-            "lon", "lat", *vector, *state, "explode(array(0L)) AS _parent"
-        )
+    def _descend(self, sites: DataFrame, state: list[str], step: Callable[[DataFrame, Lookup], DataFrame]) -> DataFrame:
+        """Take the sites from the root, which is box 0, to the lowest boxes. Broadcast levels run in one stage."""
+        start = ", ".join([*(f"{value} AS {name}" for name, value in vector("_").items()), *state, "0L AS _parent"])
+        keyed = sites.selectExpr("*", "hash(lon, lat) AS _site").repartition(shuffle_partitions(sites.sparkSession), "_site")
+        frontier = keyed.selectExpr(*SITE_KEY, f"inline(array(struct({start})))")
         for level, below in zip(self.levels, [*self.levels[1:], self.targets]):
-            frontier = prune(lookup_join(frontier, level, ["_parent"], how))
+            frontier = step(frontier, level)
             if not below.fits_broadcast:
                 frontier = materialize(frontier)
         return frontier

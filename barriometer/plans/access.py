@@ -13,7 +13,7 @@ from barriometer.functions.text import fold_category
 from barriometer.operators.covering import greedy_cover
 from barriometer.operators.dissolve import measure_outlines, outline_edges
 from barriometer.operators.joins import attach_measures, lookup_join
-from barriometer.operators.proximity import aggregate_within, beyond_reach, nearest, sites, with_site
+from barriometer.operators.proximity import RadiusIndex, aggregate_within, nearest, sites
 from barriometer.operators.ranking import value_ranks
 from barriometer.plans.silver import Silver
 from barriometer.runtime import concurrently, materialize
@@ -94,7 +94,7 @@ def site_new_health_centres(spark: SparkSession, silver: str, count: int = 10, w
     """Choose, one by one, the social centres where a health service would bring most homes within a walk of one."""
     tables = Silver(spark, silver)
     buildings = tables.home_sites().dropna().groupBy("lon", "lat").agg(F.expr("count(1) AS weight"))
-    uncovered = buildings.transform(beyond_reach(sites(tables.table("health_centres", "geometry")), walk_m))
+    uncovered = RadiusIndex.of(sites(tables.table("health_centres", "geometry")), walk_m).out_of_reach(buildings)
     candidates = sites(tables.table("social_centres").selectExpr("objectid AS id", "geometry"))
     chosen = greedy_cover(uncovered, candidates, walk_m, count)
     return chosen.toDF("round_no", "centre_id", "homes_gained", "homes_left")

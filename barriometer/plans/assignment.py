@@ -11,7 +11,8 @@ from barriometer.functions.crs import WGS84
 from barriometer.functions.sql import double, finite
 from barriometer.functions.text import contains_text
 from barriometer.operators import breakdown
-from barriometer.operators.containment import ON_BORDER, ZoneIndex
+from barriometer.operators.containment import ON_BORDER, ZoneIndex, spatial_join
+from barriometer.operators.dissolve import dissolve
 from barriometer.operators.geometry import convert_points, explode_points
 from barriometer.operators.joins import Lookup, lookup_join, union_all
 from barriometer.operators.overlay import zones_within
@@ -42,6 +43,14 @@ def assign_facilities(spark: SparkSession, silver: str) -> DataFrame:
     return named.select("layer", "objectid", "declared_code", "coddistrit", "district_name")
 
 
+def health_centres_with_district(spark: SparkSession, silver: str) -> DataFrame:
+    """Health centres with the attributes of the districts they lie in. Those that both have end in ``_distrito``."""
+    tables = Silver(spark, silver)
+    districts = materialize(dissolve(tables.table("districts"), ["coddistrit"], "row_id").drop("row_id"))
+    centres = tables.table("health_centres", "objectid", "nombre", "tipo", "coddistrit", "geometry")
+    return spatial_join(centres, districts, "coddistrit", suffixes=("", "_distrito")).drop("geometry")
+
+
 def assign_projected_points(spark: SparkSession, silver: str) -> DataFrame:
     """Assign facilities to districts by their published position in metres, rather than by their geometry."""
     tables = Silver(spark, silver)

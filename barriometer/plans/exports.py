@@ -83,19 +83,19 @@ def facilities_in_window(
     tables = Silver(spark, silver)
 
     def publish_and_read(layer: str) -> DataFrame:
-        publish_layer(tables.table(layer), f"{output}/{layer}")
+        publish_points(tables.table(layer), f"{output}/{layer}")
         return read_window(spark, f"{output}/{layer}", window).selectExpr(f"'{layer}' AS layer", "objectid", "lon", "lat")
 
     return union_all(concurrently(spark, *(partial(publish_and_read, layer) for layer in LAYERS)))
 
 
-def publish_layer(layer: DataFrame, table: str) -> None:
-    """Write GeoParquet that is quick to search: in spatial order, and with each row's bounding box as a column."""
+def publish_points(layer: DataFrame, table: str) -> None:
+    """Write a point layer as GeoParquet that is quick to search: in spatial order, and with a column of boxes."""
+    stored, curve = in_crs("_stored", crs_of(layer)), F.expr(sphere.z_order("lon", "lat"))
+    located = extract_lat_lon(layer.selectExpr("struct(*) AS row", "geometry"))
+    ordered = located.repartitionByRange(curve).sortWithinPartitions(curve).selectExpr("row.*", "row.geometry AS _stored")
     box = f"struct({', '.join(geo.bounds('geometry', BOX_FIELDS))}) AS {BOX_COLUMN}"
-    boxed = decode_geometry(layer.selectExpr("*", "geometry AS _stored")).selectExpr("*", box)
-    restored = boxed.withColumn("geometry", in_crs("_stored", crs_of(layer))).drop("_stored")
-    curve = F.expr(sphere.z_order(f"{BOX_COLUMN}.xmin", f"{BOX_COLUMN}.ymin"))
-    write_geoparquet(restored.repartitionByRange(curve).sortWithinPartitions(curve), table)
+    write_geoparquet(decode_geometry(ordered).selectExpr("*", box).withColumn("geometry", stored).drop("_stored"), table)
 
 
 def read_window(spark: SparkSession, table: str, window: Window) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barriometer.functions.rates import rate_per, ratio_per, whole_number
+from barriometer.functions.rates import rate_per, whole_number
 from barriometer.functions.text import fold_category
 from barriometer.operators.breakdown import count_by_category, pivot_counts
-from barriometer.operators.joins import lookup_join, outer_join_all
-from barriometer.operators.ranking import with_position
+from barriometer.operators.charts import equal_width_classes, means_by, rank_zones, rank_zones_per_capita
+from barriometer.operators.joins import outer_join_all
 from barriometer.plans.gold import INDICATORS, refresh_gold
 from barriometer.plans.silver import LAYERS, REGIME, Silver
 from barriometer.runtime import run_folder, spread
@@ -34,10 +34,7 @@ def compare_indicators(spark: SparkSession, silver: str, gold: str | None = None
 def compare_gold(spark: SparkSession, gold: str, labelled: bool = False) -> DataFrame:
     """The mean rates of the four stored gold tables side by side, for each district name."""
     means = [
-        read_table(spark, f"{gold}/{layer}")
-        .dropna(subset=["nombre"])
-        .groupBy("nombre")
-        .agg(F.avg(INDICATORS[layer].rate).alias(label if labelled else column))
+        means_by(read_table(spark, f"{gold}/{layer}"), ["nombre"], {INDICATORS[layer].rate: label if labelled else column})
         for layer, (column, label) in COMPARED.items()
     ]
     return outer_join_all(means, ["nombre"])
@@ -45,9 +42,7 @@ def compare_gold(spark: SparkSession, gold: str, labelled: bool = False) -> Data
 
 def rank_districts(spark: SparkSession, silver: str) -> DataFrame:
     """For each layer, all district names in order of their mean facilities per 10,000 inhabitants."""
-    named = Silver(spark, silver).indicators().dropna(subset=["nombre"])
-    means = named.groupBy("layer", "nombre").agg(F.avg("rate").alias("mean_rate"))
-    return with_position(means, [F.desc("mean_rate"), "nombre"], ["layer"])
+    return rank_zones(Silver(spark, silver).indicators(), "nombre", "rate", within=["layer"])
 
 
 def rank_public_schools_per_capita(spark: SparkSession, silver: str) -> DataFrame:
@@ -56,13 +51,7 @@ def rank_public_schools_per_capita(spark: SparkSession, silver: str) -> DataFram
     index, districts = tables.territory.indexed_and_populated()
     counts = count_by_category(index, spread(tables.table("schools", "regimen", "geometry")), [REGIME])
     schools = districts.join(pivot_counts(counts, index.keys, [REGIME], keep_extra=False), "coddistrit", "left")
-    means = (
-        schools.dropna(subset=["nombre"])
-        .groupBy("nombre")
-        .agg(F.avg("num_publicos").alias("mean_publicos"), F.avg("population").alias("mean_population"))
-        .withColumn("per_1000", ratio_per("mean_publicos", "mean_population"))
-    )
-    return with_position(means, [F.desc_nulls_last("per_1000"), "nombre"])
+    return rank_zones_per_capita(schools.withColumnRenamed("num_publicos", "publicos"), "nombre", "publicos", "population")
 
 
 def choropleth_classes(spark: SparkSession, silver: str, classes: int = 6) -> DataFrame:
@@ -75,17 +64,7 @@ def choropleth_classes(spark: SparkSession, silver: str, classes: int = 6) -> Da
     values = Silver(spark, silver).indicators().selectExpr(
         "layer", "coddistrit", "codmuni", f"CASE layer {shown} ELSE rate END AS map_value"
     )
-    ranges = values.groupBy("layer", "codmuni").agg(
-        F.expr("min(map_value) AS low"), F.expr("max(map_value) - min(map_value) AS span")
-    )
-    class_no = f"least(1 + floor(coalesce(try_divide({classes} * (map_value - low), span), 0)), {classes})"
-    return lookup_join(values, ranges, ["layer", "codmuni"]).selectExpr(
-        *values.columns,
-        "(map_value - low) / if(span = 0, 1, span) AS scaled",
-        f"if(map_value IS NULL, NULL, {class_no}) AS class_no",
-        f"low + span * (class_no - 1) / {classes} AS class_from",
-        f"low + span * class_no / {classes} AS class_to",
-    )
+    return equal_width_classes(values, "map_value", ["layer", "codmuni"], classes)
 
 
 def town_rollup(spark: SparkSession, silver: str) -> DataFrame:

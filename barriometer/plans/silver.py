@@ -20,11 +20,13 @@ from barriometer.operators.names import with_match_name
 from barriometer.operators.proximity import with_site
 from barriometer.plans.territory import Territory
 from barriometer.runtime import materialize, spread
+from barriometer.sources.bronze import land
 from barriometer.sources.parquet import read_table
 from barriometer.sources.versions import resolve
 
 LAYERS = ("health_centres", "schools", "social_centres", "housing")
 SHORT_NAMES = {"health_centres": "health", "schools": "schools", "social_centres": "social", "housing": "housing"}
+_CONTENT_COLUMNS = {"geojson_files": "file_text", "census_workbooks": "file_bytes"}
 
 # The categories that each breakdown expects, and their count columns.
 REGIME = Breakdown(
@@ -51,6 +53,10 @@ class Silver:
         """A table, or the given columns of it; a missing column is an error."""
         return read_table(self.spark, self.path(name), columns)
 
+    def landed(self, *names: str) -> str:
+        """A new bronze folder that holds the files of the named tables of downloads."""
+        return land(*(self.table(name, "file_path", _CONTENT_COLUMNS[name]) for name in names))
+
     @cached_property
     def territory(self) -> Territory:
         def census() -> DataFrame:

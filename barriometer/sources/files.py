@@ -40,14 +40,6 @@ def write_files(df: DataFrame, folder: str, segments: str, content: str) -> None
     for_each_partition(df.selectExpr(segments, f"binary({content})"), write_contents, folder=folder)
 
 
-def land_downloads(downloads: DataFrame, bronze: str, content: str) -> None:
-    """Lay a table of downloads out under a bronze folder, each at its ``file_path``.
-
-    Spark does not list files of no bytes, so a failed download lands as one blank line and is then rejected.
-    """
-    write_files(downloads, bronze, "split(file_path, '/')", f"if(length({content}) > 0, binary({content}), X'0A')")
-
-
 def read_files(spark: SparkSession, folder: str, glob: str = "*", files_per_batch: int | None = None) -> DataFrame:
     """The files at any depth of a folder: relative ``file_path``, ``fetched_at`` and ``content``.
 

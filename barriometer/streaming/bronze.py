@@ -26,7 +26,7 @@ def load_arriving_files(files: DataFrame, root: str, every: str | None = None) -
     """Ingest a stream of files (``file_path``, ``fetched_at``, ``file_text``), each exactly once.
 
     Every batch is appended to ``ROOT/layers`` as a version with its layers and file statuses. ``ROOT/catalogue``
-    keeps the running totals of each layer. :func:`barriometer.plans.ingest.layer_files` streams a bronze folder.
+    keeps the running totals of each layer. :func:`barriometer.sources.bronze.layer_files` streams a bronze folder.
     """
     spark, layers = files.sparkSession, f"{root}/layers"
 

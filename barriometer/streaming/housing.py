@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barriometer.functions.dates import utc_date
 from barriometer.operators.containment import ZoneIndex
-from barriometer.operators.proximity import beyond_reach, sites
+from barriometer.operators.proximity import RadiusIndex, sites
 from barriometer.plans.access import WALK_M
 from barriometer.plans.changes import open_store
 from barriometer.plans.housing_store import IS_VALID, HousingStore
@@ -65,12 +65,12 @@ def raise_access_alerts(
     changes: DataFrame, centres: DataFrame, root: str, walk_m: float = WALK_M, every: str | None = None
 ) -> StreamingQuery:
     """Append to ``ROOT/alerts`` each newly registered home that has none of ``centres`` within ``walk_m``."""
-    too_far = beyond_reach(sites(centres), walk_m)
+    index = RadiusIndex.of(sites(centres), walk_m)
     inserts = changes.where(f"{IS_VALID} AND op = 'insert'").select("change_id", "objectid", "changed_at", "geometry")
 
     def alert(batch: DataFrame, label: str) -> None:
         if not is_written(batch.sparkSession, f"{root}/alerts", label):
-            alerts = too_far(sites(batch)).select("change_id", "objectid", "changed_at", "lon", "lat")
+            alerts = index.out_of_reach(sites(batch)).select("change_id", "objectid", "changed_at", "lon", "lat")
             write_table(alerts, f"{root}/alerts", label)
 
     return feeds.start(inserts.dropDuplicates(["change_id"]), f"{root}/checkpoint", alert, every)

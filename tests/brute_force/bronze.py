@@ -198,17 +198,27 @@ def _number(text):
     return float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", (text or "").strip()) else None
 
 
-def ingest_census_workbooks(tables):
+def _workbooks(tables):
     for row in tables.rows("census_workbooks"):
         try:
             cells = _sheet_cells(row.file_bytes or b"")
-        except (zipfile.BadZipFile, KeyError):
-            continue
-        if any(letters not in list("ABCDE") for _, letters in cells):
-            for number in sorted(n for (n, letters), value in cells.items() if letters == "A" and n >= 5 and value):
+            yield row.file_path, "ok" if {letters for _, letters in cells} - set("ABCDE") else "too_narrow", cells
+        except zipfile.BadZipFile:
+            yield row.file_path, "unreadable", {}
+        except KeyError:
+            yield row.file_path, "no_sheet", {}
+
+
+def audit_census_workbooks(tables):
+    return [(path, status) for path, status, _ in _workbooks(tables)]
+
+
+def ingest_census_workbooks(tables):
+    for path, status, cells in _workbooks(tables):
+        for (number, letters), name in sorted(cells.items()):
+            if status == "ok" and letters == "A" and number >= 5 and name:
                 figures = [_number(cells.get((number, letter))) for letter in "BCDE"]
-                change = _number((cells.get((number, "F")) or "").replace("%", ""))
-                yield row.file_path, number, cells[number, "A"], *figures, change
+                yield path, number, name, *figures, _number((cells.get((number, "F")) or "").replace("%", ""))
 
 
 @cache

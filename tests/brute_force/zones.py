@@ -123,6 +123,12 @@ def assign_facilities(tables):
             yield layer, row.objectid, getattr(row, "coddistrit", None), code, name
 
 
+def health_centres_with_district(tables):
+    for row in tables.rows("health_centres"):
+        districts = [(d.code, d.name, d.town) for d in map(tables.map.districts.get, tables.codes(row.geometry))]
+        yield from ((row.objectid, row.nombre, row.tipo, row.coddistrit, *d) for d in districts or [(None,) * 3])
+
+
 def _from_metres(row):
     usable = row.x is not None and row.y is not None and -1e6 <= row.x <= 1.5e6 and 1 <= row.y <= 9e6
     return globe.unproject(row.x, row.y, 25830) if usable else None
