@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 
 from tests.brute_force import bronze, distances, feed, indicators, promises, zones
 
@@ -34,3 +36,10 @@ def assert_as_brute_force(job, tables, rows):
         if hasattr(module, job):
             return assert_same_rows(rows, getattr(module, job)(tables))
     return getattr(promises, job)(tables, rows)
+
+
+def plan_of(df):
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        df.explain()
+    return printed.getvalue()
