@@ -54,6 +54,8 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, type=read)
             else:
                 flag, form = "--" + parameter.name.replace("_", "-"), "TEXT" if read is str else "JSON"
-                command.add_argument(flag, type=read, default=parameter.default, metavar=form, help="default: %(default)s")
+                command.add_argument(
+                    flag, type=read, default=parameter.default, metavar=form, help="default: %(default)s"
+                )
         command.add_argument("--save", metavar="TABLE", help="write the result there instead of showing its first rows")
     return parser

@@ -52,7 +52,10 @@ def ordinate_steps(record: str) -> list[dict[str, str]]:
     starts = {"_x": 6, "_y": 14}
     big_endian = f"substring({record}, 1, 1) = X'00'"
     return [
-        {f"{name}_word": f"coalesce(bigint(conv(hex(substring({record}, {at}, 8)), 16, -10)), -1)" for name, at in starts.items()},
+        {
+            f"{name}_word": f"coalesce(bigint(conv(hex(substring({record}, {at}, 8)), 16, -10)), -1)"
+            for name, at in starts.items()
+        },
         {f"{name}_bits": f"if({big_endian}, {name}_word, {_reverse_bytes(f'{name}_word')})" for name in starts},
         {name: _double_from_bits(f"{name}_bits") for name in starts},
     ]

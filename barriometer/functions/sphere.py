@@ -11,7 +11,6 @@ import math
 from barriometer.functions.sql import double
 
 EARTH_RADIUS_M = 6371008.8
-HALF_CIRCUMFERENCE_M = math.pi * EARTH_RADIUS_M
 
 # Cells are a little wider than their radius, so that rounding cannot move a neighbour out of reach.
 _CELL_MARGIN = 1.0001
@@ -28,9 +27,14 @@ def haversine(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
     return f"({north} * {north} + cos(radians({lat1})) * cos(radians({lat2})) * ({east} * {east}))"
 
 
-def haversine_of(metres: float) -> float:
-    """The haversine of a distance; infinite for one that spans the globe."""
-    return math.sin(metres / EARTH_RADIUS_M / 2) ** 2 if metres < HALF_CIRCUMFERENCE_M else math.inf
+def haversine_of(distance: float) -> float:
+    """The haversine of a distance in metres."""
+    return math.sin(min(distance / EARTH_RADIUS_M, math.pi) / 2) ** 2
+
+
+def haversine_limit(radius_m: float) -> str:
+    """SQL for the greatest haversine within a radius. One that spans the globe excludes nothing, not even by rounding."""
+    return double(haversine_of(radius_m) if haversine_of(radius_m) < 1 else 2)
 
 
 def metres(haversine_value: str) -> str:
@@ -72,6 +76,6 @@ class SphereGrid:
         return count.replace("_poleward", f"(greatest(-({row}), {row} + 1) * {double(self._angle)})")
 
     @staticmethod
-    def cell(lon: str, row: str, columns: str, step: str = "0") -> str:
+    def cell(lon: str, row: str, columns: str, step: int) -> str:
         """The number of the cell that lies ``step`` columns east of a longitude."""
         return f"(shiftleft({row}, 32) + pmod(floor(({lon} + 180) / 360 * {columns}) + {step}, {columns}))"

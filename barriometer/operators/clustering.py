@@ -9,14 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriometer.functions import sphere
 from barriometer.functions.sql import double
 from barriometer.operators.graph import connected_components
 from barriometer.operators.joins import Lookup, lookup_join, union_all
-from barriometer.operators.proximity import aggregate_within
+from barriometer.operators.proximity import aggregate_around_sparse
 from barriometer.operators.site_tree import box_aggregates, squared_length
 from barriometer.runtime import SITES_PER_CELL, materialize, materialize_with
 
@@ -61,12 +61,12 @@ def density_clusters(points: DataFrame, radius_m: float, min_points: int) -> Dat
         lookup_join(places, full_cubes, ["_cube"], how).select("id", "lon", "lat")
         for how in ("left_semi", "left_anti")
     )
-    counted = materialize(aggregate_within(sparse, places, radius_m, {"weight": "sum"}))
+    counted = materialize(aggregate_around_sparse(sparse, places, radius_m, {"weight": "sum"}))
     core = dense.union(counted.where(f"weight >= {min_points}").select("id", "lon", "lat"))
     core = materialize(chain_sites(core, radius_m).drop("id"))
     rest = counted.where(f"weight < {min_points}").select("lon", "lat")
     roles = core.selectExpr("*", "'core' AS role").unionByName(
-        aggregate_within(rest, core, radius_m, {"cluster": "min"}).selectExpr(
+        aggregate_around_sparse(rest, core, radius_m, {"cluster": "min"}).selectExpr(
             "*", "if(cluster IS NULL, 'noise', 'border') AS role"
         )
     )
@@ -74,13 +74,13 @@ def density_clusters(points: DataFrame, radius_m: float, min_points: int) -> Dat
 
 
 def _cube(radius_m: float, depth: int, within: Sequence[str] = ()) -> str:
-    side = max(math.sqrt(min(sphere.haversine_of(radius_m), 1) / 3) * 0.9999, 1e-15)
+    side = max(math.sqrt(sphere.haversine_of(radius_m) / 3) * 0.9999, 1e-15)
     vector = sphere.half_vector("lon", "lat")
     indexes = [f"floor({value} / {double(side)} * {_SPLIT**depth}) AS {axis}" for axis, value in vector.items()]
     return f"struct({', '.join([*indexes, *within])})"
 
 
-def _boxes(points: DataFrame, cube: str, *more) -> DataFrame:
+def _boxes(points: DataFrame, cube: str, *more: Column) -> DataFrame:
     """Per cube, the number of its sites, one of them, and their bounding box."""
     summary = (F.expr(sql) for sql in ("count(1) AS sites", "first(lon) AS lon", "first(lat) AS lat"))
     return points.groupBy(cube).agg(*summary, *box_aggregates("lon", "lat"), *more)
@@ -96,8 +96,8 @@ def _cube_links(points: DataFrame, cubes: Lookup, radius_m: float, within: Seque
     Most pairs of cubes are decided by their boxes or their sample sites. Of the rest, small ones are compared
     site by site, and large ones are cut into smaller boxes and tried again.
     """
-    limit = double(min(sphere.haversine_of(radius_m), 2))
-    small = f"a_sites * b_sites <= {SITES_PER_CELL.of(points.sparkSession) * 16}"
+    limit = sphere.haversine_limit(radius_m)
+    small = f"a_sites * b_sites <= {(SITES_PER_CELL.of(points.sparkSession) // 4) ** 2}"
     pairs, links = _adjacent_cubes(cubes, within), []
     for depth in range(_MAX_DEPTH + 1):
         verdict = f"""CASE WHEN {_BETWEEN_SITES} <= {limit} THEN 'linked'
@@ -107,9 +107,8 @@ def _cube_links(points: DataFrame, cubes: Lookup, radius_m: float, within: Seque
             to_split="count_if(verdict = 'split')",
         )
         linked = judged.where("verdict = 'linked'").select("a", "b")
-        undecided = judged.join(linked, ["a", "b"], "left_anti") if depth else judged
-        places = points.selectExpr("lon", "lat", f"{_cube(radius_m, depth, within)} AS _cube").distinct()
-        places = Lookup.of(places)
+        undecided = lookup_join(judged, linked.distinct(), ["a", "b"], "left_anti") if depth else judged
+        places = Lookup.of(points.selectExpr("lon", "lat", f"{_cube(radius_m, depth, within)} AS _cube").distinct())
         compared = undecided.where("verdict = 'compare'")
         for end in "ab":
             ends = places.select(f"_cube AS {end}_cube", f"lon AS {end}_lon", f"lat AS {end}_lat")

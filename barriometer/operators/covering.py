@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from barriometer.operators.proximity import aggregate_within
+from barriometer.operators.proximity import RadiusIndex, aggregate_within
 from barriometer.runtime import materialize, materialize_with
 
 _BITS = 62
@@ -27,12 +27,11 @@ def greedy_cover(
     not, another pass starts.
     """
     candidates = materialize(candidates.groupBy("lon", "lat").agg(F.min("id").alias("id")))
-    demand, totals = materialize_with(demand.select("lon", "lat", "weight"), places="count(1)")
-    left = demand.agg(F.sum("weight")).first()[0] if totals["places"] else 0
-    steps = []
+    demand, totals = materialize_with(demand.select("lon", "lat", "weight"), weight="coalesce(sum(weight), 0)")
+    steps, left = [], totals["weight"]
     while left and len(steps) < count:
-        gains = aggregate_within(candidates, demand, radius_m, {"weight": "sum"}).where("weight > 0")
-        best = gains.orderBy(F.desc("weight"), "id").take(shortlist + 1)
+        gains = RadiusIndex.of(demand, radius_m, {"weight": "sum"}, few_queries=True).aggregate(candidates)
+        best = gains.where("weight > 0").orderBy(F.desc("weight"), "id").take(shortlist + 1)
         if not best:
             break
         marked, words = _marked(demand, best[:shortlist], radius_m)
@@ -62,7 +61,9 @@ def _marked(demand: DataFrame, shortlisted: list[Row], radius_m: float) -> tuple
     return aggregate_within(demand, targets, radius_m, dict.fromkeys(words, "sum")), words
 
 
-def _choose(groups: dict[int, int], shortlisted: list[Row], outside: list[Row], count: int) -> Iterator[tuple[int, int]]:
+def _choose(
+    groups: dict[int, int], shortlisted: list[Row], outside: list[Row], count: int
+) -> Iterator[tuple[int, int]]:
     """Greedy choices, as shortlist position and gain, while no candidate ``outside`` could be better."""
     bar = max(((row["weight"], -row["id"]) for row in outside), default=(0, 0))
     members = {mask: [place for place in range(mask.bit_length()) if mask >> place & 1] for mask in groups if mask}

@@ -101,7 +101,9 @@ def explode_points(df: DataFrame, epsg: int) -> DataFrame:
     if is_encoded(df):
         size = point_wkb.RECORD_BYTES
         records, count = point_wkb.records("geometry"), f"int(length(_records) DIV {size})"
-        steps = [{"_record": f"substring(_records, _member * {size} + 1, {size})"}, *point_wkb.ordinate_steps("_record")]
+        steps = [
+            {"_record": f"substring(_records, _member * {size} + 1, {size})"}, *point_wkb.ordinate_steps("_record")
+        ]
     else:
         records, count = f"if(geometry.kind IN {geo.POINTS}, {geo.vertices('geometry')}, NULL)", "array_size(_records)"
         steps = [{f"_{axis}": f"_records[_member].{axis}" for axis in "xy"}]

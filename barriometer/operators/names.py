@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barriometer.functions.text import apply_aliases, matches_pattern, normalize_name, strip_ordinal
-from barriometer.operators.geometry import pinned
 from barriometer.operators.joins import lookup_join
 
 # What marks a census line as a footnote: "Note:" and "Source:".
@@ -41,39 +39,8 @@ def join_by_name(zones: DataFrame, lines: DataFrame, order_by: str, scope: Seque
     """
     keys = [*scope, "match_name"]
     values = ", ".join(name for name in lines.columns if name not in keys)
-    firsts = lines.groupBy(*keys).agg(F.expr("count(1) AS matches"), F.expr(f"min_by(struct({values}), {order_by}) AS line"))
+    firsts = lines.groupBy(*keys).agg(
+        F.expr("count(1) AS matches"), F.expr(f"min_by(struct({values}), {order_by}) AS line")
+    )
     joined = lookup_join(zones, firsts.select(*keys, "matches", "line.*"), keys, "left")
     return joined.fillna({"matches": 0})
-
-
-def similar_texts(left: DataFrame, right: DataFrame, scope: Sequence[str], max_edits: int) -> DataFrame:
-    """The distinct pairs of ``text`` (left) and ``other`` (right) of one scope within ``max_edits``, with their ``edits``.
-
-    If a text is cut into ``max_edits + 2`` pieces, at least two come through the edits unchanged and shifted by
-    at most ``max_edits`` (after Li, Deng, Wang and Feng, "Pass-Join", 2011). The join is on such pairs of pieces,
-    so that the texts of a large scope are not all compared, not even those that begin alike.
-    """
-    pieces = max_edits + 2
-    choices = ", ".join(f"struct({i} AS piece_a, {j} AS piece_b)" for i, j in combinations(range(pieces), 2))
-    alignments = ", ".join(
-        f"struct({a} AS shift_a, {b} AS shift_b, {longer} AS longer)"
-        for a, b, longer in product(range(-max_edits, max_edits + 1), repeat=3)
-        if abs(a) + abs(b - a) + abs(longer - b) <= max_edits
-    )
-
-    def signatures(texts: DataFrame, text: str, shifts: str) -> DataFrame:
-        length = f"(length({text}) - longer)"
-        cuts = {n: (f"{length} * piece_{n} DIV {pieces}", f"{length} * (piece_{n} + 1) DIV {pieces}") for n in "ab"}
-        parts = [f"substr({text}, int({start} + shift_{n} + 1), int({end} - {start}))" for n, (start, end) in cuts.items()]
-        return (
-            texts.select(*scope, text)
-            .distinct()
-            .selectExpr("*", f"inline(array({shifts}))")
-            .selectExpr("*", f"inline(array({choices}))")
-            .selectExpr(*scope, text, f"xxhash64({length}, piece_a, piece_b, {', '.join(parts)}) AS signature")
-        )
-
-    offered = signatures(right, "other", "struct(0 AS shift_a, 0 AS shift_b, 0 AS longer)")
-    candidates = lookup_join(signatures(left, "text", alignments), offered, [*scope, "signature"])
-    measured = pinned(candidates.drop("signature").distinct(), edits=f"bigint(levenshtein(text, other, {max_edits}))")
-    return measured.where("edits >= 0")

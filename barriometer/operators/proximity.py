@@ -1,6 +1,6 @@
 """Distance joins between sites on the globe: the nearest targets, and totals of the targets within a radius.
 
-Both are exact and take two steps. An equi-join on grid cells answers nearly all queries. Those that it cannot
+Both are exact and take two steps. A :class:`SiteGrid` answers nearly all queries. Those that it cannot
 answer, because they are far from any target or next to a crowded cell, are searched in a :class:`SiteTree`.
 Queries and targets have ``lon`` and ``lat`` columns, which are null in a row without a site.
 """
@@ -11,16 +11,18 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriometer.functions import sphere
-from barriometer.functions.sphere import SphereGrid
+from barriometer.functions.sphere import haversine_limit
 from barriometer.functions.sql import double
-from barriometer.operators.geometry import extract_lat_lon, pinned
-from barriometer.operators.joins import Lookup, lookup_join
+from barriometer.operators.geometry import extract_lat_lon
+from barriometer.operators.joins import lookup_join
 from barriometer.operators.ranking import top_per_group
-from barriometer.operators.site_tree import SITE_KEY, TO_TARGET, SiteTree, vector
+from barriometer.operators.site_grid import SiteGrid
+from barriometer.operators.site_tree import SITE_KEY, SiteTree, vector
 from barriometer.runtime import SITES_PER_CELL, concurrently, materialize, materialize_with
 
 # Radii from which the first step of a nearest search chooses: 16 m to 130 km, each twice the last.
@@ -59,8 +61,8 @@ def nearest(
     radius = min(within_m, _radius_holding(k, density))
 
     def search_grid() -> tuple[DataFrame, dict]:
-        cells, _ = _targets_by_cell(targets, radius, SITES_PER_CELL.of(spark) // _NEAREST_CROWDING)
-        pairs = _join_cells(queries.select(*key, *_SITE), cells, radius, "left").selectExpr(
+        grid = SiteGrid.of(targets, radius, SITES_PER_CELL.of(spark) // _NEAREST_CROWDING)
+        pairs = grid.join(queries.select(*key, *_SITE), "left").selectExpr(
             *key, *_SITE, "target_id", f"if(_crowded, -1D, {_HAVERSINE}) AS _haversine"
         )
         of_query = f"OVER (PARTITION BY {', '.join(key)})"
@@ -75,7 +77,7 @@ def nearest(
     if not counts["open"]:
         return found.selectExpr(*answers)
     remote = found.where("_open AND position = 1").select(*key, *_SITE)
-    candidates = tree.nearest_candidates(remote.select(*_SITE).distinct(), k, _limit(within_m))
+    candidates = tree.nearest_candidates(remote.select(*_SITE).distinct(), k, haversine_limit(within_m))
     measured = candidates.selectExpr(*SITE_KEY, "target_id", f"{_HAVERSINE} AS _haversine")
     searched = lookup_join(remote, top_per_group(measured, "_haversine, target_id", SITE_KEY, k), _SITE, "left")
     return found.where("NOT _open").selectExpr(*answers).union(searched.fillna({"position": 1}).selectExpr(*answers))
@@ -85,38 +87,48 @@ def nearest(
 class RadiusIndex:
     """Targets prepared for searches within one radius. Build it once for any number of query tables."""
 
-    cells: Lookup
+    grid: SiteGrid
     tree: SiteTree | None
-    radius_m: float
     measures: Mapping[str, str]
 
     @classmethod
-    def of(cls, targets: DataFrame, radius_m: float, measures: Mapping[str, str] | None = None) -> RadiusIndex:
-        """``measures`` maps columns of the targets to ``"sum"``, ``"min"`` or ``"max"``."""
+    def of(
+        cls, targets: DataFrame, radius_m: float, measures: Mapping[str, str] | None = None, few_queries: bool = False
+    ) -> RadiusIndex:
+        """``measures`` maps columns of the targets to ``"sum"``, ``"min"`` or ``"max"``.
+
+        ``few_queries`` says that the queries are the smaller side, and is only a matter of speed.
+        """
         measures = measures or {}
-        combined = targets.groupBy(*_SITE).agg(*_aggregates(measures)) if measures else targets.select(*_SITE).distinct()
+        combined = (
+            targets.groupBy(*_SITE).agg(*_aggregates(measures)) if measures else targets.select(*_SITE).distinct()
+        )
         targets, counts = materialize_with(_as_targets(combined), sites="count(1)")
-        cells, any_crowded = _targets_by_cell(targets, radius_m, SITES_PER_CELL.of(targets.sparkSession))
-        return cls(cells, SiteTree.of(targets, counts["sites"], measures) if any_crowded else None, radius_m, measures)
+        grid = SiteGrid.of(targets, radius_m, SITES_PER_CELL.of(targets.sparkSession), few_queries)
+        return cls(grid, SiteTree.of(targets, counts["sites"], measures) if grid.any_crowded else None, measures)
 
     def aggregate(self, queries: DataFrame) -> DataFrame:
         """Add to each of the distinct ``queries`` the measures of the targets in reach; null if there are none."""
-        grouped = _join_cells(queries, self.cells, self.radius_m, "left").groupBy(*queries.columns)
+        grouped = self.grid.join(queries, "left").groupBy(*queries.columns)
         if self.tree is None:
             return grouped.agg(*_aggregates(self.measures))
         found = materialize(grouped.agg(*_aggregates(self.measures), F.expr("count_if(_crowded) > 0 AS _open")))
         crowded = found.where("_open").select(*queries.columns)
-        totals = self.tree.aggregate_within(crowded.select(*_SITE).distinct(), _limit(self.radius_m))
+        totals = self.tree.aggregate_within(crowded.select(*_SITE).distinct(), haversine_limit(self.grid.radius_m))
         return found.where("NOT _open").drop("_open").unionByName(lookup_join(crowded, totals, _SITE, "left"))
 
     def out_of_reach(self, queries: DataFrame) -> DataFrame:
         """The queries that have no target in reach. The search for a query ends at the first target it finds."""
+        if self.grid.few_queries:
+            raise ValueError("An index that repeats the queries cannot filter them.")
         if self.tree is None:
-            return _join_cells(queries, self.cells, self.radius_m, "left_anti")
+            return self.grid.join(queries, "left_anti")
         queries = materialize(queries)
-        crowded = _join_cells(queries, self.cells.where("_crowded"), self.radius_m, "left_semi")
-        reached = self.tree.nearest_candidates(crowded.select(*_SITE).distinct(), 1, _limit(self.radius_m))
-        return _join_cells(queries, self.cells, self.radius_m, "left_anti").unionByName(
+        crowded = self.grid.join(queries, "left_semi", where="_crowded")
+        reached = self.tree.nearest_candidates(
+            crowded.select(*_SITE).distinct(), 1, haversine_limit(self.grid.radius_m)
+        )
+        return self.grid.join(queries, "left_anti").unionByName(
             lookup_join(crowded, reached.select(*_SITE).distinct(), _SITE, "left_anti")
         )
 
@@ -126,17 +138,26 @@ def aggregate_within(queries: DataFrame, targets: DataFrame, radius_m: float, me
     return RadiusIndex.of(targets, radius_m, measures).aggregate(queries)
 
 
+def aggregate_around_sparse(
+    queries: DataFrame, targets: DataFrame, radius_m: float, measures: Mapping[str, str]
+) -> DataFrame:
+    """As :func:`aggregate_within`, for queries of which only a bounded number lie near any one place.
+
+    Each target then meets a bounded number of queries, so crowded targets need no special handling.
+    """
+    grid = SiteGrid.of(_as_targets(targets.select(*_SITE, *measures)), radius_m, capacity=None, few_queries=True)
+    return RadiusIndex(grid, None, measures).aggregate(queries)
+
+
 def _aggregates(measures: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in measures.items()]
 
 
 def _as_targets(targets: DataFrame) -> DataFrame:
     ordinates = (f"{value} AS {name}" for name, value in vector("_target_").items())
-    return targets.where("lon IS NOT NULL").selectExpr("* EXCEPT (lon, lat)", "lon AS target_lon", "lat AS target_lat", *ordinates)
-
-
-def _limit(radius_m: float) -> str:
-    return double(min(sphere.haversine_of(radius_m), 2))
+    return targets.where("lon IS NOT NULL").selectExpr(
+        "* EXCEPT (lon, lat)", "lon AS target_lon", "lat AS target_lat", *ordinates
+    )
 
 
 def _occupied_cells() -> dict[str, str]:
@@ -147,46 +168,9 @@ def _occupied_cells() -> dict[str, str]:
 
 
 def _radius_holding(k: int, density: Mapping[str, int]) -> float:
-    """The least radius at which an occupied cell holds about one target more than ``k`` on average."""
-    for trial, radius in enumerate(_TRIAL_RADII_M):
-        if density["sites"] >= (k + 0.8) * density[f"cells_{trial}"]:
-            return radius
-    return _TRIAL_RADII_M[-1]
-
-
-def _targets_by_cell(targets: DataFrame, radius_m: float, capacity: int) -> tuple[Lookup, bool]:
-    """Each target under every cell from which it may be in reach, and whether any cell is crowded.
+    """A radius within which nearly all queries would find ``k`` targets, if these were spread evenly.
 
-    A cell with more than ``capacity`` targets has a single row that marks it ``_crowded`` in their place.
+    It is interpolated between the trial radii, at the point where an occupied cell holds enough on average.
     """
-    grid = SphereGrid(radius_m)
-    own_row = grid.row("target_lat")
-    listed = (
-        targets.selectExpr("*", f"explode(sequence({own_row} - 1, {own_row} + 1)) AS _row")
-        .selectExpr("*", f"{grid.columns('_row')} AS _columns")
-        .selectExpr("*", "explode(if(_columns = 1, array(0), array(-1, 0, 1))) AS _step")
-        .selectExpr(*targets.columns, f"{grid.cell('target_lon', '_row', '_columns', '_step')} AS _cell")
-    )
-    cells, crowded = concurrently(
-        targets.sparkSession,
-        lambda: Lookup.of(listed.selectExpr("*", "false AS _crowded")),
-        lambda: Lookup.of(listed.groupBy("_cell").count().where(f"count > {capacity}").drop("count")),
-    )
-    if not crowded.rows:
-        return cells, False
-    others = lookup_join(cells.table, crowded, ["_cell"], "left_anti")
-    markers = crowded.table.selectExpr("_cell", "true AS _crowded")
-    return Lookup.of(others.unionByName(markers, allowMissingColumns=True)), True
-
-
-def _join_cells(queries: DataFrame, cells: Lookup, radius_m: float, how: str) -> DataFrame:
-    """Join each query to the targets in reach, or to the marker of its cell if that is crowded."""
-    grid = SphereGrid(radius_m)
-
-    def locate(rows: DataFrame) -> DataFrame:
-        rows = rows.selectExpr("*", f"{grid.row('lat')} AS _row", f"{grid.columns('_row')} AS _columns")
-        return pinned(rows, _cell=grid.cell("lon", "_row", "_columns"), **vector("_"))
-
-    in_reach = f"_crowded OR {TO_TARGET} <= {_limit(radius_m)}"
-    joined = lookup_join(queries, cells, ["_cell"], how, in_reach, add_keys=locate)
-    return joined.drop("_row", "_columns", "_cell", *vector("_"))
+    occupancy = [density["sites"] / max(density[f"cells_{trial}"], 1) for trial in range(len(_TRIAL_RADII_M))]
+    return math.sqrt(np.interp(1.25 + k / 2, np.maximum.accumulate(occupancy), np.square(_TRIAL_RADII_M)))

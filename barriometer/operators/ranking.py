@@ -56,7 +56,10 @@ def with_running_totals(
     split_groups = F.broadcast(surroundings.where("_parts > 1").drop("_parts"))
     inside = "PARTITION BY _range, _group ORDER BY _row"
     columns = {
-        **{name: f"coalesce({name}, 0) + sum({value}) OVER ({inside} ROWS UNBOUNDED PRECEDING)" for name, value in totals.items()},
+        **{
+            name: f"coalesce({name}, 0) + sum({value}) OVER ({inside} ROWS UNBOUNDED PRECEDING)"
+            for name, value in totals.items()
+        },
         **{name: f"coalesce(lead({value}) OVER ({inside}), {name})" for name, value in following.items()},
     }
     joined = ranges.join(split_groups, ["_group", "_range"], "left")

@@ -36,7 +36,11 @@ def grow_regions(zones: DataFrame, borders: DataFrame, target: float) -> DataFra
     regions = Lookup.of(zones.selectExpr("node", start))
     arcs = both_ways(borders)
     for end in "ab":
-        arcs = lookup_join(arcs.withColumnRenamed(end, "node"), regions, ["node"]).drop("node").withColumnRenamed("merged", end)
+        arcs = (
+            lookup_join(arcs.withColumnRenamed(end, "node"), regions, ["node"])
+            .drop("node")
+            .withColumnRenamed("merged", end)
+        )
 
     links = [borders.limit(0)]
     for step in count():

@@ -127,7 +127,9 @@ class SiteTree:
             return rim.coalesce(shuffle_partitions(sites.sparkSession)) if level.fits_broadcast else rim
 
         types = dict(self.targets.table.dtypes)
-        frontier = self._descend(sites, [f"CAST(NULL AS {types[name]}) AS {kept}" for name, kept in settled.items()], step)
+        frontier = self._descend(
+            sites, [f"CAST(NULL AS {types[name]}) AS {kept}" for name, kept in settled.items()], step
+        )
         found = lookup_join(frontier, self.targets, ["_parent"], "left", f"{TO_TARGET} <= {limit}")
         totals = found.groupBy(*SITE_KEY).agg(
             *(F.expr(f"{self.measures[name]}(coalesce({name}, {kept})) AS {name}") for name, kept in settled.items())
@@ -137,7 +139,9 @@ class SiteTree:
     def _descend(self, sites: DataFrame, state: list[str], step: Callable[[DataFrame, Lookup], DataFrame]) -> DataFrame:
         """Take the sites from the root, which is box 0, to the lowest boxes. Broadcast levels run in one stage."""
         start = ", ".join([*(f"{value} AS {name}" for name, value in vector("_").items()), *state, "0L AS _parent"])
-        keyed = sites.selectExpr("*", "hash(lon, lat) AS _site").repartition(shuffle_partitions(sites.sparkSession), "_site")
+        keyed = sites.selectExpr("*", "hash(lon, lat) AS _site").repartition(
+            shuffle_partitions(sites.sparkSession), "_site"
+        )
         frontier = keyed.selectExpr(*SITE_KEY, f"inline(array(struct({start})))")
         for level, below in zip(self.levels, [*self.levels[1:], self.targets]):
             frontier = step(frontier, level)

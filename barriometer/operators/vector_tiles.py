@@ -31,14 +31,18 @@ def vector_tiles(layer: DataFrame, name: str, zooms: range, features_per_part: i
         .select(*TILE, F.struct(*properties, draw("polygon", *TILE).alias("drawing")).alias("feature"))
     ).where("feature.drawing IS NOT NULL")
     parts = drawn.groupBy(*TILE).agg(F.expr(f"ceil(count(1) / {features_per_part}) AS parts")).where("parts > 1")
-    dealt = lookup_join(drawn, parts, TILE, "left").selectExpr("*", "pmod(xxhash64(feature), coalesce(parts, 1)) AS part")
+    dealt = lookup_join(drawn, parts, TILE, "left").selectExpr(
+        "*", "pmod(xxhash64(feature), coalesce(parts, 1)) AS part"
+    )
     gathered = (
         dealt.repartition(tasks, *TILE, "part")
         .groupBy(*TILE, "part")
         .agg(F.expr("count(1) AS features"), F.expr("sort_array(collect_list(feature)) AS contents"))
     )
     layer_name = F.expr(f"concat_ws('_', {text(name)}, nullif(part, 0))")
-    return gathered.withColumn("tile", arrow_function(mvt.encode_layers, "binary")("contents", layer_name)).drop("contents")
+    return gathered.withColumn(
+        "tile", arrow_function(mvt.encode_layers, "binary")("contents", layer_name)
+    ).drop("contents")
 
 
 def _polygons_by_tile(layer: DataFrame, properties: list[str], zooms: range, tasks: int) -> DataFrame:

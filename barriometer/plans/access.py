@@ -86,7 +86,9 @@ def bed_catchment_access(spark: SparkSession, silver: str, reach_m: float = 3000
     served = aggregate_within(centres, people, reach_m, {"people": "sum"}).where("people > 0")
     supply = served.selectExpr("lon", "lat", "1L AS suppliers", "camas / people AS beds_each")
     return aggregate_within(districts, supply, reach_m, {"suppliers": "sum", "beds_each": "sum"}).selectExpr(
-        *districts.columns, "coalesce(suppliers, 0) AS suppliers", f"{double(10_000)} * coalesce(beds_each, 0) AS beds_per_10k"
+        *districts.columns,
+        "coalesce(suppliers, 0) AS suppliers",
+        f"{double(10_000)} * coalesce(beds_each, 0) AS beds_per_10k",
     )
 
 

@@ -32,7 +32,9 @@ _TIE = 1e-12
 def assign_facilities(spark: SparkSession, silver: str) -> DataFrame:
     """Every facility row with each district that contains it, or once with none."""
     tables = Silver(spark, silver)
-    health = tables.facilities("objectid", "coddistrit", layers=LAYERS[:1]).withColumnRenamed("coddistrit", "declared_code")
+    health = tables.facilities("objectid", "coddistrit", layers=LAYERS[:1]).withColumnRenamed(
+        "coddistrit", "declared_code"
+    )
     features = union_all([health, tables.facilities("objectid", layers=LAYERS[1:])])
     assigned, names = concurrently(
         spark,
@@ -118,7 +120,9 @@ def audit_gold_joins(spark: SparkSession, silver: str) -> DataFrame:
 def declared_district_mismatches(spark: SparkSession, silver: str) -> DataFrame:
     """Health centres whose published district code is not that of a district they lie in, with the reason."""
     tables = Silver(spark, silver)
-    centres = tables.table("health_centres", "objectid", "coddistrit", "geometry").withColumnRenamed("coddistrit", "declared_code")
+    centres = tables.table(
+        "health_centres", "objectid", "coddistrit", "geometry"
+    ).withColumnRenamed("coddistrit", "declared_code")
     index, codes = concurrently(
         spark,
         lambda: tables.territory.index,
@@ -178,7 +182,9 @@ def unassigned_facilities(spark: SparkSession, silver: str, reach: float = 0.01)
         gaps.selectExpr("*", "min(gap) OVER (PARTITION BY lon, lat) AS least_gap")
         .where(f"gap <= least_gap + {double(_TIE)}")
         .groupBy("lon", "lat")
-        .agg(F.expr("min(coddistrit) AS nearest_code"), F.expr("min(gap) AS gap"), F.expr("max(on_border) AS on_border"))
+        .agg(
+            F.expr("min(coddistrit) AS nearest_code"), F.expr("min(gap) AS gap"), F.expr("max(on_border) AS on_border")
+        )
     )
     return lookup_join(facilities, nearest, ["lon", "lat"], "left").selectExpr(
         "layer", "objectid", "coalesce(reason, if(on_border, 'on_border', 'outside')) AS reason", "nearest_code", "gap"

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from barriometer.functions.sql import double, finite
 from barriometer.functions.text import capital_letters, normalize_name
 from barriometer.operators.joins import lookup_join
-from barriometer.operators.names import similar_texts
 from barriometer.operators.ranking import with_position
+from barriometer.operators.similarity import similar_texts
 from barriometer.plans.silver import Silver
 from barriometer.runtime import concurrently, materialize
 
@@ -44,7 +44,9 @@ def unmatched_names(spark: SparkSession, silver: str) -> DataFrame:
         unmatched = lookup_join(rows, other.select("match_name").distinct(), ["match_name"], "left_anti")
         return unmatched.selectExpr(f"'{side}' AS side", "row_id", "codmuni", "coddistrit", "match_name")
 
-    sides = concurrently(spark, lambda: only_in("district", districts, lines), lambda: only_in("census", lines, districts))
+    sides = concurrently(
+        spark, lambda: only_in("district", districts, lines), lambda: only_in("census", lines, districts)
+    )
     return sides[0].union(sides[1])
 
 

@@ -58,7 +58,10 @@ def housing_history(spark: SparkSession, silver: str, output: str | None = None)
         following={"valid_to": "changed_at"},
     )
     history = union_all([versions.where("op != 'delete'"), untouched.selectExpr("*", "1L AS version_no")])
-    write_table(history.selectExpr("objectid", "version_no", "change_id", "changed_at AS valid_from", "valid_to", *state), output)
+    write_table(
+        history.selectExpr("objectid", "version_no", "change_id", "changed_at AS valid_from", "valid_to", *state),
+        output,
+    )
     return read_table(spark, output)
 
 

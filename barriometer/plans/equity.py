@@ -19,9 +19,13 @@ def provision_inequality(spark: SparkSession, silver: str) -> DataFrame:
 
     With districts in order of their rate, the Gini sum over all pairs becomes one running total.
     """
-    districts = _inhabited(spark, silver).selectExpr(*_TOWN, "coddistrit", "rate", "facilities", "double(population) AS people")
+    districts = _inhabited(spark, silver).selectExpr(
+        *_TOWN, "coddistrit", "rate", "facilities", "double(population) AS people"
+    )
     ordered = with_running_totals(districts, ["rate", "coddistrit"], _TOWN, {"people_so_far": "people"})
-    totals = districts.groupBy(*_TOWN).agg(F.expr("sum(people) AS all_people"), F.expr("sum(facilities) AS all_facilities"))
+    totals = districts.groupBy(*_TOWN).agg(
+        F.expr("sum(people) AS all_people"), F.expr("sum(facilities) AS all_facilities")
+    )
     shares = lookup_join(ordered, totals, _TOWN).selectExpr(
         "*",
         "people / all_people AS p",
@@ -48,7 +52,9 @@ def underserved_districts(spark: SparkSession, silver: str, per_town: int = 3) -
         "all_facilities * CAST(population AS decimal(19)) DIV all_people AS fair_share",
         "fair_share - facilities AS shortfall",
     )
-    worst = top_per_group(shares.where("shortfall >= 1"), "shortfall DESC, population DESC, coddistrit", _TOWN, per_town)
+    worst = top_per_group(
+        shares.where("shortfall >= 1"), "shortfall DESC, population DESC, coddistrit", _TOWN, per_town
+    )
     return worst.select(*_TOWN, "position", "coddistrit", "population", "facilities", "fair_share", "shortfall")
 
 
@@ -79,7 +85,12 @@ def service_index(spark: SparkSession, silver: str) -> DataFrame:
     percentiles = (
         _with_ranks(districts)
         .groupBy("coddistrit")
-        .agg(*(F.expr(f"max(if(layer = '{layer}', below, NULL)) / {others} AS {name}") for layer, name in columns.items()))
+        .agg(
+            *(
+                F.expr(f"max(if(layer = '{layer}', below, NULL)) / {others} AS {name}")
+                for layer, name in columns.items()
+            )
+        )
     )
     ranked = ", ".join(f"struct({name} AS percentile, '{layer}' AS layer)" for layer, name in columns.items())
     score = f"({' + '.join(columns.values())}) / {len(columns)} AS score"

@@ -31,7 +31,9 @@ def approx_district_counts(spark: SparkSession, silver: str, tolerance: float =
     tables = Silver(spark, silver)
     pixel = double(2 ** math.floor(math.log2(tolerance * math.sqrt(2))))
     homes = extract_lat_lon(spread(tables.table("housing", "geometry")))
-    pixels = homes.groupBy(*(F.expr(f"(floor({axis} / {pixel}) + 0.5D) * {pixel} AS {axis}") for axis in ("lon", "lat")))
+    pixels = homes.groupBy(
+        *(F.expr(f"(floor({axis} / {pixel}) + 0.5D) * {pixel} AS {axis}") for axis in ("lon", "lat"))
+    )
     centres = pixels.agg(F.expr("count(1) AS homes")).selectExpr("homes", f"{geo.point('lon', 'lat')} AS geometry")
     counts = tables.territory.index.tally(centres, by=["homes"])
     estimates = counts.groupBy("coddistrit").agg(F.expr("sum(homes * facilities) AS homes_estimate"))
@@ -57,7 +59,9 @@ def approx_distance_quantiles(spark: SparkSession, silver: str) -> DataFrame:
     """Approximate percentiles of the distance from homes to the nearest health centre, per town and overall."""
     tables = Silver(spark, silver)
     distances, in_towns = concurrently(
-        spark, lambda: nearest_health_centre(spark, silver), lambda: _in_towns(tables, tables.table("housing"), ["objectid"])
+        spark,
+        lambda: nearest_health_centre(spark, silver),
+        lambda: _in_towns(tables, tables.table("housing"), ["objectid"]),
     )
     homes = distances.where("distance_m IS NOT NULL").join(in_towns, "objectid", "left")
     groups = homes.selectExpr("distance_m", "explode(array_append(coalesce(towns, array()), NULL)) AS codmuni")
@@ -92,5 +96,7 @@ def _in_towns(tables: Silver, homes: DataFrame, by: list[str]) -> DataFrame:
 def _by_level(groups: DataFrame, zeros: list[str]) -> DataFrame:
     """Name each row's level. The overall row, which has no town, is there even if there are no homes."""
     blank = groups.sparkSession.range(0, 1, 1, 1).selectExpr(*(f"0L AS {name}" for name in zeros))
-    complete = union_all([groups, blank]).groupBy("codmuni").agg(*(F.max(name).alias(name) for name in groups.columns[1:]))
+    complete = (
+        union_all([groups, blank]).groupBy("codmuni").agg(*(F.max(name).alias(name) for name in groups.columns[1:]))
+    )
     return complete.selectExpr("if(codmuni IS NULL, 'all', 'town') AS level", "*")

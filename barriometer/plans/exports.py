@@ -84,7 +84,9 @@ def facilities_in_window(
 
     def publish_and_read(layer: str) -> DataFrame:
         publish_points(tables.table(layer), f"{output}/{layer}")
-        return read_window(spark, f"{output}/{layer}", window).selectExpr(f"'{layer}' AS layer", "objectid", "lon", "lat")
+        return read_window(spark, f"{output}/{layer}", window).selectExpr(
+            f"'{layer}' AS layer", "objectid", "lon", "lat"
+        )
 
     return union_all(concurrently(spark, *(partial(publish_and_read, layer) for layer in LAYERS)))
 
@@ -93,9 +95,13 @@ def publish_points(layer: DataFrame, table: str) -> None:
     """Write a point layer as GeoParquet that is quick to search: in spatial order, and with a column of boxes."""
     stored, curve = in_crs("_stored", crs_of(layer)), F.expr(sphere.z_order("lon", "lat"))
     located = extract_lat_lon(layer.selectExpr("struct(*) AS row", "geometry"))
-    ordered = located.repartitionByRange(curve).sortWithinPartitions(curve).selectExpr("row.*", "row.geometry AS _stored")
+    ordered = (
+        located.repartitionByRange(curve).sortWithinPartitions(curve).selectExpr("row.*", "row.geometry AS _stored")
+    )
     box = f"struct({', '.join(geo.bounds('geometry', BOX_FIELDS))}) AS {BOX_COLUMN}"
-    write_geoparquet(decode_geometry(ordered).selectExpr("*", box).withColumn("geometry", stored).drop("_stored"), table)
+    write_geoparquet(
+        decode_geometry(ordered).selectExpr("*", box).withColumn("geometry", stored).drop("_stored"), table
+    )
 
 
 def read_window(spark: SparkSession, table: str, window: Window) -> DataFrame:
@@ -105,7 +111,9 @@ def read_window(spark: SparkSession, table: str, window: Window) -> DataFrame:
     """
     west, south, east, north = map(double, window)
     xmin, ymin, xmax, ymax = (f"{BOX_COLUMN}.{field}" for field in BOX_FIELDS)
-    near = read_table(spark, table).where(f"{xmax} >= {west} AND {xmin} <= {east} AND {ymax} >= {south} AND {ymin} <= {north}")
+    near = read_table(spark, table).where(
+        f"{xmax} >= {west} AND {xmin} <= {east} AND {ymax} >= {south} AND {ymin} <= {north}"
+    )
     inside = f"filter({geo.vertices('geometry')}, v -> v.x BETWEEN {west} AND {east} AND v.y BETWEEN {south} AND {north})"
     return decode_geometry(near, geo.POINTS).selectExpr("*", f"inline(slice({inside}, 1, 1)) AS (lon, lat)")
 

@@ -87,7 +87,9 @@ class HousingStore:
             return
         deltas = _figure_changes(territory, self._transitions(applied, latest.name))
         counts = [name for name in deltas.columns if name != "coddistrit"]
-        joined = self.districts().join(deltas.select("coddistrit", F.struct(*counts).alias("delta")), "coddistrit", "left")
+        joined = self.districts().join(
+            deltas.select("coddistrit", F.struct(*counts).alias("delta")), "coddistrit", "left"
+        )
         updated = joined.withColumns({name: F.expr(f"{name} + coalesce(delta.{name}, 0)") for name in counts})
         self._write_districts(updated.drop("delta"), latest.name)
 
@@ -106,14 +108,22 @@ class HousingStore:
 
         def states(version: str, name: str) -> DataFrame:
             state = f"struct(uso, if(op = 'delete', NULL, geometry) AS geometry) AS {name}"
-            return read_table(self.spark, f"{self._changes}/{version}").selectExpr("objectid", f"change_id AS {name}_id", state)
+            return read_table(self.spark, f"{self._changes}/{version}").selectExpr(
+                "objectid", f"change_id AS {name}_id", state
+            )
 
         previous = states(applied, "previous") if applied else states(latest, "previous").limit(0)
-        changed = Lookup.of(states(latest, "present").join(previous, "objectid", "left").where("NOT present_id <=> previous_id"))
+        changed = Lookup.of(
+            states(latest, "present").join(previous, "objectid", "left").where("NOT present_id <=> previous_id")
+        )
         snapshot = read_table(self.spark, self._snapshot).selectExpr("objectid", "struct(uso, geometry) AS original")
         originals = lookup_join(snapshot, changed.select("objectid"), ["objectid"], "left_semi")
         stages = "stack(3, 'original', original, 'previous', coalesce(previous, original), 'present', present) AS (stage, state)"
-        return changed.table.join(originals, "objectid", "left").selectExpr("objectid", stages).select("objectid", "stage", "state.*")
+        return (
+            changed.table.join(originals, "objectid", "left")
+            .selectExpr("objectid", stages)
+            .select("objectid", "stage", "state.*")
+        )
 
 
 def _stock(homes: str) -> list[Column]:

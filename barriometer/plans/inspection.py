@@ -56,7 +56,9 @@ def coverage(table: DataFrame) -> DataFrame:
     cells = table.selectExpr(f"posexplode(array({', '.join(f'string({quoted(name)})' for name in countable)}))")
     different = cells.dropna().distinct().groupBy("pos").agg(F.expr("count(1) AS distinct_values"))
     named = different.select(F.get(F.lit(countable), "pos").alias("column_name"), "distinct_values")
-    return union_all([counts, named]).groupBy("column_name").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    return (
+        union_all([counts, named]).groupBy("column_name").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    )
 
 
 def column_coverage(spark: SparkSession, silver: str) -> DataFrame:
@@ -70,7 +72,9 @@ def decode_geometries(spark: SparkSession, silver: str) -> DataFrame:
     """Describe every stored geometry: its kind, parts, rings, vertices and bounds."""
     tables = Silver(spark, silver)
     pieces = tables.table("districts").selectExpr("'districts' AS table_name", "row_id AS record_id", "geometry")
-    points = [tables.table(name).selectExpr(f"'{name}' AS table_name", "objectid AS record_id", "geometry") for name in LAYERS]
+    points = [
+        tables.table(name).selectExpr(f"'{name}' AS table_name", "objectid AS record_id", "geometry") for name in LAYERS
+    ]
     decoded = decode_geometry(pieces, geo.POLYGONS).union(decode_geometry(spread(union_all(points)), geo.POINTS))
     return decoded.selectExpr(
         "table_name",

@@ -18,7 +18,9 @@ from barriometer.runtime import concurrently, materialize
 def spatial_autocorrelation(spark: SparkSession, silver: str) -> DataFrame:
     """Clusters of well and badly served districts: the local Moran statistic of each inhabited district's rates."""
     districts, borders = _counts_and_borders(spark, silver)
-    rates = districts.where("population > 0").select("coddistrit", *(rate_per(n, "population").alias(n) for n in LAYERS))
+    rates = districts.where("population > 0").select(
+        "coddistrit", *(rate_per(n, "population").alias(n) for n in LAYERS)
+    )
     scores, _ = standardize(rates, LAYERS)
     lags = (
         lookup_join(both_ways(borders), scores.withColumnRenamed("coddistrit", "b"), ["b"])
@@ -50,7 +52,12 @@ def service_deserts(spark: SparkSession, silver: str) -> DataFrame:
     members = materialize(
         lacking.table.selectExpr("*", "explode(lacks) AS layer")
         .join(components, F.expr("node = layer || '/' || coddistrit"), "left")
-        .selectExpr("layer", "coddistrit", "population", "coalesce(substr(component, length(layer) + 2), coddistrit) AS desert_id")
+        .selectExpr(
+            "layer",
+            "coddistrit",
+            "population",
+            "coalesce(substr(component, length(layer) + 2), coddistrit) AS desert_id",
+        )
     )
     deserts = members.groupBy("layer", "desert_id").agg(
         F.expr("count(1) AS desert_districts"), F.expr("try_sum(population) AS desert_population")
@@ -78,9 +85,16 @@ def balanced_service_regions(spark: SparkSession, silver: str, target_population
     tables = Silver(spark, silver)
     territory = tables.territory
     (index, populated), borders = concurrently(spark, territory.indexed_and_populated, lambda: territory.borders)
-    measures = [index.count(tables.table("health_centres", "geometry")), measure_outlines(territory.shapes.edges(), territory.keys)]
+    measures = [
+        index.count(tables.table("health_centres", "geometry")),
+        measure_outlines(territory.shapes.edges(), territory.keys),
+    ]
     zones = attach_measures(populated, measures, territory.keys).selectExpr(
-        "coddistrit AS node", "greatest(population, 0) AS weight", "coalesce(facilities, 0) AS anchors", "x AS lon", "y AS lat"
+        "coddistrit AS node",
+        "greatest(population, 0) AS weight",
+        "coalesce(facilities, 0) AS anchors",
+        "x AS lon",
+        "y AS lat",
     )
     members = materialize(
         grow_regions(materialize(zones), borders, target_population).selectExpr(

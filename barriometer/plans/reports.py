@@ -34,7 +34,9 @@ def compare_indicators(spark: SparkSession, silver: str, gold: str | None = None
 def compare_gold(spark: SparkSession, gold: str, labelled: bool = False) -> DataFrame:
     """The mean rates of the four stored gold tables side by side, for each district name."""
     means = [
-        means_by(read_table(spark, f"{gold}/{layer}"), ["nombre"], {INDICATORS[layer].rate: label if labelled else column})
+        means_by(
+            read_table(spark, f"{gold}/{layer}"), ["nombre"], {INDICATORS[layer].rate: label if labelled else column}
+        )
         for layer, (column, label) in COMPARED.items()
     ]
     return outer_join_all(means, ["nombre"])
@@ -51,7 +53,9 @@ def rank_public_schools_per_capita(spark: SparkSession, silver: str) -> DataFram
     index, districts = tables.territory.indexed_and_populated()
     counts = count_by_category(index, spread(tables.table("schools", "regimen", "geometry")), [REGIME])
     schools = districts.join(pivot_counts(counts, index.keys, [REGIME], keep_extra=False), "coddistrit", "left")
-    return rank_zones_per_capita(schools.withColumnRenamed("num_publicos", "publicos"), "nombre", "publicos", "population")
+    return rank_zones_per_capita(
+        schools.withColumnRenamed("num_publicos", "publicos"), "nombre", "publicos", "population"
+    )
 
 
 def choropleth_classes(spark: SparkSession, silver: str, classes: int = 6) -> DataFrame:

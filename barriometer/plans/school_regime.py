@@ -10,7 +10,6 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barriometer.functions.text import fold_category
 from barriometer.operators.joins import union_all
@@ -78,7 +77,9 @@ def _with_features(schools: DataFrame) -> DataFrame:
     traits = f"""array_union(
         coalesce(split(nombre, ' +'), array('name:')),
         array('level:' || coalesce(nivel, ''), 'size:' || {size}))"""
-    described = folded.selectExpr("objectid", f"if(regimen IN {REGIMES}, regimen, NULL) AS known_regime", f"{traits} AS traits")
+    described = folded.selectExpr(
+        "objectid", f"if(regimen IN {REGIMES}, regimen, NULL) AS known_regime", f"{traits} AS traits"
+    )
     return _hashed(described)
 
 

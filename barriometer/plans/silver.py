@@ -9,7 +9,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barriometer.functions.crs import WGS84
+from barriometer.functions.crs import WGS84, crs_of
 from barriometer.functions.rates import rate_per
 from barriometer.functions.text import fold_category, fold_category_compact
 from barriometer.kernels.files import locate
@@ -19,7 +19,7 @@ from barriometer.operators.joins import union_all
 from barriometer.operators.names import with_match_name
 from barriometer.operators.proximity import with_site
 from barriometer.plans.territory import Territory
-from barriometer.runtime import materialize, spread
+from barriometer.runtime import concurrently, materialize, spread
 from barriometer.sources.bronze import land
 from barriometer.sources.parquet import read_table
 from barriometer.sources.versions import resolve
@@ -61,7 +61,9 @@ class Silver:
     def territory(self) -> Territory:
         def census() -> DataFrame:
             self.table("census_rows", "row_id", "distrito", "poblacion_2024")
-            return with_match_name(self.table("census_rows"), self.table("name_aliases", "census_name", "district_name"))
+            return with_match_name(
+                self.table("census_rows"), self.table("name_aliases", "census_name", "district_name")
+            )
 
         return Territory(self.table("districts", "row_id", "coddistrit", "nombre", "codmuni", "geometry"), census)
 
@@ -80,12 +82,16 @@ class Silver:
 
     def facility_counts(self) -> DataFrame:
         """The populated districts, with one column per layer: the total that its gold table would show."""
-        index, districts = self.territory.indexed_and_populated()
-        social = self.facilities("colectivo", layers=["social_centres"], epsg=index.epsg)
-        others = self.facilities(layers=[layer for layer in LAYERS if layer != "social_centres"], epsg=index.epsg)
-        features = others.union(social.where(f"colectivo IN {tuple(AUDIENCE.columns)}").drop("colectivo"))
+        territory, epsg = self.territory, crs_of(self.territory.pieces)
+
+        def counted_rows() -> DataFrame:
+            social = self.facilities("colectivo", layers=["social_centres"], epsg=epsg)
+            others = self.facilities(layers=[layer for layer in LAYERS if layer != "social_centres"], epsg=epsg)
+            return spread(others.union(social.where(f"colectivo IN {tuple(AUDIENCE.columns)}").drop("colectivo")))
+
+        (index, districts), features = concurrently(self.spark, territory.indexed_and_populated, counted_rows)
         counts = (
-            index.tally(spread(features), by=["layer"])
+            index.tally(features, by=["layer"])
             .groupBy("coddistrit")
             .agg(*(F.expr(f"sum(if(layer = '{layer}', facilities, 0)) AS {layer}") for layer in LAYERS))
         )

@@ -130,5 +130,7 @@ def _first_schema(system: fs.FileSystem, path: str) -> pa.Schema | None:
     entry = system.get_file_info(path)
     if entry.type != fs.FileType.Directory:
         return pq.read_schema(path, filesystem=system) if entry.is_file else None
-    children = sorted(child.path for child in system.get_file_info(fs.FileSelector(path)) if child.base_name[0] not in "._")
+    children = sorted(
+        child.path for child in system.get_file_info(fs.FileSelector(path)) if child.base_name[0] not in "._"
+    )
     return next((schema for child in children if (schema := _first_schema(system, child)) is not None), None)

@@ -45,7 +45,9 @@ def load_arriving_files(files: DataFrame, root: str, every: str | None = None) -
     return feeds.start(files, f"{root}/checkpoint", load, every)
 
 
-def stream_bronze_ingest(spark: SparkSession, downloads: str, root: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_bronze_ingest(
+    spark: SparkSession, downloads: str, root: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Replay the downloads through :func:`load_arriving_files`, and return the catalogue of layers."""
     root = root or run_folder(spark, "arrivals")
     files = feeds.replay(Silver(spark, downloads).table("geojson_files"), "fetched_at", f"{root}/feed", deliveries)

@@ -21,7 +21,9 @@ def replay(table: DataFrame, arrival: str, folder: str, deliveries: int) -> Data
     spark = table.sparkSession
     if current_version(spark, folder) is None:
         shares = ", ".join(str(step / deliveries) for step in range(1, deliveries + 1))
-        ends = sorted(set(table.selectExpr(f"percentile_approx(unix_micros({arrival}), array({shares}))").first()[0] or [0]))
+        ends = sorted(
+            set(table.selectExpr(f"percentile_approx(unix_micros({arrival}), array({shares}))").first()[0] or [0])
+        )
         delivery = " + ".join(["0", *(f"int(unix_micros({arrival}) > {end})" for end in ends[:-1])])
         with new_version(spark, folder) as files:
             for number in range(len(ends)):
@@ -31,7 +33,9 @@ def replay(table: DataFrame, arrival: str, folder: str, deliveries: int) -> Data
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(files)
 
 
-def start(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None], every: str | None) -> StreamingQuery:
+def start(
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None], every: str | None
+) -> StreamingQuery:
     """Call ``handle`` with each batch and its label: on a schedule like ``"1 minute"``, or until the input runs out.
 
     After a stop, the last batch comes again under the same label. Each batch is stored first, so that the stream

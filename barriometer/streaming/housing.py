@@ -26,7 +26,9 @@ from barriometer.streaming.totals import add_to_totals
 _LATE_AFTER_MICROS = 24 * 3600 * 10**6
 
 
-def count_district_activity(changes: DataFrame, index: ZoneIndex, root: str, every: str | None = None) -> StreamingQuery:
+def count_district_activity(
+    changes: DataFrame, index: ZoneIndex, root: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``ROOT/activity`` current: inserts, updates and late arrivals per district and UTC day of the change."""
     edits = changes.where(f"{IS_VALID} AND op != 'delete'").selectExpr(
         "change_id",
@@ -76,7 +78,9 @@ def raise_access_alerts(
     return feeds.start(inserts.dropDuplicates(["change_id"]), f"{root}/checkpoint", alert, every)
 
 
-def stream_district_activity(spark: SparkSession, silver: str, root: str | None = None, deliveries: int = 3) -> DataFrame:
+def stream_district_activity(
+    spark: SparkSession, silver: str, root: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Replay the feed through :func:`count_district_activity`, and return the daily counts."""
     root, tables = root or run_folder(spark, "activity"), Silver(spark, silver)
     changes, index = concurrently(spark, lambda: _replay(tables, root, deliveries), lambda: tables.territory.index)

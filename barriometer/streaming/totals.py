@@ -19,4 +19,6 @@ def add_to_totals(rows: DataFrame, table: str, label: str, by: Sequence[str], to
     rows = rows.select(*by, *totals)
     if stored:
         rows = rows.unionByName(read_table(rows.sparkSession, stored.folder))
-    write_table(rows.groupBy(*by).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in totals.items())), table, label)
+    write_table(
+        rows.groupBy(*by).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in totals.items())), table, label
+    )

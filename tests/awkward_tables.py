@@ -52,9 +52,13 @@ def awkward_rows():
     chance = random.Random(7)
     homes = [(n, *_home(chance)) for n in range(1, 700)]
     homes += [(n, 1, "Pública", "Venta", None, point(*at(9, 1))) for n in range(700, 1100)]
-    homes += [(n, 2, None, None, None, point(*at(18 + chance.random(), 9 + 4 * chance.random()))) for n in range(1100, 1220)]
+    homes += [
+        (n, 2, None, None, None, point(*at(18 + chance.random(), 9 + 4 * chance.random()))) for n in range(1100, 1220)
+    ]
     return {
-        "geojson_files": [(path, _NEW_YEAR + timedelta(n % 9), text) for n, (path, text) in enumerate(_layer_files().items())],
+        "geojson_files": [
+            (path, _NEW_YEAR + timedelta(n % 9), text) for n, (path, text) in enumerate(_layer_files().items())
+        ],
         "census_workbooks": [(path, _NEW_YEAR, content) for path, content in _workbooks().items()],
         "districts": [(3 * n, *row) for n, row in enumerate(_pieces())],
         "census_rows": [(2 * n, *row) for n, row in enumerate(_census())],
@@ -77,7 +81,10 @@ def _shape(*rings, order="<"):
 
 
 def _pieces():
-    wavy = [(36 + (3 + math.sin(n / 3) / 9) * math.cos(n * math.tau / 400), 4 + 3 * math.sin(n * math.tau / 400)) for n in range(400)]
+    wavy = [
+        (36 + (3 + math.sin(n / 3) / 9) * math.cos(n * math.tau / 400), 4 + 3 * math.sin(n * math.tau / 400))
+        for n in range(400)
+    ]
     return [
         ("1", None, "A", _shape(box(0, 0, 4, 8))),
         ("1", " Masies de Dalt ", "A", _shape(box(4, 0, 8, 3)[::-1], order=">")),
@@ -87,7 +94,10 @@ def _pieces():
         ("3", "Estel", "A", _shape([(16, 1), (23, 2), (19, 8)])),
         ("3", "Estel", "A", _shape([(16, 6), (20, 0), (23, 7)])),
         ("3", "Estel", "A", _shape([(16, 6), (20, 0), (23, 7)])),
-        *(("10", "ANELL", "B", _shape(box(*side))) for side in [(0, 8, 8, 10), (0, 9, 2, 16), (6, 10, 8, 15), (1, 14, 8, 16)]),
+        *(
+            ("10", "ANELL", "B", _shape(box(*side)))
+            for side in [(0, 8, 8, 10), (0, 9, 2, 16), (6, 10, 8, 15), (1, 14, 8, 16)]
+        ),
         ("17", "MASIES DE BAIX", "B", multipolygon(_shape(box(8, 8, 12, 12)), _shape(box(12, 12, 16, 16)), order=">")),
         ("17", None, "B", _shape(box(3, 11, 5, 13))),
         ("017", "Estel", "B", _shape(box(15, 8, 24, 14))),
@@ -147,19 +157,26 @@ def _geometry(chance):
     absent = [None, b"", here[:-1], here + b"\0", empty, multipoint(), multipoint(empty), _shape(box(0, 0, 9, 9))]
     far = [(0, 0), (lat, lon), (5e5, 44e5), (180, 1), (-179.9999, 1), (7, 90), (math.inf, lat), (lon, math.nan)]
     mixed = [multipoint(empty, here), multipoint(here, here, beside), multipoint(here, b"\x07" + here[1:])]
-    return chance.choice(usual if chance.random() < 0.85 else [*absent, *mixed, *(point(*position) for position in far)])
+    return chance.choice(
+        usual if chance.random() < 0.85 else [*absent, *mixed, *(point(*position) for position in far)]
+    )
 
 
 def _positions(chance):
     lon, lat = _place(chance)
-    metres = chance.choice([project(lon + 1e-5, lat + 2e-5, 25830)] * 6 + [(None, 44e5), (0.0, 0.0), (math.nan, 1.0), (-1e6, 9e6)])
+    metres = chance.choice(
+        [project(lon + 1e-5, lat + 2e-5, 25830)] * 6 + [(None, 44e5), (0.0, 0.0), (math.nan, 1.0), (-1e6, 9e6)]
+    )
     marker = chance.choice([{"lon": lon, "lat": lat + 1e-3}, {"lon": lat, "lat": lon}, {"lon": lon, "lat": None}, None])
     return *metres, marker, chance.choice([point(lon, lat), _geometry(chance)])
 
 
 def _health_centres(chance):
     for n in range(45):
-        labels = [chance.choice(options) for options in (["Público", " publico*", "Privado", None], ["Hospital", *["Consultorio"] * 5, None])]
+        labels = [
+            chance.choice(options)
+            for options in (["Público", " publico*", "Privado", None], ["Hospital", *["Consultorio"] * 5, None])
+        ]
         beds, claim = chance.choice([0, -1, None, 12, 300]), chance.choice(["1", "2", "17", "017", "99", None])
         yield 5 * n - 20, chance.choice([f"Centre {n}", None]), *labels, beds, claim, *_positions(chance)
 
@@ -167,7 +184,9 @@ def _health_centres(chance):
 def _schools(chance):
     regimes = ["Público", "PÚBLICO ", "privado", "Concertado", "Privado  concertado", "Nº 3", "123", "Maß Ĳ", None]
     for n in range(160):
-        name, level = chance.choice([f"Escola {n}", "Col·legi", "", None]), chance.choice(["Primaria", "Infantil", None])
+        name, level = (
+            chance.choice([f"Escola {n}", "Col·legi", "", None]), chance.choice(["Primaria", "Infantil", None])
+        )
         yield n, name, chance.choice(regimes), level, chance.choice([0, -4, 90, 800, None]), _geometry(chance)
 
 
@@ -181,14 +200,21 @@ def _social_centres(chance):
 
 
 def _home(chance):
-    promoter, use = chance.choice(["Pública", "P R I V A D A", "mixta", None]), chance.choice(["Alquiler", "venta", "Alquiler / Venta", "", None])
-    return chance.choice([None, *range(60)]), promoter, use, chance.choice(['C/ "Nou"\n\\ 3 ✓', None]), _geometry(chance)
+    promoter, use = (
+        chance.choice(["Pública", "P R I V A D A", "mixta", None]),
+        chance.choice(["Alquiler", "venta", "Alquiler / Venta", "", None]),
+    )
+    return (
+        chance.choice([None, *range(60)]), promoter, use, chance.choice(['C/ "Nou"\n\\ 3 ✓', None]), _geometry(chance)
+    )
 
 
 def _changes(chance):
     changes = []
     for n in range(400):
-        home = chance.choice([None, 5, 5, 5, *(chance.randrange(680, 720) for _ in range(4)), chance.randrange(2000, 2040)])
+        home = chance.choice(
+            [None, 5, 5, 5, *(chance.randrange(680, 720) for _ in range(4)), chance.randrange(2000, 2040)]
+        )
         op = chance.choice(["insert", "insert", "update", "update", "delete", "UPDATE", None])
         happened = _NEW_YEAR + timedelta(days=chance.choice([-9, 0, 31, 60, 366, *chance.sample(range(380), 6)]))
         received = happened + timedelta(hours=chance.choice([-1, 0, 24, 25, 2000]))
@@ -227,15 +253,28 @@ def _layer_files():
         feature("MultiLineString", [bow_tie, bow_tie[:2]]),
         *(feature(kind, []) for kind in ("Point", "Polygon", "Circle")),
         *(feature(kind, [[]]) for kind in ("MultiPoint", "Polygon", "MultiPolygon")),
-        *(feature("Point", position) for position in ([1], ["1", "2"], [1, None], [True, 2], None, "[1,2]", 5, [[1, 2]])),
+        *(
+            feature("Point", position)
+            for position in ([1], ["1", "2"], [1, None], [True, 2], None, "[1,2]", 5, [[1, 2]])
+        ),
         feature("MultiPoint", [[1, 2], 3]),
         {"type": "Feature", "geometry": "none", "properties": None},
         {"type": "Feature", "geometry": {"type": 7}, "properties": []},
         {},
     ]
     centres = [
-        feature("MultiPoint", [spot(4, 4)], Coddistrit="17", Nombre="Seam", Marker={"lon": 1.5}, Geometry="own", **{"Nº. de llits": 3}),
-        feature("MultiPoint", [spot(9, 1), spot(8, 1)], Coddistrit=17, Tags=["a", 1], Open=True, **{"Nº. de llits": 2.5}),
+        feature(
+            "MultiPoint",
+            [spot(4, 4)],
+            Coddistrit="17",
+            Nombre="Seam",
+            Marker={"lon": 1.5},
+            Geometry="own",
+            **{"Nº. de llits": 3},
+        ),
+        feature(
+            "MultiPoint", [spot(9, 1), spot(8, 1)], Coddistrit=17, Tags=["a", 1], Open=True, **{"Nº. de llits": 2.5}
+        ),
         feature("Point", [*spot(6, 2), 650], Open="yes", lat=1, **{"": 1}),
         feature(),
     ]
@@ -244,11 +283,19 @@ def _layer_files():
         "t1/distritos.geojson": collection(*districts, crs="urn:ogc:def:crs:OGC:1.3:CRS84"),
         "t1/zones-verdes.geojson": collection(*parks, indent=1),
         "t1/hospitales.geojson": collection(*centres, ensure_ascii=False),
-        "t1/colegios.geojson": collection(*(feature("Point", spot(x, 5, 25830), regimen="Público") for x in (1, 1, 9, 30)), crs="EPSG:25830"),
-        "t1/juventud.geojson": collection(feature("Point", spot(2, 2, 3857)), feature("LineString", bow_tie), crs="EPSG:3857"),
-        "t1/mayores.geojson": collection(feature("Point", spot(2, 2), **{"data alta": 1}), feature("Point", spot(2, 2), DATA_ALTA=None)),
+        "t1/colegios.geojson": collection(
+            *(feature("Point", spot(x, 5, 25830), regimen="Público") for x in (1, 1, 9, 30)), crs="EPSG:25830"
+        ),
+        "t1/juventud.geojson": collection(
+            feature("Point", spot(2, 2, 3857)), feature("LineString", bow_tie), crs="EPSG:3857"
+        ),
+        "t1/mayores.geojson": collection(
+            feature("Point", spot(2, 2), **{"data alta": 1}), feature("Point", spot(2, 2), DATA_ALTA=None)
+        ),
         "t1/general.geojson": collection(feature("Point", spot(10, 2, 32731), nombre="a"), crs="EPSG:32731"),
-        "_t 2+%41/distritos.geojson": collection(feature("Polygon", [ring(box(0, 0, 9, 9), 32630)], coddistrit="17", nombre="Port"), crs="32630"),
+        "_t 2+%41/distritos.geojson": collection(
+            feature("Polygon", [ring(box(0, 0, 9, 9), 32630)], coddistrit="17", nombre="Port"), crs="32630"
+        ),
         "_t 2+%41/general.geojson": collection(feature("Point", spot(3, 3), NOMBRE="b"), crs="EPSG:4258"),
         "_t 2+%41/.àrees: [de] joc.geojson": whole,
         "t3/colegios.geojson": collection(),

@@ -60,7 +60,9 @@ class Town:
     """Districts from pieces (with ``shape``) and census lines, both in file order."""
 
     def __init__(self, pieces, census, aliases):
-        self.lines = [line for line in census if line.distrito is not None and not re.search("Nota:|Fuente:", line.distrito)]
+        self.lines = [
+            line for line in census if line.distrito is not None and not re.search("Nota:|Fuente:", line.distrito)
+        ]
         for line in self.lines:
             name = clean(re.sub(r"^\s*\d+\.", "", line.distrito))
             line.match_name = aliases.get(name, name)
@@ -150,7 +152,11 @@ class Tables:
             counted = [row for row in self.rows(layer) if getattr(row, "colectivo", "general") in AUDIENCES]
             counts = Counter(code for row in counted for code in self.codes(row.geometry))
             for d in self.districts:
-                rows.append(SimpleNamespace(**vars(d), layer=layer, facilities=counts[d.code], rate=rate(counts[d.code], d.population)))
+                rows.append(
+                    SimpleNamespace(
+                        **vars(d), layer=layer, facilities=counts[d.code], rate=rate(counts[d.code], d.population)
+                    )
+                )
         return rows
 
     @property

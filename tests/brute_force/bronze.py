@@ -105,7 +105,9 @@ def files(tables):
         try:
             document = json.loads(row.file_text, parse_constant=_refuse)
             listed = document["features"]
-            if document["type"] != "FeatureCollection" or not isinstance(listed, list) or {type(f) for f in listed} - {dict}:
+            if document["type"] != "FeatureCollection" or not isinstance(listed, list) or {
+                type(f) for f in listed
+            } - {dict}:
                 continue
             file.status = "bad_crs"
             code = "4326" if document.get("crs") is None else document["crs"]["properties"]["name"].split(":")[-1]
@@ -137,7 +139,9 @@ def audit_bronze_files(tables):
 
 
 def bronze_district_features(tables):
-    return [(f.file.path, f.number, f.columns.get("nombre")) for f in features(tables, "ok", "name_clash") if _claims_17(f)]
+    return [
+        (f.file.path, f.number, f.columns.get("nombre")) for f in features(tables, "ok", "name_clash") if _claims_17(f)
+    ]
 
 
 def profile_bronze_properties(tables):
@@ -183,7 +187,9 @@ def _sheet_cells(content):
         return "".join(child.data for element in node.getElementsByTagName(name) for child in element.childNodes)
 
     link = {s.getAttribute("name"): s.getAttribute("r:id") for s in tags("xl/workbook.xml", "sheet")}["6"]
-    target = {r.getAttribute("Id"): r.getAttribute("Target") for r in tags("xl/_rels/workbook.xml.rels", "Relationship")}[link]
+    target = {
+        r.getAttribute("Id"): r.getAttribute("Target") for r in tags("xl/_rels/workbook.xml.rels", "Relationship")
+    }[link]
     shared = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")]
     cells = {}
     for cell in tags(target[1:] if target.startswith("/") else f"xl/{target}", "c"):
@@ -228,7 +234,9 @@ def _towns(tables):
     for folder, found in grouped(features(tables, "ok"), lambda f: f.file.folder).items():
         layers = grouped(found, lambda f: f.file.layer)
         pieces = [
-            SimpleNamespace(coddistrit=f.columns.get("coddistrit"), nombre=f.columns.get("nombre"), codmuni=folder, shape=f.shape)
+            SimpleNamespace(
+                coddistrit=f.columns.get("coddistrit"), nombre=f.columns.get("nombre"), codmuni=folder, shape=f.shape
+            )
             for f in layers["distritos"]
         ]
         lines = [SimpleNamespace(distrito=line[2], poblacion_2024=line[4]) for line in census[f"{folder}/padron.xlsx"]]

@@ -71,7 +71,9 @@ def bed_catchment_access(tables):
         if (reached := distances(site, centroids) <= 3000).any():
             suppliers += reached
             beds += reached * 10000 * row.camas / people[reached].sum()
-    return [(d.code, d.population, *at, int(n), share) for d, at, n, share in zip(districts, centroids, suppliers, beds)]
+    return [
+        (d.code, d.population, *at, int(n), share) for d, at, n, share in zip(districts, centroids, suppliers, beds)
+    ]
 
 
 def site_new_health_centres(tables):
@@ -79,7 +81,10 @@ def site_new_health_centres(tables):
     buildings = Counter(map(tuple, located(tables.homes)[1]))
     uncovered = {site: homes for site, homes in buildings.items() if not (distances(site, centres) <= 500).any()}
     sites, homes = np.array(list(uncovered)), np.array(list(uncovered.values()), int)
-    reach = {row.objectid: np.flatnonzero(distances(at, sites) <= 500) for row, at in zip(*located(tables.rows("social_centres")))}
+    reach = {
+        row.objectid: np.flatnonzero(distances(at, sites) <= 500)
+        for row, at in zip(*located(tables.rows("social_centres")))
+    }
     for step in range(1, 11):
         best = max(reach, key=lambda centre: homes[reach[centre]].sum(), default=None)
         if best is None or not (gained := int(homes[reach[best]].sum())):

@@ -40,7 +40,9 @@ def housing_history(tables):
     events |= {(change.objectid, change.changed_at): change for change in valid_changes(tables)}
     for home, timeline in grouped(events.items(), lambda event: event[0][0]).items():
         ends = [time for (_, time), _ in timeline[1:]] + [None]
-        versions = [(start, end, row) for ((_, start), row), end in zip(timeline, ends) if getattr(row, "op", None) != "delete"]
+        versions = [
+            (start, end, row) for ((_, start), row), end in zip(timeline, ends) if getattr(row, "op", None) != "delete"
+        ]
         for number, (start, end, row) in enumerate(versions, 1):
             yield home, number, getattr(row, "change_id", None), start, end, row.tipopromo, row.uso, row.geometry
 

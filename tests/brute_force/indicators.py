@@ -38,7 +38,9 @@ def gold_social_centres(tables):
     inside = tables.by_district(tables.rows("social_centres"))
     for d in tables.districts:
         counts = [sum(row.colectivo == name for row in inside[d.code]) for name in AUDIENCES]
-        yield d.code, d.name, d.population, *([*counts, sum(counts)] if any(counts) else [None] * 4), rate(sum(counts), d.population)
+        yield d.code, d.name, d.population, *(
+            [*counts, sum(counts)] if any(counts) else [None] * 4
+        ), rate(sum(counts), d.population)
 
 
 def district_indicators(tables):
@@ -78,7 +80,10 @@ def _by_town(rows):
 
 def choropleth_classes(tables):
     for (layer, town), rows in _by_town(tables.indicators):
-        shown = {r.code: {"housing": float(r.facilities), "social_centres": float(r.facilities) or None}.get(layer, r.rate) for r in rows}
+        shown = {
+            r.code: {"housing": float(r.facilities), "social_centres": float(r.facilities) or None}.get(layer, r.rate)
+            for r in rows
+        }
         known = [value for value in shown.values() if value is not None]
         for code, value in shown.items():
             if value is None:
@@ -86,7 +91,9 @@ def choropleth_classes(tables):
                 continue
             low, span = min(known), max(known) - min(known)
             number = min(6, 1 + int(6 * (value - low) / span)) if span else 1
-            yield layer, code, town, value, (value - low) / (span or 1), number, low + span * (number - 1) / 6, low + span * number / 6
+            yield layer, code, town, value, (value - low) / (span or 1), number, low + span * (
+                number - 1
+            ) / 6, low + span * number / 6
 
 
 def town_rollup(tables):
@@ -103,7 +110,11 @@ def _earlier(row):
 def year_on_year_rates(tables):
     for row in tables.indicators:
         before, old_rate = _earlier(row), rate(row.facilities, _earlier(row))
-        change = (row.rate - old_rate, 100 * (row.population - before) / before) if min(before, row.population) > 0 else (None, None)
+        change = (
+            (row.rate - old_rate, 100 * (row.population - before) / before)
+            if min(before, row.population) > 0
+            else (None, None)
+        )
         yield row.layer, row.code, row.facilities, before, row.population, old_rate, row.rate, *change
 
 
@@ -127,7 +138,9 @@ def provision_inequality(tables):
 def underserved_districts(tables):
     for key, rows in _by_town(tables.inhabited):
         count, people = sum(row.facilities for row in rows), sum(row.population for row in rows)
-        ranked = sorted((r.facilities - count * r.population // people, -r.population, r.code, r.facilities) for r in rows)
+        ranked = sorted(
+            (r.facilities - count * r.population // people, -r.population, r.code, r.facilities) for r in rows
+        )
         for position, (surplus, population, code, own) in enumerate(ranked[:3], 1):
             if surplus < 0:
                 yield *key, position, code, -population, own, own - surplus, -surplus
@@ -158,7 +171,9 @@ def indicator_correlations(tables):
     rates = {layer: list(values.values()) for layer, values in rates_by_layer(tables).items()}
     for a, b in combinations(sorted(LAYERS), 2):
         varies = len(set(rates[a])) > 1 < len(set(rates[b]))
-        yield a, b, len(rates[a]), *(correlation(rates[a], rates[b], method=m) if varies else None for m in ("linear", "ranked"))
+        yield a, b, len(rates[a]), *(
+            correlation(rates[a], rates[b], method=m) if varies else None for m in ("linear", "ranked")
+        )
 
 
 def spatial_autocorrelation(tables):
@@ -207,13 +222,21 @@ def forecast_facility_needs(tables):
     for _, rows in _by_town(tables.inhabited):
         known = [row for row in rows if _earlier(row) > 0]
         changes = {row.code: max(-0.1, min(0.1, math.log(row.population / _earlier(row)))) for row in known}
-        usual, spread = (fmean(changes.values(), list(map(_earlier, known))), pstdev(changes.values())) if known else (0, 0)
+        usual, spread = (
+            (fmean(changes.values(), list(map(_earlier, known))), pstdev(changes.values())) if known else (0, 0)
+        )
         people = sum(row.population for row in rows)
         per_person = sum(row.facilities for row in rows) / people
         for row in rows:
-            trend = usual + (changes.get(row.code, usual) - usual) * row.population / (row.population + people / len(rows))
+            trend = usual + (changes.get(row.code, usual) - usual) * row.population / (
+                row.population + people / len(rows)
+            )
             paths = [float(row.population)] * 3
             for ahead in range(1, 6):
-                paths = [size * math.exp(t * 0.85**ahead) for size, t in zip(paths, (trend, trend - spread, trend + spread))]
+                paths = [
+                    size * math.exp(t * 0.85**ahead) for size, t in zip(paths, (trend, trend - spread, trend + spread))
+                ]
                 needs = [size * per_person for size in paths]
-                yield row.layer, row.code, 2024 + ahead, paths[0], row.facilities, *needs, max(int(needs[0] + 0.5) - row.facilities, 0)
+                yield row.layer, row.code, 2024 + ahead, paths[0], row.facilities, *needs, max(
+                    int(needs[0] + 0.5) - row.facilities, 0
+                )

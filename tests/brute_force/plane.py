@@ -104,13 +104,17 @@ class Region:
         if not (self.box[0] <= x <= self.box[2] and self.box[1] <= y <= self.box[3]):
             return "outside"
         here = np.array([[x, y, x, y]])
-        through = [self.all_lines[j] for _, j in close_pairs(here, self.all_lines) if turn(*self.all_lines[j], x, y) == 0]
+        through = [
+            self.all_lines[j] for _, j in close_pairs(here, self.all_lines) if turn(*self.all_lines[j], x, y) == 0
+        ]
         if not through:
             return "inside" if self._covers(x, y) else "outside"
         ends = {(ex, ey) for line in through for ex, ey in (line[:2], line[2:])} - {(x, y)}
         angles = sorted({round(math.atan2(ey - y, ex - x), 12) for ex, ey in ends})
         gaps = [(a + b) / 2 for a, b in pairwise([*angles, angles[0] + math.tau])]
-        steps = [(Fraction(x) + Fraction(math.cos(a)) / 10**30, Fraction(y) + Fraction(math.sin(a)) / 10**30) for a in gaps]
+        steps = [
+            (Fraction(x) + Fraction(math.cos(a)) / 10**30, Fraction(y) + Fraction(math.sin(a)) / 10**30) for a in gaps
+        ]
         return "inside" if all(self._covers(*step) for step in steps) else "border"
 
     def contains(self, points):
@@ -125,7 +129,9 @@ class Region:
 
     def _covers(self, x, y):
         for lines in self.lines:
-            level = lines[(lines[:, [1, 3]].min(axis=1) <= float(y)) & (lines[:, [1, 3]].max(axis=1) >= float(y))].tolist()
+            level = lines[
+                (lines[:, [1, 3]].min(axis=1) <= float(y)) & (lines[:, [1, 3]].max(axis=1) >= float(y))
+            ].tolist()
             crossed = [line for line in level if (line[1] <= y) != (line[3] <= y)]
             if sum((turn(*line, x, y) > 0) == (line[3] > line[1]) for line in crossed) % 2:
                 return True
@@ -134,7 +140,12 @@ class Region:
 
 def slabs(*shapes):
     """The ground common to all shapes, as vertical slabs: west, east, and the (low, high) heights at both sides."""
-    owned = [(line, (s, p)) for s, shape in enumerate(shapes) for p, polygon in enumerate(shape) for line in segments([polygon])]
+    owned = [
+        (line, (s, p))
+        for s, shape in enumerate(shapes)
+        for p, polygon in enumerate(shape)
+        for line in segments([polygon])
+    ]
     lines = np.array([line for line, _ in owned]).reshape(-1, 4)
     cuts = set(map(Fraction, lines[:, [0, 2]].ravel()))
     if len({owner for _, owner in owned}) > 1:

@@ -47,7 +47,9 @@ def simplify_district_borders(tables, rows):
     pieces, allowed = {row.row_id: row for row in tables.rows("districts")}, 0
     assert sorted(row[0] for row in rows) == sorted(pieces)
     for row_id, code, rings, before, after, error, geometry in rows:
-        (kind, old), (new_kind, new) = (plane.parse_wkb(g, "Polygon") or (None, []) for g in (pieces[row_id].geometry, geometry))
+        (kind, old), (new_kind, new) = (
+            plane.parse_wkb(g, "Polygon") or (None, []) for g in (pieces[row_id].geometry, geometry)
+        )
         assert (code, new_kind, list(map(len, new))) == (pieces[row_id].coddistrit, kind, list(map(len, old)))
         assert (rings, before, after) == (sum(map(len, old)), len(plane.positions(old)), len(plane.positions(new)))
         gaps = [0.0]
@@ -108,7 +110,9 @@ def approx_distance_quantiles(tables, rows):
                 assert estimate is None
                 continue
             assert abs(gaps - estimate).min() < 1e-6
-            assert (gaps <= estimate + 1e-6).mean() >= share - 0.005 and (gaps < estimate - 1e-6).mean() <= share + 0.005
+            assert (gaps <= estimate + 1e-6).mean() >= share - 0.005 and (
+                gaps < estimate - 1e-6
+            ).mean() <= share + 0.005
 
 
 def sample_map_points(tables, rows):
@@ -158,7 +162,9 @@ def district_profiles(tables, rows):
     assert [row[6] for row in rows] == approx(own, abs=1e-9)
     assert (own <= gaps_to_means(labels).min(axis=1) + 1e-12).mean() >= 0.99
     for seed in range(20):
-        groups = np.linalg.norm(points[:, None] - np.random.default_rng(seed).choice(different, k, False), axis=2).argmin(axis=1)
+        groups = np.linalg.norm(
+            points[:, None] - np.random.default_rng(seed).choice(different, k, False), axis=2
+        ).argmin(axis=1)
         for _ in range(100):
             groups = gaps_to_means(groups).argmin(axis=1)
         assert (own**2).sum() <= 1.15 * (gaps_to_means(groups).min(axis=1) ** 2).sum() + 1e-12
@@ -167,7 +173,9 @@ def district_profiles(tables, rows):
 def impute_school_regime(tables, rows):
     regimes = ("PUBLICO", "PRIVADO", "CONCERTADO")
     folded = {row.objectid: fold(row.regimen, True) for row in tables.rows("schools")}
-    assert sorted(row[:2] for row in rows) == [(school, label if label in regimes else None) for school, label in folded.items()]
+    assert sorted(row[:2] for row in rows) == [
+        (school, label if label in regimes else None) for school, label in folded.items()
+    ]
     labelled = [row for row in rows if row[1]]
     for _, known, predicted, confidence, regime in rows:
         assert regime == (known or predicted)

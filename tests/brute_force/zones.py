@@ -64,7 +64,9 @@ def population_grid(tables):
 
 def district_population(tables):
     for d in tables.districts:
-        yield d.code, d.name, d.town, clean(d.name), len(d.matches), d.matches[0].row_id if d.matches else None, d.population
+        yield d.code, d.name, d.town, clean(d.name), len(
+            d.matches
+        ), d.matches[0].row_id if d.matches else None, d.population
 
 
 def district_name_list(tables):
@@ -75,8 +77,12 @@ def district_name_list(tables):
 
 def unmatched_names(tables):
     names = {clean(d.name) for d in tables.districts}
-    yield from (("district", d.rows[0].row_id, d.town, d.code, clean(d.name)) for d in tables.districts if not d.matches)
-    yield from (("census", c.row_id, c.codmuni, None, c.match_name) for c in tables.map.lines if c.match_name not in names)
+    yield from (
+        ("district", d.rows[0].row_id, d.town, d.code, clean(d.name)) for d in tables.districts if not d.matches
+    )
+    yield from (
+        ("census", c.row_id, c.codmuni, None, c.match_name) for c in tables.map.lines if c.match_name not in names
+    )
 
 
 def edit_distance(a, b):
@@ -89,7 +95,9 @@ def edit_distance(a, b):
 
 
 def suggest_name_aliases(tables):
-    rows = [(*row, re.sub("[^A-Z]", "", unicodedata.normalize("NFKD", row[4] or ""))) for row in unmatched_names(tables)]
+    rows = [
+        (*row, re.sub("[^A-Z]", "", unicodedata.normalize("NFKD", row[4] or ""))) for row in unmatched_names(tables)
+    ]
     sides = grouped((row for row in rows if row[5]), lambda row: row[0])
     for _, _, town, code, name, letters in sides["district"]:
         options = [(edit_distance(letters, line[5]), line[1], line[4]) for line in sides["census"] if line[2] == town]
@@ -180,14 +188,20 @@ def audit_gold_joins(tables):
     for layer in LAYERS:
         codes = [tables.codes(row.geometry) for row in tables.rows(layer)]
         rows = len(codes), sum(map(bool, codes)), sum(map(len, codes))
-        yield layer, *rows, len(tables.districts), len(set().union(*codes)), counted, sum(d.population for d in tables.districts)
+        yield layer, *rows, len(tables.districts), len(set().union(*codes)), counted, sum(
+            d.population for d in tables.districts
+        )
 
 
 def declared_district_mismatches(tables):
     for row in tables.rows("health_centres"):
         codes, declared = tables.codes(row.geometry), row.coddistrit
         if declared not in codes:
-            reasons = {"undeclared": declared is None, "unknown_code": declared not in tables.map.districts, "unassigned": not codes}
+            reasons = {
+                "undeclared": declared is None,
+                "unknown_code": declared not in tables.map.districts,
+                "unassigned": not codes,
+            }
             yield row.objectid, declared, min(codes, default=None), next(filter(reasons.get, reasons), "elsewhere")
 
 
@@ -229,7 +243,9 @@ def decode_geometries(tables):
         yield "districts", row.row_id, kind, *counts, *plane.bounds(plane.positions(shape))
     for layer, row in facilities(tables):
         kind, points = plane.parse_wkb(row.geometry, "Point") or (None, [])
-        yield layer, row.objectid, kind, *((len(points), 0, len(points)) if kind else (None,) * 3), *plane.bounds(points)
+        yield layer, row.objectid, kind, *(
+            (len(points), 0, len(points)) if kind else (None,) * 3
+        ), *plane.bounds(points)
 
 
 def colocated_facilities(tables):
@@ -248,7 +264,9 @@ def export_feature_collections(tables, page_size=5000):
     for code, homes in tables.by_district(tables.homes).items():
         for start in range(0, len(homes), page_size):
             page = homes[start : start + page_size]
-            yield code, start // page_size + 1, len(page), page[0].objectid, page[-1].objectid, sum(h.uso is None for h in page)
+            yield code, start // page_size + 1, len(page), page[0].objectid, page[-1].objectid, sum(
+                h.uso is None for h in page
+            )
 
 
 def map_tile_counts(tables):

@@ -57,13 +57,17 @@ def workbook(sheets):
 
     def cell(name, value):
         if isinstance(value, str):
-            shared.append(f'<si><r><t xml:space="preserve">{escape(value[:2])}</t></r><r><t>{escape(value[2:])}</t></r></si>')
+            shared.append(
+                f'<si><r><t xml:space="preserve">{escape(value[:2])}</t></r><r><t>{escape(value[2:])}</t></r></si>'
+            )
             value = ("s", f"<v>{len(shared) - 1}</v>")
         kind, inner = value if isinstance(value, tuple) else ("n", f"<v>{value}</v>")
         return "" if value is None else f'<c r="{name}" t="{kind}">{inner}</c>'
 
     def links(*targets):
-        listed = (f'<Relationship Id="r{n}" Type="{_LINK}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        listed = (
+            f'<Relationship Id="r{n}" Type="{_LINK}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(listed)}</Relationships>'
 
     parts = {}

@@ -38,7 +38,9 @@ def test_batches_may_repeat_and_come_in_any_order(spark, smallest, tmp_path, mon
     assert store.quarantined().count() == feed.distinct().count() - len(valid_changes(smallest)) > 0
 
 
-@pytest.mark.parametrize("job", [housing.stream_district_activity, housing.stream_access_alerts, bronze.stream_bronze_ingest])
+@pytest.mark.parametrize(
+    "job", [housing.stream_district_activity, housing.stream_access_alerts, bronze.stream_bronze_ingest]
+)
 def test_a_stream_that_stops_after_writing_a_batch_does_not_count_it_twice(spark, smallest, tmp_path, monkeypatch, job):
     start, seen = feeds.start, []
 
@@ -66,4 +68,6 @@ def test_files_that_land_later_are_loaded_once(spark, tmp_path):
         bronze.load_arriving_files(arriving, f"{tmp_path}/silver").awaitTermination()
     batches = [version.folder for version in versions(spark, f"{tmp_path}/silver/layers")]
     assert sorted(rows_of(read_datasets(spark, batches, "_folder string"))) == [("a",), ("b",)]
-    assert rows_of(read_table(spark, f"{tmp_path}/silver/catalogue", ["layer", "files_loaded", "features"])) == [("wells", 2, 2)]
+    assert rows_of(
+        read_table(spark, f"{tmp_path}/silver/catalogue", ["layer", "files_loaded", "features"])
+    ) == [("wells", 2, 2)]

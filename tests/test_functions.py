@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from barriometer.functions import rates, sql, text
-from barriometer.operators.names import similar_texts
+from barriometer.operators.similarity import similar_texts
 from tests.brute_force.base import fold
 from tests.brute_force.zones import edit_distance
 from tests.compare import assert_same_rows, rows_of
@@ -31,7 +31,9 @@ def test_aliases_replace_whole_values_once(spark):
 
 
 def test_folding_agrees_with_nfkd_for_every_character(spark):
-    characters = [chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in ("Cn", "Cs", "Co")]
+    characters = [
+        chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in ("Cn", "Cs", "Co")
+    ]
     values = ["".join(characters[start : start + 50]) for start in range(0, len(characters), 50)] + [" Nº 8", None]
     assert applied(spark, text.fold_category, values) == {value: fold(value, spaces=True) for value in values}
     assert applied(spark, text.fold_category_compact, values) == {value: fold(value) for value in values}
@@ -63,7 +65,12 @@ def test_whole_numbers_truncate_and_default_to_zero(spark):
 
 def test_similar_texts_misses_no_pair(spark):
     chance = random.Random(1)
-    words = sorted({"".join(chance.choices("AB", k=chance.randint(1, 11))) for _ in range(150)})
+    words = {"".join(chance.choices("AB", k=chance.randint(1, 9))) for _ in range(80)}
+    word = "ABCDEFGHIJKLMNOPQRSTUVWXYZAB"
+    for _ in range(150):
+        at = chance.randrange(len(word))
+        word = word[:at] + chance.choice(["", "Q", "R"]) + word[at + chance.randint(0, 1) :]
+        words.add(word)
     table = spark.createDataFrame([(word,) for word in words], "text string")
     expected = [(a, b, edits) for a, b in product(words, words) if (edits := edit_distance(a, b)) <= 2]
     assert_same_rows(rows_of(similar_texts(table, table.toDF("other"), [], 2)), expected)

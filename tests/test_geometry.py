@@ -20,7 +20,10 @@ ORDERS = st.sampled_from("<>")
 POSITIONS = st.tuples(st.floats(allow_nan=False), st.floats(allow_nan=False))
 POINTS = st.builds(point, st.floats(), st.floats(), ORDERS)
 POLYGONS = st.builds(
-    lambda rings, order: polygon(*rings, order=order), st.lists(st.lists(POSITIONS, min_size=3, max_size=5), max_size=3), ORDERS
+    lambda rings,
+    order: polygon(*rings, order=order),
+    st.lists(st.lists(POSITIONS, min_size=3, max_size=5), max_size=3),
+    ORDERS,
 )
 GEOMETRIES = st.one_of(
     POINTS,
@@ -32,7 +35,9 @@ DAMAGED = st.builds(lambda value, cut: value[:cut], GEOMETRIES, st.integers(0, 4
 
 
 def layer(spark, values, epsg=4326):
-    return spark.createDataFrame(list(enumerate(values)), "id int, geometry binary").select("id", in_crs("geometry", epsg))
+    return spark.createDataFrame(
+        list(enumerate(values)), "id int, geometry binary"
+    ).select("id", in_crs("geometry", epsg))
 
 
 @settings(deadline=None, database=None)
@@ -59,18 +64,24 @@ def test_points_are_decoded_exactly_without_python(spark):
     stored = layer(spark, values)
     for source in (stored, decode_geometry(stored)):
         found = explode_points(source, 4326).dropna().orderBy("id", "_member").select("id", "_px", "_py")
-        assert rows_of(found) == [(n, *position) for n, value in enumerate(values) for position in plane.points_of(value)]
+        assert rows_of(found) == [
+            (n, *position) for n, value in enumerate(values) for position in plane.points_of(value)
+        ]
     assert "Python" not in plan_of(explode_points(stored, 4326))
 
 
 def test_only_a_lone_point_has_a_lat_and_lon(spark):
-    values = [point(1, 2), multipoint(point(3, 4)), multipoint(point(1, 2), point(1, 2)), polygon(box(0, 0, 1, 1)), None]
+    values = [
+        point(1, 2), multipoint(point(3, 4)), multipoint(point(1, 2), point(1, 2)), polygon(box(0, 0, 1, 1)), None
+    ]
     stored = layer(spark, values)
     for source in (stored, decode_geometry(stored)):
         assert rows_of(extract_lat_lon(source).drop("id")) == [(2, 1), (4, 3), *[(None, None)] * 3]
 
 
-@pytest.mark.parametrize(("epsg", "lon", "lat"), [(25830, -3, 40), (32633, 15, 70), (32756, 153, -30), (3857, -120, -60)])
+@pytest.mark.parametrize(
+    ("epsg", "lon", "lat"), [(25830, -3, 40), (32633, 15, 70), (32756, 153, -30), (3857, -120, -60)]
+)
 def test_reprojection_agrees_with_numerical_integration(spark, epsg, lon, lat):
     positions = [(lon + east, lat + north) for east in (-9, 0, 0.5, 7) for north in (-8, 0, 3)]
     degrees = layer(spark, [point(*position) for position in positions])

@@ -33,12 +33,18 @@ def test_a_resumed_run_keeps_the_finished_tables(spark, smallest, tmp_path, monk
     assert_as_brute_force("district_indicators", smallest, rows_of(resumed))
     assert current_version(spark, f"{tmp_path}/schools") == finished
 
-    assert {"geometry", "nombre_match", "num_uso_alquilerventa"} <= set(read_table(spark, f"{tmp_path}/housing").columns)
+    assert {"geometry", "nombre_match", "num_uso_alquilerventa"} <= set(
+        read_table(spark, f"{tmp_path}/housing").columns
+    )
     assert "Centros (10k hab)" in reports.compare_gold(spark, str(tmp_path), labelled=True).columns
     (report,) = (json.loads(path.read_text()) for path in tmp_path.glob("health_centres/*/_report.json"))
-    assert report["facilities_assigned"] == sum(row.facilities for row in smallest.indicators if row.layer == "health_centres")
+    assert report["facilities_assigned"] == sum(
+        row.facilities for row in smallest.indicators if row.layer == "health_centres"
+    )
     lines = [line for path in tmp_path.glob("maps/schools/*/part-*") for line in path.read_text().splitlines()]
-    assert len(lines) == report["districts"] and list(json.loads(lines[0])["properties"]) == list(gold.SCHOOLS.tooltip.values())
+    assert len(lines) == report["districts"] and list(json.loads(lines[0])["properties"]) == list(
+        gold.SCHOOLS.tooltip.values()
+    )
 
 
 def test_a_missing_column_stops_the_job(spark, tmp_path):
@@ -50,7 +56,13 @@ def test_a_missing_column_stops_the_job(spark, tmp_path):
 
 def test_categories_beyond_the_column_limit_are_kept_in_a_map(spark, monkeypatch):
     monkeypatch.setattr(breakdown, "MAX_EXTRA_COLUMNS", 1)
-    rows = [("1", None, None, 9), ("1", "uso", "VENTA", 1), ("1", "uso", "", 5), ("1", "uso", "RARE", 2), ("2", None, None, 4)]
+    rows = [
+        ("1", None, None, 9),
+        ("1", "uso", "VENTA", 1),
+        ("1", "uso", "", 5),
+        ("1", "uso", "RARE", 2),
+        ("2", None, None, 4),
+    ]
     counts = spark.createDataFrame(rows, "zone string, attribute string, category string, facilities bigint")
     wide = breakdown.pivot_counts(counts, ["zone"], [USE]).orderBy("zone")
     assert wide.columns == ["zone", "facilities", "num_alquiler", "num_venta", "num_uso_", "other_counts"]
@@ -68,4 +80,6 @@ def test_the_command_line_takes_one_town_from_files_to_gold(spark, tmp_path):
     cli.main([towns.build_towns.__name__, str(tmp_path), "--file-names", names, "--save", f"{tmp_path}/result"])
     result = read_table(spark, f"{tmp_path}/result", ["resource", "rate"])
     assert_same_rows(rows_of(result), [("health", 0.0), ("schools", 2.0), ("social", 0.0), ("housing", 0.0)])
-    assert rows_of(read_table(spark, f"{tmp_path}/gold/schools", ["folder", "num_privados", "num_publicos"])) == [("city", 1, 0)]
+    assert rows_of(
+        read_table(spark, f"{tmp_path}/gold/schools", ["folder", "num_privados", "num_publicos"])
+    ) == [("city", 1, 0)]

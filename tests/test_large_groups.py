@@ -26,7 +26,9 @@ def unmerged_partitions(spark):
 @pytest.fixture
 def facts(spark):
     """Half of the rows are copies of one."""
-    return spark.range(0, 3000, 1, 16).selectExpr("if(id % 2 = 0, 0, nullif(id % 50, 7)) AS key", "id * (id % 2) AS value")
+    return spark.range(0, 3000, 1, 16).selectExpr(
+        "if(id % 2 = 0, 0, nullif(id % 50, 7)) AS key", "id * (id % 2) AS value"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -45,7 +47,9 @@ def test_a_hot_key_is_spread_over_tasks(spark, set_limits, facts, unmerged_parti
 
 
 def test_measured_size_counts_text_and_lists(spark):
-    wide = spark.range(10).selectExpr("repeat('x', 1000) AS a", "array(struct(repeat('y', 500))) AS b", "sequence(1L, 100L) AS c")
+    wide = spark.range(10).selectExpr(
+        "repeat('x', 1000) AS a", "array(struct(repeat('y', 500))) AS b", "sequence(1L, 100L) AS c"
+    )
     assert 23_000 <= Lookup.of(wide).bytes <= 25_000
 
 

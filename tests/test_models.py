@@ -33,9 +33,14 @@ def test_regime_model_is_saved_and_never_sees_the_label_it_predicts(spark, tmp_p
     schools = [(n, *kinds[n % 3], "Primaria", 100, None) for n in range(90)]
     schools += [(90, "Escola Uno Dos Tres Cuatro Cinco Seis Siete Ocho Nueve", "Privado", "Primaria", 100, None)]
     model = str(tmp_path / "model")
-    scored = {row[0]: row[2] for row in rows_of(impute_school_regime(spark, write_tables(tmp_path, {"schools": schools}), model))}
+    scored = {
+        row[0]: row[2]
+        for row in rows_of(impute_school_regime(spark, write_tables(tmp_path, {"schools": schools}), model))
+    }
     assert scored[90] == "PUBLICO"
     (report,) = Path(model).glob("*/report.json")
     assert json.loads(report.read_text())["accuracy"] == pytest.approx(90 / 91)
-    later = spark.createDataFrame([(1, "LICEU Nou", None, None, None)], "objectid int, nombre string, regimen string, nivel string, plazas int")
+    later = spark.createDataFrame(
+        [(1, "LICEU Nou", None, None, None)], "objectid int, nombre string, regimen string, nivel string, plazas int"
+    )
     assert predict_regime(later, model).first().regime == "CONCERTADO"

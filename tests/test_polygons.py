@@ -82,7 +82,12 @@ def test_outline_edges_give_the_area(shapes, exact):
 
 
 def test_points_on_edges_and_vertices_are_told_apart_from_those_on_seams(spark, shapes, exact):
-    places = [(scene, *placed(scene, x / 2, y)) for scene in range(SCENES) for x in range(2 * SIDE + 1) for y in range(SIDE + 1)]
+    places = [
+        (scene, *placed(scene, x / 2, y))
+        for scene in range(SCENES)
+        for x in range(2 * SIDE + 1)
+        for y in range(SIDE + 1)
+    ]
     points = spark.createDataFrame([(x, y, point(x, y)) for _, x, y in places], "x double, y double, geometry binary")
     related = ZoneIndex.of(shapes).relate(points).where("relation > 0").select("scene", "zone", "x", "y", "relation")
     regions, codes = {key: plane.Region(shape) for key, shape in exact.items()}, {"inside": INSIDE, "border": ON_BORDER}
@@ -98,7 +103,9 @@ def test_shared_areas(shapes, exact):
     shared = dict(shared_areas(outline_edges(shapes), shapes, "a.zone < b.zone").select("a.scene", "area").collect())
     for scene in range(SCENES):
         whole = plane.area(plane.slabs(exact[scene, 0]))
-        assert shared.get(scene, 0) == pytest.approx(plane.area(plane.slabs(exact[scene, 0], exact[scene, 1])), abs=1e-8 * whole)
+        assert shared.get(scene, 0) == pytest.approx(
+            plane.area(plane.slabs(exact[scene, 0], exact[scene, 1])), abs=1e-8 * whole
+        )
 
 
 def test_touching_zones(spark):

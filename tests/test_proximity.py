@@ -50,10 +50,14 @@ def either_route(request, set_limits):
 @pytest.mark.parametrize(("k", "within_m", "sites_per_cell"), [(1, math.inf, 2048), (3, 400_000, 8)])
 def test_nearest(spark, set_limits, k, within_m, sites_per_cell):
     set_limits(sites_per_cell=sites_per_cell)
-    found = nearest(table(spark, [*QUERIES, (None, None)], "id"), table(spark, TARGETS, "target_id"), ["id"], k, within_m)
+    found = nearest(
+        table(spark, [*QUERIES, (None, None)], "id"), table(spark, TARGETS, "target_id"), ["id"], k, within_m
+    )
     expected = [(len(QUERIES), 1, None, None)]
     for n, site in enumerate(QUERIES):
-        best = [(target, gap) for gap, target in sorted(zip(distances(site, TARGETS), range(900)))[:k] if gap <= within_m]
+        best = [
+            (target, gap) for gap, target in sorted(zip(distances(site, TARGETS), range(900)))[:k] if gap <= within_m
+        ]
         expected += [(n, position, *hit) for position, hit in enumerate(best or [(None, None)], 1)]
     assert_same_rows(rows_of(found), expected)
 
@@ -64,7 +68,9 @@ def test_totals_within_a_radius(spark, either_route):
     reached = [np.flatnonzero(distances(site, TARGETS) <= 300).tolist() for site in QUERIES]
     expected = [(n, len(hits) or None, min(hits, default=None)) for n, hits in enumerate(reached)]
     assert_same_rows(rows_of(index.aggregate(queries).drop("lon", "lat")), expected)
-    assert_same_rows(rows_of(index.out_of_reach(queries).select("id")), [(n,) for n, hits in enumerate(reached) if not hits])
+    assert_same_rows(
+        rows_of(index.out_of_reach(queries).select("id")), [(n,) for n, hits in enumerate(reached) if not hits]
+    )
 
 
 def test_density_clusters(spark, either_route):

@@ -84,22 +84,30 @@ def test_feature_collections_are_paged_in_order(spark, tmp_path):
     homes = spark.createDataFrame(rows, "zone string, id int, note string, geometry binary")
     write_feature_collections(homes, str(tmp_path), "zone", "id", ["id", "note"], page_size=2)
     pages = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("*/*.geojson"))]
-    listed = [(page["zone"], page["page_no"], [home["properties"]["id"] for home in page["features"]]) for page in pages]
+    listed = [
+        (page["zone"], page["page_no"], [home["properties"]["id"] for home in page["features"]]) for page in pages
+    ]
     assert listed == [("a/b", 1, [5, 6]), ("a/b", 2, [7, 8]), ("a/b", 3, [9]), ("c", 1, [4])]
     assert pages[-1]["features"] == [feature("MultiPoint", [[5, 0.1]], id=4, note=None) | {"id": "4"}]
 
 
 def test_geojson_reader_takes_a_schema_and_fails_on_a_bad_file(spark, tmp_path):
-    (tmp_path / "a.geojson").write_text(collection(feature("Point", [1, 2], n="12", marker={"lon": 1.5}), feature(n="x")))
+    (tmp_path / "a.geojson").write_text(
+        collection(feature("Point", [1, 2], n="12", marker={"lon": 1.5}), feature(n="x"))
+    )
     schema = StructType.fromDDL("n int, marker struct<lon:double>")
-    assert rows_of(geojson.read_geojson(spark, str(tmp_path), schema).select("n", "marker.lon")) == [(12, 1.5), (None, None)]
+    assert rows_of(
+        geojson.read_geojson(spark, str(tmp_path), schema).select("n", "marker.lon")
+    ) == [(12, 1.5), (None, None)]
     (tmp_path / "b.geojson").write_text(collection(crs="EPSG:1"))
     with pytest.raises(Exception, match="b.geojson is bad_crs"):
         geojson.read_geojson(spark, str(tmp_path), schema).collect()
 
 
 def test_ingest_types_properties_per_layer_and_lists_rejected_files(spark, tmp_path):
-    ragged = [feature(**{"Nº Beds": 1, "Size": 1, "Open": True, "Mixed": 1, "Geometry": "own"}), feature(Size=2.5, Mixed=[1])]
+    ragged = [
+        feature(**{"Nº Beds": 1, "Size": 1, "Open": True, "Mixed": 1, "Geometry": "own"}), feature(Size=2.5, Mixed=[1])
+    ]
     ingest.ingest_layers(files(spark, a=collection(*ragged), b=collection(feature(size="big")), c="{"), str(tmp_path))
     stored = {name: pq.read_table(list(tmp_path.glob(f"*/{name}/*.parquet"))) for name in "ab"}
     assert stored["a"].select(["nº_beds", "size", "open", "mixed", "_other_properties"]).to_pydict() == {
@@ -125,7 +133,9 @@ def test_properties_without_a_column_are_kept_as_spelled(spark, tmp_path, monkey
 
 def test_workbook_sheet_is_found_by_name(spark, tmp_path):
     (tmp_path / "a.xlsx").write_bytes(workbook({"x": {2: ["no"]}, "y": {1: ["head"], 3: ["a_x000D_b", None, 7]}}))
-    assert rows_of(read_xlsx(spark, str(tmp_path), "y", ["p", "q", "r"], first_row=2)) == [("a.xlsx", 3, "a\rb", None, "7")]
+    assert rows_of(
+        read_xlsx(spark, str(tmp_path), "y", ["p", "q", "r"], first_row=2)
+    ) == [("a.xlsx", 3, "a\rb", None, "7")]
 
 
 def test_a_window_is_pushed_to_the_parquet_reader(spark, layer, tmp_path):
@@ -136,7 +146,9 @@ def test_a_window_is_pushed_to_the_parquet_reader(spark, layer, tmp_path):
 
 
 def test_a_crowded_tile_is_built_in_parts_that_concatenate(spark):
-    squares = spark.createDataFrame([(n, polygon(box(n, 0, n + 1, 1))) for n in range(-20, 20)], "n bigint, geometry binary")
+    squares = spark.createDataFrame(
+        [(n, polygon(box(n, 0, n + 1, 1))) for n in range(-20, 20)], "n bigint, geometry binary"
+    )
     parts = vector_tiles(squares, "zones", range(1), features_per_part=10).collect()
     features = list(read_tile(b"".join(part.tile for part in parts)))
     assert sorted(properties["n"] for _, properties, _ in features) == list(range(-20, 20))
