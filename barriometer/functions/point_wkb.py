@@ -39,7 +39,8 @@ def records(wkb: str) -> str:
         WHEN length({wkb}) = {9 + RECORD_BYTES} AND substring({wkb}, 1, 9) IN {_ONE_MEMBER_HEADERS}
             AND substring({wkb}, 10, 5) IN {_POINT_HEADERS}
         THEN substring({wkb}, 10)
-        WHEN length({wkb}) % {RECORD_BYTES} = 9 AND hex(substring({wkb}, 1, 9)) IN ({headers}) AND size({found}) = {members}
+        WHEN length({wkb}) % {RECORD_BYTES} = 9 AND hex(substring({wkb}, 1, 9)) IN ({headers})
+            AND size({found}) = {members}
         THEN unhex(array_join({found}, ''))
     END"""
 

@@ -33,7 +33,7 @@ def haversine_of(distance: float) -> float:
 
 
 def haversine_limit(radius_m: float) -> str:
-    """SQL for the greatest haversine within a radius. One that spans the globe excludes nothing, not even by rounding."""
+    """SQL for the greatest haversine within a radius. One that spans the globe leaves room for rounding."""
     return double(haversine_of(radius_m) if haversine_of(radius_m) < 1 else 2)
 
 

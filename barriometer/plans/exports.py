@@ -114,7 +114,8 @@ def read_window(spark: SparkSession, table: str, window: Window) -> DataFrame:
     near = read_table(spark, table).where(
         f"{xmax} >= {west} AND {xmin} <= {east} AND {ymax} >= {south} AND {ymin} <= {north}"
     )
-    inside = f"filter({geo.vertices('geometry')}, v -> v.x BETWEEN {west} AND {east} AND v.y BETWEEN {south} AND {north})"
+    in_window = f"v.x BETWEEN {west} AND {east} AND v.y BETWEEN {south} AND {north}"
+    inside = f"filter({geo.vertices('geometry')}, v -> {in_window})"
     return decode_geometry(near, geo.POINTS).selectExpr("*", f"inline(slice({inside}, 1, 1)) AS (lon, lat)")
 
 

@@ -118,7 +118,8 @@ class HousingStore:
         )
         snapshot = read_table(self.spark, self._snapshot).selectExpr("objectid", "struct(uso, geometry) AS original")
         originals = lookup_join(snapshot, changed.select("objectid"), ["objectid"], "left_semi")
-        stages = "stack(3, 'original', original, 'previous', coalesce(previous, original), 'present', present) AS (stage, state)"
+        stages = """stack(3, 'original', original, 'previous', coalesce(previous, original), 'present', present)
+            AS (stage, state)"""
         return (
             changed.table.join(originals, "objectid", "left")
             .selectExpr("objectid", stages)

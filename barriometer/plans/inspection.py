@@ -21,13 +21,10 @@ from barriometer.sources.parquet import read_table
 def preview(spark: SparkSession, path: str, order_by: str, rows: int = 10) -> DataFrame:
     """The first rows of a Parquet or GeoParquet table, with their ``position`` and the table's ``column_names``."""
     table = read_table(spark, path)
+    # The first rows of a sort arrive in order in a single partition, where the row ids count from 0.
     first = table.orderBy(order_by).limit(rows)
-    listed = first.agg(F.collect_list(F.struct("*")).alias("rows"))
-    key = quoted(order_by)
-    ordered = f"array_sort(rows, (a, b) -> CASE WHEN a.{key} < b.{key} THEN -1 WHEN a.{key} > b.{key} THEN 1 ELSE 0 END)"
-    return listed.selectExpr(f"posexplode({ordered}) AS (_number, _row)").selectExpr(
-        "_number + 1L AS position", "_row.*", f"{text(','.join(table.columns))} AS column_names"
-    )
+    names = text(",".join(table.columns))
+    return first.selectExpr("monotonically_increasing_id() + 1 AS position", "*", f"{names} AS column_names")
 
 
 def inspect_silver_table(spark: SparkSession, silver: str, rows: int = 10) -> DataFrame:

@@ -77,7 +77,7 @@ def hops_to_hospital(spark: SparkSession, silver: str) -> DataFrame:
 
 
 def balanced_service_regions(spark: SparkSession, silver: str, target_population: int = 150_000) -> DataFrame:
-    """Group adjoining districts into compact planning regions of about ``target_population``, each with a health centre.
+    """Group adjoining districts into compact regions of about ``target_population``, each with a health centre.
 
     A region is named after its least district code. It lacks a centre only if it borders no other region, as a
     district without a shape does; ``region_health_centres`` then shows 0.

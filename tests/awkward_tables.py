@@ -301,7 +301,7 @@ def _layer_files():
         "t3/colegios.geojson": collection(),
         "t3/distritos.geojson": collection(*districts, crs="EPSG:23030"),
         "t3/nameless-crs.geojson": '{"type": "FeatureCollection", "features": [], "crs": {}}',
-        "t3/twice.geojson": '{"type": "FeatureCollection", "crs": null, "features": [{"properties": {"a": 1, "a": "x"}}]}',
+        "t3/twice.geojson": '{"type":"FeatureCollection","crs":null,"features":[{"properties":{"a":1,"a":"x"}}]}',
         "t3/cut.geojson": whole[:-9],
         "t3/trailing.geojson": whole + "}",
         "t3/quotes.geojson": whole.replace('"', "'"),

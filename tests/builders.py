@@ -9,6 +9,7 @@ import zipfile
 from xml.sax.saxutils import escape
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -68,14 +69,15 @@ def workbook(sheets):
         listed = (
             f'<Relationship Id="r{n}" Type="{_LINK}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
         )
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(listed)}</Relationships>'
+        return f"<Relationships {_PACKAGE}>{''.join(listed)}</Relationships>"
+
+    def row(number, values):
+        cells = (cell(f"{letter}{number}", value) for letter, value in zip("ABCDEFGH", values))
+        return f'<row r="{number}">{"".join(cells)}</row>'
 
     parts = {}
     for n, rows in enumerate(sheets.values()):
-        lines = (
-            f'<row r="{number}">{"".join(cell(f"{letter}{number}", value) for letter, value in zip("ABCDEFGH", cells))}</row>'
-            for number, cells in rows.items()
-        )
+        lines = (row(number, values) for number, values in rows.items())
         parts[f"xl/worksheets/s{n}.xml"] = f"<worksheet {_MAIN}><sheetData>{''.join(lines)}</sheetData></worksheet>"
     names = "".join(f'<sheet name="{name}" sheetId="{n + 7}" r:id="r{n}"/>' for n, name in enumerate(sheets))
     targets = [("worksheet", f"/{part}") for part in parts]

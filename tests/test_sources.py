@@ -125,8 +125,8 @@ def test_ingest_types_properties_per_layer_and_lists_rejected_files(spark, tmp_p
 def test_properties_without_a_column_are_kept_as_spelled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(geojson, "MAX_INFERRED_COLUMNS", 2)
     text = collection(feature(Name="a", NAME="b", rare=1), feature(Name="c", NAME=None), feature(Name="d"))
-    ingest.ingest_points(files(spark, a=text), str(tmp_path))
-    first = read_table(spark, f"{resolve(spark, str(tmp_path))}/a").where("_feature_no = 0").first()
+    ingest.flatten_bronze(spark, land(files(spark, a=text).drop("fetched_at")), str(tmp_path))
+    first = read_table(spark, resolve(spark, f"{tmp_path}/points") + "/a").where("_feature_no = 0").first()
     assert (first["Name"], first["_other_properties"]) == ("a", {"NAME": "b", "rare": "1"})
     assert "geometry" not in first.asDict()
 
