@@ -1,7 +1,7 @@
 """Exact tests between the line segments of small groups, for a whole Arrow batch at once.
 
 Bounding boxes are compared as doubles, which is exact. Whatever needs a product is decided on integers of
-unlimited size, so touching, crossing and collinear segments are never misjudged.
+unlimited size, so touching, crossing and collinear segments are always told apart.
 """
 
 from __future__ import annotations

@@ -102,12 +102,12 @@ def _cube_links(points: DataFrame, cubes: Lookup, radius_m: float, within: Seque
     for depth in range(_MAX_DEPTH + 1):
         verdict = f"""CASE WHEN {_BETWEEN_SITES} <= {limit} THEN 'linked'
             WHEN {small} OR {depth} = {_MAX_DEPTH} THEN 'compare' ELSE 'split' END AS verdict"""
-        judged, counts = materialize_with(
+        sorted_out, counts = materialize_with(
             pairs.where(f"{_BETWEEN_BOXES} <= {limit}").selectExpr("a", "b", "a_cube", "b_cube", verdict),
             to_split="count_if(verdict = 'split')",
         )
-        linked = judged.where("verdict = 'linked'").select("a", "b")
-        undecided = lookup_join(judged, linked.distinct(), ["a", "b"], "left_anti") if depth else judged
+        linked = sorted_out.where("verdict = 'linked'").select("a", "b")
+        undecided = lookup_join(sorted_out, linked.distinct(), ["a", "b"], "left_anti") if depth else sorted_out
         places = Lookup.of(points.selectExpr("lon", "lat", f"{_cube(radius_m, depth, within)} AS _cube").distinct())
         compared = undecided.where("verdict = 'compare'")
         for end in "ab":

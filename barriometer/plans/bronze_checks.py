@@ -17,7 +17,9 @@ SPOT_CHECK_CODE = "17"
 
 def audit_bronze_files(spark: SparkSession, downloads: str, code: str = SPOT_CHECK_CODE) -> DataFrame:
     """For every file: whether it is usable, its CRS, its features, and how many of them claim the district ``code``."""
-    features = geojson.parse_properties(geojson.explode_features(checked_files(spark, downloads), keep_files=True))
+    features = geojson.parse_properties(
+        geojson.explode_features(checked_files(Silver(spark, downloads)), keep_files=True)
+    )
     return features.groupBy("file_path", "status", "epsg").agg(
         F.expr(f"if({geojson.PARSED}, count(feature_no), NULL) AS features"),
         F.expr(f"if({geojson.PARSED}, count_if({_claims(code)}), NULL)").alias(f"in_district_{code}"),
@@ -26,13 +28,13 @@ def audit_bronze_files(spark: SparkSession, downloads: str, code: str = SPOT_CHE
 
 def bronze_district_features(spark: SparkSession, downloads: str, code: str = SPOT_CHECK_CODE) -> DataFrame:
     """The features that :func:`audit_bronze_files` counts for the district ``code``, with their names."""
-    features = geojson.parse_properties(geojson.explode_features(checked_files(spark, downloads)))
+    features = geojson.parse_properties(geojson.explode_features(checked_files(Silver(spark, downloads))))
     return features.where(_claims(code)).selectExpr("file_path", "feature_no", f"{property_text('nombre')} AS nombre")
 
 
 def profile_bronze_properties(spark: SparkSession, downloads: str) -> DataFrame:
     """The schema of each layer across towns: its properties, how they are spelled and which JSON types they hold."""
-    features = geojson.parse_properties(geojson.explode_features(checked_files(spark, downloads)))
+    features = geojson.parse_properties(geojson.explode_features(checked_files(Silver(spark, downloads))))
     types = ("null", "string", "number", "boolean", "nested")
     per_file = (
         features.selectExpr("layer", "file_path", "inline(properties)")
@@ -48,8 +50,8 @@ def profile_bronze_properties(spark: SparkSession, downloads: str) -> DataFrame:
 
 def validate_bronze_geometries(spark: SparkSession, downloads: str, quarantine: str | None = None) -> DataFrame:
     """A verdict on how each feature is drawn. Those that are not ``ok`` are written to a quarantine table."""
-    features = geojson.explode_features(checked_files(spark, downloads)).selectExpr("*", "geometry AS original")
-    judged = materialize(
+    features = geojson.explode_features(checked_files(Silver(spark, downloads))).selectExpr("*", "geometry AS original")
+    checked = materialize(
         geojson.parse_geometry(features).selectExpr(
             "file_path",
             "feature_no",
@@ -59,13 +61,13 @@ def validate_bronze_geometries(spark: SparkSession, downloads: str, quarantine:
             "if(verdict = 'ok', NULL, properties) AS properties_json",
         )
     )
-    write_table(judged.where("verdict != 'ok'"), quarantine or run_folder(spark, "quarantine"))
-    return judged.select("file_path", "feature_no", "kind", "verdict")
+    write_table(checked.where("verdict != 'ok'"), quarantine or run_folder(spark, "quarantine"))
+    return checked.select("file_path", "feature_no", "kind", "verdict")
 
 
-def checked_files(spark: SparkSession, downloads: str) -> DataFrame:
+def checked_files(downloads: Silver) -> DataFrame:
     """The table of downloaded GeoJSON files, parsed and with each one's status."""
-    return geojson.check_layer_files(spread(Silver(spark, downloads).table("geojson_files", "file_path", "file_text")))
+    return geojson.check_layer_files(spread(downloads.table("geojson_files", "file_path", "file_text")))
 
 
 def property_text(column: str) -> str:
