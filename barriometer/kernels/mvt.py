@@ -41,9 +41,8 @@ def encode_layers(features: pa.ListArray, names: pa.Array) -> pa.Array:
             drawing, tags = row.pop("drawing"), b""
             for key, value in row.items():
                 if value is not None:
-                    tags += _varint(keys.setdefault(key, len(keys))) + _varint(
-                        values.setdefault(_value(value), len(values))
-                    )
+                    tags += _varint(keys.setdefault(key, len(keys)))
+                    tags += _varint(values.setdefault(_value(value), len(values)))
             messages.append(_field(2, _field(2, tags) + _number(3, _POLYGON) + _field(4, drawing)))
         messages += [_field(3, key.encode()) for key in keys] + [_field(4, value) for value in values]
         tiles.append(_field(3, b"".join([_number(15, 2), _field(1, name.encode()), *messages, _number(5, EXTENT)])))

@@ -15,21 +15,31 @@ Vertex = tuple[float, float]
 
 
 def list_rings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each distinct row's WKB ``geometry`` by a row per ring, with its ``signed_area`` and ``length``."""
+    """Replace each distinct row's WKB ``geometry`` by a row per ring, with its ``signed_area`` and ``length``.
+
+    ``polygon`` is the same for all rings of a polygon: its mean vertex ``x``, ``y`` and its ``perimeter``.
+    """
     for batch in batches:
         rows = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
         shapes = decode(rows["geometry"], ("Polygon", "MultiPolygon")).field("parts")
         rings = shapes.flatten().flatten()
         polygon, ring = owners(shapes.flatten()), owners(rings)
-        x, y = (axis.to_numpy() - axis.to_numpy()[np.searchsorted(ring, ring)] for axis in rings.flatten().flatten())
-        # Every ring starts at the origin now, so the start of the next ring closes this one.
+        if not len(ring):
+            continue
+        vertices = [axis.to_numpy() for axis in rings.flatten().flatten()]
+        # Once every ring starts at the origin, the start of the next ring closes this one.
+        x, y = (axis - axis[np.searchsorted(ring, ring)] for axis in vertices)
         next_x, next_y = np.roll(x, -1), np.roll(y, -1)
+        steps, share = np.hypot(next_x - x, next_y - y), 1 / np.bincount(polygon[ring])[polygon[ring]]
+        terms = (vertices[0] * share, vertices[1] * share, steps)
+        summary = [np.bincount(polygon[ring], values, polygon[-1] + 1)[polygon] for values in terms]
         columns = {
             **{key: rows[key].take(owners(shapes)[polygon]) for key in batch.column_names if key != "geometry"},
+            "polygon": pa.StructArray.from_arrays(summary, ["x", "y", "perimeter"]),
             "ring_no": np.arange(len(rings)) - np.searchsorted(polygon, polygon),
             "ring": rings,
             "signed_area": np.bincount(ring, x * next_y - next_x * y, len(rings)) / 2,
-            "length": np.bincount(ring, np.hypot(next_x - x, next_y - y), len(rings)).astype(float),
+            "length": np.bincount(ring, steps, len(rings)),
         }
         yield from pa.table(columns).to_batches()
 

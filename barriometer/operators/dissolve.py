@@ -8,6 +8,7 @@ surviving edges of one key together, and they are no larger than that value.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +22,12 @@ from barriometer.kernels.segments import outline_nodes
 from barriometer.operators.geometry import arrow_function
 from barriometer.operators.joins import Lookup, lookup_join
 from barriometer.operators.shapes import CELL, EDGE, Shapes, cut_into_cells
-from barriometer.runtime import shuffle_partitions
+from barriometer.runtime import materialize, shuffle_partitions
 
 # A tile is 2 ** _TILE_LEVELS cells wide: small enough to bound the work, large enough to repeat few edges.
 _TILE_LEVELS = 3
+# More polygons than this in one place are merged in steps, _FAN_IN at a time.
+_STACK, _FAN_IN = 48, 8
 _NODES = "array<struct<edge:int,along:double,x:double,y:double,w:bigint>>"
 
 
@@ -45,13 +48,13 @@ def first_per_key(df: DataFrame, by: Sequence[str], order_by: str, *more: Column
 
 def outline_edges(shapes: Shapes) -> DataFrame:
     """The edges of each zone's merged shape, in the form of :meth:`Shapes.edges`."""
-    simple, compound = _split_by_polygon_count(shapes)
-    return simple.edges().unionByName(_union_edges(compound))
+    simple, merged_edges = _merge_compound_zones(shapes)
+    return simple.edges().unionByName(merged_edges)
 
 
 def merged_geometry(shapes: Shapes) -> DataFrame:
     """Each zone's merged shape as a valid ``geometry``, shells counterclockwise and holes clockwise."""
-    simple, compound = _split_by_polygon_count(shapes)
+    simple, merged_edges = _merge_compound_zones(shapes)
     closed = "if(ring[0] = ring[size(ring) - 1], ring, ring || slice(ring, 1, 1))"
     oriented = f"if(winding > 0, {closed}, reverse({closed})) AS ring"
     polygon = "struct('Polygon' AS kind, array(sort_array(collect_list(struct(ring_no, ring))).ring) AS parts)"
@@ -62,8 +65,7 @@ def merged_geometry(shapes: Shapes) -> DataFrame:
     )
     directed = "if(w > 0, struct(x1, y1, x2, y2), struct(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2))"
     linked = (
-        _union_edges(compound)
-        .repartition(shuffle_partitions(shapes.rings.sparkSession), *shapes.keys)
+        merged_edges.repartition(shuffle_partitions(shapes.rings.sparkSession), *shapes.keys)
         .groupBy(*shapes.keys)
         .agg(F.expr(f"collect_list({directed}) AS outline"))
         .select(*shapes.keys, in_crs(arrow_function(link_outlines, GEOMETRY_TYPE)("outline"), shapes.epsg))
@@ -87,19 +89,40 @@ def measure_outlines(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _split_by_polygon_count(shapes: Shapes) -> tuple[Shapes, Shapes]:
-    """Zones of one polygon, which are their own union, and zones of several."""
+def _merge_compound_zones(shapes: Shapes) -> tuple[Shapes, DataFrame]:
+    """The zones of one polygon, which are their own union, and the outline edges of the zones of several."""
     shells = shapes.rings.where("ring_no = 0").groupBy(*shapes.keys).count()
-    compound = Lookup.of(shells.where("count > 1").drop("count"))
-    return tuple(
-        shapes.with_rings(lookup_join(shapes.rings, compound, shapes.keys, how))
-        for how in ("left_anti", "left_semi")
+    compound = Lookup.of(shells.where("count > 1"), most="coalesce(max(count), 0)")
+    simple, several = (
+        shapes.with_rings(lookup_join(shapes.rings, compound, shapes.keys, how)) for how in ("left_anti", "left_semi")
     )
+    edges = _with_stacks_merged(several) if compound.summary["most"] > _STACK else several.edges()
+    return simple, _union_edges(edges, shapes.keys)
 
 
-def _union_edges(shapes: Shapes) -> DataFrame:
-    keys = list(shapes.keys)
-    tiles = cut_into_cells(shapes.edges().withColumn("level", F.expr(f"level + {_TILE_LEVELS}")), keys)
+def _with_stacks_merged(shapes: Shapes) -> DataFrame:
+    """The edges of the polygons, with each stack of them merged ahead: a few at a time, then a few of the results.
+
+    A stack is many polygons of one zone with about the same size and place. Merged at once, every two would cross.
+    """
+    size = "pow(2, floor(log2(polygon.perimeter / 2)))"
+    place = f"struct({size} AS size, floor(polygon.x / {size}) AS x, floor(polygon.y / {size}) AS y) AS stack"
+    rings, keys = shapes.rings.selectExpr("*", place), [*shapes.keys, "stack"]
+    depths = rings.where("ring_no = 0").groupBy(*keys).count()
+    stacks = Lookup.of(depths.where(f"count > {_STACK}"), deepest="max(count)")
+    if not stacks.rows:
+        return shapes.edges()
+    batch = f"pmod(xxhash64(polygon), ceil(count / {_FAN_IN})) AS batch"
+    edges = shapes.with_rings(lookup_join(rings, stacks, keys).selectExpr("*", batch), "stack", "batch").edges()
+    for _ in range(math.ceil(math.log(stacks.summary["deepest"], _FAN_IN)) - 1):
+        merged = materialize(_union_edges(edges, [*keys, "batch"]))
+        edges = merged.withColumn("batch", F.expr(f"batch DIV {_FAN_IN}"))
+    others = shapes.with_rings(lookup_join(rings, stacks, keys, "left_anti"))
+    return others.edges().unionByName(edges.drop("stack", "batch"))
+
+
+def _union_edges(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    tiles = cut_into_cells(edges.withColumn("level", F.expr(f"level + {_TILE_LEVELS}")), keys)
     nodes = (
         tiles.where("NOT solid")
         .withColumn("nodes", arrow_function(outline_nodes, _NODES)("edges", *CELL))

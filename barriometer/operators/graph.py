@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from barriometer.kernels.components import label_components
 from barriometer.operators.joins import Lookup, lookup_join, union_all
-from barriometer.runtime import ROWS_PER_TASK, materialize
+from barriometer.runtime import ROWS_PER_TASK, materialize, materialize_step
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -22,22 +22,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash. That shrinks any graph, long chains too, by a constant factor (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020). The bounded remainder is labelled in one task.
     """
-    graph = Lookup.of(_simple(edges))
+    graph, size = materialize_step(_simple(edges))
     merges = []
-    while graph.rows > ROWS_PER_TASK.of(edges.sparkSession):
+    while size > ROWS_PER_TASK.of(edges.sparkSession):
         seed = len(merges)
         itself, neighbour = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS leader)" for end in "ab")
-        choices = both_ways(graph.table).groupBy(F.col("a").alias("node"))
+        choices = both_ways(graph).groupBy(F.col("a").alias("node"))
         leaders = Lookup.of(choices.agg(F.expr(f"min(least({itself}, {neighbour})).leader AS leader")))
-        merged = graph.table
+        merged = graph
         for end in "ab":
             renamed = lookup_join(merged, leaders.select(f"node AS {end}", "leader"), [end])
             merged = renamed.drop(end).withColumnRenamed("leader", end)
         merges.append(leaders.table)
-        graph = Lookup.of(_simple(merged))
+        graph, size = materialize_step(_simple(merged))
 
     node_type = edges.schema["a"].dataType
-    labels = graph.table.coalesce(1).mapInArrow(
+    labels = graph.coalesce(1).mapInArrow(
         label_components, StructType().add("node", node_type).add("component", node_type)
     )
     if not merges:

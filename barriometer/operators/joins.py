@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +27,15 @@ class Lookup:
     table: DataFrame
     rows: int
     bytes: int
+    summary: Mapping[str, Any] | None = None
 
     @classmethod
-    def of(cls, df: DataFrame) -> Lookup:
+    def of(cls, df: DataFrame, **aggregates: str) -> Lookup:
+        """Any further SQL ``aggregates`` are evaluated in the same pass, and kept in ``summary``."""
         widths = " + ".join(_width(quoted(field.name), field.dataType) for field in df.schema)
-        table, size = materialize_with(df, row_count="count(1)", bytes=f"coalesce(sum(16L + {widths}), 0)")
-        return cls(table, size["row_count"], size["bytes"])
+        size = {"row_count": "count(1)", "bytes": f"coalesce(sum(16L + {widths}), 0)"}
+        table, summary = materialize_with(df, **size, **aggregates)
+        return cls(table, summary["row_count"], summary["bytes"], summary)
 
     @property
     def fits_broadcast(self) -> bool:

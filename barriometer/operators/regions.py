@@ -11,7 +11,7 @@ from barriometer.functions import sphere
 from barriometer.functions.sql import double
 from barriometer.operators.graph import both_ways, connected_components
 from barriometer.operators.joins import Lookup, lookup_join, union_all
-from barriometer.runtime import materialize_with
+from barriometer.runtime import materialize_step
 
 _SUMS = ("weight", "anchors", "zones", "lon", "lat")
 # Regions stop growing at this share of the target. Their last merge takes them to about the target on average.
@@ -44,8 +44,8 @@ def grow_regions(zones: DataFrame, borders: DataFrame, target: float) -> DataFra
 
     links = [borders.limit(0)]
     for step in count():
-        arcs, size = materialize_with(arcs.where(f"a.node != b.node AND {wanting('a')}").distinct(), arcs="count(1)")
-        if not size["arcs"]:
+        arcs, size = materialize_step(arcs.where(f"a.node != b.node AND {wanting('a')}").distinct())
+        if not size:
             break
         picks = arcs.groupBy("a").agg(F.expr(f"min_by(b, struct({cost}, b.node)) AS b"))
         moves = picks.where(f"NOT {wanting('b')} OR xxhash64({step}, a.node) > xxhash64({step}, b.node)")

@@ -35,7 +35,8 @@ _LEVEL_STEP = 4
 # A cell spans at least 2 ** -30 of its coordinates' magnitude, far above their floating-point error.
 _FINEST_RELATIVE_LEVEL = -30
 _SLACK = 2.0**-16
-_RING = "ring_no bigint, ring array<struct<x:double,y:double>>, signed_area double, length double"
+_RING = """polygon struct<x:double,y:double,perimeter:double>,
+    ring_no bigint, ring array<struct<x:double,y:double>>, signed_area double, length double"""
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,9 @@ class Shapes:
         rings = lookup_join(rings, unusual, keys, "left").fillna({"level": base})
         return cls(rings, tuple(keys), tuple(sorted(levels)), crs_of(layer))
 
-    def with_rings(self, rings: DataFrame) -> Shapes:
-        return replace(self, rings=rings)
+    def with_rings(self, rings: DataFrame, *more_keys: str) -> Shapes:
+        """Some of the rings, whose zones may be subdivided by further columns."""
+        return replace(self, rings=rings, keys=(*self.keys, *more_keys))
 
     def edges(self) -> DataFrame:
         """The edges of all polygons, with their zone's keys and ``level``."""
@@ -201,6 +203,7 @@ def _rings(layer: DataFrame, keys: Sequence[str]) -> DataFrame:
     )"""
     return measured.where(f"signed_area != 0 AND {finite('signed_area')} AND {finite('length')}").selectExpr(
         *keys,
+        "polygon",
         "ring_no",
         "ring",
         "if((signed_area > 0) = (ring_no = 0), 1L, -1L) AS winding",

@@ -32,10 +32,7 @@ _TIE = 1e-12
 def assign_facilities(spark: SparkSession, silver: str) -> DataFrame:
     """Every facility row with each district that contains it, or once with none."""
     tables = Silver(spark, silver)
-    health = tables.facilities("objectid", "coddistrit", layers=LAYERS[:1]).withColumnRenamed(
-        "coddistrit", "declared_code"
-    )
-    features = union_all([health, tables.facilities("objectid", layers=LAYERS[1:])])
+    features = union_all([_declaring_centres(tables), tables.facilities("objectid", layers=LAYERS[1:])])
     assigned, names = concurrently(
         spark,
         lambda: tables.territory.index.assign(spread(features), "left"),
@@ -120,9 +117,7 @@ def audit_gold_joins(spark: SparkSession, silver: str) -> DataFrame:
 def declared_district_mismatches(spark: SparkSession, silver: str) -> DataFrame:
     """Health centres whose published district code is not that of a district they lie in, with the reason."""
     tables = Silver(spark, silver)
-    centres = tables.table(
-        "health_centres", "objectid", "coddistrit", "geometry"
-    ).withColumnRenamed("coddistrit", "declared_code")
+    centres = _declaring_centres(tables)
     index, codes = concurrently(
         spark,
         lambda: tables.territory.index,
@@ -191,6 +186,12 @@ def unassigned_facilities(spark: SparkSession, silver: str, reach: float = 0.01)
     )
 
 
+def _declaring_centres(tables: Silver) -> DataFrame:
+    """The health centres, with the district that each claims as ``declared_code``."""
+    centres = tables.facilities("objectid", "coddistrit", layers=["health_centres"])
+    return centres.withColumnRenamed("coddistrit", "declared_code")
+
+
 def _with_xy_in_degrees(facilities: DataFrame) -> DataFrame:
     """Add ``xy_lon`` and ``xy_lat``; null where the position in metres is missing or out of range."""
     usable = facilities.withColumns({axis: F.expr(f"if({_USABLE_XY}, {axis}, NULL)") for axis in "xy"})

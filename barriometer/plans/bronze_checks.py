@@ -17,9 +17,7 @@ SPOT_CHECK_CODE = "17"
 
 def audit_bronze_files(spark: SparkSession, downloads: str, code: str = SPOT_CHECK_CODE) -> DataFrame:
     """For every file: whether it is usable, its CRS, its features, and how many of them claim the district ``code``."""
-    features = geojson.parse_properties(
-        geojson.explode_features(checked_files(Silver(spark, downloads)), keep_files=True)
-    )
+    features = geojson.parse_properties(_features(spark, downloads, keep_files=True))
     return features.groupBy("file_path", "status", "epsg").agg(
         F.expr(f"if({geojson.PARSED}, count(feature_no), NULL) AS features"),
         F.expr(f"if({geojson.PARSED}, count_if({_claims(code)}), NULL)").alias(f"in_district_{code}"),
@@ -28,13 +26,13 @@ def audit_bronze_files(spark: SparkSession, downloads: str, code: str = SPOT_CHE
 
 def bronze_district_features(spark: SparkSession, downloads: str, code: str = SPOT_CHECK_CODE) -> DataFrame:
     """The features that :func:`audit_bronze_files` counts for the district ``code``, with their names."""
-    features = geojson.parse_properties(geojson.explode_features(checked_files(Silver(spark, downloads))))
+    features = geojson.parse_properties(_features(spark, downloads))
     return features.where(_claims(code)).selectExpr("file_path", "feature_no", f"{property_text('nombre')} AS nombre")
 
 
 def profile_bronze_properties(spark: SparkSession, downloads: str) -> DataFrame:
     """The schema of each layer across towns: its properties, how they are spelled and which JSON types they hold."""
-    features = geojson.parse_properties(geojson.explode_features(checked_files(Silver(spark, downloads))))
+    features = geojson.parse_properties(_features(spark, downloads))
     types = ("null", "string", "number", "boolean", "nested")
     per_file = (
         features.selectExpr("layer", "file_path", "inline(properties)")
@@ -50,7 +48,7 @@ def profile_bronze_properties(spark: SparkSession, downloads: str) -> DataFrame:
 
 def validate_bronze_geometries(spark: SparkSession, downloads: str, quarantine: str | None = None) -> DataFrame:
     """A verdict on how each feature is drawn. Those that are not ``ok`` are written to a quarantine table."""
-    features = geojson.explode_features(checked_files(Silver(spark, downloads))).selectExpr("*", "geometry AS original")
+    features = _features(spark, downloads).selectExpr("*", "geometry AS original")
     checked = materialize(
         geojson.parse_geometry(features).selectExpr(
             "file_path",
@@ -75,5 +73,9 @@ def property_text(column: str) -> str:
     return f"get(filter(properties, p -> {geojson.column_name('p.name')} = {text(column)}), 0).text"
 
 
+def _features(spark: SparkSession, downloads: str, keep_files: bool = False) -> DataFrame:
+    return geojson.explode_features(checked_files(Silver(spark, downloads)), keep_files)
+
+
 def _claims(code: str) -> str:
     return f"exists(properties, p -> p.type = 'string' AND p.text = {text(code)} AND lower(p.name) = 'coddistrit')"

@@ -74,6 +74,17 @@ def materialize_with(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[
     return stored, observation.get
 
 
+def materialize_step(df: DataFrame) -> tuple[DataFrame, int]:
+    """Store the state of a loop as a table, and count its rows.
+
+    A checkpoint keeps the size estimate of its plan. In a loop that joins its state with itself, that number gains
+    digits exponentially and planning soon grinds to a halt; a written table has its true size.
+    """
+    folder, observation = run_folder(df.sparkSession, "step"), Observation()
+    df.observe(observation, F.expr("count(1) AS row_count")).write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), observation.get["row_count"]
+
+
 def parallelism(spark: SparkSession) -> int:
     """Tasks for a stage that is bound by computation, where merging small partitions would idle cores."""
     return spark.sparkContext.defaultParallelism

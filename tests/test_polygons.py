@@ -76,6 +76,20 @@ def test_union_is_a_valid_multipolygon_and_merging_it_again_changes_nothing(shap
         assert_same_rows(found, [(*key, *plane.measures(shape)) for key, shape in exact.items()])
 
 
+def test_a_deep_stack_of_polygons_is_merged_in_steps(spark):
+    chance = random.Random(4)
+
+    def shaken(ring):
+        return [(x + chance.randrange(64) / 64, y + chance.randrange(64) / 64) for x, y in ring]
+
+    frames = [[box(*a, *b) for a, b in (shaken([(1, 1), (9, 9)]), shaken([(3, 3), (6, 6)]))] for _ in range(90)]
+    values = [polygon(*rings) for rings in frames] + [polygon([(0, 0), (30, 1), (5, 2)])]
+    stack = Shapes.of(spark.createDataFrame([(1, value) for value in values * 3], "id int, geometry binary"), ["id"])
+    (merged,) = (plane.polygons_of(row.geometry) for row in encode_geometry(merged_geometry(stack)).collect())
+    expected = plane.measures([plane.polygons_of(value)[0] for value in values])
+    assert (len(merged), len(merged[0]) - 1, plane.plain_area(merged)) == pytest.approx(expected[:3])
+
+
 def test_outline_edges_give_the_area(shapes, exact):
     areas = measure_outlines(outline_edges(shapes), shapes.keys).drop("x", "y")
     assert_same_rows(rows_of(areas), [(*key, plane.area(plane.slabs(shape))) for key, shape in exact.items()])
