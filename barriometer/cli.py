@@ -16,13 +16,12 @@ from barriometer.sources.parquet import write_table
 
 
 def jobs() -> dict[str, Callable]:
-    """Every public function of the job modules whose first parameter is the session, by name."""
+    """Every public function of the job modules that takes the session and returns a table or nothing."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                is_own = function.__module__ == entry.name and not name.startswith("_")
-                if is_own and next(iter(inspect.signature(function).parameters), None) == "spark":
+                if function.__module__ == entry.name and not name.startswith("_") and _is_job(function):
                     found[name] = function
     return dict(sorted(found.items()))
 
@@ -41,6 +40,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:1] == ["spark"] and signature.return_annotation in ("DataFrame", "None")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barriometer", description="Run one job and show or save its result.")
     commands = parser.add_subparsers(metavar="JOB", required=True)

@@ -46,7 +46,7 @@ def published(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(path)
     system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft) as stream:
+    with system.open_output_stream(draft, compression=None) as stream:
         yield stream
     system.move(draft, path)
 

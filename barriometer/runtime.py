@@ -105,6 +105,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that their Spark jobs share the cluster."""
-    inherit = inheritable_thread_target(spark)
+    # Each step needs its own copy of the job properties, in which Spark notes the query that is running.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        return [future.result() for future in [pool.submit(inherit(step)) for step in steps]]
+        return [future.result() for future in [pool.submit(target) for target in targets]]

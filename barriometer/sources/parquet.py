@@ -23,6 +23,7 @@ from barriometer.sources.files import for_each_partition
 from barriometer.sources.versions import new_version, resolve, versions
 
 _SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+_PLAIN_TYPES = (pa.string(), pa.binary(), pa.bool_(), pa.int32(), pa.int64(), pa.float64(), pa.timestamp("us", "UTC"))
 
 
 def read_table(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -34,12 +35,13 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> D
     stored = _first_schema(*locate(path))
     if stored is None:
         raise FileNotFoundError(f"There is no Parquet file at {path}.")
-    footer = stored.metadata or {}
+    # Spark starts a job to infer a schema. That is saved where the footer just read leaves no doubt.
+    reader, footer = spark.read, stored.metadata or {}
     if _SPARK_SCHEMA in footer:
-        schema = StructType.fromJson(json.loads(footer[_SPARK_SCHEMA]))
-    else:
-        schema = from_arrow_schema(stored)
-    df = spark.read.schema(schema).parquet(path)
+        reader = reader.schema(StructType.fromJson(json.loads(footer[_SPARK_SCHEMA])))
+    elif all(map(_is_plain, stored.types)):
+        reader = reader.schema(from_arrow_schema(stored))
+    df = reader.parquet(path)
     if b"geo" in footer:
         name, epsg = geo_metadata.parse_footer(footer[b"geo"])
         df = df.withColumnRenamed(name, "geometry").withColumn("geometry", in_crs("geometry", epsg))
@@ -125,6 +127,12 @@ def _preparation(footer: dict[str, str], properties: str | None, types: Mapping[
     return prepare
 
 
+def _is_plain(data_type: pa.DataType) -> bool:
+    if pa.types.is_struct(data_type):
+        return all(_is_plain(field.type) for field in data_type)
+    return data_type in _PLAIN_TYPES
+
+
 def _first_schema(system: fs.FileSystem, path: str) -> pa.Schema | None:
     """The schema and footer of one data file. Only the folders on the way to it are listed."""
     entry = system.get_file_info(path)

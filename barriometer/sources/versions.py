@@ -46,15 +46,12 @@ def new_version(spark: SparkSession, table: str, label: str = "") -> Iterator[st
 
 
 def versions(spark: SparkSession, table: str) -> Iterator[Version]:
-    """The finished versions, newest first. A retention job may remove all but the first of a replaced table."""
+    """The finished versions, newest first."""
     table = qualified(spark, table)
     system, root = locate(table)
     for name in sorted(_folders(table), reverse=True):
-        marker = f"{root}/{name}/{_MARKER}"
-        if system.get_file_info(marker).is_file:
-            with system.open_input_stream(marker) as stream:
-                label = stream.read().decode()
-            yield Version(f"{table}/{name}", label)
+        if system.get_file_info(f"{root}/{name}/{_MARKER}").is_file:
+            yield Version(f"{table}/{name}", read_note(f"{table}/{name}/{_MARKER}"))
 
 
 def current_version(spark: SparkSession, table: str) -> Version | None:
@@ -83,6 +80,12 @@ def write_note(path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_note(path: str) -> str:
+    system, file = locate(path)
+    with system.open_input_stream(file) as stream:
+        return stream.read().decode()
+
+
 def _folders(table: str) -> list[str]:
     system, root = locate(table)
     if system.get_file_info(root).type != fs.FileType.Directory:

@@ -10,23 +10,26 @@ from barriometer.functions.geometry import BOUNDS
 from barriometer.plans.ingest import ingest_layers, ingested_files
 from barriometer.plans.silver import Silver
 from barriometer.runtime import run_folder
-from barriometer.sources.parquet import read_table
 from barriometer.sources.versions import is_written
 from barriometer.streaming import feeds
-from barriometer.streaming.totals import add_to_totals
+from barriometer.streaming.totals import RunningTotals
 
-_CATALOGUE = {
-    **dict.fromkeys(("files_loaded", "files_rejected", "features", "with_geometry"), "sum"),
-    **{bound: bound[:3] for bound in BOUNDS},
-    "last_fetched_at": "max",
-}
+
+def catalogue(spark: SparkSession, root: str) -> RunningTotals:
+    """The table ``ROOT/catalogue``: per layer, its files and features so far, their bounds and the last arrival."""
+    totals = {
+        **dict.fromkeys(("files_loaded", "files_rejected", "features", "with_geometry"), "sum"),
+        **dict(zip(BOUNDS, ("min", "min", "max", "max"))),
+        "last_fetched_at": "max",
+    }
+    return RunningTotals(spark, f"{root}/catalogue", ["layer"], totals)
 
 
 def load_arriving_files(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Ingest a stream of files (``file_path``, ``fetched_at``, ``file_text``), each exactly once.
 
-    Every batch is appended to ``ROOT/layers`` as a version with its layers and file statuses. ``ROOT/catalogue``
-    keeps the running totals of each layer. :func:`barriometer.sources.bronze.layer_files` streams a bronze folder.
+    Every batch is appended to ``ROOT/layers`` as a version with its layers and file statuses, and added to
+    the :func:`catalogue`. :func:`barriometer.sources.bronze.layer_files` streams a bronze folder.
     """
     spark, layers = files.sparkSession, f"{root}/layers"
 
@@ -40,7 +43,7 @@ def load_arriving_files(files: DataFrame, root: str, every: str | None = None) -
                 "last_fetched_at": F.expr("if(status = 'ok', fetched_at, NULL)"),
             }
         )
-        add_to_totals(loaded, f"{root}/catalogue", label, ["layer"], _CATALOGUE)
+        catalogue(spark, root).add(loaded, label)
 
     return feeds.start(files, f"{root}/checkpoint", load, every)
 
@@ -52,4 +55,4 @@ def stream_bronze_ingest(
     root = root or run_folder(spark, "arrivals")
     files = feeds.replay(Silver(spark, downloads).table("geojson_files"), "fetched_at", f"{root}/feed", deliveries)
     load_arriving_files(files, root).awaitTermination()
-    return read_table(spark, f"{root}/catalogue")
+    return catalogue(spark, root).read()

@@ -18,18 +18,24 @@ from barriometer.plans.housing_store import IS_VALID, HousingStore
 from barriometer.plans.silver import Silver
 from barriometer.plans.territory import Territory
 from barriometer.runtime import concurrently, run_folder
-from barriometer.sources.parquet import read_appended, read_table, write_table
+from barriometer.sources.parquet import read_appended, write_table
 from barriometer.sources.versions import is_written
 from barriometer.streaming import feeds
-from barriometer.streaming.totals import add_to_totals
+from barriometer.streaming.totals import RunningTotals
 
 _LATE_AFTER_MICROS = 24 * 3600 * 10**6
 
 
+def activity(spark: SparkSession, root: str) -> RunningTotals:
+    """The table ``ROOT/activity``: inserts, updates and late arrivals per district and UTC day of the change."""
+    totals, month = dict.fromkeys(("inserts", "updates", "late"), "sum"), "year(change_day) * 100 + month(change_day)"
+    return RunningTotals(spark, f"{root}/activity", ["coddistrit", "change_day"], totals, period=month)
+
+
 def count_district_activity(
     changes: DataFrame, index: ZoneIndex, root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``ROOT/activity`` current: inserts, updates and late arrivals per district and UTC day of the change."""
+    """Keep the :func:`activity` table current from a stream of changes."""
     edits = changes.where(f"{IS_VALID} AND op != 'delete'").selectExpr(
         "change_id",
         "op",
@@ -45,8 +51,7 @@ def count_district_activity(
             "if(op = 'update', facilities, 0) AS updates",
             "if(is_late, facilities, 0) AS late",
         )
-        totals = dict.fromkeys(("inserts", "updates", "late"), "sum")
-        add_to_totals(counts, f"{root}/activity", label, [*index.keys, "change_day"], totals)
+        activity(batch.sparkSession, root).add(counts, label)
 
     return feeds.start(edits.dropDuplicates(["change_id"]), f"{root}/checkpoint", count, every)
 
@@ -85,7 +90,7 @@ def stream_district_activity(
     root, tables = root or run_folder(spark, "activity"), Silver(spark, silver)
     changes, index = concurrently(spark, lambda: _replay(tables, root, deliveries), lambda: tables.territory.index)
     count_district_activity(changes, index, root).awaitTermination()
-    return read_table(spark, f"{root}/activity")
+    return activity(spark, root).read()
 
 
 def stream_housing_rates(spark: SparkSession, silver: str, root: str | None = None, deliveries: int = 3) -> DataFrame:

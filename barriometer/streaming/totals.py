@@ -2,23 +2,56 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from barriometer.sources.parquet import read_table, write_table
-from barriometer.sources.versions import current_version
-
-
-def add_to_totals(rows: DataFrame, table: str, label: str, by: Sequence[str], totals: Mapping[str, str]) -> None:
-    """Fold ``rows`` into a table of ``totals`` (column to sum, min or max), unless the batch ``label`` is in it."""
-    stored = current_version(rows.sparkSession, table)
-    if stored and stored.label == label:
-        return
-    rows = rows.select(*by, *totals)
-    if stored:
-        rows = rows.unionByName(read_table(rows.sparkSession, stored.folder))
-    write_table(
-        rows.groupBy(*by).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in totals.items())), table, label
-    )
+from barriometer.runtime import materialize_with
+from barriometer.sources.versions import current_version, new_version, read_note, resolve, write_note
+
+_INDEX = "_periods.json"
+
+
+@dataclass(frozen=True)
+class RunningTotals:
+    """A table with one row per value of ``by``, and ``totals`` that map columns to sum, min or max.
+
+    ``period`` is SQL that numbers calendar periods from the ``by`` columns. A batch rewrites only the periods it
+    touches, so its cost does not grow with the table's history. Each version lists where all periods lie.
+    """
+
+    spark: SparkSession
+    table: str
+    by: Sequence[str]
+    totals: Mapping[str, str]
+    period: str = "0"
+
+    def add(self, rows: DataFrame, label: str) -> None:
+        """Fold ``rows`` into the totals, unless the batch ``label`` was the last to be added."""
+        stored = current_version(self.spark, self.table)
+        if stored and stored.label == label:
+            return
+        rows, batch = materialize_with(rows.select(*self.by, *self.totals), periods=f"collect_set({self.period})")
+        touched = [str(period) for period in batch["periods"]]
+        folders = self._index()["folders"] if stored else {}
+        earlier = self._read(rows.schema, [folders[period] for period in touched if period in folders])
+        aggregates = (F.expr(f"{how}({name}) AS {name}") for name, how in self.totals.items())
+        updated = rows.unionByName(earlier).groupBy(*self.by).agg(*aggregates)
+        with new_version(self.spark, self.table, label) as folder:
+            updated.selectExpr("*", f"{self.period} AS period").write.partitionBy("period").parquet(folder)
+            folders |= {period: f"{folder.rpartition('/')[2]}/period={period}" for period in touched}
+            write_note(f"{folder}/{_INDEX}", json.dumps({"schema": rows.schema.jsonValue(), "folders": folders}))
+
+    def read(self) -> DataFrame:
+        index = self._index()
+        return self._read(StructType.fromJson(index["schema"]), list(index["folders"].values()))
+
+    def _index(self) -> dict:
+        return json.loads(read_note(f"{resolve(self.spark, self.table)}/{_INDEX}"))
+
+    def _read(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.table}/{folder}" for folder in folders))

@@ -7,7 +7,7 @@ from barriometer.plans import housing_store
 from barriometer.plans.changes import open_store
 from barriometer.plans.silver import Silver
 from barriometer.sources.bronze import layer_files
-from barriometer.sources.parquet import read_datasets, read_table
+from barriometer.sources.parquet import read_datasets
 from barriometer.sources.versions import versions
 from barriometer.streaming import bronze, feeds, housing
 from tests.brute_force.feed import valid_changes
@@ -68,6 +68,5 @@ def test_files_that_land_later_are_loaded_once(spark, tmp_path):
         bronze.load_arriving_files(arriving, f"{tmp_path}/silver").awaitTermination()
     batches = [version.folder for version in versions(spark, f"{tmp_path}/silver/layers")]
     assert sorted(rows_of(read_datasets(spark, batches, "_folder string"))) == [("a",), ("b",)]
-    assert rows_of(
-        read_table(spark, f"{tmp_path}/silver/catalogue", ["layer", "files_loaded", "features"])
-    ) == [("wells", 2, 2)]
+    totals = bronze.catalogue(spark, f"{tmp_path}/silver").read()
+    assert rows_of(totals.select("layer", "files_loaded", "features")) == [("wells", 2, 2)]

@@ -2,16 +2,20 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from barriometer import cli
+from barriometer.functions.crs import crs_of
 from barriometer.operators import breakdown
 from barriometer.plans import gold, reports, towns
 from barriometer.plans.silver import USE
+from barriometer.sources.geo_metadata import footer
 from barriometer.sources.parquet import read_table
 from barriometer.sources.versions import current_version
 from tests.awkward_tables import write_tables
-from tests.builders import box, collection, feature, workbook
+from tests.brute_force.globe import unproject
+from tests.builders import box, collection, feature, point, polygon, workbook
 from tests.compare import assert_as_brute_force, assert_same_rows, rows_of
 
 
@@ -47,6 +51,21 @@ def test_a_resumed_run_keeps_the_finished_tables(spark, smallest, tmp_path, monk
     )
 
 
+def test_facilities_are_moved_into_the_crs_of_the_districts(spark, tmp_path):
+    homes = [(n, None, None, None, None, point(lon, 40.5)) for n, lon in enumerate((-3.05, -2.95, -2))]
+    silver = write_tables(tmp_path, {"housing": homes})
+    pieces = spark.createDataFrame(
+        [(1, "1", "Centre", "A", polygon(box(490e3, 4470e3, 510e3, 4490e3)))],
+        "row_id bigint, coddistrit string, nombre string, codmuni string, geometry binary",
+    )
+    projected = pieces.toArrow().replace_schema_metadata(footer(25830))
+    pq.write_table(projected, tmp_path / "districts.parquet")
+    assert gold.gold_housing(spark, silver, f"{tmp_path}/gold").first().num_viviendas == 2
+    assert crs_of(read_table(spark, f"{tmp_path}/gold/housing")) == 25830
+    (line,) = "".join(path.read_text() for path in tmp_path.glob("gold/maps/housing/*/part-*")).splitlines()
+    assert json.loads(line)["geometry"]["coordinates"][0][0] == pytest.approx(unproject(490e3, 4470e3, 25830))
+
+
 def test_a_missing_column_stops_the_job(spark, tmp_path):
     silver = write_tables(tmp_path, {})
     (tmp_path / "schools.parquet").write_bytes((tmp_path / "housing.parquet").read_bytes())

@@ -1,10 +1,11 @@
-"""Where intermediate data goes."""
+"""Where intermediate data goes, and steps that run side by side."""
 
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
 
-from barriometer.runtime import run_folder, shared_folder
+from barriometer.runtime import concurrently, run_folder, shared_folder
 
 
 def test_runs_use_the_configured_shared_folder(spark):
@@ -17,3 +18,14 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_concurrent_steps_do_not_share_their_job_properties(spark):
+    both_have_set = Barrier(2)
+
+    def step(value):
+        spark.sparkContext.setLocalProperty("step", value)
+        both_have_set.wait(timeout=60)
+        return spark.sparkContext.getLocalProperty("step")
+
+    assert concurrently(spark, lambda: step("a"), lambda: step("b")) == ["a", "b"]

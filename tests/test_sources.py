@@ -1,6 +1,7 @@
 """File formats, and how tables are replaced."""
 
 import json
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -49,6 +50,20 @@ def test_geoparquet_names_its_crs_in_every_file(spark, layer, tmp_path):
     assert_same_rows(rows_of(encode_geometry(restored)), ROWS)
 
 
+def test_geoparquet_from_other_tools_is_read(spark, tmp_path):
+    columns = {
+        "nothing": pa.nulls(1),
+        "kind": pa.array(["a"]).dictionary_encode(),
+        "size": pa.array([7], pa.uint32()),
+        "seen": pa.array([datetime(2024, 5, 1)], pa.timestamp("ms")),
+        "geom": pa.array([point(1, 2)], pa.large_binary()),
+    }
+    described = {"primary_column": "geom", "columns": {"geom": {"encoding": "WKB"}}}
+    pq.write_table(pa.table(columns, metadata={"geo": json.dumps(described)}), tmp_path / "other.parquet")
+    table = read_table(spark, f"{tmp_path}/other.parquet")
+    assert crs_of(table) == 4326 and rows_of(table) == [(None, "a", 7, datetime(2024, 5, 1), point(1, 2))]
+
+
 def test_a_rerun_replaces_a_table_and_a_stopped_one_does_not(spark, tmp_path):
     def stopped_write():
         with pytest.raises(InterruptedError), new_version(spark, str(tmp_path)) as folder:
