@@ -27,6 +27,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or save its result."""
     arguments = vars(_parser().parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(message)s")

@@ -54,6 +54,7 @@ Formula = tuple[dict[str, str], str, str]
 
 
 def require_supported(epsg: int) -> int:
+    """Return the code, or fail if there is no formula for it."""
     if epsg not in SUPPORTED:
         raise ValueError(f"EPSG:{epsg} is not a supported coordinate system.")
     return epsg
@@ -71,6 +72,7 @@ def in_crs(geometry: Column | str, epsg: int, name: str = "geometry") -> Column:
 
 
 def datum_of(epsg: int) -> int:
+    """The geographic system that a system is based on."""
     return ETRS89 if epsg == ETRS89 or epsg in ETRS89_UTM else WGS84
 
 

@@ -25,10 +25,12 @@ def point(x: str, y: str) -> str:
 
 
 def rings(geometry: str) -> str:
+    """The rings of all parts, as one list."""
     return f"flatten({geometry}.parts)"
 
 
 def vertices(geometry: str) -> str:
+    """The vertices of all rings, as one list."""
     return f"flatten(flatten({geometry}.parts))"
 
 
@@ -63,6 +65,7 @@ def signed_ring_area(ring: str) -> str:
 
 
 def ring_length(ring: str) -> str:
+    """Plane length of a ring."""
     dx, dy = (f"({ring}[(_i + 1) % size({ring})].{axis} - _v.{axis})" for axis in "xy")
     return _total(f"transform({ring}, (_v, _i) -> sqrt({dx} * {dx} + {dy} * {dy}))")
 

@@ -23,6 +23,7 @@ def is_site(lon: str, lat: str) -> str:
 
 
 def haversine(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    """The haversine of the angle between two positions in degrees."""
     north, east = (f"sin(radians({b} - {a}) / 2)" for a, b in ((lat1, lat2), (lon1, lon2)))
     return f"({north} * {north} + cos(radians({lat1})) * cos(radians({lat2})) * ({east} * {east}))"
 
@@ -38,10 +39,12 @@ def haversine_limit(radius_m: float) -> str:
 
 
 def metres(haversine_value: str) -> str:
+    """The distance that has a given haversine."""
     return f"({double(2 * EARTH_RADIUS_M)} * asin(if({haversine_value} > 1, 1D, sqrt({haversine_value}))))"
 
 
 def distance_m(lon1: str, lat1: str, lon2: str, lat2: str) -> str:
+    """Great-circle metres between two positions in degrees."""
     return metres(haversine(lon1, lat1, lon2, lat2))
 
 
@@ -67,6 +70,7 @@ class SphereGrid:
         self._angle = min(max(radius_m, _SMALLEST_CELL_M) * _CELL_MARGIN / EARTH_RADIUS_M, 2 * math.pi)
 
     def row(self, lat: str) -> str:
+        """The row of cells that a latitude lies in."""
         return f"floor(radians({lat}) / {double(self._angle)})"
 
     def columns(self, row: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 def on_map(lon: str, lat: str) -> str:
+    """True for a position that the world square shows."""
     return f"({lon} >= -180 AND {lon} < 180 AND abs({lat}) <= 85)"
 
 

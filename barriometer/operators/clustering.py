@@ -74,6 +74,7 @@ def density_clusters(points: DataFrame, radius_m: float, min_points: int) -> Dat
 
 
 def _cube(radius_m: float, depth: int, within: Sequence[str] = ()) -> str:
+    """SQL for the cube of a position after ``depth`` refinements. At depth 0 its diagonal is just under the radius."""
     side = max(math.sqrt(sphere.haversine_of(radius_m) / 3) * 0.9999, 1e-15)
     vector = sphere.half_vector("lon", "lat")
     indexes = [f"floor({value} / {double(side)} * {_SPLIT**depth}) AS {axis}" for axis, value in vector.items()]
@@ -87,6 +88,7 @@ def _boxes(points: DataFrame, cube: str, *more: Column) -> DataFrame:
 
 
 def _side(boxes: Lookup, end: str, *columns: str) -> Lookup:
+    """The boxes with their columns named for one ``end`` of a pair."""
     return boxes.select(*columns, *(f"{name} AS {end}_{name}" for name in _BOX))
 
 
@@ -102,32 +104,37 @@ def _cube_links(points: DataFrame, cubes: Lookup, radius_m: float, within: Seque
     for depth in range(_MAX_DEPTH + 1):
         verdict = f"""CASE WHEN {_BETWEEN_SITES} <= {limit} THEN 'linked'
             WHEN {small} OR {depth} = {_MAX_DEPTH} THEN 'compare' ELSE 'split' END AS verdict"""
-        sorted_out, counts = materialize_with(
+        near, counts = materialize_with(
             pairs.where(f"{_BETWEEN_BOXES} <= {limit}").selectExpr("a", "b", "a_cube", "b_cube", verdict),
             to_split="count_if(verdict = 'split')",
         )
-        linked = sorted_out.where("verdict = 'linked'").select("a", "b")
-        undecided = lookup_join(sorted_out, linked.distinct(), ["a", "b"], "left_anti") if depth else sorted_out
+        linked = near.where("verdict = 'linked'").select("a", "b")
+        undecided = lookup_join(near, linked.distinct(), ["a", "b"], "left_anti") if depth else near
         places = Lookup.of(points.selectExpr("lon", "lat", f"{_cube(radius_m, depth, within)} AS _cube").distinct())
-        compared = undecided.where("verdict = 'compare'")
-        for end in "ab":
-            ends = places.select(f"_cube AS {end}_cube", f"lon AS {end}_lon", f"lat AS {end}_lat")
-            how, close = ("inner", "true") if end == "a" else ("left_semi", f"{_BETWEEN_SITES} <= {limit}")
-            compared = lookup_join(compared, ends, [f"{end}_cube"], how, close)
-        links += [linked, compared.select("a", "b")]
+        links += [linked, _compare_sites(undecided.where("verdict = 'compare'"), places, limit)]
         if not counts["to_split"]:
             break
         finer = _cube(radius_m, depth + 1, [f"_cube.{name}" for name in within])
-        parts = Lookup.of(
-            _boxes(places.table.selectExpr("*", f"{finer} AS _part"), "_part", F.expr("first(_cube) AS _cube"))
-        )
-        pairs = undecided.where("verdict = 'split'").selectExpr("a", "b", "a_cube AS a_whole", "b_cube AS b_whole")
-        for end in "ab":
-            children = _side(parts, end, f"_cube AS {end}_whole", f"_part AS {end}_cube")
-            pairs = lookup_join(pairs, children, [f"{end}_whole"])
+        pairs = _split_cubes(undecided.where("verdict = 'split'"), places.table.selectExpr("*", f"{finer} AS _part"))
     return union_all(links)
 
 
+def _compare_sites(pairs: DataFrame, places: Lookup, limit: str) -> DataFrame:
+    """The pairs of cubes in which some site of the first has a close one in the second."""
+    first, second = (places.select(f"_cube AS {end}_cube", f"lon AS {end}_lon", f"lat AS {end}_lat") for end in "ab")
+    with_sites = lookup_join(pairs, first, ["a_cube"])
+    return lookup_join(with_sites, second, ["b_cube"], "left_semi", f"{_BETWEEN_SITES} <= {limit}").select("a", "b")
+
+
+def _split_cubes(pairs: DataFrame, places: DataFrame) -> DataFrame:
+    """Replace each pair of cubes by the pairs of their occupied parts, of which a cube has a bounded number."""
+    parts = Lookup.of(_boxes(places, "_part", F.expr("first(_cube) AS _cube")))
+    pairs = pairs.selectExpr("a", "b", "a_cube AS a_whole", "b_cube AS b_whole")
+    for end in "ab":
+        pairs = lookup_join(pairs, _side(parts, end, f"_cube AS {end}_whole", f"_part AS {end}_cube"), [f"{end}_whole"])
+    return pairs
+
+
 def _adjacent_cubes(cubes: Lookup, within: Sequence[str]) -> DataFrame:
     """Each pair of cubes that may hold close sites, once. A block holds a bounded number of cubes."""
 

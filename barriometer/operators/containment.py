@@ -64,6 +64,7 @@ class ZoneIndex:
 
     @classmethod
     def of(cls, shapes: Shapes, scope: Sequence[str] = ()) -> ZoneIndex:
+        """Cut the shapes into cells, and store and measure those."""
         cells = cut_into_cells(shapes.edges(), shapes.keys).toDF(*shapes.keys, *_CELL, "_solid", "_edges")
         return cls(Lookup.of(cells), shapes.keys, tuple(scope), shapes.levels, shapes.epsg)
 

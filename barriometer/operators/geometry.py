@@ -29,6 +29,7 @@ def arrow_function(kernel: Callable[..., pa.Array], result_type: str, **settings
 
 
 def is_encoded(df: DataFrame) -> bool:
+    """Whether the geometry column still holds WKB."""
     return isinstance(df.schema["geometry"].dataType, BinaryType)
 
 

@@ -12,6 +12,7 @@ from barriometer.runtime import ROWS_PER_TASK, materialize, materialize_step
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge in both directions."""
     return edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
 
 

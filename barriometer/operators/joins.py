@@ -46,6 +46,7 @@ class Lookup:
         return replace(self, table=self.table.selectExpr(*expressions))
 
     def where(self, condition: str) -> Lookup:
+        """Keep some rows. The measured size remains an upper bound."""
         return replace(self, table=self.table.where(condition))
 
 

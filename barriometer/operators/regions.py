@@ -1,4 +1,9 @@
-"""Growing contiguous regions of similar weight out of adjoining zones."""
+"""Growing regions of similar weight out of adjoining zones, each with at least one anchor.
+
+A region is *wanting* while it is too light or has no anchor. In each step, every wanting region picks the neighbour
+with which it would be lightest and most compact. A random order decides which side of a pick moves, so that chains
+of picks do not collapse at once. A steady share of them merges, and the number of steps is logarithmic.
+"""
 
 from __future__ import annotations
 
@@ -11,57 +16,72 @@ from barriometer.functions import sphere
 from barriometer.functions.sql import double
 from barriometer.operators.graph import both_ways, connected_components
 from barriometer.operators.joins import Lookup, lookup_join, union_all
-from barriometer.runtime import materialize_step
+from barriometer.operators.proximity import nearest
+from barriometer.runtime import materialize_step, materialize_with
 
+# What a region adds up over its zones. Its centre is the sum of their positions over their number.
 _SUMS = ("weight", "anchors", "zones", "lon", "lat")
 # Regions stop growing at this share of the target. Their last merge takes them to about the target on average.
 _ENOUGH = 0.66
 
 
 def grow_regions(zones: DataFrame, borders: DataFrame, target: float) -> DataFrame:
-    """Add ``region``, the least ``node`` of its zones, to zones with a ``weight``, ``anchors``, ``lon`` and ``lat``.
+    """Add ``region`` and ``detached`` to zones that have a ``node``, ``weight``, ``anchors``, ``lon`` and ``lat``.
 
-    A region is *wanting* while it is too light or has no anchor. In each step, every wanting region picks the
-    neighbour with which it would be lightest and most compact. A random order decides which side of a pick moves,
-    so that chains of picks do not collapse at once; a steady share merges, and the number of steps is logarithmic.
-    Only a region that has no neighbour left can remain wanting.
+    A region is contiguous and named after its least node. An island that cannot make a region of its own then joins
+    the nearest one, and its zones are marked ``detached``. It stays alone if there is none, or it has no position.
     """
-
-    def wanting(region: str) -> str:
-        return f"({region}.weight < {double(_ENOUGH * target)} OR {region}.anchors = 0)"
-
-    centres = (f"({end}.{axis} / {end}.zones)" for end in "ab" for axis in ("lon", "lat"))
-    cost = f"sqrt({sphere.haversine(*centres)}) * pow(a.weight + b.weight + {double(target / 10)}, 3)"
-    start = "struct(node, double(weight) AS weight, bigint(anchors) AS anchors, 1L AS zones, lon, lat) AS merged"
-    regions = Lookup.of(zones.selectExpr("node", start))
-    arcs = both_ways(borders)
-    for end in "ab":
-        arcs = (
-            lookup_join(arcs.withColumnRenamed(end, "node"), regions, ["node"])
-            .drop("node")
-            .withColumnRenamed("merged", end)
-        )
+    alone = "struct(node, double(weight) AS weight, bigint(anchors) AS anchors, 1L AS zones, lon, lat) AS region"
+    regions = Lookup.of(zones.selectExpr("node", alone))
+    arcs = both_ways(borders).toDF("from_node", "to_node")
+    arcs = lookup_join(arcs, regions.select("node AS from_node", "region AS a"), ["from_node"])
+    arcs = lookup_join(arcs, regions.select("node AS to_node", "region AS b"), ["to_node"]).select("a", "b")
 
     links = [borders.limit(0)]
     for step in count():
-        arcs, size = materialize_step(arcs.where(f"a.node != b.node AND {wanting('a')}").distinct())
+        arcs, size = materialize_step(arcs.where(f"a.node != b.node AND {_wanting('a', target)}").distinct())
         if not size:
             break
-        picks = arcs.groupBy("a").agg(F.expr(f"min_by(b, struct({cost}, b.node)) AS b"))
-        moves = picks.where(f"NOT {wanting('b')} OR xxhash64({step}, a.node) > xxhash64({step}, b.node)")
-        roles = moves.selectExpr("inline(array(struct(b AS host, a AS guest), struct(a AS host, NULL AS guest)))")
-        sums = ", ".join(f"host.{name} + sum(guest.{name}) AS {name}" for name in _SUMS)
-        hosts = (
-            roles.groupBy("host")
-            .agg(F.expr(f"struct(host.node, {sums}) AS merged"), F.expr("count_if(guest IS NULL) = 0 AS stays"))
-            .where("stays")
-            .selectExpr("host.node AS host", "merged")
-        )
-        members = moves.selectExpr("b.node AS host", "explode(array(a.node, b.node)) AS node").distinct()
-        merges = Lookup.of(members.join(hosts, "host"))
-        links.append(merges.table.selectExpr("node AS a", "host AS b"))
+        merges = Lookup.of(_merges(arcs, target, step))
+        links.append(merges.table.selectExpr("node AS a", "region.node AS b"))
         for end in "ab":
-            arcs = lookup_join(arcs.selectExpr("*", f"{end}.node"), merges.select("node", "merged"), ["node"], "left")
-            arcs = arcs.withColumn(end, F.coalesce("merged", end)).select("a", "b")
+            arcs = lookup_join(arcs.selectExpr("*", f"{end}.node"), merges, ["node"], "left")
+            arcs = arcs.withColumn(end, F.coalesce("region", end)).select("a", "b")
     labelled = zones.join(connected_components(union_all(links)), "node", "left")
-    return labelled.selectExpr("* EXCEPT (component)", "coalesce(component, node) AS region")
+    return _attach_islands(labelled.selectExpr(*zones.columns, "coalesce(component, node) AS region"), target)
+
+
+def _wanting(region: str, target: float) -> str:
+    return f"({region}.weight < {double(_ENOUGH * target)} OR {region}.anchors = 0)"
+
+
+def _merges(arcs: DataFrame, target: float, seed: int) -> DataFrame:
+    """For each ``node`` whose region merges in this step, the merged ``region``. A host must not itself move."""
+    centres = (f"({end}.{axis} / {end}.zones)" for end in "ab" for axis in ("lon", "lat"))
+    cost = f"sqrt({sphere.haversine(*centres)}) * pow(a.weight + b.weight + {double(target / 10)}, 3)"
+    picks = arcs.groupBy("a").agg(F.expr(f"min_by(b, struct({cost}, b.node)) AS b"))
+    moves = picks.where(f"NOT {_wanting('b', target)} OR xxhash64({seed}, a.node) > xxhash64({seed}, b.node)")
+    roles = moves.selectExpr("inline(array(struct(b AS host, a AS guest), struct(a AS host, NULL AS guest)))")
+    sums = ", ".join(f"host.{name} + sum(guest.{name}) AS {name}" for name in _SUMS)
+    hosts = roles.groupBy("host").agg(
+        F.expr(f"struct(host.node, {sums}) AS region"), F.expr("count_if(guest IS NULL) = 0 AS stays")
+    )
+    members = moves.selectExpr("b.node AS host_node", "explode(array(a.node, b.node)) AS node").distinct()
+    return members.join(hosts.where("stays"), F.expr("host_node = host.node")).select("node", "region")
+
+
+def _attach_islands(zones: DataFrame, target: float) -> DataFrame:
+    totals = zones.groupBy("region").agg(
+        F.expr("struct(sum(double(weight)) AS weight, sum(anchors) AS anchors) AS own")
+    )
+    marked, counts = materialize_with(
+        lookup_join(zones, totals, ["region"]).selectExpr(*zones.columns, f"{_wanting('own', target)} AS is_island"),
+        placed_islands="count_if(is_island AND lon IS NOT NULL)",
+    )
+    if not counts["placed_islands"]:
+        return marked.selectExpr(*zones.columns, "false AS detached")
+    mainland = marked.where("NOT is_island").selectExpr("region AS target_id", "lon", "lat")
+    closest = nearest(marked.where("is_island"), mainland, ["node", "region"])
+    hosts = closest.groupBy("region").agg(F.expr("min_by(target_id, struct(distance_m, target_id)) AS host"))
+    attached = lookup_join(marked, hosts, ["region"], "left").withColumn("region", F.coalesce("host", "region"))
+    return attached.selectExpr(*zones.columns, "host IS NOT NULL AS detached")

@@ -106,6 +106,7 @@ def coverage(edges: str, x: str, y: str) -> str:
 
 
 def on_edge(edge: str, x: str, y: str) -> str:
+    """SQL that is true if a point lies on an edge, its ends included."""
     return f"""({side(edge, x, y)} = 0 AND {y} >= {edge}.y1 AND {y} <= {edge}.y2
         AND {x} >= least({edge}.x1, {edge}.x2) AND {x} <= greatest({edge}.x1, {edge}.x2))"""
 

@@ -71,7 +71,8 @@ class SiteTree:
         """
         depth = max(2, math.ceil(math.log(max(count, 1), _MAX_FAN_OUT)))
         fan_out = max(2, math.ceil(count ** (1 / depth)) + 1)
-        ordered = with_position(targets, [F.expr(sphere.z_order("target_lon", "target_lat"))], name="_position")
+        curve = F.expr(sphere.z_order("target_lon", "target_lat"))
+        ordered = with_position(targets, [curve, "target_lon", "target_lat"], name="_position")
         leaves = Lookup.of(ordered.selectExpr("* EXCEPT (_position)", f"(_position - 1) DIV {fan_out} AS _parent"))
         spans = [fan_out**height for height in reversed(range(depth - 1))]
         boxes = Lookup.of(

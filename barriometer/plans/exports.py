@@ -93,15 +93,15 @@ def facilities_in_window(
 
 def publish_points(layer: DataFrame, table: str) -> None:
     """Write a point layer as GeoParquet that is quick to search: in spatial order, and with a column of boxes."""
-    stored, curve = in_crs("_stored", crs_of(layer)), F.expr(sphere.z_order("lon", "lat"))
-    located = extract_lat_lon(layer.selectExpr("struct(*) AS row", "geometry"))
-    ordered = (
-        located.repartitionByRange(curve).sortWithinPartitions(curve).selectExpr("row.*", "row.geometry AS _stored")
-    )
-    box = f"struct({', '.join(geo.bounds('geometry', BOX_FIELDS))}) AS {BOX_COLUMN}"
-    write_geoparquet(
-        decode_geometry(ordered).selectExpr("*", box).withColumn("geometry", stored).drop("_stored"), table
+    # The row number lets the rows of one crowded position be divided between tasks.
+    located = extract_lat_lon(
+        layer.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS number", "geometry")
     )
+    order = [F.expr(sphere.z_order("lon", "lat")), "number"]
+    ordered = located.repartitionByRange(*order).sortWithinPartitions(*order)
+    decoded = decode_geometry(ordered.selectExpr("row.*", "row.geometry AS _stored"))
+    boxed = decoded.selectExpr("*", f"struct({', '.join(geo.bounds('geometry', BOX_FIELDS))}) AS {BOX_COLUMN}")
+    write_geoparquet(boxed.withColumn("geometry", in_crs("_stored", crs_of(layer))).drop("_stored"), table)
 
 
 def read_window(spark: SparkSession, table: str, window: Window) -> DataFrame:

@@ -79,8 +79,8 @@ def hops_to_hospital(spark: SparkSession, silver: str) -> DataFrame:
 def balanced_service_regions(spark: SparkSession, silver: str, target_population: int = 150_000) -> DataFrame:
     """Group adjoining districts into compact regions of about ``target_population``, each with a health centre.
 
-    A region is named after its least district code. It lacks a centre only if it borders no other region, as a
-    district without a shape does; ``region_health_centres`` then shows 0.
+    An island of districts that is too small or has no centre joins the nearest region, and is marked ``detached``.
+    A district without a shape cannot be placed, and has no region.
     """
     tables = Silver(spark, silver)
     territory = tables.territory
@@ -98,7 +98,11 @@ def balanced_service_regions(spark: SparkSession, silver: str, target_population
     )
     members = materialize(
         grow_regions(materialize(zones), borders, target_population).selectExpr(
-            "node AS coddistrit", "region AS region_id", "weight AS population", "anchors AS health_centres"
+            "node AS coddistrit",
+            "if(lon IS NULL, NULL, region) AS region_id",
+            "detached",
+            "weight AS population",
+            "anchors AS health_centres",
         )
     )
     totals = members.groupBy("region_id").agg(
@@ -106,7 +110,7 @@ def balanced_service_regions(spark: SparkSession, silver: str, target_population
         F.expr("try_sum(population) AS region_population"),
         F.expr("sum(health_centres) AS region_health_centres"),
     )
-    return lookup_join(members, totals, ["region_id"])
+    return lookup_join(members, totals, ["region_id"], "left")
 
 
 def _counts_and_borders(spark: SparkSession, silver: str) -> list[DataFrame]:

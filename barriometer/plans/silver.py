@@ -45,6 +45,7 @@ class Silver:
         self.folder = resolve(spark, folder)
 
     def path(self, name: str) -> str:
+        """Where the named table lies."""
         system, root = locate(self.folder)
         is_bare = system.get_file_info(f"{root}/{name}.parquet").type == fs.FileType.NotFound
         return f"{self.folder}/{name}" if is_bare else f"{self.folder}/{name}.parquet"
@@ -59,6 +60,8 @@ class Silver:
 
     @cached_property
     def territory(self) -> Territory:
+        """The districts of these tables. The census is read only if a job asks for it."""
+
         def census() -> DataFrame:
             self.table("census_rows", "row_id", "distrito", "poblacion_2024")
             return with_match_name(

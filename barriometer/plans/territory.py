@@ -55,6 +55,7 @@ class Territory:
 
     @_once
     def census_lines(self) -> DataFrame:
+        """The census without footnotes, each line with its ``match_name``."""
         return self._census()
 
     @_once
@@ -68,10 +69,12 @@ class Territory:
 
     @_once
     def shapes(self) -> Shapes:
+        """The decoded polygons of the districts."""
         return Shapes.of(self.pieces, self.keys)
 
     @_once
     def index(self) -> ZoneIndex:
+        """The index that places points in districts."""
         return ZoneIndex.of(self.shapes, self.scope)
 
     @_once

@@ -26,6 +26,7 @@ class Limit:
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The value in effect for a session."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 

@@ -55,6 +55,7 @@ def versions(spark: SparkSession, table: str) -> Iterator[Version]:
 
 
 def current_version(spark: SparkSession, table: str) -> Version | None:
+    """The newest finished version, if there is one."""
     return next(versions(spark, table), None)
 
 
@@ -81,6 +82,7 @@ def write_note(path: str, text: str) -> None:
 
 
 def read_note(path: str) -> str:
+    """Read a small text file."""
     system, file = locate(path)
     with system.open_input_stream(file) as stream:
         return stream.read().decode()

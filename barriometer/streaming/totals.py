@@ -47,6 +47,7 @@ class RunningTotals:
             write_note(f"{folder}/{_INDEX}", json.dumps({"schema": rows.schema.jsonValue(), "folders": folders}))
 
     def read(self) -> DataFrame:
+        """The current totals of all periods."""
         index = self._index()
         return self._read(StructType.fromJson(index["schema"]), list(index["folders"].values()))
 

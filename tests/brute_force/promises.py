@@ -192,14 +192,19 @@ def impute_school_regime(tables, rows):
 def balanced_service_regions(tables, rows):
     centres = tables.by_district(tables.rows("health_centres"))
     expected = [(d.code, max(d.population, 0), len(centres[d.code])) for d in tables.districts]
-    assert sorted((row[0], *row[2:4]) for row in rows) == sorted(expected)
-    for region, members in grouped(rows, lambda row: row[1]).items():
-        codes = {row[0] for row in members}
-        people, count = sum(row[2] for row in members), sum(row[3] for row in members)
-        assert region == min(codes) and {row[4:] for row in members} == {(len(codes), people, count)}
-        assert len(list(components(codes, tables.neighbours.__getitem__))) == 1
-        if any(tables.neighbours[code] - codes for code in codes):
-            assert count > 0 and people >= 0.6 * 150_000
+    assert sorted((row[0], *row[3:5]) for row in rows) == sorted(expected)
+    regions = grouped(rows, lambda row: row[1])
+    assert {row[0] for row in regions.pop(None, [])} == {d.code for d in tables.districts if not d.shape}
+    complete = set()
+    for region, members in regions.items():
+        core = {row[0] for row in members if not row[2]}
+        people, count = sum(row[3] for row in members), sum(row[4] for row in members)
+        assert region == min(core) and {row[5:] for row in members} == {(len(members), people, count)}
+        assert len(list(components(core, tables.neighbours.__getitem__))) == 1
+        islands = {row[0] for row in members} - core
+        assert all(tables.neighbours[code] <= islands for code in islands)
+        complete.add(count > 0 and 0.6 * 150_000 <= people <= 2.5 * 150_000)
+    assert complete <= {True}
 
 
 def _varints(data):
