@@ -137,9 +137,10 @@ def spatial_join(
     ``zones`` has one row per ``key``, as after a dissolve. Features are moved to the zones' coordinate system
     for the test. A column name that both sides use gets the respective suffix.
     """
-    shared = set(features.columns) & set(zones.columns) - {"geometry"}
-    features = features.withColumnsRenamed({name: name + suffixes[0] for name in shared})
-    zones = zones.selectExpr("*", f"{quoted(key)} AS _zone")
-    zones = zones.withColumnsRenamed({name: name + suffixes[1] for name in shared})
+    shared = {name.lower() for name in features.columns} & {name.lower() for name in zones.columns} - {"geometry"}
+    features, zones = (
+        side.withColumnsRenamed({name: name + suffix for name in side.columns if name.lower() in shared})
+        for side, suffix in zip((features, zones.selectExpr("*", f"{quoted(key)} AS _zone")), suffixes)
+    )
     assigned = ZoneIndex.of(Shapes.of(zones, ["_zone"])).assign(features, how)
     return lookup_join(assigned, zones.drop("geometry"), ["_zone"], "left").drop("_zone")

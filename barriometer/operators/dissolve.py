@@ -33,17 +33,21 @@ _NODES = "array<struct<edge:int,along:double,x:double,y:double,w:bigint>>"
 
 def dissolve(layer: DataFrame, by: Sequence[str], order_by: str) -> DataFrame:
     """One row per non-null key: the union of its polygons, and each other column's first non-null value."""
+    # The keys travel under numbers, so that their names cannot clash with those used for edges and cells.
+    keys = {f"_key_{number}": F.col(quoted(name)) for number, name in enumerate(by)}
+    shapes = merged_geometry(Shapes.of(layer.withColumns(keys), list(keys)))
     attributes = first_per_key(layer.drop("geometry"), by, order_by)
-    return attributes.join(merged_geometry(Shapes.of(layer, by)), list(by), "left")
+    return attributes.withColumns(keys).join(shapes, list(keys), "left").drop(*keys)
 
 
 def first_per_key(df: DataFrame, by: Sequence[str], order_by: str, *more: Column) -> DataFrame:
     """One row per non-null key, with each column's first non-null value by ``order_by`` and ``more`` aggregates."""
+    keys = list(map(quoted, by))
     firsts = [
         F.expr(f"min_by({name}, if({name} IS NULL, NULL, {quoted(order_by)})) AS {name}")
-        for name in (quoted(column) for column in df.columns if column not in by)
+        for name in map(quoted, df.drop(*by).columns)
     ]
-    return df.dropna(subset=list(by)).groupBy(*by).agg(*firsts, *more)
+    return df.dropna(subset=keys).groupBy(*keys).agg(*firsts, *more)
 
 
 def outline_edges(shapes: Shapes) -> DataFrame:

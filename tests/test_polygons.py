@@ -142,6 +142,17 @@ def test_spatial_join_aligns_the_crs_and_suffixes_shared_names(spark):
     assert_same_rows(rows_of(joined), [("in", "7", "Late"), ("out", None, None)])
 
 
+def test_any_column_names_will_do(spark):
+    pieces = [(n, "a", 1, "x", polygon(box(n, 0, n + 1, 1))) for n in range(2)]
+    layer = spark.createDataFrame(pieces, ["Row no.", "Ward code.", "LEVEL", "Relation", "geometry"])
+    zones = dissolve(layer, ["ward code.", "level"], "Row no.")
+    features = spark.createDataFrame([("f", 2, point(1, 0.5))], ["relation", "facilities", "geometry"])
+    joined = spatial_join(features, zones, "ward code.").select(
+        "relation_left", "facilities", "level", "Relation_right"
+    )
+    assert rows_of(joined) == [("f", 2, 1, "x")]
+
+
 def test_counting_scans_the_points_once_and_never_leaves_the_jvm(spark, shapes, smallest):
     plan = plan_of(ZoneIndex.of(shapes).tally(spark.read.parquet(f"{smallest.folder}/housing.parquet")))
     assert plan.count("FileScan") == 1 and "ReadSchema: struct<geometry:binary>" in plan

@@ -88,9 +88,12 @@ def test_any_path_lands_inside_the_bronze_folder_and_is_found_again(spark):
 
 
 def test_map_layer_reads_back(spark, layer, tmp_path):
-    write_map_layer(layer, str(tmp_path), "code", {"code": "Code:", "the.name": "Name.:"})
+    write_map_layer(layer, str(tmp_path), "code", {"code": "Code:", "the.name": "The name.:"})
     restored = geojson.read_geojson(spark, resolve(spark, str(tmp_path)), lines=True)
-    assert restored.columns == ["Code:", "Name.:", "geometry"]
+    assert restored.columns == ["Code:", "The name.:", "geometry"]
+    assert geojson.normalize_columns(restored).columns == ["code:", "the_name.:", "geometry"]
+    with pytest.raises(ValueError, match="clash"):
+        geojson.normalize_columns(restored.toDF("a b", "A_B", "geometry"))
     assert_same_rows(rows_of(encode_geometry(restored)), ROWS)
 
 
