@@ -23,8 +23,8 @@ from pyspark import TaskContext
 
 DATASET = "_dataset"
 _ROW_GROUP_BYTES = 64 << 20
-# Characters that file systems, URIs or globs treat specially, and the prefixes of names that Spark hides.
-_UNSAFE = r"""[\x00-\x1f\x7f%+/\\:*?\[\]{}<>|"#=]|\A[._]"""
+# Whatever depends on a machine's locale or is special to file systems, URIs or globs, and prefixes that Spark hides.
+_UNSAFE = r"""[^ -~]|[%+/\\:*?\[\]{}<>|"#=]|\A[._]"""
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -37,7 +37,7 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 
 def safe_name(name: str) -> str:
     """Any text as one visible path segment, percent-encoded where needed. It cannot leave its folder."""
-    return re.sub(_UNSAFE, lambda match: f"%{ord(match[0]):02X}", name) or "%"
+    return re.sub(_UNSAFE, lambda match: "%" + match[0].encode().hex("%").upper(), name) or "%"
 
 
 @contextmanager

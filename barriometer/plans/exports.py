@@ -60,7 +60,8 @@ def export_feature_collections(
     output = output or run_folder(spark, "collections")
     tables = Silver(spark, silver)
     fields = ["objectid", "tipopromo", "uso", "direccion"]
-    homes = tables.territory.index.assign(tables.homes(*fields))
+    rows = spread(tables.table("housing")).selectExpr("*", "geometry AS place")
+    homes = tables.territory.index.tally(rows, by=[*fields, "place"]).withColumnRenamed("place", "geometry")
     write_feature_collections(homes, output, "coddistrit", "objectid", fields, page_size)
 
     schema = "coddistrit string, page_no bigint, features array<struct<properties:struct<objectid:bigint,uso:string>>>"

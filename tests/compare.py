@@ -6,7 +6,7 @@ import io
 import math
 from contextlib import redirect_stdout
 
-from tests.brute_force import bronze, distances, feed, indicators, promises, zones
+from tests.brute_force import bronze, distances, feed, indicators, open_results, zones
 
 
 def rows_of(df):
@@ -31,11 +31,11 @@ def assert_same_rows(actual, expected):
 
 
 def assert_as_brute_force(job, tables, rows):
-    """Check the rows of the job with that name against its brute-force version, or against its promises."""
+    """Check the rows of the job with that name against its brute-force version, or against the limits it states."""
     for module in (bronze, zones, indicators, distances, feed):
         if hasattr(module, job):
             return assert_same_rows(rows, getattr(module, job)(tables))
-    return getattr(promises, job)(tables, rows)
+    return getattr(open_results, job)(tables, rows)
 
 
 def plan_of(df):

@@ -20,7 +20,7 @@ from barriometer.sources.geojson_export import write_feature_collections, write_
 from barriometer.sources.parquet import read_geoparquet, read_table, write_geoparquet, write_table
 from barriometer.sources.versions import new_version, resolve
 from barriometer.sources.workbook import read_xlsx
-from tests.brute_force.promises import read_tile
+from tests.brute_force.open_results import read_tile
 from tests.builders import box, collection, feature, multipoint, point, polygon, workbook
 from tests.compare import assert_same_rows, plan_of, rows_of
 
