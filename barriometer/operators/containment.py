@@ -46,7 +46,7 @@ _RELATION = f"""if(_solid, {INSIDE}, coalesce(
 ))"""
 
 _CELL = ("_level", "_cx", "_cy")
-_PROBE = ("_px", "_py", "_member", "_members", *_CELL)
+_PROBE = ("_px", "_py", "_member", "_members", "_multipoint", *_CELL)
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class ZoneIndex:
         features are scanned once, and only partial counts are shuffled if the index is broadcast.
         """
         members = self.relate(features.select(*self.scope, *by, "geometry"))
-        groups = members.groupBy(*self.keys, *by, "_members", F.expr("if(_members > 1, geometry, NULL)")).agg(
+        groups = members.groupBy(*self.keys, *by, "_members", "_multipoint").agg(
             F.expr(f"count_if(relation = {INSIDE}) AS inside"),
             F.expr(f"count_if(relation != {OUTSIDE}) AS covered"),
             F.expr("count_if(_member = 0) AS copies"),
@@ -119,10 +119,15 @@ class ZoneIndex:
         return lookup_join(features, self.cells, [*self.scope, *_CELL], how, where, add_keys=self._probes)
 
     def _probes(self, features: DataFrame) -> DataFrame:
-        """Member points with the cell they fall in, on each grid that is in use."""
+        """Member points with the cell they fall in, on each grid in use, and the geometry if it has several."""
         grids = ", ".join(f"struct({level} AS _level, {double(2.0**level)} AS _side)" for level in self.levels)
         points = explode_points(features, self.epsg).selectExpr("*", f"inline(array({grids}))")
-        return points.selectExpr("* EXCEPT (_side)", "floor(_px / _side) AS _cx", "floor(_py / _side) AS _cy")
+        return points.selectExpr(
+            "* EXCEPT (_side)",
+            "floor(_px / _side) AS _cx",
+            "floor(_py / _side) AS _cy",
+            "if(_members > 1, geometry, NULL) AS _multipoint",
+        )
 
 
 def spatial_join(

@@ -61,7 +61,8 @@ class Shapes:
         base = round(scale["typical"] or 0)
         if max(base - (scale["finest"] or 0), (scale["coarsest"] or 0) - base) < _LEVEL_STEP:
             return cls(rings.selectExpr("*", f"{base} AS level"), tuple(keys), (base,), crs_of(layer))
-        level = f"{base} + {_LEVEL_STEP} * int((max(scale) - {base}) / {_LEVEL_STEP}) AS level"
+        zone_scale = "log2(sum(size(ring) * pow(4, scale)) / sum(size(ring))) / 2"
+        level = f"{base} + {_LEVEL_STEP} * int(({zone_scale} - {base}) / {_LEVEL_STEP}) AS level"
         unusual = Lookup.of(rings.groupBy(*keys).agg(F.expr(level)).where(f"level != {base}"))
         levels = {base, *(unusual.table.agg(F.collect_set("level")).first()[0] if unusual.rows else [])}
         rings = lookup_join(rings, unusual, keys, "left").fillna({"level": base})

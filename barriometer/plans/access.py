@@ -53,10 +53,9 @@ def services_within_walk(spark: SparkSession, silver: str, walk_m: float = WALK_
 def district_accessibility(spark: SparkSession, silver: str) -> DataFrame:
     """Per district, how far its homes are from a health centre: mean, exact median, maximum and share within a walk."""
     tables = Silver(spark, silver)
-    distances, index = concurrently(spark, lambda: nearest_health_centre(spark, silver), lambda: tables.territory.index)
-    placed = index.tally(tables.table("housing"), by=["objectid"])
-    homes = placed.join(distances.where("distance_m IS NOT NULL"), "objectid").select("coddistrit", "distance_m")
-    homes = materialize(homes)
+    distances, placed = concurrently(spark, lambda: nearest_health_centre(spark, silver), tables.home_districts)
+    measured = placed.join(distances.where("distance_m IS NOT NULL"), "objectid")
+    homes = materialize(measured.select("coddistrit", "distance_m"))
     summary = homes.groupBy("coddistrit").agg(
         F.expr("count(1) AS homes"),
         F.expr("avg(distance_m) AS mean_m"),

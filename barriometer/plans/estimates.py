@@ -14,7 +14,7 @@ from barriometer.operators.joins import Lookup, lookup_join, union_all
 from barriometer.operators.ranking import top_per_group
 from barriometer.plans.access import nearest_health_centre
 from barriometer.plans.silver import Silver
-from barriometer.runtime import concurrently, materialize, spread
+from barriometer.runtime import concurrently, spread
 
 # Sketches of 2 ** 14 registers have a standard error of 0.8%, so 5% is six standard errors.
 _SKETCH_BITS = 14
@@ -61,7 +61,7 @@ def approx_distance_quantiles(spark: SparkSession, silver: str) -> DataFrame:
     distances, in_towns = concurrently(
         spark,
         lambda: nearest_health_centre(spark, silver),
-        lambda: _in_towns(tables, tables.table("housing"), ["objectid"]),
+        lambda: _in_towns(tables, spread(tables.table("housing")), ["objectid"]),
     )
     homes = distances.where("distance_m IS NOT NULL").join(in_towns, "objectid", "left")
     groups = homes.selectExpr("distance_m", "explode(array_append(coalesce(towns, array()), NULL)) AS codmuni")
@@ -75,8 +75,7 @@ def sample_map_points(spark: SparkSession, silver: str, size: int = 50, seed: in
 
     The draw is by a seeded hash of the home, so it does not depend on how the table is partitioned.
     """
-    tables = Silver(spark, silver)
-    homes = materialize(tables.territory.index.tally(tables.table("housing"), by=["objectid"]).drop("facilities"))
+    homes = Silver(spark, silver).home_districts()
     drawn = top_per_group(homes, f"xxhash64({seed}L, coddistrit, objectid), objectid", ["coddistrit"], size, "draw")
     slots = drawn.selectExpr("*", "bigint(row_number() OVER (PARTITION BY coddistrit ORDER BY objectid)) AS slot")
     weights = homes.groupBy("coddistrit").agg(F.expr(f"count(1) / least(count(1), {size}) AS weight"))

@@ -83,6 +83,11 @@ class Silver:
         """Each home once, with its ``objectid``, ``lon`` and ``lat``; the latter two are null if it has no site."""
         return with_site(self.table("housing", "objectid", "geometry")).dropDuplicates(["objectid"])
 
+    def home_districts(self) -> DataFrame:
+        """Each home's ``objectid`` once with every ``coddistrit`` that contains it."""
+        homes = spread(self.table("housing", "objectid", "geometry"))
+        return materialize(self.territory.index.tally(homes, by=["objectid"]).drop("facilities"))
+
     def facility_counts(self) -> DataFrame:
         """The populated districts, with one column per layer: the total that its gold table would show."""
         territory, epsg = self.territory, crs_of(self.territory.pieces)
