@@ -39,7 +39,13 @@ def test_batches_may_repeat_and_come_in_any_order(spark, smallest, tmp_path, mon
 
 
 @pytest.mark.parametrize(
-    "job", [housing.stream_district_activity, housing.stream_access_alerts, bronze.stream_bronze_ingest]
+    "job",
+    [
+        bronze.stream_bronze_ingest,
+        housing.stream_district_activity,
+        housing.stream_housing_rates,
+        housing.stream_access_alerts,
+    ],
 )
 def test_a_stream_that_stops_after_writing_a_batch_does_not_count_it_twice(spark, smallest, tmp_path, monkeypatch, job):
     start, seen = feeds.start, []

@@ -12,6 +12,7 @@ from barriometer.functions.crs import crs_of, in_crs
 from barriometer.operators.geometry import encode_geometry
 from barriometer.operators.vector_tiles import vector_tiles
 from barriometer.plans import ingest
+from barriometer.plans.bronze_checks import validate_bronze_geometries
 from barriometer.plans.exports import publish_points, read_window
 from barriometer.sources import geojson
 from barriometer.sources.bronze import land
@@ -20,6 +21,7 @@ from barriometer.sources.geojson_export import write_feature_collections, write_
 from barriometer.sources.parquet import read_geoparquet, read_table, write_geoparquet, write_table
 from barriometer.sources.versions import new_version, resolve
 from barriometer.sources.workbook import read_xlsx
+from tests.awkward_tables import write_tables
 from tests.brute_force.open_results import read_tile
 from tests.builders import box, collection, feature, multipoint, point, polygon, workbook
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -149,6 +151,17 @@ def test_properties_without_a_column_are_kept_as_spelled(spark, tmp_path, monkey
     assert "geometry" not in first.asDict()
 
 
+def test_badly_drawn_features_are_quarantined_as_written(spark, tmp_path):
+    bad = feature("LineString", [[1, 2]], name="stub")
+    downloads = write_tables(
+        tmp_path, {"geojson_files": [("t/a.geojson", None, collection(feature("Point", [1, 2]), bad))]}
+    )
+    validate_bronze_geometries(spark, downloads, f"{tmp_path}/quarantine")
+    (kept,) = read_table(spark, f"{tmp_path}/quarantine").collect()
+    assert (kept.feature_no, kept.verdict) == (1, "too_short")
+    assert (json.loads(kept.geometry_json), json.loads(kept.properties_json)) == (bad["geometry"], bad["properties"])
+
+
 def test_workbook_sheet_is_found_by_name(spark, tmp_path):
     (tmp_path / "a.xlsx").write_bytes(workbook({"x": {2: ["no"]}, "y": {1: ["head"], 3: ["a_x000D_b", None, 7]}}))
     assert rows_of(
