@@ -135,6 +135,10 @@ class Tables:
     def cover(self, code):
         return plane.slabs(self.map.districts[code].shape)
 
+    @cache
+    def area(self, code):
+        return plane.area(self.cover(code))
+
     @cached_property
     def neighbours(self):
         found = defaultdict(set)

@@ -32,7 +32,7 @@ def export_map_layer(tables, rows):
             continue
         shape = {"Polygon": [geometry["coordinates"]], "MultiPolygon": geometry["coordinates"]}[geometry["type"]]
         assert all(ring[0] == ring[-1] for polygon in shape for ring in polygon)
-        assert [area, plane.plain_area(shape)] == approx([plane.area(tables.cover(code))] * 2, rel=1e-9, abs=0)
+        assert [area, plane.plain_area(shape)] == approx([tables.area(code)] * 2, rel=1e-9, abs=0)
 
 
 def _douglas_peucker(ring, tolerance):
@@ -137,7 +137,7 @@ def expected_facility_counts(tables, rows):
         if not counts.any():
             assert np.isnan(expected).all() and np.isnan(ratios).all()
             continue
-        design = np.log([[math.e, used[layer, row[1]].population, plane.area(tables.cover(row[1]))] for row in group])
+        design = np.log([[math.e, used[layer, row[1]].population, tables.area(row[1])] for row in group])
         assert design @ np.linalg.lstsq(design, np.log(expected))[0] == approx(np.log(expected), abs=1e-8)
         assert design.T @ expected == approx(design.T @ counts, rel=1e-9)
         assert ratios == approx(counts / expected)

@@ -174,7 +174,17 @@ def slabs(*shapes):
 
 
 def area(cover):
-    return float(sum((east - west) * (sum(high) - sum(low)) / 2 for west, east, spans in cover for low, high in spans))
+    return math.fsum((east - west) * (sum(high) - sum(low)) / 2 for west, east, spans in cover for low, high in spans)
+
+
+def shared_area(first, second):
+    """The area common to two shapes. Polygons outside the other's bounding box cannot add to it."""
+
+    def reaching(shape, other):
+        boxes = np.array([bounds(positions([polygon])) for polygon in shape])
+        return [shape[n] for _, n in close_pairs(np.array([bounds(positions(other))]), boxes)]
+
+    return area(slabs(reaching(first, second), reaching(second, first)))
 
 
 def centroid(cover):

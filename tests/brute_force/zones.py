@@ -41,9 +41,9 @@ def reproject_districts(tables):
 
 def district_overlaps(tables):
     for a, b in [(a, b) for a, others in tables.neighbours.items() for b in others if a < b]:
-        shared = plane.area(plane.slabs(tables.map.districts[a].shape, tables.map.districts[b].shape))
+        shared = plane.shared_area(tables.map.districts[a].shape, tables.map.districts[b].shape)
         if shared > 1e-12:
-            yield a, b, shared, shared / plane.area(tables.cover(a)), shared / plane.area(tables.cover(b))
+            yield a, b, shared, shared / tables.area(a), shared / tables.area(b)
 
 
 def district_neighbours(tables):
@@ -57,8 +57,8 @@ def population_grid(tables):
         west, south, east, north = (math.floor(bound * 128) for bound in tables.map.regions[d.code].box)
         for x, y in product(range(west, east + 1), range(south, north + 1)):
             square = [((x + dx) / 128, (y + dy) / 128) for dx, dy in ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))]
-            if (shared := plane.area(plane.slabs(d.shape, [[square]]))) > 1e-12:
-                cells[x, y].append(d.population * shared / plane.area(tables.cover(d.code)))
+            if (shared := plane.shared_area(d.shape, [[square]])) > 1e-12:
+                cells[x, y].append(d.population * shared / tables.area(d.code))
     return [(*cell, len(people), sum(people)) for cell, people in cells.items()]
 
 
