@@ -8,11 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barriometer.functions.sql import text
+from barriometer.functions.sql import quoted, text
 from barriometer.operators.containment import ZoneIndex
 
-# Unexpected categories get columns of their own up to this many. The rest are kept in the map ``other_counts``.
-MAX_EXTRA_COLUMNS = 100
 _LABEL = "concat(attribute, '=', category)"
 
 
@@ -69,27 +67,22 @@ def pivot_counts(
     ``keep_extra``, unexpected categories become columns like ``num_uso_alquilerventa``. Finding them reads
     ``counts`` once more, so it should be materialized.
     """
-    columns = [(b.attribute, category, name) for b in breakdowns for category, name in b.columns.items()]
-    aggregates = [F.expr("sum(if(attribute IS NULL, facilities, NULL)) AS facilities")]
-    overflow = []
+    columns = {name: (b.attribute, category) for b in breakdowns for category, name in b.columns.items()}
     if keep_extra and breakdowns:
         unexpected = counts.where(F.col("attribute").isNotNull() & expected_column(breakdowns).isNull())
-        extras = (
-            unexpected.groupBy("attribute", "category")
-            .agg(F.sum("facilities").alias("uses"))
-            .orderBy(F.desc("uses"), "attribute", "category")
-            .take(MAX_EXTRA_COLUMNS + 1)
-        )
-        for attribute, category, _ in sorted(extras[:MAX_EXTRA_COLUMNS]):
+        for attribute, category in sorted(unexpected.select("attribute", "category").distinct().collect()):
             name = f"num_{attribute}_{category}".lower().replace(" ", "_")
-            while any(name == taken.lower() for *_, taken in columns):
+            while name in columns:
                 name += "_"
-            columns.append((attribute, category, name))
-        if len(extras) > MAX_EXTRA_COLUMNS:
-            has_column = F.expr(_LABEL).isin([f"{attribute}={category}" for attribute, category, _ in columns])
-            entries = F.collect_list(F.when(~has_column, F.expr(f"struct({_LABEL}, facilities)")))
-            overflow = [F.map_from_entries(F.sort_array(entries)).alias("other_counts")]
-    for attribute, category, name in columns:
-        count = f"sum(CASE WHEN attribute = {text(attribute)} THEN if(category = {text(category)}, facilities, 0) END)"
-        aggregates.append(F.expr(count).alias(name))
-    return counts.groupBy(*keys).agg(*aggregates, *overflow)
+            columns[name] = attribute, category
+    per_zone = counts.groupBy(*keys).agg(
+        F.expr("sum(if(attribute IS NULL, facilities, NULL)) AS facilities"),
+        F.expr("collect_set(attribute) AS _attributes"),
+        F.expr(f"map_from_entries(collect_list(if(attribute IS NULL, NULL, struct({_LABEL}, facilities)))) AS _counts"),
+    )
+    cells = (
+        f"coalesce(_counts[{text(f'{attribute}={category}')}],"
+        f" if(array_contains(_attributes, {text(attribute)}), 0, NULL)) AS {quoted(name)}"
+        for name, (attribute, category) in columns.items()
+    )
+    return per_zone.selectExpr(*keys, "facilities", *cells)
