@@ -6,11 +6,15 @@ unlimited size, so touching, crossing and collinear segments are always told apa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 from barriometer.kernels.wkb import owners
 
+_PAIRS_AT_ONCE = 1 << 15
+
 
 def self_crossing(geometries: pa.StructArray) -> pa.Array:
     """Per geometry, whether two non-adjacent segments of one of its closed rings share a point."""
@@ -20,12 +24,13 @@ def self_crossing(geometries: pa.StructArray) -> pa.Array:
     x, y = (ordinate.to_numpy() for ordinate in rings.flatten().flatten())
     start = np.flatnonzero((ring[1:] == ring[:-1]) & ((x[1:] != x[:-1]) | (y[1:] != y[:-1])))
     ring, ends = ring[start], np.array([x[start], y[start], x[start + 1], y[start + 1]])
-    a, b = _nearby_pairs(ring, ends)
-    apart = (abs(a - b) > 1) & (abs(a - b) < np.bincount(ring)[ring[a]] - 1)
-    a, b = a[apart], b[apart]
-    first, second = _as_integers(np.array([ends[:, a], ends[:, b]]))[0]
-    meet = _straddles(first, second) & _straddles(second, first)
-    crossed = owners(shapes)[owners(shapes.flatten())[ring[a[meet]]]]
+    sides, is_crossed = np.bincount(ring), np.zeros(len(rings), bool)
+    for a, b in _meeting_boxes(ring, ends):
+        apart = (b - a > 1) & (b - a < sides[ring[a]] - 1) & ~is_crossed[ring[a]]
+        a, b = a[apart], b[apart]
+        first, second = _as_integers(np.array([ends[:, a], ends[:, b]]))[0]
+        is_crossed[ring[a[_straddles(first, second) & _straddles(second, first)]]] = True
+    crossed = owners(shapes)[owners(shapes.flatten())[is_crossed]]
     return pa.array(np.isin(np.arange(len(geometries)), crossed))
 
 
@@ -112,6 +117,31 @@ def _straddles(segment: np.ndarray, line: np.ndarray) -> np.ndarray:
     return _side(line, *segment[:2]) * _side(line, *segment[2:]) <= 0
 
 
+def _meeting_boxes(ring: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The segments ``a < b`` of one ring whose bounding boxes meet, a bounded number at a time.
+
+    Consecutive segments lie close together, so the boxes of runs of 2, 4, 8, ... of them form a tree, whichever way
+    a border runs. Pairs of runs are followed down only while their boxes meet. The ring is a third dimension.
+    """
+    low, high = (np.vstack([ring, extreme(ends[:2], ends[2:])]) for extreme in (np.minimum, np.maximum))
+    levels = []
+    while low.shape[1] > 1:
+        levels.append((low, high))
+        runs = np.arange(0, low.shape[1], 2)
+        low, high = np.minimum.reduceat(low, runs, axis=1), np.maximum.reduceat(high, runs, axis=1)
+    pending = [(len(levels), np.zeros((2, min(len(levels), 1)), np.int64))]
+    while pending:
+        level, pairs = pending.pop()
+        if not level:
+            yield tuple(pairs[:, pairs[0] < pairs[1]])
+            continue
+        low, high = levels[level - 1]
+        pairs = (2 * pairs[:, :, None] + [[[0, 0, 1, 1]], [[0, 1, 0, 1]]]).reshape(2, -1)
+        a, b = pairs = pairs[:, (pairs[0] <= pairs[1]) & (pairs[1] < low.shape[1])]
+        pairs = pairs[:, ((low[:, a] <= high[:, b]) & (low[:, b] <= high[:, a])).all(axis=0)]
+        pending += [(level - 1, pairs[:, at : at + _PAIRS_AT_ONCE]) for at in range(0, pairs.shape[1], _PAIRS_AT_ONCE)]
+
+
 def _nearby_pairs(group: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each pair of segments of one group whose bounding boxes meet, once, found by a sweep along y."""
     (west, south), (east, north) = np.minimum(ends[:2], ends[2:]), np.maximum(ends[:2], ends[2:])
