@@ -11,7 +11,7 @@ against the few edges of its cell. The polygons are not dissolved for it, so no
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from barriometer.functions import point_wkb
 from barriometer.functions.sql import double, quoted
 from barriometer.operators.geometry import explode_points, is_encoded
-from barriometer.operators.joins import Lookup, lookup_join
+from barriometer.operators.joins import Lookup, lookup_join, union_all
 from barriometer.operators.shapes import Shapes, coverage, cut_into_cells, on_edge, side
 
 OUTSIDE, ON_BORDER, INSIDE = 0, 1, 2
@@ -95,20 +95,26 @@ class ZoneIndex:
         """
         if how not in ("inner", "left"):
             raise ValueError(f"A spatial join is 'inner' or 'left', not {how!r}.")
-        if how == "left" and len(self.levels) > 1:
-            return self._assign_by_geometry(features, how)
         several = "coalesce(array_size(geometry.parts) > 1, false)"
         if is_encoded(features):
             several = point_wkb.may_have_several("geometry")
-        single = self._join_cells(features.where(f"NOT {several}"), how, f"{_RELATION} = {INSIDE}")
-        return single.drop(*_PROBE, "_solid", "_edges").unionByName(
-            self._assign_by_geometry(features.where(several), how)
-        )
+        single = self._assign_single_points(features.where(f"NOT {several}"), how)
+        return single.unionByName(self._assign_by_geometry(features.where(several), how))
 
     def relate(self, features: DataFrame) -> DataFrame:
         """Each member point with every zone that reaches its cell, and its ``relation`` to that zone."""
         return self._join_cells(features).selectExpr("* EXCEPT (_solid, _edges)", f"{_RELATION} AS relation")
 
+    def _assign_single_points(self, points: DataFrame, how: str) -> DataFrame:
+        """With several grids, a point is in no zone if it is left over by the join to each grid in turn."""
+        inside = f"{_RELATION} = {INSIDE}"
+        if how == "inner" or len(self.levels) == 1:
+            return self._join_cells(points, how, inside).drop(*_PROBE, "_solid", "_edges")
+        outside = points
+        for level in self.levels:
+            outside = replace(self, levels=(level,))._join_cells(outside, "left_anti", inside).drop(*_PROBE)
+        return union_all([self._assign_single_points(points, "inner"), outside])
+
     def _assign_by_geometry(self, features: DataFrame, how: str) -> DataFrame:
         distinct = features.select(*self.scope, "geometry").distinct().selectExpr("*", "geometry AS _shape")
         matches = self.tally(distinct, by=["_shape"]).drop("facilities")

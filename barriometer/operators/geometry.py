@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -44,9 +46,14 @@ def pinned(df: DataFrame, **expressions: str) -> DataFrame:
 
 
 def decode_geometry(df: DataFrame, kinds: Collection[str] = wkb.KINDS) -> DataFrame:
-    """Decode WKB; unreadable values and other ``kinds`` become null. Decoded geometry passes through."""
+    """Decode WKB; unreadable values and other ``kinds`` become null. Decoded geometry passes through.
+
+    If the ``kinds`` are those of points, the rows never leave the JVM.
+    """
     if not is_encoded(df):
         return df
+    if set(kinds) == set(geo.POINTS):
+        return _decode_points(df)
     decoded = arrow_function(wkb.decode, geo.GEOMETRY_TYPE, kinds=tuple(kinds))("geometry")
     return df.withColumn("geometry", crs.in_crs(decoded, crs.crs_of(df)))
 
@@ -123,6 +130,24 @@ def explode_points(df: DataFrame, epsg: int) -> DataFrame:
     return located.selectExpr(*map(quoted, df.columns), "_members", "_member", "_px", "_py")
 
 
+def _decode_points(df: DataFrame) -> DataFrame:
+    """The first member is read in generated code. Only a MultiPoint of several needs a loop."""
+    size, steps = point_wkb.RECORD_BYTES, point_wkb.ordinate_steps("_record")
+    each = reduce(or_, steps, {"_record": f"substring(_records, _at, {size})"})
+    part = "array(array(struct(_x AS x, _y AS y)))"
+    parts = f"""CASE
+        WHEN length(_records) > {size} THEN transform(sequence(1, length(_records), {size}), _at -> {let(each, part)})
+        WHEN _first.x IS NULL OR _first.y IS NULL THEN array()
+        ELSE array(array(array(_first)))
+    END"""
+    first = [{"_records": point_wkb.records("geometry")}, {"_record": f"substring(nullif(_records, X''), 1, {size})"}]
+    located = pinned(_project(df, [*first, *steps]), _first="struct(_x AS x, _y AS y)")
+    kind = f"if(length(geometry) = {size}, 'Point', 'MultiPoint')"
+    decoded = crs.in_crs(f"if(_records IS NULL, NULL, struct({kind} AS kind, {parts} AS parts))", crs.crs_of(df))
+    trimmed = located.selectExpr(*map(quoted, df.columns), "_records", "_first")
+    return trimmed.withColumn("geometry", decoded).drop("_records", "_first")
+
+
 def _project(df: DataFrame, steps: list[dict[str, str]]) -> DataFrame:
     """Add columns step by step, so that each step can use those before it."""
     for step in steps:

@@ -3,7 +3,9 @@
 import math
 import random
 import struct
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,6 +13,7 @@ from hypothesis import strategies as st
 
 from barriometer.functions.crs import crs_of, in_crs
 from barriometer.kernels import wkb
+from barriometer.kernels.segments import self_crossing
 from barriometer.operators.geometry import align_crs, decode_geometry, explode_points, extract_lat_lon, reproject
 from tests.brute_force import globe, plane
 from tests.builders import box, multipoint, multipolygon, point, polygon
@@ -67,7 +70,20 @@ def test_points_are_decoded_exactly_without_python(spark):
         assert rows_of(found) == [
             (n, *position) for n, value in enumerate(values) for position in plane.points_of(value)
         ]
-    assert "Python" not in plan_of(explode_points(stored, 4326))
+    in_jvm = decode_geometry(stored, ["Point", "MultiPoint"])
+    assert rows_of(in_jvm) == rows_of(decode_geometry(stored, ["Point", "MultiPoint", "LineString"]))
+    assert "Python" not in plan_of(explode_points(stored, 4326)) + plan_of(in_jvm)
+
+
+@pytest.mark.parametrize("axes", [[0, 1], [1, 0]], ids=["east-west", "north-south"])
+def test_a_finely_drawn_border_is_checked_for_crossings_in_little_memory(axes):
+    border = np.column_stack([np.arange(200_000.0), np.arange(200_000) % 2 * 1e-9])
+    rings = [np.vstack([border, [(200_000, 5), corner, (0, 5), (0, 0)]])[:, axes] for corner in ((9, 5), (9, -1))]
+    polygons = wkb.to_arrow([("Polygon", [[ring.tobytes()]]) for ring in rings])
+    tracemalloc.start()
+    verdicts, (_, peak) = self_crossing(polygons).to_pylist(), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert verdicts == [False, True] and peak < 200e6
 
 
 def test_only_a_lone_point_has_a_lat_and_lon(spark):
