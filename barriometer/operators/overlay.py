@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barriometer.functions.sql import double
-from barriometer.operators.joins import lookup_join
+from barriometer.operators.joins import Lookup, lookup_join
 from barriometer.operators.shapes import CELL, EDGE, Shapes, coverage, cut_into_cells, side, trace_edges
 from barriometer.runtime import materialize
 
 # Square degrees. An intersection this small, about 0.01 m², is taken to be a shared border.
 SLIVER_AREA = 1e-12
 
+_SIDE_BY_SIDE = "a.bottom < b.top AND b.bottom < a.top"
+
 
 def area_per_cell(outlines: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
     """The ``area`` that each zone has in each cell ``cx``, ``cy`` of the grid with side ``2 ** level``."""
@@ -38,20 +40,24 @@ def shared_areas(
     areas of their strips. That is a continuous function of the coordinates and has no degenerate cases.
     """
     strips = materialize(_strips(_cells_on_all_grids(outlines, shapes)))
-    met = _pair_up(strips, scope, f"({pairs}) AND a.bottom < b.top AND b.bottom < a.top")
-    low, high = "greatest(a.bottom, b.bottom)", "least(a.top, b.top)"
-    widths = [
-        f"{s}.foot + ({s}.head - {s}.foot) * ({y} - {s}.bottom) / ({s}.top - {s}.bottom) AS {s}_{end}"
-        for s in "ab"
-        for end, y in (("foot", low), ("head", high))
-    ]
-    measured = met.selectExpr(*_key_structs(shapes), f"a.w * b.w * ({high} - {low}) AS height", *widths)
-    below, above = "(a_foot - b_foot)", "(a_head - b_head)"
-    mean_gap = f"""if({below} * {above} >= 0,
-        abs({below} + {above}),
-        ({below} * {below} + {above} * {above}) / abs({below} - {above})) / 2"""
-    narrower = f"(a_foot + a_head + b_foot + b_head) / 4 - {mean_gap} / 2"
-    return measured.groupBy("a", "b").agg(F.expr(f"sum(height * ({narrower})) AS area"))
+    met = _pair_up(strips, shapes, scope, f"({pairs}) AND {_SIDE_BY_SIDE}")
+    return _common_areas(met, _key_structs(shapes)).groupBy("a", "b").agg(F.expr("sum(area) AS area"))
+
+
+def area_per_piece(outlines: DataFrame, keys: Sequence[str], pieces: DataFrame, label: str, level: int) -> DataFrame:
+    """The ``area`` that each zone has in the pieces of each ``label``.
+
+    A piece is a ``ring`` of corners, counterclockwise and open, within the cell ``cx``, ``cy`` of the given grid.
+    """
+    edge = """if(p.y < q.y,
+        struct(p.x AS x1, p.y AS y1, q.x AS x2, q.y AS y2, 1L AS w),
+        struct(q.x AS x1, q.y AS y1, p.x AS x2, p.y AS y2, -1L AS w))"""
+    edges = f"zip_with(ring, slice(ring || ring, 2, size(ring)), (p, q) -> {edge}) AS edges"
+    of_pieces = _strips(pieces.selectExpr(label, f"{level} AS level", "cx", "cy", edges))
+    of_zones = _strips(cut_into_cells(outlines.withColumn("level", F.lit(level)), keys))
+    met = lookup_join(_as(of_pieces, CELL, "a"), _as(of_zones, CELL, "b"), CELL, where=_SIDE_BY_SIDE)
+    areas = _common_areas(met, [f"a.{label}", *(f"b.{key}" for key in keys)])
+    return areas.groupBy(*keys, label).agg(F.expr("sum(area) AS area"))
 
 
 def touching_zones(shapes: Shapes, pairs: str) -> DataFrame:
@@ -75,7 +81,7 @@ def touching_zones(shapes: Shapes, pairs: str) -> DataFrame:
     edges_meet = f"""exists(a.edges, e -> {is_drawn("e")} AND exists(b.edges, f ->
         {straddles("e", "f")} AND {straddles("f", "e")} AND {is_drawn("f")}))"""
     contact = f"{has_vertex_in('a', 'b')} OR {has_vertex_in('b', 'a')} OR {edges_meet}"
-    return _pair_up(cells, (), f"({pairs}) AND ({contact})").selectExpr(*_key_structs(shapes)).distinct()
+    return _pair_up(cells, shapes, (), f"({pairs}) AND ({contact})").selectExpr(*_key_structs(shapes)).distinct()
 
 
 def zones_within(points: DataFrame, shapes: Shapes, reach: float) -> DataFrame:
@@ -106,10 +112,44 @@ def _cells_on_all_grids(edges: DataFrame, shapes: Shapes) -> DataFrame:
     )
 
 
-def _pair_up(cells: DataFrame, scope: Sequence[str], condition: str) -> DataFrame:
-    same_cell = " AND ".join(f"a.{key} = b.{key}" for key in (*scope, *CELL))
-    on = F.expr(f"{same_cell} AND NOT (a.guest AND b.guest) AND {condition}")
-    return cells.alias("a").join(cells.hint("merge").alias("b"), on)
+def _pair_up(cells: DataFrame, shapes: Shapes, scope: Sequence[str], condition: str) -> DataFrame:
+    """The rows ``a`` and ``b`` of one cell that meet the condition, unless both are guests.
+
+    A coarse cell may have most zones as its guests. These are never joined to each other, and they look up the
+    cell's few residents, so that they stay spread over the tasks.
+    """
+    place = [*scope, *CELL]
+    residents, guests = cells.where("NOT guest"), cells.where("guest")
+    on = F.expr(" AND ".join([*(f"a.{key} = b.{key}" for key in place), condition]))
+    pairs = residents.alias("a").join(residents.hint("merge").alias("b"), on)
+    pairs = pairs.selectExpr("struct(a.*) AS a", "struct(b.*) AS b")
+    if len(shapes.levels) > 1:
+        hosts = Lookup.of(_as(residents.where(f"level > {min(shapes.levels)}"), place, "host"))
+        for guest, host in ("ab", "ba"):
+            named = hosts.select(*place, f"host AS {host}")
+            pairs = pairs.union(lookup_join(_as(guests, place, guest), named, place, where=condition).select("a", "b"))
+    return pairs
+
+
+def _as(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return rows.selectExpr(*keys, f"struct(*) AS {name}")
+
+
+def _common_areas(met: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns of each two strips ``a`` and ``b``, and the signed ``area`` that they have in common."""
+    low, high = "greatest(a.bottom, b.bottom)", "least(a.top, b.top)"
+    widths = [
+        f"{s}.foot + ({s}.head - {s}.foot) * ({y} - {s}.bottom) / ({s}.top - {s}.bottom) AS {s}_{end}"
+        for s in "ab"
+        for end, y in (("foot", low), ("head", high))
+    ]
+    measured = met.selectExpr(*kept, f"a.w * b.w * ({high} - {low}) AS height", *widths)
+    below, above = "(a_foot - b_foot)", "(a_head - b_head)"
+    mean_gap = f"""if({below} * {above} >= 0,
+        abs({below} + {above}),
+        ({below} * {below} + {above} * {above}) / abs({below} - {above})) / 2"""
+    narrower = f"(a_foot + a_head + b_foot + b_head) / 4 - {mean_gap} / 2"
+    return measured.selectExpr("*", f"height * ({narrower}) AS area")
 
 
 def _key_structs(shapes: Shapes) -> list[str]:

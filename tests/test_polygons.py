@@ -2,11 +2,15 @@
 
 import math
 import random
+import re
 from itertools import product
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from barriometer.functions.crs import in_crs
+from barriometer.operators import overlay
 from barriometer.operators.containment import INSIDE, ON_BORDER, ZoneIndex, spatial_join
 from barriometer.operators.dissolve import dissolve, measure_outlines, merged_geometry, outline_edges
 from barriometer.operators.geometry import encode_geometry
@@ -158,3 +162,23 @@ def test_counting_scans_the_points_once_and_never_leaves_the_jvm(spark, shapes,
     assert plan.count("FileScan") == 1 and "ReadSchema: struct<geometry:binary>" in plan
     assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan
     assert not any(operator in plan for operator in ("Python", "NestedLoop", "Cartesian"))
+
+
+def test_one_vast_zone_neither_pairs_up_the_small_ones_nor_shuffles_the_points(spark, monkeypatch):
+    boxes = [box(2 * x, 2 * y, 2 * x + 1, 2 * y + 1) for x, y in product(range(20), repeat=2)] + [box(0, 0, 9999, 9999)]
+    layer = spark.createDataFrame(list(enumerate(map(polygon, boxes))), "id int, geometry binary")
+    uneven, compared = Shapes.of(layer, ["id"]), Observation()
+    pair_up = overlay._pair_up
+
+    def counting(cells, shapes, scope, condition):
+        return pair_up(cells, shapes, scope, "true").observe(compared, F.count("*").alias("pairs")).where(condition)
+
+    monkeypatch.setattr(overlay, "_pair_up", counting)
+    touching = touching_zones(uneven, "a.id < b.id")
+    assert len(uneven.levels) == 2 and "guest" not in "".join(re.findall("Join.*", plan_of(touching)))
+    assert len(touching.collect()) == 400 and compared.get["pairs"] < 20 * 400
+
+    points = spark.createDataFrame([(n, point(n, 0.5)) for n in (-1.0, 0.5, 1.5)], "x double, geometry binary")
+    assigned = ZoneIndex.of(uneven)._assign_single_points(points, "left").select("x", "id")
+    assert "hashpartitioning" not in plan_of(assigned)
+    assert_same_rows(rows_of(assigned), [(-1.0, None), (0.5, 0), (0.5, 400), (1.5, 400)])
