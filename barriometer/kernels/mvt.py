@@ -32,21 +32,27 @@ def draw_polygons(polygons: pa.StructArray, zoom: pa.Array, tile_x: pa.Array, ti
     return pa.array(drawings, pa.binary())
 
 
-def encode_layers(features: pa.ListArray, names: pa.Array) -> pa.Array:
-    """One tile per list of features, which hold their ``drawing`` and their properties."""
-    tiles = []
-    for rows, name in zip(features.to_pylist(), names.to_pylist()):
-        keys, values, messages = {}, {}, []
+def encode_parts(features: pa.ListArray, earlier: pa.Array, name: str) -> pa.Array:
+    """The content of a layer per list of features, which hold their ``drawing`` and their properties.
+
+    If a layer has several parts, ``earlier`` counts the features before each. A part then fills one place in the
+    layer's table of values for each property of each feature, so that it knows its places without seeing the others.
+    """
+    keys = [field.name for field in features.type.value_type if field.name != "drawing"]
+    heading = [_number(15, 2), _field(1, name.encode()), _number(5, EXTENT), *(_field(3, key.encode()) for key in keys)]
+    parts = []
+    for rows, before in zip(features.to_pylist(), earlier.to_pylist()):
+        values, first_place, messages = {}, (before or 0) * len(keys), [] if before else list(heading)
         for row in rows:
-            drawing, tags = row.pop("drawing"), b""
-            for key, value in row.items():
-                if value is not None:
-                    tags += _varint(keys.setdefault(key, len(keys)))
-                    tags += _varint(values.setdefault(_value(value), len(values)))
-            messages.append(_field(2, _field(2, tags) + _number(3, _POLYGON) + _field(4, drawing)))
-        messages += [_field(3, key.encode()) for key in keys] + [_field(4, value) for value in values]
-        tiles.append(_field(3, b"".join([_number(15, 2), _field(1, name.encode()), *messages, _number(5, EXTENT)])))
-    return pa.array(tiles, pa.binary())
+            tags = b"".join(
+                _varint(number) + _varint(first_place + values.setdefault(_value(row[key]), len(values)))
+                for number, key in enumerate(keys)
+                if row[key] is not None
+            )
+            messages.append(_field(2, _field(2, tags) + _number(3, _POLYGON) + _field(4, row["drawing"])))
+        unused = 0 if before is None else len(rows) * len(keys) - len(values)
+        parts.append(b"".join([*messages, *(_field(4, value) for value in values), _field(4, _value(0)) * unused]))
+    return pa.array(parts, pa.binary())
 
 
 def _clipped(ring: np.ndarray) -> np.ndarray:

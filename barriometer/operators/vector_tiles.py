@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barriometer.functions import geometry as geo
 from barriometer.functions import tiles
-from barriometer.functions.sql import double, quoted, text
+from barriometer.functions.sql import double, quoted
 from barriometer.kernels import mvt
 from barriometer.operators.geometry import arrow_function, decode_geometry, pinned, reproject
 from barriometer.operators.joins import lookup_join
@@ -20,12 +20,12 @@ def vector_tiles(layer: DataFrame, name: str, zooms: range, features_per_part: i
     """One row per ``zoom``, ``tile_x``, ``tile_y`` and ``part``, with its ``features`` and the encoded ``tile``.
 
     Every polygon is a feature that has the layer's other columns as properties. A crowded tile is built by
-    several tasks, in parts of about ``features_per_part``. Each part is a tile with a layer of its own, named
-    ``name``, ``name_1`` and so on, so parts can be served apart or simply concatenated.
+    several tasks, in parts of about ``features_per_part``. The parts' bytes, in order of ``part``, are the tile,
+    which has the one layer ``name`` whatever its size. Polygons are clipped to the world square.
     """
     properties = [quoted(column) for column in layer.columns if column != "geometry"]
     tasks = shuffle_partitions(layer.sparkSession)
-    draw = arrow_function(mvt.draw_polygons, "binary")
+    draw, encode = arrow_function(mvt.draw_polygons, "binary"), arrow_function(mvt.encode_parts, "binary", name=name)
     drawn = materialize(
         _polygons_by_tile(layer, properties, zooms, tasks)
         .select(*TILE, F.struct(*properties, draw("polygon", *TILE).alias("drawing")).alias("feature"))
@@ -34,31 +34,39 @@ def vector_tiles(layer: DataFrame, name: str, zooms: range, features_per_part: i
     dealt = lookup_join(drawn, parts, TILE, "left").selectExpr(
         "*", "pmod(xxhash64(feature), coalesce(parts, 1)) AS part"
     )
+    earlier = f"sum(count) OVER (PARTITION BY {', '.join(TILE)} ORDER BY part) - count AS earlier"
+    places = dealt.where("parts > 1").groupBy(*TILE, "part").count().selectExpr(*TILE, "part", earlier)
     gathered = (
         dealt.repartition(tasks, *TILE, "part")
         .groupBy(*TILE, "part")
         .agg(F.expr("count(1) AS features"), F.expr("sort_array(collect_list(feature)) AS contents"))
     )
-    layer_name = F.expr(f"concat_ws('_', {text(name)}, nullif(part, 0))")
-    return gathered.withColumn(
-        "tile", arrow_function(mvt.encode_layers, "binary")("contents", layer_name)
-    ).drop("contents")
+    placed = lookup_join(gathered, places, [*TILE, "part"], "left")
+    bodies = materialize(placed.withColumn("body", encode("contents", "earlier")).drop("contents"))
+    sizes = bodies.where("earlier IS NOT NULL").groupBy(*TILE).agg(F.expr("sum(length(body)) AS size"))
+    heading = f"if(earlier > 0, X'', {_layer_heading('coalesce(size, length(body))')})"
+    return lookup_join(bodies, sizes, TILE, "left").selectExpr(*TILE, "part", "features", f"{heading} || body AS tile")
+
+
+def _layer_heading(size: str) -> str:
+    """SQL for the tag of a layer, and its size at seven bits a byte."""
+    byte = f"shiftright({size}, bits) & 127 | if(shiftright({size}, bits) > 127, 128, 0)"
+    digits = f"transform(sequence(0, length(bin({size})) - 1, 7), bits -> lpad(hex({byte}), 2, '0'))"
+    return f"unhex('1A' || array_join({digits}, ''))"
 
 
 def _polygons_by_tile(layer: DataFrame, properties: list[str], zooms: range, tasks: int) -> DataFrame:
     """Each polygon on the world square, once per tile that its box reaches. Rows of tiles go to different tasks."""
-    projected = f"transform(ring, v -> struct({tiles.eastward('v.x')} AS x, {tiles.southward('v.y')} AS y))"
-    polygons = (
-        decode_geometry(reproject(layer), geo.POLYGONS)
-        .selectExpr(*properties, "explode(geometry.parts) AS part")
-        .where(f"forall(part[0], v -> {tiles.on_map('v.x', 'v.y')})")
-    )
+    off_the_poles = "least(89.9D, greatest(-89.9D, v.y))"
+    projected = f"transform(ring, v -> struct({tiles.eastward('v.x')} AS x, {tiles.southward(off_the_poles)} AS y))"
+    shapes = decode_geometry(reproject(layer), geo.POLYGONS)
+    polygons = shapes.selectExpr(*properties, "explode(geometry.parts) AS part")
 
     def reached(axis: str) -> str:
         margin, ordinates = double(mvt.MARGIN / mvt.EXTENT), f"polygon.parts[0][0].{axis}"
         first = f"greatest(floor(array_min({ordinates}) * pow(2, zoom) - {margin}), 0)"
         last = f"least(floor(array_max({ordinates}) * pow(2, zoom) + {margin}), bigint(pow(2, zoom)) - 1)"
-        return f"explode(sequence({first}, {last})) AS tile_{axis}"
+        return f"explode(if({first} <= {last}, sequence({first}, {last}), NULL)) AS tile_{axis}"
 
     return (
         pinned(polygons, polygon=f"struct('Polygon' AS kind, array(transform(part, ring -> {projected})) AS parts)")
