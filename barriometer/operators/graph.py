@@ -10,6 +10,8 @@ from barriometer.kernels.components import label_components
 from barriometer.operators.joins import Lookup, lookup_join, union_all
 from barriometer.runtime import ROWS_PER_TASK, materialize, materialize_step
 
+_STEPS_PER_SHEDDING = 4
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge in both directions."""
@@ -56,8 +58,9 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     This is a breadth-first search with no limit on its depth. A step reads only the frontier, and in an
     undirected graph it can only lead back into the last two frontiers, so those are all it has to exclude.
+    The arcs of nodes that the search has passed are shed every few steps, so later steps scan fewer.
     """
-    arcs = materialize(both_ways(edges))
+    arcs, passed = materialize(both_ways(edges)), []
     frontier = Lookup.of(sources.selectExpr("node", "0L AS hops", "node AS source").distinct())
     recent = frontier.table
     # Finished frontiers are merged like the digits of a counter, so the plan stays small for any depth.
@@ -71,6 +74,9 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
         previous, frontier = frontier, Lookup.of(best.where("new").drop("new"))
         recent = previous.table.union(frontier.table)
         _accumulate(reached, frontier.table)
+        passed.append(previous.table.selectExpr("node AS a"))
+        if len(passed) == _STEPS_PER_SHEDDING and frontier.rows:
+            arcs, passed = materialize(lookup_join(arcs, union_all(passed), ["a"], "left_anti")), []
     return union_all([table for tier in reached for table in tier])
 
 

@@ -23,6 +23,8 @@ from barriometer.runtime import materialize_step, materialize_with
 _SUMS = ("weight", "anchors", "zones", "lon", "lat")
 # Regions stop growing at this share of the target. Their last merge takes them to about the target on average.
 _ENOUGH = 0.66
+# After this many steps, full hosts admit twice as many guests in each, so that one with many enclaves is soon done.
+_PATIENT_STEPS = 8
 
 
 def grow_regions(zones: DataFrame, borders: DataFrame, target: float) -> DataFrame:
@@ -55,12 +57,19 @@ def _wanting(region: str, target: float) -> str:
     return f"({region}.weight < {double(_ENOUGH * target)} OR {region}.anchors = 0)"
 
 
-def _merges(arcs: DataFrame, target: float, seed: int) -> DataFrame:
-    """For each ``node`` whose region merges in this step, the merged ``region``. A host must not itself move."""
+def _merges(arcs: DataFrame, target: float, step: int) -> DataFrame:
+    """For each ``node`` whose region merges in this step, the merged ``region``. A host must not itself move.
+
+    A host admits its lightest guest, and more only while it stays within the target. The others choose again.
+    """
     centres = (f"({end}.{axis} / {end}.zones)" for end in "ab" for axis in ("lon", "lat"))
     cost = f"sqrt({sphere.haversine(*centres)}) * pow(a.weight + b.weight + {double(target / 10)}, 3)"
     picks = arcs.groupBy("a").agg(F.expr(f"min_by(b, struct({cost}, b.node)) AS b"))
-    moves = picks.where(f"NOT {_wanting('b', target)} OR xxhash64({seed}, a.node) > xxhash64({seed}, b.node)")
+    offers = picks.where(f"NOT {_wanting('b', target)} OR xxhash64({step}, a.node) > xxhash64({step}, b.node)")
+    queue = "OVER (PARTITION BY b.node ORDER BY a.weight, a.node)"
+    has_room = f"b.weight + sum(a.weight) {queue} <= {double(target)}"
+    is_due = f"row_number() {queue} <= {2 ** max(step - _PATIENT_STEPS, 0)}"
+    moves = offers.selectExpr("a", "b", f"{has_room} OR {is_due} AS is_admitted").where("is_admitted")
     roles = moves.selectExpr("inline(array(struct(b AS host, a AS guest), struct(a AS host, NULL AS guest)))")
     sums = ", ".join(f"host.{name} + sum(guest.{name}) AS {name}" for name in _SUMS)
     hosts = roles.groupBy("host").agg(
