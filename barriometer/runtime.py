@@ -93,8 +93,6 @@ def parallelism(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Tasks for a shuffled stage that is bound by computation, and so must not be merged by its size."""
-    if spark.sparkContext.master.startswith("local["):
-        return parallelism(spark)
     return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
