@@ -14,7 +14,6 @@ from contextlib import contextmanager
 from itertools import chain, groupby
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -22,6 +21,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 
 DATASET = "_dataset"
+CONTINUED = "+/+"
+_LONGEST_NAME = 200
 _ROW_GROUP_BYTES = 64 << 20
 # Whatever depends on a machine's locale or is special to file systems, URIs or globs, and prefixes that Spark hides.
 _UNSAFE = r"""[^ -~]|[%+/\\:*?\[\]{}<>|"#=]|\A[._]"""
@@ -35,9 +36,20 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
 
 
+def exists(uri: str) -> bool:
+    """Whether there is a file or folder at a qualified path."""
+    system, path = locate(uri)
+    return system.get_file_info(path).type != fs.FileType.NotFound
+
+
 def safe_name(name: str) -> str:
-    """Any text as one visible path segment, percent-encoded where needed. It cannot leave its folder."""
-    return re.sub(_UNSAFE, lambda match: "%" + match[0].encode().hex("%").upper(), name) or "%"
+    """Any text as a visible name, percent-encoded where needed. It cannot leave its folder.
+
+    One that is too long for a file system continues in sub-folders, with its ending in one piece.
+    """
+    encoded = re.sub(_UNSAFE, lambda match: "%" + match[0].encode().hex("%").upper(), name) or "%"
+    ends = reversed(range(len(encoded), 0, -_LONGEST_NAME))
+    return CONTINUED.join(encoded[max(end - _LONGEST_NAME, 0) : end] for end in ends)
 
 
 @contextmanager
@@ -75,16 +87,12 @@ def write_parquet(
                 out.write_table(group)
 
 
-def spread_map(table: pa.Table, column: str, types: dict[str, pa.DataType]) -> pa.Table:
-    """Move the entries of a text map that are named in ``types`` into typed columns. The others stay."""
-    entries = table[column].combine_chunks()
-    table = table.drop_columns(column)
-    for name, data_type in types.items():
-        table = table.append_column(name, pc.map_lookup(entries, name, "last").cast(data_type))
-    stays = pc.invert(pc.is_in(entries.keys, pa.array(list(types), pa.string())))
-    offsets = np.concatenate([[0], np.cumsum(stays)])[entries.offsets].astype(np.int32)
-    rest = pa.MapArray.from_arrays(offsets, entries.keys.filter(stays), entries.items.filter(stays))
-    return table.append_column(column, rest)
+def spread_maps(table: pa.Table, column: str, sources: dict[str, int]) -> pa.Table:
+    """Replace a struct of maps by a column for each key of ``sources``, read from the map of the given number."""
+    maps, at = table[column].flatten(), table.column_names.index(column)
+    values = [pc.map_lookup(maps[number], name, "last") for name, number in sources.items()]
+    names = [*table.column_names[:at], *sources, *table.column_names[at + 1 :]]
+    return pa.table([*table.columns[:at], *values, *table.columns[at + 1 :]], names)
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str | None, pa.Table]]:

@@ -17,17 +17,19 @@ Aliases = DataFrame | Mapping[str, str]
 
 
 def with_match_name(census: DataFrame, aliases: Aliases, name: str = "distrito") -> DataFrame:
-    """The census without footnotes, with each line's cleaned and aliased ``match_name``.
+    """The census without footnotes, with each line's ``clean_name``, if it ``is_aliased``, and its ``match_name``.
 
     ``aliases`` is a small dictionary, or a table of unique ``census_name`` and their ``district_name``.
     """
-    lines = census.where(~matches_pattern(name, FOOTNOTE))
-    cleaned = normalize_name(strip_ordinal(name))
+    lines = census.where(~matches_pattern(name, FOOTNOTE)).withColumn("clean_name", normalize_name(strip_ordinal(name)))
     if not isinstance(aliases, DataFrame):
-        return lines.withColumn("match_name", apply_aliases(cleaned, aliases))
-    aliased = lookup_join(lines.withColumn("census_name", cleaned), aliases, ["census_name"], "left")
+        is_aliased = F.col("clean_name").isin(list(aliases)).eqNullSafe(True)
+        return lines.withColumns({"is_aliased": is_aliased, "match_name": apply_aliases("clean_name", aliases)})
+    aliased = lookup_join(lines, aliases.withColumnRenamed("census_name", "clean_name"), ["clean_name"], "left")
     return aliased.selectExpr(
-        "* EXCEPT (census_name, district_name)", "coalesce(district_name, census_name) AS match_name"
+        "* EXCEPT (district_name)",
+        "district_name IS NOT NULL AS is_aliased",
+        "coalesce(district_name, clean_name) AS match_name",
     )
 
 

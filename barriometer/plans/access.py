@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from barriometer.functions.sql import double
 from barriometer.functions.text import fold_category
+from barriometer.operators.catchments import divide_among_sites
 from barriometer.operators.covering import greedy_cover
 from barriometer.operators.dissolve import measure_outlines, outline_edges
-from barriometer.operators.joins import attach_measures, lookup_join
+from barriometer.operators.joins import Lookup, attach_measures, lookup_join
+from barriometer.operators.overlay import area_per_cell, area_per_piece
 from barriometer.operators.proximity import RadiusIndex, aggregate_within, nearest, sites
 from barriometer.operators.ranking import value_ranks
 from barriometer.plans.silver import Silver
@@ -20,6 +22,8 @@ from barriometer.runtime import concurrently, materialize
 
 WALK_M = 500
 SERVICES = ("health_centres", "schools", "social_centres")
+# Catchments are drawn in cells of 2 ** -7 degrees, under a kilometre.
+_CATCHMENT_LEVEL = -7
 
 
 def nearest_health_centre(spark: SparkSession, silver: str) -> DataFrame:
@@ -75,7 +79,7 @@ def bed_catchment_access(spark: SparkSession, silver: str, reach_m: float = 3000
 
     This is the two-step floating catchment measure (Luo and Wang, 2003). People sit at their district's centroid.
     """
-    tables = Silver(spark, silver)
+    tables = Silver(spark, silver, in_degrees=True)
     territory = tables.territory
     outlines, populated = concurrently(spark, lambda: outline_edges(territory.shapes), lambda: territory.populated)
     centroids = measure_outlines(outlines, territory.keys).join(populated.where("population > 0"), "coddistrit")
@@ -91,6 +95,30 @@ def bed_catchment_access(spark: SparkSession, silver: str, reach_m: float = 3000
     )
 
 
+def health_centre_catchments(spark: SparkSession, silver: str) -> DataFrame:
+    """How many people have each site of health centres as their nearest, whatever district or town they live in.
+
+    A district's inhabitants are spread evenly over its area. Centres at one site are named by their lowest id.
+    """
+    tables = Silver(spark, silver, in_degrees=True)
+    territory = tables.territory
+    located = sites(tables.table("health_centres", "objectid", "geometry")).groupBy("lon", "lat")
+    centres, edges, districts = concurrently(
+        spark,
+        lambda: materialize(located.agg(F.expr("min(objectid) AS site_id"), F.expr("count(1) AS centres"))),
+        lambda: outline_edges(territory.shapes),
+        lambda: Lookup.of(territory.populated.where("population > 0").select("coddistrit", "population")),
+    )
+    outlines = materialize(lookup_join(edges, districts, territory.keys, "left_semi"))
+    cells = area_per_cell(outlines, territory.keys, _CATCHMENT_LEVEL).select("cx", "cy").distinct()
+    pieces = divide_among_sites(cells, centres, _CATCHMENT_LEVEL)
+    areas = materialize(area_per_piece(outlines, territory.keys, pieces, "site_id", _CATCHMENT_LEVEL).where("area > 0"))
+    totals = lookup_join(areas.groupBy("coddistrit").agg(F.expr("sum(area) AS total")), districts, territory.keys)
+    shares = lookup_join(areas, totals, territory.keys).groupBy("site_id")
+    served = centres.join(shares.agg(F.expr("sum(area / total * population) AS people")), "site_id", "left")
+    return served.selectExpr("site_id AS centre_id", "lon", "lat", "centres", "coalesce(people, 0D) AS people")
+
+
 def site_new_health_centres(spark: SparkSession, silver: str, count: int = 10, walk_m: float = WALK_M) -> DataFrame:
     """Choose, one by one, the social centres where a health service would bring most homes within a walk of one."""
     tables = Silver(spark, silver)

@@ -151,7 +151,7 @@ def coordinate_mismatches(spark: SparkSession, silver: str, tolerance_m: float =
 
 def unassigned_facilities(spark: SparkSession, silver: str, reach: float = 0.01) -> DataFrame:
     """Why facilities got no district and, for a point within ``reach`` degrees of one, the nearest district."""
-    tables = Silver(spark, silver)
+    tables = Silver(spark, silver, in_degrees=True)
     index = tables.territory.index
     left_out = index.assign(spread(tables.facilities("objectid")), "left").where("coddistrit IS NULL")
     members = explode_points(left_out.drop("coddistrit").distinct(), index.epsg).where("coalesce(_member, 0) = 0")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barriometer.functions.geometry import POLYGONS
 from barriometer.functions.sql import text
 from barriometer.plans.silver import Silver
 from barriometer.runtime import materialize, run_folder, spread
@@ -49,12 +50,16 @@ def profile_bronze_properties(spark: SparkSession, downloads: str) -> DataFrame:
 def validate_bronze_geometries(spark: SparkSession, downloads: str, quarantine: str | None = None) -> DataFrame:
     """A verdict on how each feature is drawn. Those that are not ``ok`` are written to a quarantine table."""
     features = _features(spark, downloads).selectExpr("*", "geometry AS original")
+    parsed = geojson.parse_geometry(features).selectExpr(
+        "file_path",
+        "feature_no",
+        "kind",
+        "verdict",
+        f"inline(array(if(verdict != 'ok' OR kind IN {POLYGONS}, struct(geometry, original, properties), NULL)))",
+    )
     checked = materialize(
-        geojson.parse_geometry(features).selectExpr(
-            "file_path",
-            "feature_no",
-            "kind",
-            "verdict",
+        geojson.mark_crossings(materialize(parsed)).selectExpr(
+            "* EXCEPT (geometry, original, properties)",
             "if(verdict = 'ok', NULL, to_json(original)) AS geometry_json",
             "if(verdict = 'ok', NULL, properties) AS properties_json",
         )

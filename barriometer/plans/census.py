@@ -34,6 +34,19 @@ def district_name_list(spark: SparkSession, silver: str) -> DataFrame:
     return numbered.select("position", "coddistrit", "nombre", normalize_name("nombre").alias("nombre_norm"))
 
 
+def census_name_list(spark: SparkSession, silver: str) -> DataFrame:
+    """Every census line but the footnotes, with its name as typed, cleaned and aliased, to review the name join."""
+    return Silver(spark, silver).territory.census_lines.selectExpr(
+        "row_id",
+        "codmuni",
+        "distrito",
+        "clean_name AS nombre_norm",
+        "is_aliased AS aliased",
+        "match_name",
+        "nanvl(poblacion_2024, NULL) AS poblacion_2024",
+    )
+
+
 def unmatched_names(spark: SparkSession, silver: str) -> DataFrame:
     """Both sides of the failed name join: districts without a census line, and census lines without a district."""
     territory = Silver(spark, silver).territory

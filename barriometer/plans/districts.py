@@ -70,7 +70,7 @@ def simplify_district_borders(spark: SparkSession, silver: str, tolerance: float
     """Thin out each district piece for light web maps, moving no border by more than ``tolerance`` degrees."""
     pieces = spread(Silver(spark, silver).table("districts", "row_id", "coddistrit", "geometry"))
     thin = arrow_function(simplify, f"struct<geometry:{geo.GEOMETRY_TYPE},error:double>", tolerance=tolerance)
-    thinned = decode_geometry(pieces, geo.POLYGONS).withColumn("thinned", thin("geometry"))
+    thinned = reproject(decode_geometry(pieces, geo.POLYGONS)).withColumn("thinned", thin("geometry"))
     return encode_geometry(
         thinned.selectExpr(
             "row_id",
@@ -85,8 +85,8 @@ def simplify_district_borders(spark: SparkSession, silver: str, tolerance: float
 
 
 def district_overlaps(spark: SparkSession, silver: str) -> DataFrame:
-    """Pairs of districts that cover the same ground, and so count its facilities twice."""
-    shapes = Silver(spark, silver).territory.shapes
+    """Pairs of districts that cover the same ground, and so count its facilities twice. Areas are in square degrees."""
+    shapes = Silver(spark, silver, in_degrees=True).territory.shapes
     outlines = materialize(outline_edges(shapes))
     shared, areas = concurrently(
         spark,
@@ -116,7 +116,7 @@ def district_neighbours(spark: SparkSession, silver: str) -> DataFrame:
 
 def population_grid(spark: SparkSession, silver: str, level: int = -7) -> DataFrame:
     """Spread each district's inhabitants by area over square cells of ``2 ** level`` degrees."""
-    territory = Silver(spark, silver).territory
+    territory = Silver(spark, silver, in_degrees=True).territory
     outlines, districts = concurrently(
         spark, lambda: materialize(outline_edges(territory.shapes)), lambda: territory.populated
     )

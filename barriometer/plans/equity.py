@@ -14,12 +14,12 @@ from barriometer.plans.silver import LAYERS, SHORT_NAMES, Silver
 _TOWN = ["layer", "codmuni"]
 
 
-def provision_inequality(spark: SparkSession, silver: str) -> DataFrame:
+def provision_inequality(spark: SparkSession, silver: str, gold: str | None = None) -> DataFrame:
     """Per layer and town: the Gini and Hoover indexes of provision, and the share of people with no facility.
 
     With districts in order of their rate, the Gini sum over all pairs becomes one running total.
     """
-    districts = _inhabited(spark, silver).selectExpr(
+    districts = _inhabited(spark, silver, gold).selectExpr(
         *_TOWN, "coddistrit", "rate", "facilities", "double(population) AS people"
     )
     ordered = with_running_totals(districts, ["rate", "coddistrit"], _TOWN, {"people_so_far": "people"})
@@ -40,9 +40,9 @@ def provision_inequality(spark: SparkSession, silver: str) -> DataFrame:
     )
 
 
-def underserved_districts(spark: SparkSession, silver: str, per_town: int = 3) -> DataFrame:
+def underserved_districts(spark: SparkSession, silver: str, per_town: int = 3, gold: str | None = None) -> DataFrame:
     """Each town's districts that lack most facilities, compared with their share of the town's."""
-    districts = _inhabited(spark, silver)
+    districts = _inhabited(spark, silver, gold)
     totals = districts.groupBy(*_TOWN).agg(
         F.expr("CAST(sum(facilities) AS decimal(18)) AS all_facilities"),
         F.expr("sum(CAST(population AS decimal(19))) AS all_people"),
@@ -58,9 +58,9 @@ def underserved_districts(spark: SparkSession, silver: str, per_town: int = 3) -
     return worst.select(*_TOWN, "position", "coddistrit", "population", "facilities", "fair_share", "shortfall")
 
 
-def smoothed_rates(spark: SparkSession, silver: str) -> DataFrame:
+def smoothed_rates(spark: SparkSession, silver: str, gold: str | None = None) -> DataFrame:
     """Steady the rates of small districts by shrinking them toward their town's (empirical Bayes, by moments)."""
-    districts = _inhabited(spark, silver).selectExpr("*", "population / 10000D AS exposure")
+    districts = _inhabited(spark, silver, gold).selectExpr("*", "population / 10000D AS exposure")
     moments = districts.groupBy(*_TOWN).agg(
         F.expr("sum(facilities) / sum(exposure) AS town_rate"),
         F.expr("sum(exposure * rate * rate) / sum(exposure) AS mean_square"),
@@ -77,9 +77,9 @@ def smoothed_rates(spark: SparkSession, silver: str) -> DataFrame:
     )
 
 
-def service_index(spark: SparkSession, silver: str) -> DataFrame:
+def service_index(spark: SparkSession, silver: str, gold: str | None = None) -> DataFrame:
     """One score per district, the mean of its percentiles in the four layers, and its weakest layer."""
-    districts = _inhabited(spark, silver)
+    districts = _inhabited(spark, silver, gold)
     others = max(districts.count() // len(LAYERS) - 1, 1)
     columns = {layer: f"{SHORT_NAMES[layer]}_pct" for layer in LAYERS}
     percentiles = (
@@ -97,11 +97,11 @@ def service_index(spark: SparkSession, silver: str) -> DataFrame:
     return percentiles.selectExpr("*", score, f"least({ranked}).layer AS weakest_layer")
 
 
-def indicator_correlations(spark: SparkSession, silver: str) -> DataFrame:
+def indicator_correlations(spark: SparkSession, silver: str, gold: str | None = None) -> DataFrame:
     """Pearson and Spearman correlations between the rates of each two layers, across districts."""
     measures = {"pearson": "rate", "spearman": "below + (ties + 1) / 2"}
     wide = (
-        _with_ranks(_inhabited(spark, silver))
+        _with_ranks(_inhabited(spark, silver, gold))
         .groupBy("coddistrit")
         .agg(
             *(
@@ -126,8 +126,8 @@ def indicator_correlations(spark: SparkSession, silver: str) -> DataFrame:
     return wide.selectExpr(f"array({', '.join(pairs)}) AS pairs").selectExpr("inline(pairs)")
 
 
-def _inhabited(spark: SparkSession, silver: str) -> DataFrame:
-    return Silver(spark, silver).indicators().where("population > 0")
+def _inhabited(spark: SparkSession, silver: str, gold: str | None) -> DataFrame:
+    return Silver(spark, silver, gold).indicators().where("population > 0")
 
 
 def _with_ranks(districts: DataFrame) -> DataFrame:

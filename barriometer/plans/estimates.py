@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barriometer.functions import geometry as geo
-from barriometer.functions.sql import double
 from barriometer.operators.geometry import explode_points, extract_lat_lon
 from barriometer.operators.joins import Lookup, lookup_join, union_all
 from barriometer.operators.ranking import top_per_group
+from barriometer.operators.scanlines import count_on_scanlines
 from barriometer.plans.access import nearest_health_centre
 from barriometer.plans.silver import Silver
 from barriometer.runtime import concurrently, spread
@@ -24,20 +21,12 @@ _QUANTILES = {"p50_m": 0.5, "p90_m": 0.9, "p99_m": 0.99}
 
 
 def approx_district_counts(spark: SparkSession, silver: str, tolerance: float = 0.0002) -> DataFrame:
-    """Homes per district, misplacing only homes within ``tolerance`` degrees of a border.
-
-    Homes are counted per pixel first, so the spatial join handles occupied pixels, however many homes there are.
-    """
-    tables = Silver(spark, silver)
-    pixel = double(2 ** math.floor(math.log2(tolerance * math.sqrt(2))))
+    """Homes per district, misplacing only homes within ``tolerance`` degrees of a border."""
+    tables = Silver(spark, silver, in_degrees=True)
     homes = extract_lat_lon(spread(tables.table("housing", "geometry")))
-    pixels = homes.groupBy(
-        *(F.expr(f"(floor({axis} / {pixel}) + 0.5D) * {pixel} AS {axis}") for axis in ("lon", "lat"))
-    )
-    centres = pixels.agg(F.expr("count(1) AS homes")).selectExpr("homes", f"{geo.point('lon', 'lat')} AS geometry")
-    counts = tables.territory.index.tally(centres, by=["homes"])
-    estimates = counts.groupBy("coddistrit").agg(F.expr("sum(homes * facilities) AS homes_estimate"))
-    return tables.territory.districts.select("coddistrit").join(estimates, "coddistrit", "left").fillna(0)
+    counts = count_on_scanlines(homes, tables.territory.shapes, tolerance)
+    none = tables.territory.pieces.selectExpr("coddistrit", "0L AS points").dropna()
+    return counts.union(none).groupBy("coddistrit").agg(F.expr("sum(points) AS homes_estimate"))
 
 
 def approx_distinct_sites(spark: SparkSession, silver: str) -> DataFrame:

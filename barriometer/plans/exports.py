@@ -62,7 +62,7 @@ def export_feature_collections(
     fields = ["objectid", "tipopromo", "uso", "direccion"]
     rows = spread(tables.table("housing")).selectExpr("*", "geometry AS place")
     homes = tables.territory.index.tally(rows, by=[*fields, "place"]).withColumnRenamed("place", "geometry")
-    write_feature_collections(homes, output, "coddistrit", "objectid", fields, page_size)
+    write_feature_collections(homes, output, "coddistrit", "objectid", fields, page_size, geo.POINTS)
 
     schema = "coddistrit string, page_no bigint, features array<struct<properties:struct<objectid:bigint,uso:string>>>"
     pages = spark.read.json(resolve(spark, output), schema, multiLine=True, mode="FAILFAST")
@@ -100,7 +100,7 @@ def publish_points(layer: DataFrame, table: str) -> None:
     )
     order = [F.expr(sphere.z_order("lon", "lat")), "number"]
     ordered = located.repartitionByRange(*order).sortWithinPartitions(*order)
-    decoded = decode_geometry(ordered.selectExpr("row.*", "row.geometry AS _stored"))
+    decoded = decode_geometry(ordered.selectExpr("row.*", "row.geometry AS _stored"), geo.POINTS)
     boxed = decoded.selectExpr("*", f"struct({', '.join(geo.bounds('geometry', BOX_FIELDS))}) AS {BOX_COLUMN}")
     write_geoparquet(boxed.withColumn("geometry", in_crs("_stored", crs_of(layer))).drop("_stored"), table)
 
@@ -137,11 +137,16 @@ def map_tile_counts(spark: SparkSession, silver: str, max_zoom: int = 16) -> Dat
 
 
 def district_vector_tiles(
-    spark: SparkSession, silver: str, output: str | None = None, min_zoom: int = 5, max_zoom: int = 14
+    spark: SparkSession,
+    silver: str,
+    output: str | None = None,
+    min_zoom: int = 5,
+    max_zoom: int = 14,
+    gold: str | None = None,
 ) -> DataFrame:
     """Write the districts with their indicators as a table of vector tiles, from country to street level."""
     output = output or run_folder(spark, "tiles")
-    tables = Silver(spark, silver)
+    tables = Silver(spark, silver, gold)
     territory = tables.territory
     counts, shapes = concurrently(spark, tables.facility_counts, lambda: territory.geometry)
     rates = [rate_per(layer, "population").alias(f"{layer}_per_10k") for layer in LAYERS]

@@ -1,7 +1,8 @@
 """The housing layer as it changes, and district figures that follow it without a recount.
 
-The snapshot is written once and never touched again. Beside it lies each changed home's latest change, deletes
-included, so a merge rewrites only the changed homes and a late, older change can always be recognised.
+The snapshot is written once and never touched again. Each merge appends the latest change of each home in its batch,
+deletes included, so it rewrites nothing and a late, older change can always be recognised. Both tables are stored in
+order of ``objectid``, so a refresh skips the row groups that hold none of the homes it looks for.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from barriometer.operators.joins import Lookup, lookup_join, union_all
 from barriometer.plans.silver import USE
 from barriometer.plans.territory import Territory
 from barriometer.runtime import concurrently, spread
-from barriometer.sources.parquet import read_appended, read_table, write_table
-from barriometer.sources.versions import current_version
+from barriometer.sources.parquet import append_batch, read_table, write_table
+from barriometer.sources.versions import current_version, versions
 
 # What a change says about a home.
 STATE = ("promotor_id", "tipopromo", "uso", "direccion", "geometry")
 IS_VALID = "objectid IS NOT NULL AND changed_at IS NOT NULL AND op IN ('insert', 'update', 'delete')"
 
 _USES = {"for_rent": "ALQUILER", "for_sale": "VENTA"}
+_RANGES = 32
 
 
 def latest_changes(changes: DataFrame, *by: str) -> DataFrame:
@@ -43,17 +45,15 @@ class HousingStore:
     def create(self, homes: DataFrame) -> None:
         """Store the snapshot, one row per home, unless that has been done."""
         if current_version(self.spark, self._snapshot) is None:
-            write_table(homes, self._snapshot)
+            write_table(_by_home(homes), self._snapshot)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes and set the invalid ones aside. Batches may repeat and come in any order."""
-        known = [changes.where(IS_VALID).select("objectid", "change_id", "changed_at", "op", *STATE)]
-        if current_version(self.spark, self._changes):
-            known.append(read_table(self.spark, self._changes))
+        latest = latest_changes(changes.where(IS_VALID).select("objectid", "change_id", "changed_at", "op", *STATE))
         concurrently(
             self.spark,
-            lambda: write_table(changes.where(f"({IS_VALID}) IS NOT TRUE"), self._quarantine),
-            lambda: write_table(latest_changes(union_all(known)), self._changes),
+            lambda: append_batch(changes.where(f"({IS_VALID}) IS NOT TRUE"), self._quarantine),
+            lambda: append_batch(_by_home(latest), self._changes),
         )
 
     def homes(self) -> DataFrame:
@@ -61,13 +61,13 @@ class HousingStore:
         snapshot = read_table(self.spark, self._snapshot).selectExpr("*", "bigint(NULL) AS last_change_id")
         if current_version(self.spark, self._changes) is None:
             return snapshot
-        changes = read_table(self.spark, self._changes)
+        changes = latest_changes(read_table(self.spark, self._changes))
         changed = changes.where("op != 'delete'").selectExpr("objectid", *STATE, "change_id AS last_change_id")
         return snapshot.join(changes, "objectid", "left_anti").unionByName(changed)
 
     def quarantined(self) -> DataFrame:
         """Every invalid change that was ever offered, once."""
-        return read_appended(self.spark, self._quarantine).distinct()
+        return read_table(self.spark, self._quarantine).distinct()
 
     def districts(self) -> DataFrame:
         """The stored figures: ``homes`` by use and per 10,000, and those ``gained`` and ``lost`` since the snapshot."""
@@ -76,7 +76,7 @@ class HousingStore:
     def refresh_districts(self, territory: Territory) -> None:
         """Bring the district figures up to date, assigning only the homes that changed since the last refresh.
 
-        The figures are labelled with the version of the changes that they reflect. A refresh after a stop at any
+        The figures are labelled with the last batch of changes that they reflect. A refresh after a stop at any
         point therefore applies exactly what is missing.
         """
         if current_version(self.spark, self._districts) is None:
@@ -104,27 +104,34 @@ class HousingStore:
         return complete.selectExpr("*", "homes AS homes_before", "0L AS gained", "0L AS lost")
 
     def _transitions(self, applied: str, latest: str) -> DataFrame:
-        """For each home that differs between two versions, its ``original``, ``previous`` and ``present`` state."""
-
-        def states(version: str, name: str) -> DataFrame:
-            state = f"struct(uso, if(op = 'delete', NULL, geometry) AS geometry) AS {name}"
-            return read_table(self.spark, f"{self._changes}/{version}").selectExpr(
-                "objectid", f"change_id AS {name}_id", state
-            )
-
-        previous = states(applied, "previous") if applied else states(latest, "previous").limit(0)
-        changed = Lookup.of(
-            states(latest, "present").join(previous, "objectid", "left").where("NOT present_id <=> previous_id")
-        )
-        snapshot = read_table(self.spark, self._snapshot).selectExpr("objectid", "struct(uso, geometry) AS original")
-        originals = lookup_join(snapshot, changed.select("objectid"), ["objectid"], "left_semi")
-        stages = """stack(3, 'original', original, 'previous', coalesce(previous, original), 'present', present)
-            AS (stage, state)"""
-        return (
-            changed.table.join(originals, "objectid", "left")
-            .selectExpr("objectid", stages)
-            .select("objectid", "stage", "state.*")
-        )
+        """For each home in the batches after ``applied``, its ``original``, ``previous`` and ``present`` state."""
+        batches = [batch for batch in versions(self.spark, self._changes) if batch.name <= latest]
+        reader = self.spark.read.schema(read_table(self.spark, batches[0].folder).schema)
+        new = reader.parquet(*(batch.folder for batch in batches if batch.name > applied))
+        old = reader.parquet(*(batch.folder for batch in batches if batch.name <= applied))
+        homes = Lookup.of(new.select("objectid").distinct(), low="min(objectid)", high="max(objectid)")
+        in_range = _covering_ranges(homes)
+
+        def states(table: DataFrame, stages: str, is_change: bool = True) -> DataFrame:
+            geometry = "if(op = 'delete', NULL, geometry) AS geometry" if is_change else "geometry"
+            rows = lookup_join(table.where(in_range), homes, ["objectid"], "left_semi")
+            order = ["changed_at", "change_id"] if is_change else []
+            return rows.selectExpr("objectid", "uso", geometry, *order, f"explode(split('{stages}', ' ')) AS stage")
+
+        # The snapshot has no time, which comes before that of any change.
+        snapshot = states(read_table(self.spark, self._snapshot), "original previous present", is_change=False)
+        return latest_changes(union_all([snapshot, states(old, "previous present"), states(new, "present")]), "stage")
+
+
+def _by_home(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange("objectid").sortWithinPartitions("objectid")
+
+
+def _covering_ranges(homes: Lookup) -> str:
+    """A condition of a few ranges that every one of the homes meets, and that the Parquet reader can use."""
+    width = ((homes.summary["high"] or 0) - (homes.summary["low"] or 0)) // _RANGES + 1
+    ranges = homes.table.groupBy(F.expr(f"objectid DIV {width}")).agg(F.min("objectid"), F.max("objectid")).collect()
+    return " OR ".join(["false", *(f"objectid >= {low} AND objectid <= {high}" for _, low, high in ranges)])
 
 
 def _stock(homes: str) -> list[Column]:

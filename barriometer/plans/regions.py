@@ -15,9 +15,9 @@ from barriometer.plans.silver import LAYERS, Silver
 from barriometer.runtime import concurrently, materialize
 
 
-def spatial_autocorrelation(spark: SparkSession, silver: str) -> DataFrame:
+def spatial_autocorrelation(spark: SparkSession, silver: str, gold: str | None = None) -> DataFrame:
     """Clusters of well and badly served districts: the local Moran statistic of each inhabited district's rates."""
-    districts, borders = _counts_and_borders(spark, silver)
+    districts, borders = _counts_and_borders(Silver(spark, silver, gold))
     rates = districts.where("population > 0").select(
         "coddistrit", *(rate_per(n, "population").alias(n) for n in LAYERS)
     )
@@ -39,9 +39,9 @@ def spatial_autocorrelation(spark: SparkSession, silver: str) -> DataFrame:
     )
 
 
-def service_deserts(spark: SparkSession, silver: str) -> DataFrame:
+def service_deserts(spark: SparkSession, silver: str, gold: str | None = None) -> DataFrame:
     """Join adjoining districts that have no facility of a layer into deserts, and count the people in each."""
-    districts, borders = _counts_and_borders(spark, silver)
+    districts, borders = _counts_and_borders(Silver(spark, silver, gold))
     lacked = "array_compact(array(" + ", ".join(f"if({layer} = 0, '{layer}', NULL)" for layer in LAYERS) + "))"
     lacking = Lookup.of(districts.selectExpr("coddistrit", "population", f"{lacked} AS lacks").where("size(lacks) > 0"))
     for end in "ab":
@@ -82,7 +82,7 @@ def balanced_service_regions(spark: SparkSession, silver: str, target_population
     An island of districts that is too small or has no centre joins the nearest region, and is marked ``detached``.
     A district without a shape cannot be placed, and has no region.
     """
-    tables = Silver(spark, silver)
+    tables = Silver(spark, silver, in_degrees=True)
     territory = tables.territory
     (index, populated), borders = concurrently(spark, territory.indexed_and_populated, lambda: territory.borders)
     measures = [
@@ -113,7 +113,6 @@ def balanced_service_regions(spark: SparkSession, silver: str, target_population
     return lookup_join(members, totals, ["region_id"], "left")
 
 
-def _counts_and_borders(spark: SparkSession, silver: str) -> list[DataFrame]:
-    tables = Silver(spark, silver)
+def _counts_and_borders(tables: Silver) -> list[DataFrame]:
     territory = tables.territory
-    return concurrently(spark, tables.facility_counts, lambda: territory.borders)
+    return concurrently(tables.spark, tables.facility_counts, lambda: territory.borders)

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barriometer.functions.rates import rate_per, whole_number
+from barriometer.functions.sql import quoted
 from barriometer.functions.text import fold_category
 from barriometer.operators.breakdown import count_by_category, pivot_counts
 from barriometer.operators.charts import equal_width_classes, means_by, rank_zones, rank_zones_per_capita
-from barriometer.operators.joins import outer_join_all
+from barriometer.operators.joins import outer_join_all, union_all
 from barriometer.plans.gold import INDICATORS, refresh_gold
 from barriometer.plans.silver import LAYERS, REGIME, Silver
-from barriometer.runtime import run_folder, spread
-from barriometer.sources.parquet import read_table
+from barriometer.runtime import concurrently, run_folder, spread
+from barriometer.sources.parquet import read_datasets, read_table, write_dataset
+from barriometer.sources.versions import new_version
 
 # For each gold table, its column in the comparison and that column's display label.
 COMPARED = {
@@ -22,6 +27,7 @@ COMPARED = {
     "schools": ("colegios_10k", "Colegios (10k hab)"),
     "health_centres": ("hospitales_10k", "Hospitales (10k hab)"),
 }
+_FIGURE = "figure string, layer string, label string, value double, position bigint, scaled double"
 
 
 def compare_indicators(spark: SparkSession, silver: str, gold: str | None = None) -> DataFrame:
@@ -42,39 +48,99 @@ def compare_gold(spark: SparkSession, gold: str, labelled: bool = False) -> Data
     return outer_join_all(means, ["nombre"])
 
 
-def rank_districts(spark: SparkSession, silver: str) -> DataFrame:
+def report_from_gold(
+    spark: SparkSession,
+    silver: str | None,
+    gold: str | None = None,
+    report: str | None = None,
+    bar_metrics: Mapping[str, str] | None = None,
+    map_metrics: Mapping[str, str] | None = None,
+    per_capita_metric: str = "num_publicos",
+) -> DataFrame:
+    """Write the data of the closing analysis, and return one row per ``figure``, layer and label.
+
+    The figures are each layer's ranking (``bars``), that of the schools' ``per_capita_metric`` per 1,000 inhabitants
+    (``public_bars``), the ``comparison`` of the rates, and each layer's ``map``, which is written with its shapes.
+    ``bar_metrics`` and ``map_metrics`` name a numeric gold column for the layers that are not to show their rate.
+    ``silver`` is read only to build the gold tables, if no ``gold`` folder is given.
+    """
+    report = report or run_folder(spark, "report")
+    if gold is None:
+        gold = run_folder(spark, "gold")
+        refresh_gold(spark, silver, gold)
+    tables = {layer: read_table(spark, f"{gold}/{layer}") for layer in LAYERS}
+
+    def values(label: str, metrics: Mapping[str, str] | None, *more: str) -> DataFrame:
+        shown = {layer: INDICATORS[layer].rate for layer in LAYERS} | dict(metrics or {})
+        columns = {layer: [f"'{layer}' AS layer", f"double({quoted(name)}) AS value"] for layer, name in shown.items()}
+        return union_all([tables[layer].selectExpr(f"{label} AS label", *columns[layer], *more) for layer in shown])
+
+    def bars() -> DataFrame:
+        ranked = rank_zones(values("nombre", bar_metrics), "label", "value", ["layer"])
+        return ranked.withColumnRenamed("mean_value", "value")
+
+    def public_bars() -> DataFrame:
+        schools = tables["schools"].selectExpr("nombre", f"{quoted(per_capita_metric)} AS amount", "poblacion_2024")
+        ranked = rank_zones_per_capita(schools, "nombre", "amount", "poblacion_2024")
+        return ranked.selectExpr("'schools' AS layer", "nombre AS label", "per_1000 AS value", "position")
+
+    figures = {
+        "bars": bars,
+        "public_bars": public_bars,
+        "comparison": lambda: means_by(values("nombre", None), ["layer", "label"], {"value": "value"}),
+        "map": lambda: equal_width_classes(values("coddistrit", map_metrics, "geometry"), "value", ["layer"]),
+    }
+    with new_version(spark, report) as folder:
+
+        def write(figure: str) -> None:
+            write_dataset(figures[figure]().selectExpr(f"'{figure}' AS figure", "*"), f"{folder}/{figure}")
+
+        concurrently(spark, *(partial(write, figure) for figure in figures))
+    return read_datasets(spark, [folder], _FIGURE)
+
+
+def rank_districts(spark: SparkSession, silver: str, gold: str | None = None) -> DataFrame:
     """For each layer, all district names in order of their mean facilities per 10,000 inhabitants."""
-    return rank_zones(Silver(spark, silver).indicators(), "nombre", "rate", within=["layer"])
+    return rank_zones(Silver(spark, silver, gold).indicators(), "nombre", "rate", within=["layer"])
 
 
-def rank_public_schools_per_capita(spark: SparkSession, silver: str) -> DataFrame:
+def rank_public_schools_per_capita(spark: SparkSession, silver: str, gold: str | None = None) -> DataFrame:
     """District names in order of public schools per 1,000 inhabitants, as the ratio of the two means."""
-    tables = Silver(spark, silver)
-    index, districts = tables.territory.indexed_and_populated()
-    counts = count_by_category(index, spread(tables.table("schools", "regimen", "geometry")), [REGIME])
-    schools = districts.join(pivot_counts(counts, index.keys, [REGIME], keep_extra=False), "coddistrit", "left")
-    return rank_zones_per_capita(
-        schools.withColumnRenamed("num_publicos", "publicos"), "nombre", "publicos", "population"
-    )
-
-
-def choropleth_classes(spark: SparkSession, silver: str, classes: int = 6) -> DataFrame:
-    """Colour each town's four maps: every district's place on a 0-1 scale and its class of equal width."""
-    shown = " ".join(
-        f"WHEN '{layer}' THEN {'nullif(facilities, 0)' if indicator.expected_only else 'facilities'}"
+    if gold:
+        schools = read_table(spark, f"{gold}/schools", ["nombre", "num_publicos", "poblacion_2024"])
+    else:
+        tables = Silver(spark, silver)
+        index, districts = tables.territory.indexed_and_populated()
+        counts = count_by_category(index, spread(tables.table("schools", "regimen", "geometry")), [REGIME])
+        schools = districts.join(pivot_counts(counts, index.keys, [REGIME], keep_extra=False), "coddistrit", "left")
+        schools = schools.select("nombre", "num_publicos", "population")
+    return rank_zones_per_capita(schools.toDF("nombre", "publicos", "population"), "nombre", "publicos", "population")
+
+
+def choropleth_classes(
+    spark: SparkSession, silver: str, classes: int = 6, by_rate: Sequence[str] = (), gold: str | None = None
+) -> DataFrame:
+    """Colour each town's four maps: every district's place on a 0-1 scale and its class of equal width.
+
+    Health centres and schools are shown by their rate. The others are shown by their count, unless ``by_rate`` names
+    them.
+    """
+    shown = ", ".join(
+        f"if(layer = '{layer}', {'nullif(facilities, 0)' if indicator.expected_only else 'facilities'}, NULL)"
+        if indicator.colour_by == indicator.total and layer not in by_rate
+        else f"if(layer = '{layer}', rate, NULL)"
         for layer, indicator in INDICATORS.items()
-        if indicator.colour_by == indicator.total
     )
-    values = Silver(spark, silver).indicators().selectExpr(
-        "layer", "coddistrit", "codmuni", f"CASE layer {shown} ELSE rate END AS map_value"
+    values = Silver(spark, silver, gold).indicators().selectExpr(
+        "layer", "coddistrit", "codmuni", f"coalesce({shown}) AS map_value"
     )
     return equal_width_classes(values, "map_value", ["layer", "codmuni"], classes)
 
 
-def town_rollup(spark: SparkSession, silver: str) -> DataFrame:
+def town_rollup(spark: SparkSession, silver: str, gold: str | None = None) -> DataFrame:
     """Facilities and population summed per town and over the whole territory, with the rate of the sums."""
     sums = [F.expr(f"coalesce(sum({layer}), 0) AS {layer}") for layer in LAYERS]
-    totals = Silver(spark, silver).facility_counts().rollup("codmuni").agg(
+    totals = Silver(spark, silver, gold).facility_counts().rollup("codmuni").agg(
         F.expr("if(grouping(codmuni) = 1, 'all', 'town') AS level"),
         F.expr("count(1) AS districts"),
         F.expr("try_sum(population) AS population"),
@@ -85,9 +151,9 @@ def town_rollup(spark: SparkSession, silver: str) -> DataFrame:
     return long.select("layer", "level", "codmuni", "districts", "facilities", "population", rate)
 
 
-def year_on_year_rates(spark: SparkSession, silver: str) -> DataFrame:
+def year_on_year_rates(spark: SparkSession, silver: str, gold: str | None = None) -> DataFrame:
     """How the change in population between the two census years moved each district's rates."""
-    years = Silver(spark, silver).indicators("poblacion_2023").select(
+    years = Silver(spark, silver, gold).indicators("poblacion_2023").select(
         "layer",
         "coddistrit",
         "facilities",

@@ -3,29 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barriometer.functions.crs import WGS84, crs_of
 from barriometer.functions.rates import rate_per
+from barriometer.functions.sql import quoted
 from barriometer.functions.text import fold_category, fold_category_compact
-from barriometer.kernels.files import locate
+from barriometer.kernels.files import exists
 from barriometer.operators.breakdown import Breakdown
 from barriometer.operators.geometry import encode_geometry, reproject
-from barriometer.operators.joins import union_all
+from barriometer.operators.joins import attach_measures, union_all
 from barriometer.operators.names import with_match_name
 from barriometer.operators.proximity import with_site
-from barriometer.plans.territory import Territory
+from barriometer.plans.territory import ATTRIBUTE, Territory
 from barriometer.runtime import concurrently, materialize, spread
 from barriometer.sources.bronze import land
-from barriometer.sources.parquet import read_table
+from barriometer.sources.files import qualified
+from barriometer.sources.parquet import read_table, require_columns
 from barriometer.sources.versions import resolve
 
 LAYERS = ("health_centres", "schools", "social_centres", "housing")
 SHORT_NAMES = {"health_centres": "health", "schools": "schools", "social_centres": "social", "housing": "housing"}
+# The column of each gold table that holds a district's total.
+TOTALS = {
+    "health_centres": "num_hospitales",
+    "schools": "num_colegios",
+    "social_centres": "centros_totales",
+    "housing": "num_viviendas",
+}
+_PIECE = ("row_id", "coddistrit", "nombre", "codmuni", "geometry")
 _CONTENT_COLUMNS = {"geojson_files": "file_text", "census_workbooks": "file_bytes"}
 
 # The categories that each breakdown expects, and their count columns.
@@ -38,17 +47,25 @@ AUDIENCE = Breakdown("colectivo", F.col, {"juventud": "num_juv", "mayores": "num
 
 
 class Silver:
-    """A folder that holds each table as ``NAME.parquet`` or ``NAME``."""
+    """A folder that holds each table as ``NAME.parquet`` or ``NAME``.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = resolve(spark, folder)
+    With a ``gold`` folder, the facilities per district are read from its tables and not counted again. ``in_degrees``
+    moves the districts to EPSG:4326, for jobs that measure in degrees or on the globe.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, gold: str | None = None, in_degrees: bool = False):
+        self.spark, self.gold, self.in_degrees = spark, gold, in_degrees
+        # A versioned folder may have hand-kept tables, such as the aliases, beside its versions.
+        self._folders = list(dict.fromkeys([qualified(spark, folder), resolve(spark, folder)]))
 
     def path(self, name: str) -> str:
         """Where the named table lies."""
-        system, root = locate(self.folder)
-        is_bare = system.get_file_info(f"{root}/{name}.parquet").type == fs.FileType.NotFound
-        return f"{self.folder}/{name}" if is_bare else f"{self.folder}/{name}.parquet"
+        *others, last = (f"{folder}/{name}{ending}" for folder in self._folders for ending in (".parquet", ""))
+        return next(filter(exists, others), last)
+
+    def has(self, name: str) -> bool:
+        """Whether there is a table of that name."""
+        return exists(self.path(name))
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """A table, or the given columns of it; a missing column is an error."""
@@ -58,17 +75,20 @@ class Silver:
         """A new bronze folder that holds the files of the named tables of downloads."""
         return land(*(self.table(name, "file_path", _CONTENT_COLUMNS[name]) for name in names))
 
+    def census(self, name: str, *required: str) -> DataFrame:
+        """A table of census lines without its footnotes, each line with its ``match_name``."""
+        self.table(name, "row_id", "distrito", *required)
+        return with_match_name(self.table(name), self.table("name_aliases", "census_name", "district_name"))
+
     @cached_property
     def territory(self) -> Territory:
-        """The districts of these tables. The census is read only if a job asks for it."""
-
-        def census() -> DataFrame:
-            self.table("census_rows", "row_id", "distrito", "poblacion_2024")
-            return with_match_name(
-                self.table("census_rows"), self.table("name_aliases", "census_name", "district_name")
-            )
-
-        return Territory(self.table("districts", "row_id", "coddistrit", "nombre", "codmuni", "geometry"), census)
+        """The districts of these tables, with all their attributes. The census is read only if a job asks for it."""
+        table = self.table("districts")
+        require_columns(table, _PIECE, self.path("districts"))
+        further = (F.col(quoted(name)).alias(ATTRIBUTE + name) for name in table.columns if name.lower() not in _PIECE)
+        pieces = table.select(*_PIECE, *further)
+        census = partial(self.census, "census_rows", "poblacion_2024")
+        return Territory(reproject(pieces) if self.in_degrees else pieces, census)
 
     def facilities(self, *columns: str, layers: Sequence[str] = LAYERS, epsg: int = WGS84) -> DataFrame:
         """The rows of several layers as one table: ``layer``, the given columns, and ``geometry`` in ``epsg``."""
@@ -91,6 +111,12 @@ class Silver:
     def facility_counts(self) -> DataFrame:
         """The populated districts, with one column per layer: the total that its gold table would show."""
         territory, epsg = self.territory, crs_of(self.territory.pieces)
+        if self.gold:
+            stored = [
+                read_table(self.spark, f"{self.gold}/{layer}").selectExpr("coddistrit", f"{total} AS {layer}")
+                for layer, total in TOTALS.items()
+            ]
+            return materialize(attach_measures(territory.populated, stored, territory.keys).fillna(0, list(LAYERS)))
 
         def counted_rows() -> DataFrame:
             social = self.facilities("colectivo", layers=["social_centres"], epsg=epsg)

@@ -19,6 +19,9 @@ from barriometer.operators.overlay import touching_zones
 from barriometer.operators.shapes import Shapes
 from barriometer.runtime import concurrently, materialize
 
+# Goes before the names of the districts' further attributes, so that they clash with no column of a job.
+ATTRIBUTE = "attr_"
+
 
 def _once(compute: Callable) -> property:
     """A property that is computed on first use, and only once even if concurrent steps ask for it."""

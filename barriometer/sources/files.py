@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barriometer.kernels.files import locate, write_contents
+from barriometer.kernels.files import CONTINUED, locate, write_contents
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -19,6 +19,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many files a folder holds. The file system counts them, so their names are not fetched."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getFileCount()
+
+
 def for_each_partition(df: DataFrame, sink: Callable[..., None], **settings) -> None:
     """Hand the Arrow batches of each partition to ``sink``, on the executors."""
     names = df.columns
@@ -48,7 +54,8 @@ def read_files(spark: SparkSession, folder: str, glob: str = "*", files_per_batc
     folder = qualified(spark, folder)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILE).options(recursiveFileLookup=True, pathGlobFilter=glob)
-    relative = F.regexp_replace(F.expr(f"substr(path, {len(folder) + 2})"), r"(?<![^/])%(?![^/])", "")
+    stored = F.expr(f"replace(substr(path, {len(folder) + 2}), '{CONTINUED}')")
+    relative = F.regexp_replace(stored, r"(?<![^/])%(?![^/])", "")
     decoded = F.try_url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
     return files.load(folder).select(
         F.coalesce(decoded, relative).alias("file_path"), F.expr("modificationTime AS fetched_at"), "content"

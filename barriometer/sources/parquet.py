@@ -3,52 +3,60 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barriometer.functions.crs import crs_of, in_crs
 from barriometer.functions.sql import quoted
 from barriometer.kernels import wkb
-from barriometer.kernels.files import DATASET, locate, published, spread_map, write_parquet
+from barriometer.kernels.files import DATASET, exists, locate, published, safe_name, spread_maps, write_parquet
 from barriometer.operators.geometry import decode_geometry
 from barriometer.sources import geo_metadata
 from barriometer.sources.files import for_each_partition
-from barriometer.sources.versions import new_version, resolve, versions
+from barriometer.sources.versions import current_folders, new_version
 
 _SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
 _PLAIN_TYPES = (pa.string(), pa.binary(), pa.bool_(), pa.int32(), pa.int64(), pa.float64(), pa.timestamp("us", "UTC"))
 
 
-def read_table(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
+def read_table(spark: SparkSession, path: str, columns: Sequence[str] = (), dataset: str = "") -> DataFrame:
     """Read a Parquet or GeoParquet file, folder or versioned table. Geometry stays WKB, with its CRS attached.
 
-    If ``columns`` are given, just those are returned, and a missing one is an error.
+    If ``columns`` are given, just those are returned, and a missing one is an error. ``dataset`` names a sub-folder
+    of the table's version. An appended table gives all its batches, with the columns of the newest.
     """
-    path = resolve(spark, path)
-    stored = _first_schema(*locate(path))
+    folders = [f"{folder}/{dataset}".rstrip("/") for folder in current_folders(spark, path)]
+    folders = list(filter(exists, folders))
+    stored = _first_schema(*locate(folders[0])) if folders else None
     if stored is None:
-        raise FileNotFoundError(f"There is no Parquet file at {path}.")
+        raise FileNotFoundError(f"There is no Parquet file at {path}/{dataset}.")
     # Spark starts a job to infer a schema. That is saved where the footer just read leaves no doubt.
     reader, footer = spark.read, stored.metadata or {}
     if _SPARK_SCHEMA in footer:
         reader = reader.schema(StructType.fromJson(json.loads(footer[_SPARK_SCHEMA])))
     elif all(map(_is_plain, stored.types)):
         reader = reader.schema(from_arrow_schema(stored))
-    df = reader.parquet(path)
+    df = reader.parquet(*folders)
     if b"geo" in footer:
         name, epsg = geo_metadata.parse_footer(footer[b"geo"])
         df = df.withColumnRenamed(name, "geometry").withColumn("geometry", in_crs("geometry", epsg))
+    require_columns(df, columns, path)
+    return df.selectExpr(*map(quoted, columns)) if columns else df
+
+
+def require_columns(df: DataFrame, columns: Sequence[str], path: str) -> None:
+    """Stop with a clear message if the table that was read from ``path`` lacks one of ``columns``."""
     present = {name.lower() for name in df.columns}
     if missing := [name for name in columns if name.lower() not in present]:
         raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}.")
-    return df.selectExpr(*map(quoted, columns)) if columns else df
 
 
 def read_geoparquet(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -61,10 +69,10 @@ def read_datasets(spark: SparkSession, folders: Sequence[str], schema: str) -> D
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
-def read_appended(spark: SparkSession, table: str) -> DataFrame:
-    """The rows of all versions of a table to which each version adds a batch."""
-    folders = [version.folder for version in versions(spark, table)]
-    return spark.read.schema(read_table(spark, table).schema).parquet(*folders)
+def append_batch(df: DataFrame, table: str, label: str = "") -> None:
+    """Add rows to a plain Parquet table, all or none."""
+    with new_version(df.sparkSession, table, label, append=True) as folder:
+        df.write.parquet(folder)
 
 
 def write_table(df: DataFrame, table: str, label: str = "", partition_by: Sequence[str] = ()) -> None:
@@ -81,31 +89,33 @@ def write_geoparquet(df: DataFrame, table: str, label: str = "", compression: st
 
 def write_dataset(df: DataFrame, folder: str, compression: str = "snappy") -> None:
     """Write GeoParquet files into a new folder. Tasks write them with Arrow, as Spark cannot add a footer."""
-    footer = _footer(df)
-    prepare = _preparation(footer, None, {})
+    prepare = _preparation(_footer(df), {})
     for_each_partition(df, write_parquet, folder=folder, prepare=prepare, compression=compression)
-    system, root = locate(folder)
-    if _first_schema(system, root) is None:
-        with published(system, f"{root}/part-00000.parquet") as sink:
-            pq.write_table(prepare(None, to_arrow_schema(df.schema).empty_table()), sink)
+    _ensure_file(folder, lambda: prepare(None, to_arrow_schema(df.schema).empty_table()))
 
 
-def write_datasets(
-    df: DataFrame, folder: str, by: str, properties: str, schemas: Mapping[str, StructType]
-) -> None:
+def write_datasets(df: DataFrame, folder: str, by: str, columns: Mapping[str, dict[str, int]]) -> None:
     """Write one dataset per value of ``by`` in a single job; GeoParquet if ``df`` has a geometry.
 
-    The entries of the text map ``properties`` that a dataset's schema names become its typed columns.
+    ``df`` has a struct of maps, ``_typed``. It becomes each dataset's own ``columns``, given with the number of the
+    map that holds them. A dataset that has columns is written even if it has no rows.
     """
     system, root = locate(folder)
     system.create_dir(root)
-    types = {
-        dataset: {field.name: to_arrow_type(field.dataType) for field in schema}
-        for dataset, schema in schemas.items()
-    }
     rows = df.withColumn(DATASET, F.col(by)).sortWithinPartitions(DATASET)
-    prepare = _preparation(_footer(df), properties, types)
+    prepare = _preparation(_footer(df), columns)
     for_each_partition(rows, write_parquet, folder=folder, prepare=prepare, compression="snappy")
+    no_rows = to_arrow_schema(df.schema).empty_table()
+    for dataset in columns:
+        _ensure_file(f"{folder}/{safe_name(dataset)}", partial(prepare, dataset, no_rows))
+
+
+def _ensure_file(folder: str, empty_table: Callable[[], pa.Table]) -> None:
+    """Give a dataset without rows a file that tells its columns."""
+    system, root = locate(folder)
+    if _first_schema(system, root) is None:
+        with published(system, f"{root}/part-00000.parquet") as sink:
+            pq.write_table(empty_table(), sink)
 
 
 def _footer(df: DataFrame) -> dict[str, str]:
@@ -115,10 +125,10 @@ def _footer(df: DataFrame) -> dict[str, str]:
     return geo_metadata.footer(crs_of(df), isinstance(box, StructType) and tuple(box.names) == geo_metadata.BOX_FIELDS)
 
 
-def _preparation(footer: dict[str, str], properties: str | None, types: Mapping[str, dict[str, pa.DataType]]):
+def _preparation(footer: dict[str, str], columns: Mapping[str, dict[str, int]]):
     def prepare(dataset: str | None, table: pa.Table) -> pa.Table:
-        if properties:
-            table = spread_map(table, properties, types.get(dataset, {}))
+        if dataset is not None:
+            table = spread_maps(table, "_typed", columns.get(dataset, {}))
         if footer and pa.types.is_struct(table["geometry"].type):
             encoded = wkb.encode(table["geometry"].combine_chunks())
             table = table.set_column(table.column_names.index("geometry"), "geometry", encoded)

@@ -3,23 +3,31 @@
 Each write of a table goes to a new numbered folder under it and counts only once a marker file is there.
 Readers take the highest marked folder. A rerun thus replaces the earlier output in one step, a stopped run
 leaves the earlier output readable, and nothing is ever deleted from under a reader.
+
+An *appended* table is marked as such. Each of its folders is a batch, and readers take all that are finished.
 """
 
 from __future__ import annotations
 
+import json
+import logging
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from barriometer.kernels.files import locate, published
+from barriometer.kernels.files import exists, locate, published
 from barriometer.sources.files import qualified
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_COMMITTED"
+_APPENDED = "_APPENDED"
+_UNFINISHED_RUN = "_unfinished_run.json"
 _FOLDER = r"v(\d{8})-\w+"
 
 
@@ -36,9 +44,13 @@ class Version:
 
 
 @contextmanager
-def new_version(spark: SparkSession, table: str, label: str = "") -> Iterator[str]:
-    """A folder to write to, which becomes the table's current version if the block succeeds."""
+def new_version(spark: SparkSession, table: str, label: str = "", append: bool = False) -> Iterator[str]:
+    """A folder to write to, which becomes the table's current version, or a further batch, if the block succeeds."""
     table = qualified(spark, table)
+    if append != exists(f"{table}/{_APPENDED}"):
+        if not append or _folders(table):
+            raise ValueError(f"{table} cannot be both appended to and replaced.")
+        write_note(f"{table}/{_APPENDED}", "")
     number = max((int(re.match(_FOLDER, name)[1]) for name in _folders(table)), default=0) + 1
     folder = f"{table}/v{number:08d}-{uuid.uuid4().hex[:8]}"
     yield folder
@@ -75,6 +87,26 @@ def resolve(spark: SparkSession, path: str) -> str:
     return path
 
 
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold a table's rows, newest first: one, unless the table is appended to."""
+    if exists(f"{qualified(spark, path)}/{_APPENDED}"):
+        return [version.folder for version in versions(spark, path)]
+    return [resolve(spark, path)]
+
+
+@contextmanager
+def resumable_run(spark: SparkSession, root: str, job: Sequence[str], run_id: str | None = None) -> Iterator[str]:
+    """The id under which to write below ``root``: that given, that of the same ``job`` if it stopped, or a new one."""
+    note = f"{qualified(spark, root)}/{_UNFINISHED_RUN}"
+    stopped = json.loads(read_note(note)) if exists(note) else {}
+    job = list(map(str, job))
+    run_id = run_id or (stopped["run_id"] if stopped.get("job") == job else uuid.uuid4().hex)
+    log.info("%s run %s in %s", "Resuming" if run_id == stopped.get("run_id") else "Starting", run_id, root)
+    write_note(note, json.dumps({"run_id": run_id, "job": job}))
+    yield run_id
+    write_note(note, "{}")
+
+
 def write_note(path: str, text: str) -> None:
     """Write a small text file in one step."""
     with published(*locate(path)) as stream:

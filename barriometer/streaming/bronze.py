@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from barriometer.functions.geometry import BOUNDS
 from barriometer.plans.ingest import ingest_layers, ingested_files
 from barriometer.plans.silver import Silver
 from barriometer.runtime import run_folder
-from barriometer.sources.versions import is_written
+from barriometer.sources.versions import is_written, resolve
 from barriometer.streaming import feeds
 from barriometer.streaming.totals import RunningTotals
 
@@ -25,18 +27,20 @@ def catalogue(spark: SparkSession, root: str) -> RunningTotals:
     return RunningTotals(spark, f"{root}/catalogue", ["layer"], totals)
 
 
-def load_arriving_files(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def load_arriving_files(
+    files: DataFrame, root: str, every: str | None = None, schemas: Mapping[str, str] | None = None
+) -> StreamingQuery:
     """Ingest a stream of files (``file_path``, ``fetched_at``, ``file_text``), each exactly once.
 
-    Every batch is appended to ``ROOT/layers`` as a version with its layers and file statuses, and added to
+    Every batch is appended to ``ROOT/layers``, which reads like a batch ingest, and added to
     the :func:`catalogue`. :func:`barriometer.sources.bronze.layer_files` streams a bronze folder.
     """
     spark, layers = files.sparkSession, f"{root}/layers"
 
     def load(batch: DataFrame, label: str) -> None:
         if not is_written(spark, layers, label):
-            ingest_layers(batch, layers, label)
-        loaded = ingested_files(spark, layers).withColumns(
+            ingest_layers(batch, layers, label, schemas, append=True)
+        loaded = ingested_files(spark, resolve(spark, layers)).withColumns(
             {
                 "files_loaded": F.expr("bigint(status = 'ok')"),
                 "files_rejected": F.expr("bigint(status != 'ok')"),

@@ -8,29 +8,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barriometer.runtime import run_folder
-from barriometer.sources.versions import current_version, new_version, resolve
+from barriometer.kernels.files import exists, locate
+from barriometer.runtime import materialize, run_folder
+from barriometer.sources.files import count_files, qualified
 
 
 def replay(table: DataFrame, arrival: str, folder: str, deliveries: int) -> DataFrame:
     """A stored table as a stream, in about ``deliveries`` batches by its timestamp column ``arrival``.
 
-    This is how a streaming job is backfilled. The deliveries are laid out under ``folder`` once, so a restarted
-    job continues in the same files.
+    This is how a streaming job is backfilled. Rows are laid out under ``folder`` once, so a restarted job continues in
+    the same files, and then gets the rows that the table has gained since.
     """
     spark = table.sparkSession
-    if current_version(spark, folder) is None:
-        shares = ", ".join(str(step / deliveries) for step in range(1, deliveries + 1))
-        ends = sorted(
-            set(table.selectExpr(f"percentile_approx(unix_micros({arrival}), array({shares}))").first()[0] or [0])
-        )
-        delivery = " + ".join(["0", *(f"int(unix_micros({arrival}) > {end})" for end in ends[:-1])])
-        with new_version(spark, folder) as files:
-            for number in range(len(ends)):
-                table.where(f"{delivery} = {number}").write.mode("append").parquet(files)
-    files = resolve(spark, folder)
-    per_batch = math.ceil(len(spark.read.schema(table.schema).parquet(files).inputFiles()) / deliveries)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(files)
+    folder = qualified(spark, folder)
+    is_new = not exists(folder)
+    pending = table if is_new else materialize(table.exceptAll(spark.read.schema(table.schema).parquet(folder)))
+    shares = ", ".join(str(step / deliveries) for step in range(1, deliveries + 1))
+    quantiles = pending.selectExpr(f"percentile_approx(unix_micros({arrival}), array({shares}))").first()[0]
+    # A new feed gets a delivery even if it is empty, so that the job creates its tables.
+    ends = sorted(set(quantiles or [0] * is_new))
+    delivery = " + ".join(["0", *(f"int(unix_micros({arrival}) > {end})" for end in ends[:-1])])
+    for number in range(len(ends)):
+        pending.where(f"{delivery} = {number}").write.mode("append").parquet(folder)
+    per_batch = max(1, math.ceil((count_files(spark, folder) - exists(f"{folder}/_SUCCESS")) / deliveries))
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
 def start(
@@ -38,8 +39,8 @@ def start(
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its label: on a schedule like ``"1 minute"``, or until the input runs out.
 
-    After a stop, the last batch comes again under the same label. Each batch is stored first, so that the stream
-    and its state are evaluated exactly once however often ``handle`` reads it.
+    After a stop, the last batch comes again under the same label. Each batch is stored while it is handled, so that
+    the stream and its state are evaluated exactly once however often ``handle`` reads it.
     """
     spark = stream.sparkSession
 
@@ -47,6 +48,8 @@ def start(
         staged = run_folder(spark, "batch")
         batch.write.parquet(staged)
         handle(spark.read.schema(batch.schema).parquet(staged), f"batch {number}")
+        system, path = locate(staged)
+        system.delete_dir(path)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(stage).option("checkpointLocation", checkpoint).trigger(**trigger).start()

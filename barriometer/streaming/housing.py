@@ -18,7 +18,7 @@ from barriometer.plans.housing_store import IS_VALID, HousingStore
 from barriometer.plans.silver import Silver
 from barriometer.plans.territory import Territory
 from barriometer.runtime import concurrently, run_folder
-from barriometer.sources.parquet import read_appended, write_table
+from barriometer.sources.parquet import append_batch, read_table
 from barriometer.sources.versions import is_written
 from barriometer.streaming import feeds
 from barriometer.streaming.totals import RunningTotals
@@ -78,7 +78,7 @@ def raise_access_alerts(
     def alert(batch: DataFrame, label: str) -> None:
         if not is_written(batch.sparkSession, f"{root}/alerts", label):
             alerts = index.out_of_reach(sites(batch)).select("change_id", "objectid", "changed_at", "lon", "lat")
-            write_table(alerts, f"{root}/alerts", label)
+            append_batch(alerts, f"{root}/alerts", label)
 
     return feeds.start(inserts.dropDuplicates(["change_id"]), f"{root}/checkpoint", alert, every)
 
@@ -106,7 +106,7 @@ def stream_access_alerts(spark: SparkSession, silver: str, root: str | None = No
     root, tables = root or run_folder(spark, "alerts"), Silver(spark, silver)
     centres = tables.table("health_centres", "geometry")
     raise_access_alerts(_replay(tables, root, deliveries), centres, root).awaitTermination()
-    return read_appended(spark, f"{root}/alerts")
+    return read_table(spark, f"{root}/alerts")
 
 
 def _replay(tables: Silver, root: str, deliveries: int) -> DataFrame:

@@ -239,6 +239,9 @@ def _layer_files():
         feature("Point", spot(1, 1), CODDISTRIT="4"),
         feature("Polygon", [ring(box(0, 8, 8, 9))], NOMBRE="No code"),
     ]
+    districts[0]["properties"] |= {"Area": 2, "Sheet": "1", "Geometry": "", "Tags": {"a": 1, "b": [2]}, "Flag": False}
+    districts[1]["properties"] |= {"Area": 2.0, "Sheet": 1, "Tags": {"b": [2], "a": 1}, "Flag": True, "A.b `c`": [1.5]}
+    districts[2]["properties"] |= {"Area": 0.25, "num_colegios": 0, "folder": {"lon": 1, "lat": None}, "attr_area": 7}
     parks = [
         feature("Polygon", [ring([(1, 1), (11, 2), (6, 7)])], nombre="Across a border"),
         feature("Polygon", [ring(box(2, 2, 6, 6)), ring(box(3, 3, 4, 4))]),
@@ -284,7 +287,9 @@ def _layer_files():
         "t1/zones-verdes.geojson": collection(*parks, indent=1),
         "t1/hospitales.geojson": collection(*centres, ensure_ascii=False),
         "t1/colegios.geojson": collection(
-            *(feature("Point", spot(x, 5, 25830), regimen="Público") for x in (1, 1, 9, 30)), crs="EPSG:25830"
+            *(feature("Point", spot(x, 5, 25830), regimen="Público") for x in (1, 1, 9, 30)),
+            *(feature(plazas=value, nombre=value, objectid=value) for value in (7, "n/d", "12", 2.5, True, [1])),
+            crs="EPSG:25830",
         ),
         "t1/juventud.geojson": collection(
             feature("Point", spot(2, 2, 3857)), feature("LineString", bow_tie), crs="EPSG:3857"

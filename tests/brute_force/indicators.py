@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from itertools import combinations
 from statistics import correlation, fmean, pstdev
 
-from tests.brute_force.base import AUDIENCES, LAYERS, fold, grouped, rate, whole
+from tests.brute_force.base import AUDIENCES, LAYERS, clean, fold, grouped, rate, whole
 from tests.brute_force.zones import CATEGORIES
 
 
@@ -218,25 +219,19 @@ def hops_to_hospital(tables):
     return [(d.code, *best.get(d.code, (None, None))) for d in tables.districts]
 
 
-def forecast_facility_needs(tables):
-    for _, rows in _by_town(tables.inhabited):
-        known = [row for row in rows if _earlier(row) > 0]
-        changes = {row.code: max(-0.1, min(0.1, math.log(row.population / _earlier(row)))) for row in known}
-        usual, spread = (
-            (fmean(changes.values(), list(map(_earlier, known))), pstdev(changes.values())) if known else (0, 0)
-        )
-        people = sum(row.population for row in rows)
-        per_person = sum(row.facilities for row in rows) / people
-        for row in rows:
-            trend = usual + (changes.get(row.code, usual) - usual) * row.population / (
-                row.population + people / len(rows)
-            )
-            paths = [float(row.population)] * 3
-            for ahead in range(1, 6):
-                paths = [
-                    size * math.exp(t * 0.85**ahead) for size, t in zip(paths, (trend, trend - spread, trend + spread))
-                ]
-                needs = [size * per_person for size in paths]
-                yield row.layer, row.code, 2024 + ahead, paths[0], row.facilities, *needs, max(
-                    int(needs[0] + 0.5) - row.facilities, 0
-                )
+def report_from_gold(tables):
+    yield from (("bars", *row, None) for row in rank_districts(tables))
+    yield from (("public_bars", "schools", row[0], *row[3:], None) for row in rank_public_schools_per_capita(tables))
+    yield from (("comparison", *key, mean, None, None) for key, mean in _mean_rates(tables).items())
+    for layer, rows in grouped(tables.indicators, lambda row: row.layer).items():
+        low, high = min(row.rate for row in rows), max(row.rate for row in rows)
+        yield from (("map", layer, row.code, row.rate, None, (row.rate - low) / (high - low or 1)) for row in rows)
+
+
+def census_name_list(tables):
+    for line in tables.rows("census_rows"):
+        if not re.search("Nota:|Fuente:", line.distrito or ""):
+            name = line.distrito and clean(re.sub(r"^\s*\d+\.", "", line.distrito))
+            people = None if math.isnan(line.poblacion_2024 or 0) else line.poblacion_2024
+            match = name in tables.aliases, tables.aliases.get(name, name)
+            yield line.row_id, line.codmuni, line.distrito, name, *match, people

@@ -7,13 +7,13 @@ import math
 import struct
 from collections import defaultdict
 from itertools import pairwise
-from statistics import fmean
+from statistics import fmean, median
 
 import numpy as np
 from pytest import approx
 
-from tests.brute_force import plane
-from tests.brute_force.base import LAYERS, fold, grouped
+from tests.brute_force import bronze, globe, plane
+from tests.brute_force.base import LAYERS, fold, grouped, site_of
 from tests.brute_force.distances import home_distances
 from tests.brute_force.indicators import components, gold_health_centres, rates_by_layer
 
@@ -203,7 +203,9 @@ def balanced_service_regions(tables, rows):
         assert len(list(components(core, tables.neighbours.__getitem__))) == 1
         islands = {row[0] for row in members} - core
         assert all(tables.neighbours[code] <= islands for code in islands)
-        complete.add(count > 0 and 0.6 * 150_000 <= people <= 2.5 * 150_000)
+        spots = np.array([plane.centroid(tables.cover(code)) for code in core])
+        assert spots.var(axis=0).sum() <= 0.6 * sum(map(tables.area, core)) or len(regions) == 1
+        complete.add(count > 0 and 0.6 * 150_000 <= people <= 1.75 * 150_000)
     assert complete <= {True}
 
 
@@ -257,7 +259,8 @@ def district_vector_tiles(tables, rows):
     for zoom, tile_x, tile_y, _, count, data in rows:
         features, drawn = list(read_tile(data)), defaultdict(list)
         assert len(features) == count
-        for _, properties, rings in features:
+        for name, properties, rings in features:
+            assert name == "districts"
             assert properties == described[properties["coddistrit"]]
             turns = [sum(ax * by - bx * ay for (ax, ay), (bx, by) in pairwise(ring)) for ring in rings]
             assert turns[0] > 0 > max(turns[1:], default=-1) and np.abs(np.concatenate(rings) - 2048).max() <= 2048 + 64
@@ -272,3 +275,104 @@ def district_vector_tiles(tables, rows):
             for code in shown ^ set(tables.map.containing([(lon, lat)])):
                 assert plane.distance_to(tables.map.regions[code].all_lines, lon, lat) < 360 / 4096 / 2**zoom
     assert seen == tables.map.regions.keys()
+
+
+def forecast_facility_needs(tables, rows):
+    """Needs are the town's present provision, applied to the projected people."""
+    towns = grouped(tables.inhabited, lambda row: (row.layer, row.town))
+    expected = {(row.layer, row.code, year): row for row in tables.inhabited for year in range(2025, 2030)}
+    assert sorted(row[:3] for row in rows) == sorted(expected)
+    for layer, code, year, people, facilities, needed, low, high, shortfall, _ in rows:
+        district = expected[layer, code, year]
+        town = towns[layer, district.town]
+        assert needed == approx(people * sum(d.facilities for d in town) / sum(d.population for d in town))
+        assert low <= needed <= high and facilities == district.facilities
+        assert shortfall == max(int(needed + 0.5) - facilities, 0)
+
+
+def backtest_population_forecast(tables, rows):
+    """On years that it has not seen, the forecast is clearly better than assuming no change."""
+    for code, year, projected, counted, error, _ in rows:
+        assert error == approx(projected / counted - 1)
+        assert year < 2024 or counted == tables.map.districts[code].population
+    for group in grouped(rows, lambda row: row[1]).values():
+        assert median(abs(row[4]) for row in group) < 0.8 * median(abs(row[5]) for row in group)
+
+
+def health_centre_catchments(tables, rows):
+    """Against a fine quadrature of every district. A site may gain or lose those who are nearly as close to another."""
+    centres = grouped(tables.rows("health_centres"), lambda row: site_of(row.geometry))
+    centres.pop(None, None)
+    assert sorted(row[:4] for row in rows) == sorted((at[0].objectid, *site, len(at)) for site, at in centres.items())
+    inhabited = [d for d in tables.districts if d.shape and d.population > 0 and rows]
+    sites, least, most = np.array([row[1:3] for row in rows]), np.zeros(len(rows)), np.zeros(len(rows))
+    for district in inhabited:
+        step = math.sqrt(tables.area(district.code)) / 60
+        for lon, lat, area in _quadrature(tables.cover(district.code), step):
+            gaps = globe.distances((lon, lat), sites)
+            contenders = gaps <= gaps.min() + 111_200 * step
+            most += contenders * area / tables.area(district.code) * district.population
+            least += contenders * area / tables.area(district.code) * district.population * (contenders.sum() == 1)
+    people = np.array([row[4] for row in rows])
+    assert people.sum() == approx(sum(district.population for district in inhabited), rel=1e-9)
+    assert (0.999 * least <= people).all() and (people <= 1.001 * most + 1e-3 * people.sum() / max(len(rows), 1)).all()
+
+
+def _quadrature(cover, step):
+    def middles(length):
+        count = math.ceil(length / step)
+        return [((n + 0.5) / count, length / count) for n in range(count)]
+
+    for west, east, spans in cover:
+        for across, width in middles(float(east - west)):
+            for span in spans:
+                low, high = (float(left) + across * float(right - left) for left, right in span)
+                lon = float(west) + across * float(east - west)
+                yield from ((lon, low + up * (high - low), width * height) for up, height in middles(high - low))
+
+
+def gold_district_attributes(tables, rows):
+    claims = defaultdict(list)
+    for f in bronze.features(tables, "ok"):
+        for name, value in f.properties.items():
+            key = f.file.folder, f.columns.get("coddistrit"), bronze.column(name)
+            if f.file.layer == "distritos" and None not in (key[1], value) and key[2] != "coddistrit":
+                claims[key].append((f.number, (isinstance(value, bool), value)))
+    assert sorted(row[:3] for row in rows) == sorted(claims)
+    for *key, text, number, disputed in rows:
+        first, (_, value) = claims[tuple(key)][0]
+        assert (number, text if isinstance(value, str) else json.loads(text)) == (first, value)
+        assert disputed == any(other != claims[tuple(key)][0][1] for _, other in claims[tuple(key)])
+        assert type(value) not in (int, float) or value % 1 or text == str(int(value))
+
+
+def load_downloaded_towns(tables, rows):
+    """Ids are open, but rise within a table. ``shown`` gives each layer's table and the columns that it has."""
+    shown = {
+        "distritos": ("districts", "codmuni coddistrit nombre"),
+        "hospitales": ("health_centres", "coddistrit nombre lon lat"),
+        "colegios": ("schools", "nombre plazas"),
+        "viviendas": ("housing", "uso"),
+        **dict.fromkeys(("juventud", "mayores", "general"), ("social_centres", "colectivo lon lat")),
+    }
+    names, expected = "codmuni coddistrit nombre colectivo uso plazas distrito people lon lat".split(), {}
+    for f in (f for f in bronze.features(tables, "ok") if f.file.layer in shown):
+        (table, own), raw = shown[f.file.layer], {bronze.column(name): value for name, value in f.properties.items()}
+        values = {name: f.columns[name] for name, value in raw.items() if type(value) in (str, int, float)}
+        values |= {"codmuni": f.file.folder, "colectivo": f.file.layer, "lon": None, "lat": None}
+        values |= raw["geo_point_2d"] if isinstance(raw.get("geo_point_2d"), dict) else {}
+        values["plazas"] = raw["plazas"] if type(raw.get("plazas")) is int else None
+        values["coddistrit"] = f"{f.file.folder}/{values['coddistrit']}" if "coddistrit" in values else None
+        is_usable = f.verdict == "ok" and ("Polygon" if table == "districts" else "Point") in f.kind
+        described = [values.get(name) if name in own.split() else None for name in names]
+        expected[f.file.path, f.number] = table, *described, *plane.bounds(f.positions * is_usable)[:2]
+    for path, number, name, _, people, *_ in bronze.ingest_census_workbooks(tables):
+        if path.split("/")[1:] == ["padron.xlsx"]:
+            values = {"codmuni": path.split("/")[0], "distrito": name, "people": people}
+            expected[path, number] = "census_rows", *map(values.get, names), None, None
+    assert sorted(row[1:3] for row in rows) == sorted(expected)
+    for row in rows:
+        *exact, west, south = expected[row[1:3]]
+        assert [row[0], *row[4:]] == [*exact, west and approx(west, abs=1e-7), south and approx(south, abs=1e-7)]
+    for group in grouped(sorted(row[:4] for row in rows), lambda row: row[0]).values():
+        assert all(before[3] < after[3] for before, after in pairwise(group))

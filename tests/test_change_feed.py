@@ -1,18 +1,20 @@
 """Batches that repeat, come out of order or are cut short by a stop."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from barriometer.plans import housing_store
+from barriometer.plans import housing_store, ingest
 from barriometer.plans.changes import open_store
 from barriometer.plans.silver import Silver
 from barriometer.sources.bronze import layer_files
-from barriometer.sources.parquet import read_datasets
+from barriometer.sources.parquet import append_batch, read_table
 from barriometer.sources.versions import versions
 from barriometer.streaming import bronze, feeds, housing
 from tests.brute_force.feed import valid_changes
 from tests.builders import collection, feature
-from tests.compare import assert_as_brute_force, rows_of
+from tests.compare import assert_as_brute_force, assert_same_rows, rows_of
 
 
 def test_batches_may_repeat_and_come_in_any_order(spark, smallest, tmp_path, monkeypatch):
@@ -36,6 +38,8 @@ def test_batches_may_repeat_and_come_in_any_order(spark, smallest, tmp_path, mon
     figures = store.districts().select("coddistrit", "population", "homes_before", "gained", "lost", "homes", "rate")
     assert_as_brute_force("incremental_gold_housing", smallest, rows_of(figures))
     assert store.quarantined().count() == feed.distinct().count() - len(valid_changes(smallest)) > 0
+    first, _, again = (read_table(spark, batch.folder).count() for batch in versions(spark, f"{tmp_path}/changes"))
+    assert first == again
 
 
 @pytest.mark.parametrize(
@@ -66,13 +70,31 @@ def test_a_stream_that_stops_after_writing_a_batch_does_not_count_it_twice(spark
     assert seen == ["batch 0", "batch 0", "batch 1"]
 
 
-def test_files_that_land_later_are_loaded_once(spark, tmp_path):
-    for town in ("a", "b"):
+def test_files_that_land_later_read_back_like_a_batch_ingest(spark, tmp_path):
+    arrivals = {"a": {"camas": 3}, "b": {"camas": "n/a", "ward": "x"}, "c": {"camas": 2.5}}
+    for town, properties in arrivals.items():
         (tmp_path / "bronze" / town).mkdir(parents=True)
-        (tmp_path / "bronze" / town / "wells.geojson").write_text(collection(feature("Point", [1, 2])))
+        (tmp_path / "bronze" / town / "wells.geojson").write_text(collection(feature("Point", [1, 2], **properties)))
+        # The cut-off file is made up for the test.
+        (tmp_path / "bronze" / town / "cut.geojson").write_text("{")
         arriving = layer_files(spark, f"{tmp_path}/bronze", files_per_batch=5)
         bronze.load_arriving_files(arriving, f"{tmp_path}/silver").awaitTermination()
-    batches = [version.folder for version in versions(spark, f"{tmp_path}/silver/layers")]
-    assert sorted(rows_of(read_datasets(spark, batches, "_folder string"))) == [("a",), ("b",)]
+    ingest.ingest_layers(layer_files(spark, f"{tmp_path}/bronze"), f"{tmp_path}/at_once")
+    for read in (ingest.ingested_files, partial(ingest.read_layer, layer="wells", properties=["camas", "ward"])):
+        streamed = rows_of(read(spark, f"{tmp_path}/silver/layers"))
+        assert len(streamed) in (3, 6)
+        assert_same_rows(streamed, rows_of(read(spark, f"{tmp_path}/at_once")))
+    assert ingest.mistyped_properties(spark, f"{tmp_path}/silver/layers").count() == 2
     totals = bronze.catalogue(spark, f"{tmp_path}/silver").read()
-    assert rows_of(totals.select("layer", "files_loaded", "features")) == [("wells", 2, 2)]
+    assert_same_rows(rows_of(totals.select("layer", "files_loaded", "features")), [("wells", 3, 3), ("cut", 0, 0)])
+
+
+def test_a_replay_picks_up_the_rows_that_its_table_has_gained(spark, tmp_path):
+    def copy(batch, label):
+        append_batch(batch, f"{tmp_path}/copy", label)
+
+    for size in (4, 9, 9):
+        table = spark.range(size).selectExpr("id % 6 AS id", "timestamp_seconds(id % 6) AS at")
+        feed = feeds.replay(table, "at", f"{tmp_path}/feed", deliveries=2)
+        feeds.start(feed, f"{tmp_path}/checkpoint", copy, every=None).awaitTermination()
+        assert_same_rows(rows_of(read_table(spark, f"{tmp_path}/copy")), rows_of(table))

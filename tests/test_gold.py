@@ -1,6 +1,9 @@
 """What the gold jobs write, and how a stopped run resumes."""
 
 import json
+from functools import partial
+from itertools import batched, product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +12,14 @@ from barriometer import cli
 from barriometer.functions.crs import crs_of
 from barriometer.operators import breakdown
 from barriometer.plans import gold, reports, towns
-from barriometer.plans.silver import USE
+from barriometer.plans.access import bed_catchment_access, nearest_health_centre
+from barriometer.plans.assignment import unassigned_facilities
+from barriometer.plans.districts import population_grid, reproject_districts
+from barriometer.plans.ingest import mistyped_properties
+from barriometer.plans.loading import load_towns
+from barriometer.plans.regions import balanced_service_regions
+from barriometer.plans.silver import LAYERS, USE, Silver
+from barriometer.runtime import concurrently
 from barriometer.sources.geo_metadata import footer
 from barriometer.sources.parquet import read_table
 from barriometer.sources.versions import current_version
@@ -73,19 +83,77 @@ def test_a_missing_column_stops_the_job(spark, tmp_path):
         gold.gold_schools(spark, silver)
 
 
-def test_categories_beyond_the_column_limit_are_kept_in_a_map(spark, monkeypatch):
-    monkeypatch.setattr(breakdown, "MAX_EXTRA_COLUMNS", 1)
-    rows = [
-        ("1", None, None, 9),
-        ("1", "uso", "VENTA", 1),
-        ("1", "uso", "", 5),
-        ("1", "uso", "RARE", 2),
-        ("2", None, None, 4),
-    ]
+def test_every_unexpected_category_gets_a_column(spark):
+    uses = ["".join(letters) for letters in product("ABCDEFGHIJKL", "MNOPQRSTUV")]
+    rows = [("1", None, None, 9), ("1", "uso", "VENTA", 1), ("2", None, None, 4)]
+    rows += [("1", "uso", use, count) for count, use in enumerate(uses)]
     counts = spark.createDataFrame(rows, "zone string, attribute string, category string, facilities bigint")
     wide = breakdown.pivot_counts(counts, ["zone"], [USE]).orderBy("zone")
-    assert wide.columns == ["zone", "facilities", "num_alquiler", "num_venta", "num_uso_", "other_counts"]
-    assert list(map(tuple, wide.collect())) == [("1", 9, 0, 1, 5, {"uso=RARE": 2}), ("2", 4, None, None, None, {})]
+    assert wide.columns[2:] == ["num_alquiler", "num_venta", *(f"num_uso_{use.lower()}" for use in uses)]
+    assert rows_of(wide) == [("1", 9, 0, 1, *range(120)), ("2", 4, *[None] * 122)]
+
+
+def test_a_stopped_chain_resumes_by_itself_and_a_finished_one_starts_afresh(spark, awkward, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def ingest_and_stop():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(towns, "publish_gold", stop)
+            towns.bronze_to_gold(spark, awkward.folder, str(tmp_path))
+        return current_version(spark, f"{tmp_path}/silver/layers")
+
+    ingested = ingest_and_stop()
+    resumed = towns.bronze_to_gold(spark, awkward.folder, str(tmp_path))
+    assert_as_brute_force("bronze_to_gold", awkward, rows_of(resumed))
+    assert current_version(spark, f"{tmp_path}/silver/layers") == ingested != ingest_and_stop()
+
+
+def test_own_downloads_lead_to_rankings_and_distances(spark, tmp_path):
+    bronze, silver, stored = (f"{tmp_path}/{name}" for name in ("bronze", "silver", "gold"))
+    for east, town in enumerate((tmp_path / "bronze" / "a", tmp_path / "bronze" / "b")):
+        town.mkdir(parents=True)
+        ring, name = [*box(east, 0, east + 1, 1), (east, 0)], ("Algiros", "Port")[east]
+        centre = feature("Point", [east + 0.5, 0.5], camas="n/d", geo_point_2d={"lon": 1, "lat": 2}, Ward="w")
+        district = feature("Polygon", [ring], coddistrit=1, nombre=name, zone=9)
+        (town / "distritos.geojson").write_text(collection(district))
+        (town / "hospitales.geojson").write_text(collection(*[centre] * (1 + east)))
+        (town / "viviendas.geojson").write_text(collection(feature("Point", [east + 0.5, 0.6])))
+        (town / "padron.xlsx").write_bytes(workbook({"6": {5: [("Algirós", "Port")[east], 1, 5000, 1, 1, 1]}}))
+    load_towns(spark, bronze, silver)
+    centres = Silver(spark, silver).table("health_centres").select("camas", "geo_point_2d.lat", "ward")
+    assert rows_of(centres.distinct()) == [(None, 2.0, "w")]
+    mistyped = [(f"{town}/hospitales.geojson", "camas", count, "n/d") for town, count in (("a", 1), ("b", 2))]
+    assert_same_rows(rows_of(mistyped_properties(spark, silver)), mistyped)
+    assert [round(row.distance_m) for row in nearest_health_centre(spark, silver).collect()] == [11120] * 2
+
+    gold.refresh_gold(spark, silver, stored)
+    assert rows_of(read_table(spark, f"{stored}/schools", ["zone"])) == [(9,), (9,)]
+    # With these empty tables in the way, a report can only be right if it takes its counts from gold.
+    for layer in LAYERS:
+        (tmp_path / "silver" / f"{layer}.parquet").mkdir()
+    ranked = reports.rank_districts(spark, silver, stored).where("layer = 'health_centres'").drop("layer")
+    assert_same_rows(rows_of(ranked), [("Port", 4.0, 1), ("Algiros", 2.0, 2)])
+    report = reports.report_from_gold(spark, None, stored, map_metrics={"health_centres": "num_hospitales"})
+    shown = report.where("figure = 'map' AND layer = 'health_centres'").select("label", "value", "scaled")
+    assert_same_rows(rows_of(shown), [("a/1", 1.0, 0.0), ("b/1", 2.0, 1.0)])
+
+
+def test_jobs_that_measure_in_degrees_accept_projected_districts(spark, smallest, tmp_path):
+    for table in Path(smallest.folder).glob("*.parquet"):
+        if table.stem != "districts":
+            (tmp_path / table.name).symlink_to(table)
+    reproject_districts(spark, smallest.folder, f"{tmp_path}/districts")
+    # Points on a border fall on either side of it once its coordinates have been rounded.
+    jobs = [
+        bed_catchment_access,
+        balanced_service_regions,
+        lambda *args: population_grid(*args).selectExpr("cell_x", "cell_y", "round(population, 1)"),
+        lambda *args: unassigned_facilities(*args).where("gap > 1e-6").selectExpr("objectid", "float(gap)"),
+    ]
+    runs = [partial(job, spark, folder) for job in jobs for folder in (str(tmp_path), smallest.folder)]
+    for projected, in_degrees in batched(concurrently(spark, *runs), 2):
+        assert sorted(rows_of(projected)) == [pytest.approx(row) for row in sorted(rows_of(in_degrees))]
 
 
 def test_the_command_line_takes_one_town_from_files_to_gold(spark, tmp_path):

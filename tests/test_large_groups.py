@@ -1,6 +1,7 @@
 """The routes that joins, rankings and graphs take when a table or one of its groups is large."""
 
 import random
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -11,6 +12,10 @@ from barriometer.operators.joins import Lookup, lookup_join, outer_join_all
 from barriometer.operators.ranking import top_per_group, with_running_totals
 from barriometer.plans.access import nearest_health_centre
 from barriometer.plans.assignment import assign_facilities
+from barriometer.plans.clusters import housing_clusters
+from barriometer.plans.districts import district_overlaps
+from barriometer.plans.gold import gold_housing
+from barriometer.runtime import concurrently
 from tests.brute_force.base import grouped
 from tests.brute_force.indicators import components
 from tests.compare import assert_as_brute_force, assert_same_rows, plan_of, rows_of
@@ -92,7 +97,8 @@ def test_search_reaches_the_end_of_a_long_chain(spark):
     assert_same_rows(rows_of(found), [(n, *min((n, 0), (abs(n - 4), 4))) for n in range(22)] + [(99, 0, 99)])
 
 
-@pytest.mark.parametrize("job", [assign_facilities, nearest_health_centre])
-def test_jobs_give_the_same_rows_when_nothing_can_be_broadcast(spark, set_limits, smallest, job):
+def test_jobs_give_the_same_rows_when_nothing_can_be_broadcast(spark, set_limits, smallest):
+    jobs = [assign_facilities, nearest_health_centre, gold_housing, district_overlaps, housing_clusters]
     set_limits(broadcast_bytes=0, rows_per_task=20)
-    assert_as_brute_force(job.__name__, smallest, rows_of(job(spark, smallest.folder)))
+    for job, result in zip(jobs, concurrently(spark, *(partial(job, spark, smallest.folder) for job in jobs))):
+        assert_as_brute_force(job.__name__, smallest, rows_of(result))

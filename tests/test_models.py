@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from barriometer.operators.fitting import fit_poisson, k_means
+from barriometer.plans.forecast import forecast_facility_needs
 from barriometer.plans.school_regime import impute_school_regime, predict_regime
 from tests.awkward_tables import write_tables
 from tests.compare import rows_of
@@ -19,6 +20,27 @@ def test_poisson_fit_is_absent_where_no_finite_one_exists(spark):
     assert fits["never"] is None and fits["at_edge"] is None and fits["inside"] is not None
     intercept, slope, slope_of_twice = fits["doubling"]
     assert (intercept, slope + 2 * slope_of_twice) == pytest.approx((0, math.log(2)), abs=1e-9)
+    with pytest.raises(ArithmeticError, match="doubling"):
+        fit_poisson(table, ["doubling"], ["x"], max_passes=2)
+
+
+def test_a_forecast_follows_known_growth_and_ignores_a_slip(spark, tmp_path):
+    def people(name, year):
+        slip = 10 if (name, year) == ("Slip", 2021) else 1
+        return 1e7 * {"Boom": 1.25, "Slip": 0.98}[name] ** (year - 2024) * slip
+
+    names = list(enumerate(("Boom", "Slip")))
+    tables = {
+        "districts": [(n, name, name, name, None) for n, name in names],
+        "census_rows": [(n, name, name, 1, people(name, 2024), 1, people(name, 2023), 1) for n, name in names],
+    }
+    history = [(n + 9 * year, year, name, people(name, year)) for n, name in names for year in range(2015, 2023)]
+    schema = "row_id bigint, census_year bigint, distrito string, poblacion double"
+    spark.createDataFrame(history, schema).write.parquet(f"{tmp_path}/census_history")
+    forecast = forecast_facility_needs(spark, write_tables(tmp_path, tables), years=2, damping=1)
+    boom, slip = forecast.where("layer = 'schools' AND year = 2026").orderBy("coddistrit").collect()
+    assert (boom.projected_population, boom.is_unusual) == (pytest.approx(people("Boom", 2026), rel=0.02), True)
+    assert (slip.projected_population, slip.is_unusual) == (pytest.approx(people("Slip", 2026), rel=1e-4), False)
 
 
 @pytest.mark.parametrize("values", [[0.0], [0.0, 0.001, 0.002], [0.0, 0.001, 0.002, 0.004, 0.008, 9.0]])

@@ -1,7 +1,7 @@
 """File formats, and how tables are replaced."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -85,6 +85,7 @@ def test_a_rerun_replaces_a_table_and_a_stopped_one_does_not(spark, tmp_path):
 
 def test_any_path_lands_inside_the_bronze_folder_and_is_found_again(spark):
     paths = ["a/b c.txt", "../up", "/root", "_hidden/.dot", "a//b", "x:y/[z]*%41+é", "k=v/w"]
+    paths.append(f"{'ж' * 120}/{'_.я' * 60}.geojson")
     bronze = land(spark.createDataFrame([(path, path) for path in paths]))
     assert_same_rows(rows_of(read_files(spark, bronze).drop("fetched_at")), [(path, path.encode()) for path in paths])
 
@@ -142,15 +143,38 @@ def test_ingest_types_properties_per_layer_and_lists_rejected_files(spark, tmp_p
     assert_same_rows(rows_of(statuses), [("a", "ok", 2), ("b", "ok", 1), ("c", "unreadable", 0)])
 
 
-def test_properties_without_a_column_are_kept_as_spelled(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(geojson, "MAX_INFERRED_COLUMNS", 2)
+def test_properties_without_a_column_are_kept_as_spelled(spark, tmp_path):
     text = collection(feature(Name="a", NAME="b", rare=1), feature(Name="c", NAME=None), feature(Name="d"))
     ingest.flatten_bronze(spark, land(files(spark, a=text).drop("fetched_at")), str(tmp_path))
-    first = read_table(spark, resolve(spark, f"{tmp_path}/points") + "/a").where("_feature_no = 0").first()
-    assert (first["Name"], first["_other_properties"]) == ("a", {"NAME": "b", "rare": "1"})
+    first = read_table(spark, f"{tmp_path}/points", dataset="a").where("_feature_no = 0").first()
+    assert (first["Name"], first["rare"], first["_other_properties"]) == ("a", 1, {"NAME": "b"})
     assert "geometry" not in first.asDict()
 
 
+def test_a_very_wide_layer_keeps_its_columns_and_leaves_others_alone(spark, tmp_path):
+    wide = collection(*(feature(**{f"p{row}_{n}": n for n in range(100)}) for row in range(101) for _ in range(2)))
+    ingest.ingest_layers(files(spark, wide=wide, narrow=collection(feature(nombre="x"))), str(tmp_path))
+    names = {name: pq.read_schema(next(tmp_path.glob(f"*/{name}/*.parquet"))).names for name in ("wide", "narrow")}
+    assert "nombre" in names["narrow"] and len(set(names["wide"]) - set(names["narrow"])) == 10_100
+
+
+def test_given_schemas_apply_per_layer_and_misfits_are_reported(spark, tmp_path):
+    centres = collection(
+        feature(camas=3, fecha="2024-05-01", site={"x": 1}, geo_point_2d={"lon": 1, "lat": None}, tags=["a"]),
+        feature(camas="n/a", fecha="soon", site=7, geo_point_2d={"lat": 2.5, "lon": 0.5}, tags=[]),
+    )
+    schemas = {"a": "camas int, fecha date, site struct<x: int>"}
+    ingest.ingest_layers(files(spark, a=centres, b=collection(feature(camas="n/a"))), str(tmp_path), schemas=schemas)
+    stored = ingest.stored_layer(spark, str(tmp_path), "a").orderBy("_feature_no")
+    assert rows_of(stored.select("camas", "fecha", "site.x", "geo_point_2d.lon", "tags", "_other_properties")) == [
+        (3, date(2024, 5, 1), 1, 1.0, ["a"], []),
+        (None, None, None, 0.5, [], [("camas", "n/a"), ("fecha", "soon"), ("site", "7")]),
+    ]
+    assert ("camas", "int") in stored.dtypes and ingest.stored_layer(spark, str(tmp_path), "b").first().camas == "n/a"
+    misfits = ingest.mistyped_properties(spark, str(tmp_path)).select("file_path", "property")
+    assert_same_rows(rows_of(misfits), [("town/a.geojson", name) for name in ("camas", "fecha", "site")])
+
+
 def test_badly_drawn_features_are_quarantined_as_written(spark, tmp_path):
     bad = feature("LineString", [[1, 2]], name="stub")
     downloads = write_tables(
@@ -180,7 +204,15 @@ def test_a_crowded_tile_is_built_in_parts_that_concatenate(spark):
     squares = spark.createDataFrame(
         [(n, polygon(box(n, 0, n + 1, 1))) for n in range(-20, 20)], "n bigint, geometry binary"
     )
-    parts = vector_tiles(squares, "zones", range(1), features_per_part=10).collect()
-    features = list(read_tile(b"".join(part.tile for part in parts)))
-    assert sorted(properties["n"] for _, properties, _ in features) == list(range(-20, 20))
-    assert {name for name, *_ in features} == {"zones", "zones_1", "zones_2", "zones_3"}
+    parts = vector_tiles(squares, "zones", range(1), features_per_part=10).orderBy("part").collect()
+    tile = b"".join(part.tile for part in parts)
+    assert len(parts) == 4 and tile.count(b"zones") == 1
+    drawn = sorted((min(rings[0]), name, properties["n"]) for name, properties, rings in read_tile(tile))
+    assert [feature[1:] for feature in drawn] == [("zones", n) for n in range(-20, 20)]
+
+
+def test_polygons_at_the_edge_of_the_world_are_clipped_and_drawn(spark):
+    boxes = [box(170, 0, 180, 10), box(0, 80, 10, 90), box(0, -90, 10, -86), box(190, 0, 200, 10)]
+    shapes = spark.createDataFrame(list(enumerate(map(polygon, boxes))), "n bigint, geometry binary")
+    (world,) = vector_tiles(shapes, "zones", range(1)).collect()
+    assert {0, 1} <= {properties["n"] for _, properties, _ in read_tile(world.tile)} <= {0, 1, 2}
