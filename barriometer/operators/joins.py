@@ -66,16 +66,22 @@ def lookup_join(
     """
     if isinstance(lookup, DataFrame):
         lookup = Lookup.of(lookup)
-    keys = list(on)
     if lookup.fits_broadcast:
-        facts, table, strategy = add_keys(facts), lookup.table, "broadcast"
-    else:
-        facts, table = _salted(add_keys(facts), lookup.table, keys, _hot_keys(facts, keys, add_keys))
-        keys, strategy = [*keys, "_salt"], "merge"
-    renamed = {key: f"_lookup_{number}" for number, key in enumerate(keys)}
-    condition = " AND ".join([*(f"{quoted(key)} = {name}" for key, name in renamed.items()), f"({where})"])
-    joined = facts.join(table.withColumnsRenamed(renamed).hint(strategy), F.expr(condition), how)
-    return joined.drop("_salt", *renamed.values())
+        return _join(add_keys(facts), lookup.table.hint("broadcast"), on, how, where)
+    return salted_join(facts, lookup.table, on, how, where, add_keys)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    where: str = "true",
+    add_keys: Callable[[DataFrame], DataFrame] = lambda facts: facts,
+) -> DataFrame:
+    """The shuffled form of :func:`lookup_join`, for a table that is not worth measuring as it grows with the facts."""
+    facts, table = _salted(add_keys(facts), table, list(on), _hot_keys(facts, list(on), add_keys))
+    return _join(facts, table.hint("merge"), [*on, "_salt"], how, where).drop("_salt")
 
 
 def attach_measures(zones: DataFrame, tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
@@ -94,6 +100,12 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def _join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: str) -> DataFrame:
+    renamed = {key: f"_lookup_{number}" for number, key in enumerate(keys)}
+    condition = " AND ".join([*(f"{quoted(key)} = {name}" for key, name in renamed.items()), f"({where})"])
+    return facts.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
 def _hot_keys(facts: DataFrame, keys: list[str], add_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each ``_hot_key`` and how many ``_ways`` to split it. The sample only sizes the split; every row is joined."""
     rows_per_task = ROWS_PER_TASK.of(facts.sparkSession)
