@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barriometer.llm.tables import ROW_KEY, TEXT, attach, columns, drop_rows, store
-from barriometer.runtime import spread
 
 _WORDS = rf"array_remove(split(lower({TEXT}), r'[^\p{{L}}\p{{N}}\p{{M}}]+'), '')"
 _SHINGLES = "transform(sequence(1, size(words) - width + 1), start -> array_join(slice(words, start, width), ' '))"
@@ -51,7 +50,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float
     sketches = store(_item_sketches(items, width))
     # There are a few partitions for each doubling of the size, so some hundred at the very most.
     partitions = sketches.groupBy("width", "partition").agg(*columns("max(hash) AS ceiling", "min(needed) AS shortest"))
-    rows = spread(docs.selectExpr(f"{ROW_KEY} AS row_key", "text"))
+    rows = docs.selectExpr(f"{ROW_KEY} AS row_key", "text")
     minima = _document_sketches(rows, partitions.collect(), width)
     hits = attach(minima, sketches.select("hash", "item", "needed_minima"), ["hash"])
     agreements = hits.groupBy("row_key", "item", "needed_minima").agg(F.count_distinct("hash").alias("minima"))

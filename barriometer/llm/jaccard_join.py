@@ -24,6 +24,7 @@ from barriometer.llm.kernels.shingles import Similarity
 from barriometer.llm.recurrence import recurring
 from barriometer.llm.tables import ROW_KEY, TextLookup, attach, columns, drop_rows, shares, store, texts
 from barriometer.operators.graph import connected_components
+from barriometer.operators.joins import salted_join
 from barriometer.runtime import Limit, parallelism, spread
 
 # The longest inverted list that is probed without looking for a cheaper way through deletions.
@@ -39,7 +40,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float
     """Per row: ``doc_id``, ``n_shingles`` and as ``component_id`` the least id that it reaches by links.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text's set has its distinct runs of ``width``
-    words, or all its words as one if it has fewer. Two texts link if their Jaccard similarity is at least ``threshold``.
+    words, or all its words as one if it has fewer. Two texts link at a Jaccard similarity of ``threshold`` or more.
 
     A null or wordless text has the empty set and links with nothing. Nor does a row without an id, whose component is
     null. Rows that repeat an id are one document with the links of all its texts. Other columns are ignored.
@@ -78,7 +79,7 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     originals, copies = _collapse_copies(texts(docs).where("doc_id IS NOT NULL").where(F.col("text").rlike(r"\S")))
-    members = attach(originals, _meetings(originals, similarity), ["doc_id"])
+    members = salted_join(originals, _meetings(originals, similarity), ["doc_id"])
     members = store(members.selectExpr("*", "octet_length(text) + 256L AS bytes"))
     block_bytes = BLOCK_BYTES.of(docs.sparkSession)
     groups = members.groupBy("pivot").agg(F.expr(f"ceil(sum(bytes) / {block_bytes}) AS blocks"))
@@ -105,7 +106,7 @@ def _collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _meetings(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """The lists that each document ``probes`` and ``posts`` to, grouped by the least id that probes them, the ``pivot``.
+    """The lists that each document ``probes`` and ``posts`` to, grouped by their least prober, the ``pivot``.
 
     Similar texts share many lists. Grouping these lets a text travel once per pivot instead of once per list.
     """
@@ -137,7 +138,7 @@ def _shared_signatures(originals: DataFrame, similarity: Similarity, with_deleti
 def _single_steps(subsets: DataFrame) -> DataFrame:
     """The lists that each set probes once it has skipped its ``spare`` costliest ones."""
     lists = subsets.groupBy("key").agg(F.sum("home").alias("length"))
-    costed = attach(subsets, lists, ["key"]).selectExpr("*", "length - home AS cost").where("cost > 0")
+    costed = salted_join(subsets, lists, ["key"]).selectExpr("*", "length - home AS cost").where("cost > 0")
     place = "row_number() OVER (PARTITION BY doc_id, home, spare ORDER BY cost DESC, key) AS place"
     return costed.selectExpr("*", place).where("place > spare").select("key", "doc_id", "cost")
 
@@ -148,8 +149,8 @@ def _single_and_double_steps(entries: DataFrame) -> DataFrame:
     A second step looks for the subset among deletions, and for its deletions among subsets. It is priced at no less
     than the first, so it is never taken without it.
     """
-    lengths = columns("sum(home * (1 - deleted)) AS subsets", "sum(home * deleted) AS deletions", "min(deleted) AS idle")
-    lists = entries.groupBy("key").agg(*lengths).where("idle = 0").drop("idle")
+    lengths = columns("sum(home * (1 - deleted)) AS subsets", "sum(home * deleted) AS deletions")
+    lists = entries.groupBy("key").agg(*lengths, F.expr("any(deleted = 0) AS is_subset")).where("is_subset")
     options = """inline(if(
         deleted = 1,
         array(struct(2 AS step, key AS list, subsets AS length)),
@@ -161,7 +162,7 @@ def _single_and_double_steps(entries: DataFrame) -> DataFrame:
     visit = "PARTITION BY doc_id, home, spare"
     first, second = (f"sum(if(step = {step}, length, 0)) OVER ({visit}, segment)" for step in (1, 2))
     return (
-        attach(entries, lists, ["key"])
+        salted_join(entries, lists, ["key"])
         .where("deleted = 0 OR subsets > 0")
         .selectExpr("doc_id", "home", "spare", "segment", options)
         .repartition("doc_id")
@@ -176,7 +177,7 @@ def _roles(probes: DataFrame, posts: DataFrame) -> DataFrame:
     """The probers and members of the lists that are probed at all."""
     pivots = probes.groupBy("key").agg(F.min("doc_id").alias("pivot"))
     both = probes.withColumn("probing", F.lit(True)).unionByName(posts.withColumn("probing", F.lit(False)))
-    return attach(both, pivots, ["key"])
+    return salted_join(both, pivots, ["key"])
 
 
 def _links_across_blocks(members: DataFrame, block_bytes: int, similarity: Similarity) -> DataFrame:

@@ -19,4 +19,5 @@ def settings(spark):
 @pytest.fixture
 def many_pieces(settings):
     """Make small inputs cross the borders of partitions and of Arrow batches."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 97})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 97})

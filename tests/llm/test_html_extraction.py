@@ -11,6 +11,7 @@ ONE = "The first paragraph is long enough to count, and has a comma or two, as p
 TWO = "A second paragraph goes on, at some length, about the same matter as the first one did before it."
 CHATTER = "<p>Great post, thanks, really, truly, though I must say, at length, that I disagree, in part.</p>" * 9
 MENU = "<ul>" + "<li><a href='/x'>A rather long, wordy, link to somewhere else entirely</a></li>" * 12 + "</ul>"
+SOUP = "<p>|</p>|<a href=x>|</a>|<li>|<article>|</div>|<div>|<h1>|<header>|x|&|<|<br>| ".split("|")
 
 PAGES = {
     "semantic tags": (
@@ -36,7 +37,7 @@ PAGES = {
     "a page inside a form": (f"<form><div class='left-sidebar'><h1>Title</h1><p>{ONE}</div></form>", ["Title", ONE]),
     "a tiny article": (f"<div class='ad'>{ONE}</div><article><h1>A.</h1><p><b>A.<br></article>", ["A.", "A."]),
     "inline markup and references": (
-        "<article><p title='a>b'> x<b>y</b>\n &amp;lt;<br>&#233;&#x20AC; <!-- <p>no --> 1 < 2 <i hidden>no</i></article>",
+        "<article><p title='a>b'> x<b>y</b>\n &amp;lt;<br>&#233;&#x20AC; <!-- <p>no --> 1 < 2 <i hidden>no</i>",
         ["xy &lt; é€ 1 < 2"],
     ),
     "a cut-off page": (f"<article><b><p>{ONE[:9]}</b>{ONE[9:]}</span><p>{TWO}<a href='", [ONE, TWO]),
@@ -55,7 +56,7 @@ def test_endless_repetition_is_read_in_linear_time(piece):
     assert ONE in main_text(f"<article><p>{ONE}</p>&#{piece * 40_000}")
 
 
-@given(st.lists(st.sampled_from("<p> </p> <a href=x> </a> <li> <article> </div> <div> <h1> <header> x & < <br>".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert text == "\n\n".join(" ".join(block.split()) for block in text.split("\n\n") if block)
