@@ -62,8 +62,9 @@ def encode_geometry(df: DataFrame) -> DataFrame:
     """Encode decoded geometry as WKB. WKB passes through byte for byte."""
     if is_encoded(df):
         return df
-    encoded = arrow_function(wkb.encode, "binary")("geometry")
-    return df.withColumn("geometry", crs.in_crs(encoded, crs.crs_of(df)))
+    # Spark cannot plan every Python function whose argument is a formula with lambdas, so it is given a column.
+    encoded = crs.in_crs(arrow_function(wkb.encode, "binary")("_decoded"), crs.crs_of(df))
+    return pinned(df, _decoded="geometry").withColumn("geometry", encoded).drop("_decoded")
 
 
 def reproject(df: DataFrame, epsg: int = crs.WGS84) -> DataFrame:
@@ -143,9 +144,9 @@ def _decode_points(df: DataFrame) -> DataFrame:
     first = [{"_records": point_wkb.records("geometry")}, {"_record": f"substring(nullif(_records, X''), 1, {size})"}]
     located = pinned(_project(df, [*first, *steps]), _first="struct(_x AS x, _y AS y)")
     kind = f"if(length(geometry) = {size}, 'Point', 'MultiPoint')"
-    decoded = crs.in_crs(f"if(_records IS NULL, NULL, struct({kind} AS kind, {parts} AS parts))", crs.crs_of(df))
+    decoded = f"CAST(if(_records IS NULL, NULL, struct({kind}, {parts})) AS {geo.GEOMETRY_TYPE})"
     trimmed = located.selectExpr(*map(quoted, df.columns), "_records", "_first")
-    return trimmed.withColumn("geometry", decoded).drop("_records", "_first")
+    return trimmed.withColumn("geometry", crs.in_crs(decoded, crs.crs_of(df))).drop("_records", "_first")
 
 
 def _project(df: DataFrame, steps: list[dict[str, str]]) -> DataFrame:

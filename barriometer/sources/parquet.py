@@ -44,6 +44,8 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] = (), data
         reader = reader.schema(StructType.fromJson(json.loads(footer[_SPARK_SCHEMA])))
     elif all(map(_is_plain, stored.types)):
         reader = reader.schema(from_arrow_schema(stored))
+    elif len(folders) > 1:
+        reader = reader.schema(spark.read.parquet(folders[0]).schema)
     df = reader.parquet(*folders)
     if b"geo" in footer:
         name, epsg = geo_metadata.parse_footer(footer[b"geo"])
