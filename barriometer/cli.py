@@ -8,7 +8,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from barriometer import plans, streaming
 from barriometer.session import build_session
@@ -16,19 +17,26 @@ from barriometer.sources.parquet import write_table
 
 
 def jobs() -> dict[str, Callable]:
-    """Every public function of the job modules that takes the session and returns a table or nothing."""
+    """The jobs of all batch and streaming modules, by name."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                if function.__module__ == entry.name and not name.startswith("_") and _is_job(function):
-                    found[name] = function
+            found |= jobs_of(importlib.import_module(entry.name))
     return dict(sorted(found.items()))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def jobs_of(module: ModuleType) -> dict[str, Callable]:
+    """Every public function of a module that takes the session and returns a table or nothing."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
+
+
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(_parser(available or jobs()).parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("barriometer").setLevel(logging.INFO)
@@ -46,10 +54,10 @@ def _is_job(function: Callable) -> bool:
     return list(signature.parameters)[:1] == ["spark"] and signature.return_annotation in ("DataFrame", "None")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barriometer", description="Run one job and show or save its result.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in available.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
