@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barriometer.llm.tables import ROW_KEY, TEXT, attach, columns, drop_rows, store
+from barriometer.operators.joins import Lookup
 
 _WORDS = rf"array_remove(split(lower({TEXT}), r'[^\p{{L}}\p{{N}}\p{{M}}]+'), '')"
 _SHINGLES = "transform(sequence(1, size(words) - width + 1), start -> array_join(slice(words, start, width), ' '))"
@@ -52,7 +53,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float
     partitions = sketches.groupBy("width", "partition").agg(*columns("max(hash) AS ceiling", "min(needed) AS shortest"))
     rows = docs.selectExpr(f"{ROW_KEY} AS row_key", "text")
     minima = _document_sketches(rows, partitions.collect(), width)
-    hits = attach(minima, sketches.select("hash", "item", "needed_minima"), ["hash"])
+    # The index does not grow with the corpus, and spares it a shuffle of all hashes, so the higher limit applies.
+    hits = attach(minima, Lookup.of(sketches.select("hash", "item", "needed_minima")), ["hash"])
     agreements = hits.groupBy("row_key", "item", "needed_minima").agg(F.count_distinct("hash").alias("minima"))
     candidates = agreements.where("minima >= needed_minima").select("row_key", "item")
     return _verified(rows, attach(candidates, items.drop("words", "partition"), ["item"]))

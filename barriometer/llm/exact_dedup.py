@@ -73,7 +73,8 @@ class HashIndex:
         if version := current_version(self.spark, self.folder):
             reader = self.spark.read.schema("slot bigint, bucket bigint, version string")
             return _measured(reader.parquet(f"{version.folder}/directory"))
-        return TextLookup(self.spark.sql("SELECT 1L AS slot, 1L AS bucket, '' AS version"), 1, 64, {"last": 1})
+        root = self.spark.range(1, 2, 1, 1).selectExpr("id AS slot", "id AS bucket", "'' AS version")
+        return TextLookup(root, rows=1, bytes=64, summary={"last": 1})
 
     def entries(self) -> DataFrame:
         """The pages of the index: some ``members`` of the text that is link ``chain`` of its ``key``."""
