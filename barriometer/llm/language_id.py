@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barriometer.llm.kernels.arrays import as_binary, by_chunk, flat, offsets_of, owners, ranges, text_chunks
 from barriometer.llm.kernels.words import lower_words
-from barriometer.llm.tables import TEXT, TextLookup, attach
+from barriometer.llm.tables import TEXT, TextLookup, attach, columns
 from barriometer.llm.workers import PerWorker
 from barriometer.runtime import spread
 
@@ -127,11 +127,12 @@ def _with_verdict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(rows: DataFrame, sample_chars: int) -> DataFrame:
-    """Draw about twice each language's share of the texts, and trim those to the share in order of their hash."""
-    sizes = TextLookup.of(rows.groupBy("lang").agg(F.expr("sum(length(text)) AS chars")))
+    """Draw about twice each language's share of the texts, but one at least, and trim those to the share."""
+    rows = rows.selectExpr("*", f"pmod(xxhash64(text), {1 << 52}) / {1 << 52} AS draw")
+    sizes = TextLookup.of(rows.groupBy("lang").agg(*columns("sum(length(text)) AS chars", "min(draw) AS first_draw")))
     share = sample_chars // max(1, sizes.rows)
-    drawn = attach(rows, sizes, ["lang"]).where(f"pmod(xxhash64(text), {1 << 52}) / {1 << 52} * chars < {2 * share}")
-    earlier = "PARTITION BY lang ORDER BY xxhash64(text) ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    drawn = attach(rows, sizes, ["lang"]).where(f"draw * chars < {2 * share} OR draw = first_draw")
+    earlier = "PARTITION BY lang ORDER BY draw ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     room = f"{share} - coalesce(sum(length(text)) OVER ({earlier}), 0) AS room"
     ranked = drawn.select("lang", "text").distinct().selectExpr("*", room)
     return ranked.where("room > 0").selectExpr("lang", "left(text, int(least(room, length(text)))) AS text")

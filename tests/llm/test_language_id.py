@@ -59,8 +59,9 @@ def test_rejected_rows_go_and_the_others_keep_their_columns(spark, model):
 
 def test_the_sample_bounds_the_model(spark):
     rows = [(n, f"{'abcdefgh'[n % 8] * (1 + n % 50)} " * 99, "xy"[n % 2]) for n in range(400)]
+    rows.append((400, "lone " * 400_000, "z"))
     model = train_language_model(table(spark, rows, ("doc_id", "text", "lang")), sample_chars=20_000)
-    assert model.languages == ["x", "y"]
+    assert model.languages == ["x", "y", "z"]
     assert len(model.features[0].spellings) < 40
 
 
