@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -17,6 +18,8 @@ ROW_KEY = f"struct(bigint(doc_id) AS doc_id, xxhash64({TEXT}) AS digest)"
 
 _BROADCAST_BYTES = 16 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITES: dict[SparkSession, list[str]] = {}
+_WRITES_LOCK = threading.Lock()
 
 
 class TextLookup(Lookup):
@@ -75,13 +78,19 @@ def drop_rows(docs: DataFrame, verdicts: DataFrame, row_key: str = ROW_KEY) -> D
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES, None)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """Have Spark free a query's shuffle files when it ends, instead of at some later garbage collection.
+
+    The session gets its own setting back once the last of any concurrent writes is done.
+    """
+    with _WRITES_LOCK:
+        writes = _WRITES.setdefault(spark, [])
+        writes.append(writes[0] if writes else spark.conf.get(_RELEASE_SHUFFLES, "false"))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_RELEASE_SHUFFLES)
-        else:
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _WRITES_LOCK:
+            original = writes.pop()
+            if not writes:
+                spark.conf.set(_RELEASE_SHUFFLES, original)
+                del _WRITES[spark]

@@ -1,5 +1,6 @@
 import hashlib
 import zlib
+from functools import partial
 
 import duckdb
 import numpy as np
@@ -9,6 +10,7 @@ from tokenizers import Tokenizer
 
 from barriometer.llm import queries, reference_sql
 from barriometer.llm.bpe import read_tokenizer
+from barriometer.runtime import concurrently
 from tests.llm.corpus import ordered
 
 SCHEMAS = {
@@ -27,13 +29,16 @@ SCHEMAS = {
 }
 
 
-@pytest.mark.parametrize("name", SCHEMAS)
-def test_empty_tables_give_no_rows_and_the_usual_columns(spark, data_dir, tmp_path, name):
+def test_empty_tables_give_no_rows_and_the_usual_columns(spark, data_dir, tmp_path):
     for file in ("documents.parquet", "labels.parquet", "benchmark.parquet", "pages.parquet"):
         pq.write_table(pq.read_schema(data_dir / "sf0.001" / file).empty_table(), tmp_path / file)
-    result = getattr(queries, name)(spark, str(tmp_path))
-    assert ", ".join(map(" ".join, result.dtypes)) == SCHEMAS[name]
-    assert result.collect() == []
+
+    def run(name):
+        result = getattr(queries, name)(spark, str(tmp_path))
+        return name, ", ".join(map(" ".join, result.dtypes)), result.collect()
+
+    results = concurrently(spark, *(partial(run, name) for name in SCHEMAS))
+    assert results == [(name, schema, []) for name, schema in SCHEMAS.items()]
 
 
 @pytest.mark.parametrize("name", ["exact_copies", "benchmark_leaks"])
