@@ -134,7 +134,7 @@ def _sample(rows: DataFrame, sample_chars: int) -> DataFrame:
     drawn = attach(rows, sizes, ["lang"]).where(f"draw * chars < {2 * share} OR draw = first_draw")
     earlier = "PARTITION BY lang ORDER BY draw ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     room = f"{share} - coalesce(sum(length(text)) OVER ({earlier}), 0) AS room"
-    ranked = drawn.select("lang", "text").distinct().selectExpr("*", room)
+    ranked = drawn.select("lang", "draw", "text").distinct().selectExpr("*", room)
     return ranked.where("room > 0").selectExpr("lang", "left(text, int(least(room, length(text)))) AS text")
 
 
