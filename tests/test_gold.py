@@ -147,7 +147,7 @@ def test_jobs_that_measure_in_degrees_accept_projected_districts(spark, smallest
     # Points on a border fall on either side of it once its coordinates have been rounded.
     jobs = [
         bed_catchment_access,
-        balanced_service_regions,
+        lambda *args: balanced_service_regions(*args).drop("health_centres", "region_health_centres"),
         lambda *args: population_grid(*args).selectExpr("cell_x", "cell_y", "round(population, 1)"),
         lambda *args: unassigned_facilities(*args).where("gap > 1e-6").selectExpr("objectid", "float(gap)"),
     ]
