@@ -6,14 +6,13 @@ subset (one step), or also for subsets that differ by one shingle, which it find
 (two steps). By the pigeonhole principle any ``H + 1`` steps meet every partner, so each set takes the steps whose
 lists are shortest. The texts that meet are compared exactly.
 
-Neighbourhoods are as large as the corpus, so they are built only where they pay: for the sets that cannot avoid a
-crowded list by single steps, and for the members of such lists.
+Neighbourhoods are as large as the corpus, so they are built only where they pay: among the sets that cannot avoid a
+crowded list by single steps. Any other set meets all its partners, crowded or not, by its own cheap steps.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +23,7 @@ from barriometer.llm.kernels.shingles import Similarity
 from barriometer.llm.recurrence import recurring
 from barriometer.llm.tables import ROW_KEY, TextLookup, attach, columns, drop_rows, shares, store, texts
 from barriometer.operators.graph import connected_components
-from barriometer.operators.joins import salted_join
+from barriometer.operators.joins import salted_join, union_all
 from barriometer.runtime import Limit, parallelism, spread
 
 # The longest inverted list that is probed without looking for a cheaper way through deletions.
@@ -34,6 +33,9 @@ BLOCK_BYTES = Limit("spark.barriometer.candidateBlockBytes", 1 << 20)
 
 _SIGNATURES_PER_BUCKET = 1_000_000
 _BYTES_PER_WORD = 4
+# What tells one cut of a set from another. Where two share it, they only skip fewer steps than they might.
+_VISIT = ["doc_id", "spare"]
+_SUBSET = "key bigint, doc_id bigint, spare bigint, deletions array<bigint>"
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -106,78 +108,70 @@ def _collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _meetings(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """The lists that each document ``probes`` and ``posts`` to, grouped by their least prober, the ``pivot``.
+    """The lists that each document ``probes`` and ``posts`` to, grouped by their least member, the ``pivot``.
 
     Similar texts share many lists. Grouping these lets a text travel once per pivot instead of once per list.
     """
-    subsets = _shared_signatures(originals, similarity, with_deletions=False)
-    probes, posts = store(_single_steps(subsets)), subsets.where("home = 1").select("key", "doc_id")
+    text_bytes = _SIGNATURES_PER_BUCKET * _BYTES_PER_WORD / (1 / similarity.threshold - Fraction(49, 50))
+    signatures = recurring(spread(originals), similarity.signatures, _VISIT, shares(originals, int(text_bytes)))
+    # A step whose subset no other set has costs nothing and finds nothing, so only the shared ones are left.
+    subsets = store(signatures)
+    probes = store(_single_steps(subsets))
     is_crowded = F.col("cost") > CROWDED_LIST.of(originals.sparkSession)
-    crowded = probes.where(is_crowded).drop("cost")
-    roles = _roles(probes.where(~is_crowded).drop("cost"), posts)
-    if not crowded.isEmpty():
-        involved = attach(posts, crowded.select("key").distinct(), ["key"], "left_semi").unionByName(crowded)
-        chosen = store(attach(originals, involved.select("doc_id").distinct(), ["doc_id"], "left_semi"))
-        entries = _shared_signatures(chosen, similarity, with_deletions=True)
-        posts = entries.where("home = 1").selectExpr("if(deleted = 1, ~key, key) AS key", "doc_id")
-        roles = roles.union(_roles(store(_single_and_double_steps(entries)), posts))
+    roles = _roles(probes.where(~is_crowded), subsets)
+    crowded = TextLookup.of(probes.where(is_crowded).select("doc_id").distinct())
+    if crowded.rows:
+        chosen = attach(originals, crowded, ["doc_id"], "left_semi")
+        roles = roles.union(_roles(*_double_steps(store(chosen.mapInArrow(similarity.neighbourhoods, _SUBSET)))))
     return roles.groupBy("pivot", "doc_id").agg(
         *columns("collect_list(if(probing, key, NULL)) AS probes", "collect_list(if(probing, NULL, key)) AS posts")
     )
 
 
-def _shared_signatures(originals: DataFrame, similarity: Similarity, with_deletions: bool) -> DataFrame:
-    """The signatures that occur more than once. A step that involves no such signature costs and finds nothing."""
-    fields = ["doc_id", "home", "spare", *(["segment", "deleted"] if with_deletions else [])]
-    per_word = 1 / similarity.threshold - 1 + with_deletions + Fraction(1, 50)
-    buckets = shares(originals, int(_SIGNATURES_PER_BUCKET * _BYTES_PER_WORD / per_word))
-    signatures = partial(similarity.signatures, with_deletions=with_deletions)
-    return store(recurring(spread(originals), signatures, fields, buckets))
-
-
 def _single_steps(subsets: DataFrame) -> DataFrame:
     """The lists that each set probes once it has skipped its ``spare`` costliest ones."""
-    lists = subsets.groupBy("key").agg(F.sum("home").alias("length"))
-    costed = salted_join(subsets, lists, ["key"]).selectExpr("*", "length - home AS cost").where("cost > 0")
-    place = "row_number() OVER (PARTITION BY doc_id, home, spare ORDER BY cost DESC, key) AS place"
-    return costed.selectExpr("*", place).where("place > spare").select("key", "doc_id", "cost")
+    lists = subsets.groupBy("key").agg(F.expr("count(1) - 1 AS cost"))
+    place = f"row_number() OVER (PARTITION BY {', '.join(_VISIT)} ORDER BY cost DESC, key) AS place"
+    ranked = salted_join(subsets, lists, ["key"]).selectExpr("*", place)
+    return ranked.where("place > spare").select("key", "doc_id", "cost")
 
 
-def _single_and_double_steps(entries: DataFrame) -> DataFrame:
-    """As :func:`_single_steps`, with second steps to choose from. The list of a deletion has its key inverted.
+def _double_steps(subsets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The probes and the posts when there are second steps to choose from.
 
-    A second step looks for the subset among deletions, and for its deletions among subsets. It is priced at no less
-    than the first, so it is never taken without it.
+    A second step looks into the lists of a subset's deletions, and into the list, under the inverted key, of the sets
+    that have it as a deletion. It is priced at no less than the first, so it is never taken without it. Neighbours and
+    costs are worked out once per distinct subset, however many sets have it.
     """
-    lengths = columns("sum(home * (1 - deleted)) AS subsets", "sum(home * deleted) AS deletions")
-    lists = entries.groupBy("key").agg(*lengths, F.expr("any(deleted = 0) AS is_subset")).where("is_subset")
-    options = """inline(if(
-        deleted = 1,
-        array(struct(2 AS step, key AS list, subsets AS length)),
-        array(
-            struct(1 AS step, key AS list, subsets - home AS length),
-            struct(2 AS step, ~key AS list, deletions AS length)
-        )
-    ))"""
-    visit = "PARTITION BY doc_id, home, spare"
-    first, second = (f"sum(if(step = {step}, length, 0)) OVER ({visit}, segment)" for step in (1, 2))
-    return (
-        salted_join(entries, lists, ["key"])
-        .where("deleted = 0 OR subsets > 0")
-        .selectExpr("doc_id", "home", "spare", "segment", options)
-        .repartition("doc_id")
-        .selectExpr("*", f"if(step = 1, {first}, greatest({first}, {second})) AS cost")
-        .selectExpr("*", f"dense_rank() OVER ({visit} ORDER BY cost DESC, step DESC, segment) AS place")
-        .where("place > spare AND length > 0")
-        .selectExpr("list AS key", "doc_id")
+    lists = store(subsets.groupBy("key").agg(*columns("count(1) AS length", "first(deletions) AS deletions")))
+    deletions = lists.selectExpr("key AS larger", "length AS larger_length", "explode(deletions) AS key")
+    neighbours = store(salted_join(deletions, lists.select("key", "length"), ["key"]))
+    costs = union_all(
+        [
+            lists.selectExpr("key", "length - 1 AS equal", "0L AS near"),
+            neighbours.selectExpr("larger AS key", "length AS near", "key AS near_key"),
+            neighbours.selectExpr("key", "larger_length AS near", "~key AS near_key"),
+        ]
     )
+    both_steps = """array(
+        struct(sum(equal) AS cost, 1 AS step, if(sum(equal) > 0, array(key), array()) AS keys),
+        struct(greatest(sum(equal), sum(near)) AS cost, 2 AS step, sort_array(collect_set(near_key)) AS keys)
+    ) AS steps"""
+    priced = salted_join(subsets, costs.groupBy("key").agg(F.expr(both_steps)).where("steps[1].cost > 0"), ["key"])
+    visits = priced.groupBy(*_VISIT).agg(F.expr("sort_array(flatten(collect_list(steps)), false) AS steps"))
+    taken = "explode(flatten(slice(steps.keys, int(spare) + 1, size(steps)))) AS key"
+    probes = store(visits.selectExpr(taken, "doc_id"))
+    inverted = neighbours.selectExpr("larger AS key", "~key AS inverted")
+    probed = attach(inverted, probes.selectExpr("key AS inverted").distinct(), ["inverted"], "left_semi")
+    deleted = salted_join(subsets, probed, ["key"]).select("inverted", "doc_id")
+    return probes, subsets.select("key", "doc_id").union(deleted)
 
 
 def _roles(probes: DataFrame, posts: DataFrame) -> DataFrame:
     """The probers and members of the lists that are probed at all."""
-    pivots = probes.groupBy("key").agg(F.min("doc_id").alias("pivot"))
-    both = probes.withColumn("probing", F.lit(True)).unionByName(posts.withColumn("probing", F.lit(False)))
-    return salted_join(both, pivots, ["key"])
+    both = probes.selectExpr("key", "doc_id", "true AS probing").union(posts.selectExpr("key", "doc_id", "false"))
+    lists = both.groupBy("key").agg(*columns("min(if(probing, NULL, doc_id)) AS pivot", "any(probing) AS is_probed"))
+    return salted_join(both, lists.where("is_probed").drop("is_probed"), ["key"])
 
 
 def _links_across_blocks(members: DataFrame, block_bytes: int, similarity: Similarity) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barriometer.llm.kernels.arrays import is_first, mix, offsets_of, owners, ranges, row_sums
+from barriometer.llm.kernels.arrays import as_lists, is_first, mix, offsets_of, owners, ranges, row_sums, text_chunks
 from barriometer.llm.kernels.words import Words, hashes, spaced_words
 
 # A chunk has at most 2^16 rows, so a row number and a hash of this many bits share one sortable integer.
@@ -31,41 +31,16 @@ class Similarity:
         distinct = _distinct(_combined(shingles, rows, len(texts)))
         return pa.array(np.bincount(distinct % max(len(texts), 1), minlength=len(texts)))
 
-    def signatures(self, docs: pa.RecordBatch, with_deletions: bool) -> dict[str, np.ndarray]:
-        """The signature ``key`` of each segment of each set, and with deletions that of each segment less one shingle.
+    def signatures(self, docs: pa.RecordBatch) -> dict[str, np.ndarray]:
+        """The ``key`` of each segment's subset of each set, and how many single steps the set has to ``spare``."""
+        return self._subsets(docs, steps=1)[0]
 
-        A set is cut as its own, ``home``, size band prescribes, and again for the band below if a set there may be
-        similar. Of the one or two probing steps per segment it can skip ``spare`` and still find every smaller partner.
-        """
-        shingles, offsets = self._hashed_sets(docs["text"])
-        sizes, over, under = np.diff(offsets), self.threshold.numerator, self.threshold.denominator
-        tops = self._band_tops(int(sizes.max(initial=1)))
-        own, lowest = np.searchsorted(tops, sizes), np.searchsorted(tops, -(-sizes * over // under))
-        residents, visitors = np.flatnonzero(sizes), np.flatnonzero(lowest < own)
-        rows, top = np.append(residents, visitors), tops[np.append(own[residents], lowest[visitors])]
-        size = sizes[rows]
-        segments = top * (under - over) // over + 1
-        differences = (size + np.minimum(size, top)) * (under - over) // (under + over)
-
-        members = shingles[ranges(offsets[rows], size)]
-        # Scaling keeps the order of the hashes, so the members of a segment stay together.
-        scaled = (members >> (_HASH_BITS - 31)).astype(np.int64) * np.repeat(segments, size) >> 31
-        cells = np.repeat(offsets_of(segments)[:-1], size) + scaled
-        visits, segment, terms = owners(segments), ranges(0, segments), mix(members)
-        keys = row_sums(terms, offsets_of(np.bincount(cells, minlength=len(visits))))
-        keys += mix(~(top[visits] << 32 | segment))
-        entries = np.arange(len(keys))
-        if with_deletions:
-            keys, entries = np.append(keys, keys[cells] - terms), np.append(entries, cells)
-        visit = visits[entries]
-        return {
-            "key": keys,
-            "doc_id": docs["doc_id"].to_numpy()[rows][visit],
-            "home": visit < len(residents),
-            "spare": ((1 + with_deletions) * segments - differences - 1)[visit],
-            "segment": segment[entries],
-            "deleted": np.arange(len(keys)) >= len(visits),
-        }
+    def neighbourhoods(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """As :meth:`signatures` for two steps a segment, with the keys of each subset's one-shingle ``deletions``."""
+        for docs in text_chunks(batches):
+            subsets, terms, offsets = self._subsets(docs, steps=2)
+            deletions = np.repeat(subsets["key"], np.diff(offsets)) - terms
+            yield pa.record_batch({**subsets, "deletions": as_lists(deletions, offsets)})
 
     def spanning_links(self, members: pa.Table) -> pa.Table:
         """Enough links ``a``, ``b`` to connect the similar texts of each ``tile`` that meet in an inverted list.
@@ -85,8 +60,8 @@ class Similarity:
                 if (tile_labels == labels[row]).all():
                     break
                 others, size = lists.met_by(row, first, end), sizes[row]
-                is_smaller = (sizes[others] < size) | (sizes[others] == size) & (ids[others] < ids[row])
-                others = others[is_smaller & (labels[others] != labels[row]) & (sizes[others] * under >= size * over)]
+                is_near_in_size = np.minimum(sizes[others], size) * under >= np.maximum(sizes[others], size) * over
+                others = others[is_near_in_size & (labels[others] != labels[row])]
                 if not len(others):
                     continue
                 own = shingles[starts[row] : starts[row] + size]
@@ -99,6 +74,35 @@ class Similarity:
                 tile_labels[np.isin(tile_labels, joined)] = labels[row]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
+    def _subsets(self, docs: pa.RecordBatch, steps: int) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+        """The subsets, the terms whose sums are their keys, and each subset's offset among those.
+
+        A set is cut as its size band prescribes, and again for the band below if a set there may be similar. A band
+        has an eighth more segments than its largest sets need, so that even those can skip a few costly ones.
+        """
+        shingles, offsets = self._hashed_sets(docs["text"])
+        sizes, over, under = np.diff(offsets), self.threshold.numerator, self.threshold.denominator
+        tops = self._band_tops(int(sizes.max(initial=1)))
+        own, lowest = np.searchsorted(tops, sizes), np.searchsorted(tops, -(-sizes * over // under))
+        residents, visitors = np.flatnonzero(sizes), np.flatnonzero(lowest < own)
+        rows, top = np.append(residents, visitors), tops[np.append(own[residents], lowest[visitors])]
+        size = sizes[rows]
+        # Similar sets meet in the band of the smaller one, whose size bounds how far they differ.
+        differences, most = (smaller * (under - over) // over for smaller in (np.minimum(size, top), top))
+        segments = most + 1 + (most + 7) // 8
+
+        members = shingles[ranges(offsets[rows], size)]
+        # Scaling keeps the order of the hashes, so the members of a segment stay together.
+        scaled = (members >> (_HASH_BITS - 31)).astype(np.int64) * np.repeat(segments, size) >> 31
+        visits, terms = owners(segments), mix(members).view(np.int64)
+        bounds = offsets_of(np.bincount(np.repeat(offsets_of(segments)[:-1], size) + scaled, minlength=len(visits)))
+        subsets = {
+            "key": row_sums(terms, bounds) + mix(~(top[visits] << 32 | ranges(0, segments))).view(np.int64),
+            "doc_id": docs["doc_id"].to_numpy()[rows][visits],
+            "spare": (steps * segments - differences - 1)[visits],
+        }
+        return subsets, terms, bounds
+
     def _band_tops(self, largest: int) -> np.ndarray:
         """The largest size of each band. Bands are wide enough for similar sets to lie in the same or adjacent ones."""
         tops = [1]
