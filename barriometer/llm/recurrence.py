@@ -26,7 +26,7 @@ def recurring(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             made = entries(chunk)
-            keys = made["key"]
+            keys = made["key"].view(np.uint64)
             chosen, known = repeats(keys)
             detour = np.where(chosen, 0, np.arange(1, len(keys) + 1)).astype(np.uint64)
             order, used, offsets = deal(mix(keys + detour) % np.uint64(buckets), buckets)
