@@ -57,7 +57,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float
     hits = attach(minima, Lookup.of(sketches.select("hash", "item", "needed_minima")), ["hash"])
     agreements = hits.groupBy("row_key", "item", "needed_minima").agg(F.count_distinct("hash").alias("minima"))
     candidates = agreements.where("minima >= needed_minima").select("row_key", "item")
-    return _verified(rows, attach(candidates, items.drop("words", "partition"), ["item"]))
+    suspects = attach(rows, candidates, ["row_key"])
+    return _verified(attach(suspects, Lookup.of(items.drop("words", "partition")), ["item"]))
 
 
 def _items(benchmark: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -105,9 +106,9 @@ def _with_hashes(worded: DataFrame, longest: int) -> DataFrame:
     return starts.selectExpr("* EXCEPT (start)", f"xxhash64({parts}) AS hash")
 
 
-def _verified(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+def _verified(candidates: DataFrame) -> DataFrame:
     """The candidates that share enough shingles, now compared as text."""
-    pairs = attach(rows, candidates, ["row_key"]).selectExpr("*", f"{_WORDS} AS words")
+    pairs = candidates.selectExpr("*", f"{_WORDS} AS words")
     shared = f"explode(array(size(array_intersect({_SHINGLES}, shingles)))) AS shared"
     return (
         pairs.selectExpr("*", shared)
