@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from barriometer.llm.kernels.phrases import Phrasing
 from barriometer.llm.recurrence import recurring
 from barriometer.llm.suffix_array import with_suffix_ranks
-from barriometer.llm.tables import attach, columns, store, texts
+from barriometer.llm.tables import columns, store, texts
+from barriometer.operators.joins import salted_join
 from barriometer.runtime import Limit, parallelism, spread
 
 # The most ranges of windows with one core that are compared in one call; more are split and meet by fingerprint.
@@ -68,7 +69,8 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, depth: int =
         (from, to) -> string(substr(text, int(from) + 1, int(to - from)))
     )"""
     return (
-        attach(rows, spans, ["row"], "left")
+        rows.drop("cuts")
+        .join(spans.hint("merge"), "row", "left")
         .withColumn("removed", F.coalesce("removed", F.array()))
         .selectExpr("doc_id", "n_bytes", "removed", f"binary(array_join({gaps}, '')) AS kept")
     )
@@ -99,7 +101,8 @@ def _edge_probes(rows: DataFrame, compared: DataFrame, length: int) -> DataFrame
     """
     string = "OVER (PARTITION BY row ORDER BY pos)"
     limits = (
-        f"if(lag(pos) {string} = pos - 1, lag({name}) {string}, 0) - {length} AS last_{name}" for name in ("echo", "reach")
+        f"if(lag(pos) {string} = pos - 1, lag({name}) {string}, 0) - {length} AS last_{name}"
+        for name in ("echo", "reach")
     )
     parts = """inline(array(
         struct(greatest(first, last_echo + 1) AS first, least(last, last_reach) AS last, false AS is_undecided),
@@ -113,12 +116,13 @@ def _edge_probes(rows: DataFrame, compared: DataFrame, length: int) -> DataFrame
     )
     ways = f"ceil(count(1) / {PROBES_PER_CORE.of(rows.sparkSession)}) AS ways"
     cores = ranges.groupBy("core").agg(*columns(ways, "any(is_undecided) AS is_wanted")).where("is_wanted")
-    wanted = attach(ranges.drop("is_undecided"), cores.drop("is_wanted"), ["core"])
+    wanted = salted_join(ranges.drop("is_undecided"), cores.drop("is_wanted"), ["core"])
     listed = wanted.groupBy("row").agg(F.collect_list(F.struct(*wanted.drop("row").columns)).alias("probes"))
     left = "substr(text, int(first) + 1, int(core_start - first))"
     right = f"substr(text, int(core_end) + 1, int(last + {length} - core_end))"
     return (
-        attach(rows.select("row", "text"), listed, ["row"])
+        rows.select("row", "text")
+        .join(listed.hint("merge"), "row")
         .selectExpr("row", "text", "inline(probes)")
         .selectExpr(
             "row",
@@ -176,6 +180,7 @@ def _maximal(spans: DataFrame) -> DataFrame:
     """Each row's spans as one list, with those that overlap or touch joined."""
     ordered = "PARTITION BY row ORDER BY start, end"
     covered = f"coalesce(max(end) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1)"
-    runs = spans.selectExpr("*", f"start > {covered} AS opens").selectExpr("*", f"count_if(opens) OVER ({ordered}) AS run")
+    marked = spans.selectExpr("*", f"start > {covered} AS opens")
+    runs = marked.selectExpr("*", f"count_if(opens) OVER ({ordered}) AS run")
     joined = runs.groupBy("row", "run").agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
     return joined.groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("removed"))
