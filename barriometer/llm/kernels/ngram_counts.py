@@ -23,58 +23,57 @@ from barriometer.llm.kernels.arrays import (
     offsets_of,
     owners,
     pack,
-    row_sums,
     text_chunks,
     unpack,
 )
 from barriometer.llm.kernels.words import hashes, lower_words
 
-_SIDES = ("target", "background")
+SIDES = ["target", "background"]
+
 _END_KEY = 0
 _UNKNOWN_ID, _PADDING_ID, _FIRST_ID = 0, 1, 2
 
 
 def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block: the hashes of its distinct ``words``, ascending, and its ``tokens`` as places among them."""
-    sides = (rows.filter(pc.equal(rows["is_target"], side)) for rows in text_chunks(batches) for side in (True, False))
-    for number, chunk in enumerate(filter(len, sides)):
+    """One row per block: the hashes of its distinct ``words``, and its ``tokens`` as places among them.
+
+    Frequent words come first, so that most tokens take one or two bytes.
+    """
+    for number, chunk in enumerate(text_chunks(batches)):
         words = lower_words(chunk["text"], r"[^\pL\pN\pM]+")
-        keys, places = np.unique(np.append(hashes(words.distinct).view(np.int64), _END_KEY), return_inverse=True)
-        tokens = places[np.insert(words.indices, words.offsets[1:], len(words.distinct))]
+        tokens, lengths = np.insert(words.indices, words.offsets[1:], len(words.distinct)), np.diff(words.offsets) + 1
+        by_frequency = np.argsort(-np.bincount(tokens))
+        keys = np.append(hashes(words.distinct).view(np.int64), _END_KEY)[by_frequency]
+        documents = chunk.drop_columns("text").append_column("length", pa.array(lengths))
         yield pa.record_batch(
             {
                 "block": [TaskContext.get().partitionId() << 32 | number],
-                "is_target": chunk["is_target"][:1],
-                "n_tokens": [len(tokens)],
-                "doc_ids": as_lists(chunk["doc_id"], [0, len(chunk)]),
-                "lengths": as_lists(np.diff(words.offsets) + 1, [0, len(chunk)]),
-                "in_target": as_lists(chunk["in_target"], [0, len(chunk)]),
+                **{f"{side}_tokens": [lengths @ np.asarray(chunk[side])] for side in SIDES},
+                "documents": as_lists(documents.to_struct_array(), [0, len(chunk)]),
                 "words": as_binary(keys, [0, len(keys)]),
-                "tokens": pack(tokens, [0, len(tokens)]),
+                "tokens": pack(np.argsort(by_frequency)[tokens], [0, len(tokens)]),
             }
         )
 
 
 def ask_about_words(blocks: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Each block's questions about its words."""
-    for block in (pa.table(batch[row : row + 1]) for batch in blocks for row in range(len(batch))):
-        counts = np.bincount(unpack(block["tokens"])[0])
-        yield from _questions(block, 1, _word_keys(block), counts, buckets).to_batches()
+    for block in (_Block(batch[row : row + 1]) for batch in blocks for row in range(len(batch))):
+        counts = [np.bincount(block.tokens[counted], minlength=len(block.words)) for counted in block.is_counted]
+        yield from _questions(block, 1, block.words, counts, buckets).to_batches()
 
 
 def choose_vocabulary(questions: pa.Table, buckets: int, min_count: int) -> pa.Table:
-    """Answer with each word's counts and its id, which no other bucket gives out, and add this bucket's totals."""
-    keys, places, offsets, counts, totals = _tally(questions)
+    """Answer with each word's counts and its id, which no other bucket gives out. One row has the bucket's totals."""
+    keys, places, offsets, totals = _tally(questions)
     known = (totals[0] >= min_count) | (keys == _END_KEY)
     ids = np.where(known, _FIRST_ID + (np.cumsum(known) - 1) * buckets + questions["bucket"][0].as_py(), _UNKNOWN_ID)
     once = np.arange(len(questions)) == 0
     return pa.table(
         {
-            **{name: questions[name] for name in ("n", "bucket", "block")},
-            **{side: pack(total[places], offsets) for side, total in zip(_SIDES, totals)},
+            **_answered(questions, places, offsets, totals),
             "ids": pack(ids[places], offsets),
-            "is_target": questions["is_target"],
-            "n_unknown": row_sums(counts * ~known[places], offsets),
+            **{f"{side}_unknown": once * total[~known].sum() for side, total in zip(SIDES, totals)},
             "n_words": once * known.sum(),
             "last_id": once * ids.max(),
         }
@@ -82,14 +81,21 @@ def choose_vocabulary(questions: pa.Table, buckets: int, min_count: int) -> pa.T
 
 
 def count_ngrams(questions: pa.Table) -> pa.Table:
-    """Answer with each n-gram's counts. Blocks of the target are not scored, so they get no answer."""
-    _, places, offsets, _, totals = _tally(questions)
-    scored, sizes = ~questions["is_target"].to_numpy(), np.diff(offsets)
-    places, offsets = places[np.repeat(scored, sizes)], offsets_of(sizes[scored])
-    answers = questions.select(["n", "bucket", "block"]).filter(scored)
-    for side, total in zip(_SIDES, totals):
-        answers = answers.append_column(side, pack(total[places], offsets))
-    return answers
+    """Answer with each n-gram's counts."""
+    return pa.table(_answered(questions, *_tally(questions)[1:]))
+
+
+class _Block:
+    """A stored block, with its ``words`` ascending. For each side, ``is_counted`` marks the tokens that it counts."""
+
+    def __init__(self, row: pa.Table | pa.RecordBatch) -> None:
+        documents = row["documents"][0].values
+        self.number, self.doc_ids = row["block"][0].as_py(), documents.field("doc_id")
+        self.lengths = documents.field("length").to_numpy()
+        self.starts = offsets_of(self.lengths)[:-1]
+        self.is_counted = np.repeat([np.asarray(documents.field(side)) for side in SIDES], self.lengths, axis=1)
+        self.words, places = np.unique(flat(row["words"])[0].view(np.int64), return_inverse=True)
+        self.tokens = places[unpack(row["tokens"])[0]]
 
 
 @dataclass(frozen=True)
@@ -104,24 +110,25 @@ class Models:
     tokens: tuple[int, int]
     unknown_tokens: tuple[int, int]
 
-    def ask_about_ngrams(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+    def ask_about_ngrams(self, row: pa.Table, answers: pa.Table) -> pa.Table:
         """A block's questions about its n-grams of two and more words."""
-        (ids,) = self._word_answers(block, answers, ["ids"])
-        asked = enumerate(self._ngram_keys(ids, _starts(block)), 2)
-        return pa.concat_tables(
-            _questions(block, n, *np.unique(keys, return_counts=True), self.buckets) for n, keys in asked
-        )
-
-    def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """The losses of a block's documents."""
-        ids, *counts = self._word_answers(block, answers, ["ids", *_SIDES])
-        starts = _starts(block)
-        lengths = np.diff(starts, append=len(ids))
+        block, questions = _Block(row), []
+        (ids,) = self._answers(answers, 1, block.words, block.tokens, ["ids"])
+        for n, ngrams in enumerate(self._ngram_keys(ids, block.starts), 2):
+            keys, places = np.unique(ngrams, return_inverse=True)
+            counts = [np.bincount(places[counted], minlength=len(keys)) for counted in block.is_counted]
+            questions.append(_questions(block, n, keys, counts, self.buckets))
+        return pa.concat_tables(questions)
+
+    def score(self, row: pa.Table, answers: pa.Table) -> pa.Table:
+        """The losses of a block's documents of the background."""
+        block = _Block(row)
+        ids, *counts = self._answers(answers, 1, block.words, block.tokens, ["ids", *SIDES])
+        starts, lengths = block.starts, block.lengths
         documents, scale = owners(lengths), np.array([[1], [self.tokens[0] / self.tokens[1]]])
-        is_counted = np.array([np.asarray(block["in_target"][0].values), np.ones(len(starts), bool)])[:, documents]
 
         def of_others(all_counts: np.ndarray, own_counts: np.ndarray) -> np.ndarray:
-            return (all_counts - is_counted * own_counts) * scale
+            return (all_counts - block.is_counted * own_counts) * scale
 
         counts = np.where(ids == _UNKNOWN_ID, np.array(self.unknown_tokens)[:, None], counts)
         counts = of_others(counts, _own_counts(ids, documents))
@@ -132,12 +139,13 @@ class Models:
         for n, keys in enumerate(self._ngram_keys(ids, starts), 2):
             contexts = np.roll(counts, 1, axis=1)
             contexts[:, starts] = texts
-            counts = self._answers(answers, n, *np.unique(keys, return_inverse=True), _SIDES)
+            counts = self._answers(answers, n, *np.unique(keys, return_inverse=True), SIDES)
             counts = of_others(counts, _own_counts(keys, documents))
             probability = (counts + self.smoothing * probability) / (contexts + self.smoothing)
         target, background = -np.add.reduceat(np.log2(probability), starts, axis=1) / lengths
-        values = [block["doc_ids"][0].values, lengths, target, background, target - background]
-        return pa.table(values, ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+        values = [block.doc_ids, lengths, target, background, target - background]
+        scores = pa.table(values, ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+        return scores.filter(block.is_counted[1, starts])
 
     def _ngram_keys(self, ids: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
         """For each length from 2 on, the n-gram that ends at each token, with its ids as digits, modulo 2^64."""
@@ -148,9 +156,6 @@ class Models:
             keys = keys * base + earlier
             yield keys
 
-    def _word_answers(self, block: pa.Table, answers: pa.Table, names: list[str]) -> np.ndarray:
-        return self._answers(answers, 1, _word_keys(block), unpack(block["tokens"])[0], names)
-
     def _answers(self, answers: pa.Table, n: int, keys: np.ndarray, places: np.ndarray, names: list[str]) -> np.ndarray:
         """For each name, the value that was answered about the key at each of ``places``."""
         answers = answers.filter(pc.equal(answers["n"], n)).sort_by("bucket")
@@ -160,14 +165,6 @@ class Models:
         return np.array([unpack(answers[name])[0][places] for name in names])
 
 
-def _word_keys(block: pa.Table) -> np.ndarray:
-    return flat(block["words"])[0].view(np.int64)
-
-
-def _starts(block: pa.Table) -> np.ndarray:
-    return offsets_of(block["lengths"][0].values.to_numpy())[:-1]
-
-
 def _own_counts(keys: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """How often each token's key occurs in the token's own document."""
     places = pa.array(mix(keys).view(np.int64) + documents).dictionary_encode().indices.to_numpy()
@@ -178,21 +175,24 @@ def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.n
     return deal(mix(keys) % np.uint64(buckets), buckets)
 
 
-def _questions(block: pa.Table, n: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
+def _questions(block: _Block, n: int, keys: np.ndarray, counts: list[np.ndarray], buckets: int) -> pa.Table:
     order, used, offsets = _dealt(keys, buckets)
     keys = keys[order]
     steps = np.diff(keys, prepend=0)
     steps[offsets[:-1]] = keys[offsets[:-1]]
-    sender = {name: pa.repeat(block[name][0], len(used)) for name in ("block", "is_target")}
-    listed = {"keys": pack(steps, offsets), "counts": pack(counts[order], offsets)}
-    return pa.table({"n": np.full(len(used), n), "bucket": used, **sender, **listed})
-
-
-def _tally(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct keys; each asked key's place among them; the questions' offsets and counts; each side's totals."""
-    (steps, offsets), (counts, _) = unpack(questions["keys"]), unpack(questions["counts"])
-    sizes, running = np.diff(offsets), offsets_of(steps)
-    keys, places = np.unique(running[1:] - np.repeat(running[offsets[:-1]], sizes), return_inverse=True)
-    is_target = np.repeat(questions["is_target"].to_numpy(), sizes)
-    totals = [np.bincount(places, counts * side).astype(np.int64) for side in (is_target, ~is_target)]
-    return keys, places, offsets, counts, totals
+    address = {"n": np.full(len(used), n), "bucket": used, "block": np.full(len(used), block.number)}
+    listed = {side: pack(count[order], offsets) for side, count in zip(SIDES, counts)}
+    return pa.table({**address, **listed, "keys": pack(steps, offsets)})
+
+
+def _tally(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys, each asked key's place among them, the offsets of the questions, and each side's totals."""
+    steps, offsets = unpack(questions["keys"])
+    running = offsets_of(steps)
+    keys, places = np.unique(running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets)), return_inverse=True)
+    return keys, places, offsets, [np.bincount(places, unpack(questions[side])[0]).astype(np.int64) for side in SIDES]
+
+
+def _answered(questions: pa.Table, places: np.ndarray, offsets: np.ndarray, totals: list[np.ndarray]) -> dict:
+    address = {name: questions[name] for name in ("n", "bucket", "block")}
+    return address | {side: pack(total[places], offsets) for side, total in zip(SIDES, totals)}

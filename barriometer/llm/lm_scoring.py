@@ -20,18 +20,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barriometer.llm.kernels import ngram_counts
-from barriometer.llm.kernels.ngram_counts import Models
+from barriometer.llm.kernels.ngram_counts import SIDES, Models
 from barriometer.llm.tables import TEXT, columns, store
 from barriometer.runtime import parallelism, spread
 
 _TOKENS_PER_BUCKET = 1_000_000
 _BLOCK = (
-    "block bigint, is_target boolean, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
-    "in_target array<boolean>, words binary, tokens binary"
+    "block bigint, target_tokens bigint, background_tokens bigint, "
+    "documents array<struct<doc_id: bigint, target: boolean, background: boolean, length: bigint>>, "
+    "words binary, tokens binary"
 )
-_QUESTION = "n bigint, bucket bigint, block bigint, is_target boolean, keys binary, counts binary"
 _ANSWER = "n bigint, bucket bigint, block bigint, target binary, background binary"
-_VOCABULARY = f"{_ANSWER}, ids binary, is_target boolean, n_unknown bigint, n_words bigint, last_id bigint"
+_QUESTION = f"{_ANSWER}, keys binary"
+_VOCABULARY = f"{_ANSWER}, ids binary, target_unknown bigint, background_unknown bigint, n_words bigint, last_id bigint"
 _SCORE = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, score double"
 
 
@@ -51,14 +52,12 @@ def cross_entropy_difference(
     """
     if order < 1 or min_count < 1 or smoothing <= 0:
         raise ValueError("The order, the least count and the smoothing must be positive.")
-    chosen, examples = (target, docs.where(target)) if isinstance(target, Column) else (F.lit(False), target)
-    corpus = docs.select(
-        *columns("bigint(doc_id) AS doc_id", f"{TEXT} AS text", "false AS is_target"),
-        chosen.eqNullSafe(True).alias("in_target"),
-    )
-    corpus = spread(corpus).union(examples.selectExpr("bigint(NULL)", TEXT, "true", "true"))
-    blocks = store(corpus.mapInArrow(ngram_counts.tokenise, _BLOCK))
-    tokens = blocks.selectExpr(*_sums("n_tokens")).first()
+    is_chosen = target.eqNullSafe(True) if isinstance(target, Column) else F.lit(False)
+    corpus = spread(docs.select(*columns("bigint(doc_id)", TEXT), is_chosen, F.lit(True)))
+    if isinstance(target, DataFrame):
+        corpus = corpus.union(target.selectExpr("bigint(NULL)", TEXT, "true", "false"))
+    blocks = store(corpus.toDF("doc_id", "text", *SIDES).mapInArrow(ngram_counts.tokenise, _BLOCK))
+    tokens = blocks.selectExpr(*_sums("tokens")).first()
     buckets = max(parallelism(docs.sparkSession), -(-sum(tokens) // _TOKENS_PER_BUCKET))
 
     words = blocks.mapInArrow(lambda rows: ngram_counts.ask_about_words(rows, buckets), _QUESTION)
@@ -67,7 +66,7 @@ def cross_entropy_difference(
             lambda questions: ngram_counts.choose_vocabulary(questions, buckets, min_count), _VOCABULARY
         )
     )
-    *unknown, size, last_id = vocabulary.selectExpr(*_sums("n_unknown"), "sum(n_words)", "max(last_id)").first()
+    *unknown, size, last_id = vocabulary.selectExpr(*_sums("unknown"), "sum(n_words)", "max(last_id)").first()
     models = Models(order, smoothing, buckets, (size or 0) + 1, last_id or 0, tuple(tokens), tuple(unknown))
 
     answers = vocabulary.select("n", "bucket", "block", "target", "background", "ids")
@@ -75,12 +74,12 @@ def cross_entropy_difference(
         ngrams = _per_block(blocks, answers, models.ask_about_ngrams, _QUESTION)
         counted = store(ngrams.groupBy("n", "bucket").applyInArrow(ngram_counts.count_ngrams, _ANSWER))
         answers = answers.unionByName(counted, allowMissingColumns=True)
-    return _per_block(blocks.where("NOT is_target"), answers, models.score, _SCORE)
+    return _per_block(blocks.where("background_tokens > 0"), answers, models.score, _SCORE)
 
 
 def _sums(column: str) -> list[str]:
-    """SQL for the sums over the target's rows and over the background's."""
-    return [f"coalesce(sum({column}) FILTER (WHERE is_target = {side}), 0)" for side in (True, False)]
+    """SQL for the sums of the target's column and of the background's."""
+    return [f"coalesce(sum({side}_{column}), 0)" for side in SIDES]
 
 
 def _per_block(blocks: DataFrame, answers: DataFrame, function: Callable, schema: str) -> DataFrame:

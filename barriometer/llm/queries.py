@@ -31,8 +31,8 @@ _HELD_OUT = "crc32(binary(string(doc_id))) % 3 <=> 1"
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's cross-entropy difference, with the documents labelled as good for a target. Lower is better."""
     docs = texts(read(spark, corpus, "documents"))
-    good = read(spark, corpus, "labels").where("quality = 1").select("doc_id").distinct()
-    return cross_entropy_difference(docs, attach(docs, good, ["doc_id"], "left_semi"))
+    good = read(spark, corpus, "labels").where("quality = 1").selectExpr("doc_id", "true AS is_good").distinct()
+    return cross_entropy_difference(attach(docs, good, ["doc_id"], "left"), F.col("is_good"))
 
 
 def shard_placement(spark: SparkSession, corpus: str, shards: int = 24) -> DataFrame:
