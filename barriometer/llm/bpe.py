@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barriometer.llm.kernels.arrays import as_binary, chunks, flat, offsets_of, text_chunks
 from barriometer.llm.kernels.backtracking import BacktrackingEncoder
@@ -20,6 +20,9 @@ from barriometer.llm.tables import texts
 from barriometer.llm.workers import PerWorker
 from barriometer.runtime import spread
 
+Batches = Iterator[pa.RecordBatch]
+
+_ENCODED = "doc_id bigint, token_ids array<int>"
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _LARGEST_FILE = 128 << 20
 # The bytes that a byte-level vocabulary spells as themselves. The others take the code points from 256 on, in order.
@@ -43,33 +46,58 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Nothing is added, cut or padded, and a null or empty text has no ids. Each row stands alone, so null and repeated
     ids pass through. Other columns are ignored.
     """
+    return spread(texts(docs)).mapInArrow(_encoding(docs.sparkSession, tokenizer), _ENCODED)
+
+
+def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Per row: ``doc_id``, ``token_ids`` and the ``text`` that they spell, special tokens included.
+
+    Null and unknown ids spell nothing, nor does a null list. Bytes that are not UTF-8 become U+FFFD.
+    """
+    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "CAST(token_ids AS array<int>) AS token_ids")
+    return rows.mapInArrow(_decoding(encoded.sparkSession, tokenizer), f"{_ENCODED}, text string")
+
+
+def round_trip(docs: DataFrame, tokenizer: str | None = None, packed: bool = False) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two.
+
+    With ``packed``, the ids are returned as the bytes of 32-bit little-endian integers instead of as a list.
+    """
+    encoding, decoding = _encoding(docs.sparkSession, tokenizer), _decoding(docs.sparkSession, tokenizer)
+
+    def both(batches: Batches) -> Batches:
+        for batch in decoding(encoding(batches)):
+            ids = batch["token_ids"]
+            ids = as_binary(ids.values.to_numpy().astype("<u4"), ids.offsets) if packed else ids
+            yield batch.set_column(1, "token_ids", ids)
+
+    schema = f"doc_id bigint, token_ids {'binary' if packed else 'array<int>'}, text string"
+    return spread(texts(docs)).mapInArrow(both, schema)
+
+
+def _encoding(spark: SparkSession, tokenizer: str | None) -> Callable[[Batches], Batches]:
     source = read_tokenizer(tokenizer)
     _parse(source)
-    encoder = PerWorker(docs.sparkSession, _encoder, source)
+    encoder = PerWorker(spark, _encoder, source)
 
-    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_texts(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": encoder.get().encode(chunk["text"])})
 
-    return spread(texts(docs)).mapInArrow(encode_texts, "doc_id bigint, token_ids array<int>")
+    return encode_texts
 
 
-def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Per row: ``doc_id``, ``token_ids`` and the ``text`` that they spell, special tokens included.
+def _decoding(spark: SparkSession, tokenizer: str | None) -> Callable[[Batches], Batches]:
+    table = spark.sparkContext.broadcast(_offset_table(_parse(read_tokenizer(tokenizer))))
 
-    Null and unknown ids spell nothing, nor does a null list. Bytes that are not UTF-8 become U+FFFD.
-    """
-    table = encoded.sparkSession.sparkContext.broadcast(_offset_table(_parse(read_tokenizer(tokenizer))))
-
-    def decode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_ids(batches: Batches) -> Batches:
         for batch in batches:
             sizes = pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy()
             for rows in chunks(4 * sizes):
                 ids = batch["token_ids"][rows].flatten().fill_null(-1).to_numpy()
                 yield batch[rows].append_column("text", _spelled(table.value, ids, offsets_of(sizes[rows])))
 
-    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "CAST(token_ids AS array<int>) AS token_ids")
-    return rows.mapInArrow(decode_ids, "doc_id bigint, token_ids array<int>, text string")
+    return decode_ids
 
 
 def _parse(source: str) -> dict[str, Any]:

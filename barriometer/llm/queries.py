@@ -6,9 +6,6 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``d
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,16 +59,11 @@ def page_texts(spark: SparkSession, corpus: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, corpus: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its ids, as 32-bit little-endian, and of the text they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    return bpe.decode(bpe.encode(read(spark, corpus, "documents"), tokenizer), tokenizer).select(
+    return bpe.round_trip(read(spark, corpus, "documents"), tokenizer, packed=True).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        "length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
     )
 
 
