@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barriometer.llm.kernels.arrays import as_binary, chunks, flat, offsets_of, text_chunks
 from barriometer.llm.kernels.backtracking import BacktrackingEncoder
-from barriometer.llm.kernels.pieces import PieceEncoder, is_plain_byte_level
+from barriometer.llm.kernels.pieces import BYTE_SPELLINGS, PieceEncoder, is_plain_byte_level
 from barriometer.llm.tables import texts
 from barriometer.llm.workers import PerWorker
 from barriometer.runtime import spread
@@ -25,8 +25,6 @@ Batches = Iterator[pa.RecordBatch]
 _ENCODED = "doc_id bigint, token_ids array<int>"
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _LARGEST_FILE = 128 << 20
-# The bytes that a byte-level vocabulary spells as themselves. The others take the code points from 256 on, in order.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -109,7 +107,7 @@ def _parse(source: str) -> dict[str, Any]:
     if model.get("type") != "BPE" or model.get("ignore_merges") or any(options) or not is_plain_byte_level(spec):
         raise ValueError("Only plain byte-level BPE tokenizers are supported.")
     model["merges"] = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-    made = set(_alphabet())
+    made = set(BYTE_SPELLINGS)
     if not made <= model["vocab"].keys():
         raise ValueError("The vocabulary must have a token for every byte.")
     for first, second in model["merges"]:
@@ -119,22 +117,16 @@ def _parse(source: str) -> dict[str, Any]:
     return spec
 
 
-def _alphabet() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for."""
-    others = sorted(set(range(256)) - set(_PRINTABLE))
-    return {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + place): byte for place, byte in enumerate(others)}
-
-
 def _encoder(source: str) -> PieceEncoder:
     spec = _parse(source)
     backtracking = BacktrackingEncoder(spec)
     added_tokens = [token["content"] for token in spec["added_tokens"]]
-    return PieceEncoder(lambda pieces: [backtracking.encode(piece) for piece in pieces], added_tokens)
+    return PieceEncoder(backtracking.encode, backtracking.encode_word, added_tokens)
 
 
 def _offset_table(spec: dict[str, Any]) -> pa.BinaryArray:
     """The bytes of all tokens in one buffer, with each id's offset into it. A last, empty entry is for unknown ids."""
-    alphabet = _alphabet()
+    alphabet = {spelling: byte for byte, spelling in enumerate(BYTE_SPELLINGS)}
     spellings = spec["model"]["vocab"] | {token["content"]: token["id"] for token in spec["added_tokens"]}
     entries = [b""] * (max(spellings.values()) + 2)
     for spelling, token in spellings.items():

@@ -53,10 +53,11 @@ class BacktrackingEncoder:
                 ids.append(self._added[part])
             else:
                 for word, _ in self._words(part):
-                    ids += self._encode_word(word)
+                    ids += self.encode_word(word)
         return ids
 
-    def _encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> list[int]:
+        """The token ids of one word in its byte-level spelling."""
         size, shorter = self._size, self._shorter
         longest = [0] * len(word)
         for last, token in self._automaton.iter(word):

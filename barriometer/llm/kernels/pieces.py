@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Callable, Mapping, Sequence
-from itertools import batched
+from itertools import pairwise
 from string import ascii_letters
 from typing import Any
 
@@ -15,9 +16,13 @@ import pyarrow.compute as pc
 from barriometer.llm.kernels.arrays import as_binary, as_lists, flat
 
 _CACHE_BYTES = 32 << 20
-_PIECES_PER_CALL = 4096
 _IDS = pa.list_(pa.int32())
 
+# The bytes that a byte-level vocabulary spells as themselves. The others take the code points from 256 on, in order.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_OTHERS = sorted(set(range(256)) - set(_PRINTABLE))
+BYTE_SPELLINGS = "".join(chr(byte if byte in _PRINTABLE else 256 + _OTHERS.index(byte)) for byte in range(256))
+
 _SPACE, _STOP, _LETTER, _WORD_START = 1, 2, 4, 8
 
 
@@ -44,11 +49,17 @@ def is_plain_byte_level(spec: Mapping[str, Any]) -> bool:
 class PieceEncoder:
     """Cuts texts where the byte-level pattern is sure to split them, and remembers the ids of recent pieces.
 
-    ``encode_pieces`` gives the ids of each of some strings. A text that holds one of the ``added_tokens`` is not cut.
+    ``encode_text`` gives the ids of any string, and ``encode_word`` those of one word in its byte-level spelling, which
+    spares most pieces the pattern. A text that holds one of the ``added_tokens`` is not cut.
     """
 
-    def __init__(self, encode_pieces: Callable[[Sequence[str]], list[list[int]]], added_tokens: Sequence[str]) -> None:
-        self._encode_pieces = encode_pieces
+    def __init__(
+        self,
+        encode_text: Callable[[str], list[int]],
+        encode_word: Callable[[str], list[int]],
+        added_tokens: Sequence[str],
+    ) -> None:
+        self._encode_text, self._encode_word = encode_text, encode_word
         self._added = "|".join(map(re.escape, added_tokens))
         self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
         self._last_used, self._clock = np.empty(0, np.int32), 0
@@ -90,7 +101,15 @@ class PieceEncoder:
         return ids
 
     def _remember(self, pieces: pa.BinaryArray) -> None:
-        strings = pieces.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = [pa.array(self._encode_pieces(some), _IDS) for some in batched(strings, _PIECES_PER_CALL)]
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays([self._ids, *encoded])
+        strings, (data, offsets) = pieces.cast(pa.string()), flat(pieces)
+        are_words = pc.match_substring_regex(strings, r"\A ?\pL+\z")
+        if self._added:
+            are_words = pc.and_not(are_words, pc.match_substring_regex(strings, self._added))
+        raw, (spelled, _) = data.tobytes(), codecs.charmap_decode(data, "strict", BYTE_SPELLINGS)
+        ids, ends = [], [0]
+        for (start, end), is_word in zip(pairwise(offsets.tolist()), np.asarray(are_words).tolist()):
+            ids += self._encode_word(spelled[start:end]) if is_word else self._encode_text(raw[start:end].decode())
+            ends.append(len(ids))
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._ids = pa.concat_arrays([self._ids, as_lists(np.array(ids, np.int32), ends)])
         self._last_used = np.append(self._last_used, np.full(len(pieces), self._clock, np.int32))

@@ -14,7 +14,6 @@ A block is little-endian: the header below; each document's 64-bit id; the 64-bi
 from __future__ import annotations
 
 import json
-import os
 import struct
 import zlib
 from collections.abc import Callable, Iterator
@@ -109,18 +108,19 @@ def read_token_files(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def _library_encoder(source: str) -> Callable[[pa.Array], pa.ListArray]:
-    """Texts to ids with the ``tokenizers`` library, on one thread, as a task has one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """Texts to ids with the ``tokenizers`` library."""
     tokenizer = Tokenizer.from_str(source)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenize = tokenizer.model.tokenize
 
-    def encode(strings: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    if is_plain_byte_level(json.loads(source)):
-        return PieceEncoder(encode, [token.content for token in tokenizer.get_added_tokens_decoder().values()]).encode
-    return lambda strings: pa.array([encode([text.as_py()])[0] for text in strings], pa.list_(pa.int32()))
+    if not is_plain_byte_level(json.loads(source)):
+        return lambda strings: pa.array([encode(text.as_py()) for text in strings], pa.list_(pa.int32()))
+    added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return PieceEncoder(encode, lambda word: [token.id for token in tokenize(word)], added_tokens).encode
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch], encoder: Callable, end_id: int) -> Iterator[pa.RecordBatch]:

@@ -49,7 +49,7 @@ def test_work_grows_linearly_on_one_endless_word(backtracking, monkeypatch):
 
 def test_a_full_cache_forgets_without_changing_ids(library, backtracking, monkeypatch):
     monkeypatch.setattr(pieces, "_CACHE_BYTES", 600)
-    encoder, rng = pieces.PieceEncoder(lambda some: list(map(backtracking.encode, some)), []), random.Random(0)
+    encoder, rng = pieces.PieceEncoder(backtracking.encode, backtracking.encode_word, []), random.Random(0)
     for _ in range(20):
         texts = ["".join(rng.choices(FRAGMENTS[:-1], k=40)) for _ in range(9)]
         assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
