@@ -45,7 +45,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``token_ids``, the ``text`` decoded from them, and ``n_tokens``. Null is the empty text."""
-    return bpe.decode(bpe.encode(docs)).selectExpr("*", "bigint(size(token_ids)) AS n_tokens")
+    return bpe.round_trip(docs).selectExpr("*", "bigint(size(token_ids)) AS n_tokens")
 
 
 STAGES = [
