@@ -25,9 +25,9 @@ def with_match_name(census: DataFrame, aliases: Aliases, name: str = "distrito")
     if not isinstance(aliases, DataFrame):
         is_aliased = F.col("clean_name").isin(list(aliases)).eqNullSafe(True)
         return lines.withColumns({"is_aliased": is_aliased, "match_name": apply_aliases("clean_name", aliases)})
-    aliased = lookup_join(lines, aliases.withColumnRenamed("census_name", "clean_name"), ["clean_name"], "left")
+    aliased = lines.join(aliases, F.col("clean_name") == F.col("census_name"), "left")
     return aliased.selectExpr(
-        "* EXCEPT (district_name)",
+        "* EXCEPT (census_name, district_name)",
         "district_name IS NOT NULL AS is_aliased",
         "coalesce(district_name, clean_name) AS match_name",
     )
