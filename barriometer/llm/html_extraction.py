@@ -8,9 +8,9 @@ the siblings that continue it.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,13 +31,21 @@ _FURNITURE_WORDS = frozenset(
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# The headings of reader comments, in English, German, French and Spanish, and those of teasers for other pages.
+_FURNITURE_HEADING = re.compile(
+    r"""[\W\d]*+(?:(?:(?:reader|user)s?'?\ )?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)
+      | leave\ a\ (?:comment|reply) | (?:related|more|recommended)\ (?:articles|posts|stories))[\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _PARAGRAPHS = HEADINGS | {"p", "pre", "li", "dd", "dt", "blockquote", "figcaption", "caption", "address", "summary"}
 _LISTINGS = frozenset(("div", "section", "ul", "ol", "dl", "table"))
+_ENTRIES = _LISTINGS | {"article", "form"}
 
 _TAG_POINTS = {"article": 25, "main": 20, "div": 5, "section": 5, "td": 3, "ul": -3, "ol": -3, "dl": -3}
 _CONTENT_POINTS = 25
 _LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _SHORT_PARAGRAPH, _LONG_PARAGRAPH = 25, 80
+_BYLINES = 2
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.75
 
@@ -84,19 +92,21 @@ def main_text(source: str) -> str:
     density = {element: links[element] / count for element, count in chars.items()}
     scores = {element: points * (1 - density[element]) for element, points in _points(blocks, names).items()}
     best = _widened(max(scores, key=scores.get), chars)
-    kept = _within(page, {best, *_continuations(best, scores, blocks, density)})
+    parts = {best, *_continuations(best, scores, blocks, density)}
+    kept = _within(page, parts | _interludes(page, parts, density))
     prose = {block.element.parent for block in blocks if block.element.tag in HEADINGS | {"p"}}
     listings = (element for element in density.keys() - prose if element.tag in _LISTINGS and element in kept)
     kept -= _within(page, {element for element in listings if density[element] > _MENU_LINK_DENSITY})
+    kept |= _headline(blocks, kept)
     return "\n\n".join(block.text for block in blocks if block.element in kept)
 
 
 def _names(element: Element) -> set[str]:
-    """The words of an element's class, id and role, with ``hidden`` among them if it is not shown."""
+    """The words of an element's class, id, role and microdata, with ``hidden`` among them if it is not shown."""
     names = set()
     for name, *values in _ATTRIBUTE.findall(element.attributes):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "role") or name == "id" and element.tag not in HEADINGS:
+        if name in ("class", "role", "itemprop") or name == "id" and element.tag not in HEADINGS:
             names |= {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", value))} - {"hidden"}
         elif _HIDING.match(f"{name}={value}"):
             names.add("hidden")
@@ -108,7 +118,7 @@ def _furniture(page: Page, names: dict[Element, set[str]]) -> set[Element]:
     marked = {element for element in page.elements if element.tag in _FURNITURE_TAGS}
     marked |= {element for element, words in names.items() if not words.isdisjoint(_FURNITURE_WORDS)}
     headers = {element for element in marked if element.tag == "header" or "header" in names.get(element, ())}
-    marked -= _wrappers(page) - headers
+    marked = (marked | _announced(page)) - (_wrappers(page, names) - headers)
     # The header of an article, unlike that of the page, holds its headline.
     in_article = _within(page, {element for element in page.elements if element.tag == "article"}) if headers else set()
     bylines = {element for element in _within(page, headers & in_article) if element.block.tag not in HEADINGS}
@@ -116,13 +126,42 @@ def _furniture(page: Page, names: dict[Element, set[str]]) -> set[Element]:
     return _within(page, marked - (headers & in_article) | hidden) | bylines
 
 
-def _wrappers(page: Page) -> set[Element]:
-    """What holds the main element, or the headline and most of the prose. Some sites make that a form."""
-    mains, headlines = (
-        _subtree_sums(page, ((element, 1) for element in page.elements if element.tag == tag)) for tag in ("main", "h1")
+def _announced(page: Page) -> set[Element]:
+    """Headings such as "12 comments", with the boxes that follow them. One over plain paragraphs is the article's."""
+    headings = defaultdict(list)
+    for run in page.runs:
+        if run.element.block.tag in HEADINGS and run.element.block.tag != "h1":
+            headings[run.element.block].append(run.text)
+    titles = [each for each, runs in headings.items() if _FURNITURE_HEADING.fullmatch(" ".join("".join(runs).split()))]
+    if not titles:
+        return set()
+    worded = {run.element for run in page.runs if not run.text.isspace()}
+    children, openers, found = defaultdict(list), set(), set()
+    for element in page.elements:
+        children[element.parent].append(element)
+    for title in titles:
+        while title.parent is not None and title.parent not in worded and len(children[title.parent]) == 1:
+            title = title.parent
+        openers.add(title)
+    for parent in {opener.parent for opener in openers}:
+        for before, element in pairwise(children[parent]):
+            if element.tag in _ENTRIES and (before in openers or before in found):
+                found |= {before, element}
+    return found
+
+
+def _wrappers(page: Page, names: dict[Element, set[str]]) -> set[Element]:
+    """What holds the main element, or most of the prose with the headline or with both an article and a sidebar.
+
+    Some sites make that a form, and some name it after the sidebar.
+    """
+    mains, headlines, articles = (
+        _around(element for element in page.elements if element.tag == tag) for tag in ("main", "h1", "article")
     )
+    sidebars = (element for element in page.elements if element.tag == "aside" or "sidebar" in names.get(element, ()))
+    layouts = _around(bar.parent for bar in sidebars if bar.parent in articles and bar not in articles)
     prose = _subtree_sums(page, ((run.element, len(run.text)) for run in page.runs if run.element.block.tag == "p"))
-    return set(mains) | {element for element in headlines if 2 * prose[element] > prose[page.elements[0]]}
+    return mains | {element for element in headlines | layouts if 2 * prose[element] > prose[page.elements[0]]}
 
 
 def _blocks(page: Page, furniture: set[Element]) -> list[_Block]:
@@ -183,6 +222,37 @@ def _continuations(
     return found
 
 
+def _interludes(page: Page, parts: set[Element], density: dict[Element, float]) -> set[Element]:
+    """What stands between sibling parts of the article and is not mostly links, however short: lists or quotations."""
+    parent = next(iter(parts)).parent
+    siblings = [element for element in page.elements if element.parent is parent and element in density]
+    places = [place for place, element in enumerate(siblings) if element in parts and element.tag not in HEADINGS]
+    between = siblings[places[0] : places[-1]] if places else []
+    return {element for element in between if density[element] < _PROSE_LINK_DENSITY}
+
+
+def _headline(blocks: list[_Block], kept: set[Element]) -> set[Element]:
+    """For an article that opens with no heading, the unlinked ``h1`` above it, if only bylines lie between."""
+    first = next((place for place, block in enumerate(blocks) if block.element in kept), 0)
+    if blocks[first].element.tag not in HEADINGS:
+        for element, text, link_chars in reversed(blocks[max(first - 1 - _BYLINES, 0) : first]):
+            if element.tag == "h1" and not link_chars:
+                return {element}
+            if len(text) > _LONG_PARAGRAPH or link_chars == len(text):
+                break
+    return set()
+
+
+def _around(elements: Iterable[Element]) -> set[Element]:
+    """The elements and all above them."""
+    found = set()
+    for element in elements:
+        while element is not None and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
 def _subtree_sums(page: Page, amounts: Iterable[tuple[Element, int]]) -> Counter[Element]:
     sums: Counter[Element] = Counter()
     for element, amount in amounts:

@@ -11,6 +11,7 @@ ONE = "The first paragraph is long enough to count, and has a comma or two, as p
 TWO = "A second paragraph goes on, at some length, about the same matter as the first one did before it."
 CHATTER = "<p>Great post, thanks, really, truly, though I must say, at length, that I disagree, in part.</p>" * 9
 MENU = "<ul>" + "<li><a href='/x'>A rather long, wordy, link to somewhere else entirely</a></li>" * 12 + "</ul>"
+THREAD = "<h2>Comments</h2><div>x</div>"
 SOUP = "<p>|</p>|<a href=x>|</a>|<li>|<article>|</div>|<div>|<h1>|<header>|x|&|<|<br>| ".split("|")
 
 PAGES = {
@@ -43,6 +44,42 @@ PAGES = {
     "a cut-off page": (f"<article><b><p>{ONE[:9]}</b>{ONE[9:]}</span><p>{TWO}<a href='", [ONE, TWO]),
     "nothing but furniture": (f"<nav>{MENU}</nav><div class='cookie-notice'>{ONE}</div><article> </article>", []),
     "plain text": ("just words", ["just words"]),
+    "comments known only by their heading": (
+        f"<div><h1>Title</h1><p>{ONE}</p></div><div><div><h3>18 Comments</h3></div>{f'<div>{CHATTER}</div>' * 2}</div>",
+        ["Title", ONE],
+    ),
+    "teasers inside the article": (
+        f"<article><p>{ONE}<h2>Related stories</h2><div><h3>Else</h3>{CHATTER}</div><h2>On</h2><p>{TWO}</article>",
+        [ONE, "On", TWO],
+    ),
+    "a section about comments": (f"<article><p>{ONE}<h2>Comments</h2><p>{TWO}</article>", [ONE, "Comments", TWO]),
+    "bare text that ends in such a heading": (f"<div>{ONE}<h3>Replies</h3></div><div>None</div>", [ONE, "Replies"]),
+    "comments marked by microdata": (
+        f"<div itemprop=articleBody><p>{ONE}</div><div itemprop=comment>{CHATTER}</div>",
+        [ONE],
+    ),
+    "a list and a quotation between two parts": (
+        f"<div>Home</div><div class=text><p>{ONE}<p>{TWO}</div><ul><li>a<li>b</ul><blockquote><p>So</blockquote>"
+        f"<div class=text><p>{TWO}</div><div>© me</div>",
+        [ONE, TWO, "a", "b", "So", TWO],
+    ),
+    "a headline in a box of its own": (
+        f"<div><h1>Title</h1><span>By someone</span></div><div class=story><p>{ONE}<p>{TWO}</div>",
+        ["Title", ONE, TWO],
+    ),
+    "the name of the site above a headline": (
+        f"<div><h1>Site</h1></div><div class=story><h2>Title</h2><p>{ONE}</div>",
+        ["Title", ONE],
+    ),
+    "a layout named after its sidebar": (
+        f"<div class=content-sidebar-wrap><article><h2>Title</h2><p>{ONE}<p>{TWO}</article>"
+        f"<div class=sidebar><p>{TWO}</div></div>",
+        ["Title", ONE, TWO],
+    ),
+    "a sidebar of long teasers": (
+        f"<article><p>{ONE}</article><div class=sidebar><article>{CHATTER}</article></div>",
+        [ONE],
+    ),
 }
 
 
@@ -51,7 +88,7 @@ def test_the_article_is_found(source, blocks):
     assert main_text(source) == "\n\n".join(blocks)
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b>", "</p>", "<a x='", "<!--", "<", "&#9", "9", "<p>a, b"])
+@pytest.mark.parametrize("piece", ["<div>", "<b>", "</p>", "<a x='", "<!--", "<", "&#9", "9", "<p>a, b", THREAD])
 def test_endless_repetition_is_read_in_linear_time(piece):
     assert ONE in main_text(f"<article><p>{ONE}</p>&#{piece * 40_000}")
 
