@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barriometer.llm.kernels.arrays import by_chunk
-from barriometer.llm.kernels.shingles import Similarity
+from barriometer.llm.kernels.shingles import Similarity, deletion_entries
 from barriometer.llm.recurrence import recurring
 from barriometer.llm.tables import ROW_KEY, TextLookup, attach, columns, drop_rows, shares, store, texts
 from barriometer.operators.graph import connected_components
@@ -35,7 +35,7 @@ _SIGNATURES_PER_BUCKET = 1_000_000
 _BYTES_PER_WORD = 4
 # What tells one cut of a set from another. Where two share it, they only skip fewer steps than they might.
 _VISIT = ["doc_id", "spare"]
-_SUBSET = "key bigint, doc_id bigint, spare bigint, deletions array<bigint>"
+_SUBSET = "key bigint, doc_id bigint, spare bigint, deletions binary"
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -144,8 +144,7 @@ def _double_steps(subsets: DataFrame) -> tuple[DataFrame, DataFrame]:
     costs are worked out once per distinct subset, however many sets have it.
     """
     lists = store(subsets.groupBy("key").agg(*columns("count(1) AS length", "first(deletions) AS deletions")))
-    deletions = lists.selectExpr("key AS larger", "length AS larger_length", "explode(deletions) AS key")
-    neighbours = store(salted_join(deletions, lists.select("key", "length"), ["key"]))
+    neighbours = store(_neighbours(lists))
     costs = union_all(
         [
             lists.selectExpr("key", "length - 1 AS equal", "0L AS near"),
@@ -167,6 +166,17 @@ def _double_steps(subsets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return probes, subsets.select("key", "doc_id").union(deleted)
 
 
+def _neighbours(lists: DataFrame) -> DataFrame:
+    """Each subset ``key`` with every ``larger`` one that has one more shingle, and the lengths of both their lists.
+
+    Most deletions are nobody's subset. They are sifted out while still packed, and never become rows.
+    """
+    entries = lists.selectExpr("coalesce(sum(length(deletions) div 8 + 1), 0)").first()[0]
+    buckets = max(parallelism(lists.sparkSession), entries // _SIGNATURES_PER_BUCKET)
+    shared = recurring(lists, deletion_entries, ["larger", "larger_length"], buckets, sized_by="deletions")
+    return salted_join(store(shared.where("larger_length > 0")), lists.select("key", "length"), ["key"])
+
+
 def _roles(probes: DataFrame, posts: DataFrame) -> DataFrame:
     """The probers and members of the lists that are probed at all."""
     both = probes.selectExpr("key", "doc_id", "true AS probing").union(posts.selectExpr("key", "doc_id", "false"))

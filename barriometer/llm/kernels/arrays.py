@@ -20,10 +20,12 @@ def chunks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of their ``text``, so that working memory does not depend on Spark's batch size."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches by the bytes in a column, so that working memory does not depend on Spark's batch size."""
     for batch in batches:
-        yield from (batch[rows] for rows in chunks(pc.binary_length(batch["text"]).to_numpy(), limit))
+        yield from (batch[rows] for rows in chunks(pc.binary_length(batch[column]).to_numpy(), limit))
 
 
 def by_chunk(function: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int = CHUNK_BYTES) -> pa.Array:

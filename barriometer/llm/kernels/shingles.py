@@ -11,7 +11,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barriometer.llm.kernels.arrays import as_lists, is_first, mix, offsets_of, owners, ranges, row_sums, text_chunks
+from barriometer.llm.kernels.arrays import (
+    as_binary,
+    flat,
+    is_first,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    row_sums,
+    text_chunks,
+)
 from barriometer.llm.kernels.words import Words, hashes, spaced_words
 
 # A chunk has at most 2^16 rows, so a row number and a hash of this many bits share one sortable integer.
@@ -40,7 +50,7 @@ class Similarity:
         for docs in text_chunks(batches):
             subsets, terms, offsets = self._subsets(docs, steps=2)
             deletions = np.repeat(subsets["key"], np.diff(offsets)) - terms
-            yield pa.record_batch({**subsets, "deletions": as_lists(deletions, offsets)})
+            yield pa.record_batch({**subsets, "deletions": as_binary(deletions, offsets)})
 
     def spanning_links(self, members: pa.Table) -> pa.Table:
         """Enough links ``a``, ``b`` to connect the similar texts of each ``tile`` that meet in an inverted list.
@@ -144,6 +154,21 @@ class Similarity:
         return distinct & 0xFFFFFFFF, offsets_of(np.bincount(distinct >> 32, minlength=len(texts)))
 
 
+def deletion_entries(lists: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The ``key`` of each deletion, with that of the ``larger`` subset it comes from and the length of that one's list.
+
+    Each subset also enters under its own key, with length 0, so that a deletion which equals it recurs.
+    """
+    keys, lengths = lists["key"].to_numpy(), lists["length"].to_numpy()
+    deletions, offsets = flat(lists["deletions"])
+    rows, nothing = owners(np.diff(offsets) // keys.itemsize), np.zeros_like(keys)
+    return {
+        "key": np.append(deletions.view(np.int64), keys),
+        "larger": np.append(keys[rows], nothing),
+        "larger_length": np.append(lengths[rows], nothing),
+    }
+
+
 class _InvertedLists:
     """The lists of each tile: the rows that are in them (``posts``) and those that look into them (``probes``)."""
 

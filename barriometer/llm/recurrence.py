@@ -14,17 +14,21 @@ _CHUNK_BYTES = 2 << 20
 
 
 def recurring(
-    docs: DataFrame, entries: Callable[[pa.RecordBatch], Mapping[str, np.ndarray]], fields: Sequence[str], buckets: int
+    docs: DataFrame,
+    entries: Callable[[pa.RecordBatch], Mapping[str, np.ndarray]],
+    fields: Sequence[str],
+    buckets: int,
+    sized_by: str = "text",
 ) -> DataFrame:
     """Of the ``entries`` made from all chunks of ``docs``, those whose 64-bit ``key`` is not unique.
 
     Entries have integer ``fields`` and cross the shuffle packed, one row per chunk and bucket. A chunk sends only
     one entry of each key to the key's own bucket. The others are known to recur and are scattered, so a hot key
-    loads no bucket.
+    loads no bucket. Chunks are cut by the bytes in the column ``sized_by``.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches, _CHUNK_BYTES, sized_by):
             made = entries(chunk)
             keys = made["key"].view(np.uint64)
             chosen, known = repeats(keys)
