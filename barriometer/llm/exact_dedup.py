@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barriometer.functions.sql import text
 from barriometer.llm.tables import TEXT, TextLookup, attach, columns, drop_rows, store
-from barriometer.operators.joins import Lookup
+from barriometer.operators.joins import Lookup, lookup_join
 from barriometer.runtime import parallelism, run_folder
 from barriometer.sources.files import qualified
 from barriometer.sources.versions import current_version, new_version
@@ -55,7 +55,7 @@ class HashIndex:
         rows = rows.selectExpr("*", f"{self._key('text')} AS key")
         arrivals = store(rows.groupBy("key").agg(*columns("count(1) AS copies", "sum(length(text) + 64L) AS bytes")))
         before = self.directory()
-        touched = TextLookup.of(self._routed(arrivals, before).select("bucket", "version").distinct())
+        touched = self._buckets_of(arrivals, before)
         residents = self._entries(touched).select("key", "text", "page", "members")
         loads = residents.selectExpr("key", "length(text) + 64L + 8 * size(members) AS bytes")
         loads = self._routed(loads.union(arrivals.select("key", "bytes")), before)
@@ -98,6 +98,19 @@ class HashIndex:
         row_key = f"struct(bigint(doc_id) AS doc_id, {self._key(f'binary({_FOLDED})')} AS key)"
         return drop_rows(docs, verdicts, row_key)
 
+    def unseen_rows(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs``, with all their columns, whose text is not in the index yet. Nothing is inserted.
+
+        Insert only these to deduplicate batch by batch; otherwise a later copy with a larger id is kept once more.
+        The answer is fixed by this call, so later inserts do not change it.
+        """
+        rows = docs.select(F.struct("*").alias("row"), F.expr(f"binary({_FOLDED}) AS probe"))
+        rows = rows.selectExpr("*", f"{self._key('probe')} AS key")
+        keys = TextLookup.of(rows.select("key").distinct())
+        links = self._entries(self._buckets_of(keys.table, self.directory())).where("head").select("key", "text")
+        known = TextLookup.of(attach(links, keys, ["key"], "left_semi"))
+        return lookup_join(rows, known, ["key"], "left_anti", "probe = text").select("row.*")
+
     def _key(self, value: str) -> str:
         return f"shiftrightunsigned(xxhash64({value}), {64 - self.key_bits}) | {1 << self.key_bits}L"
 
@@ -105,6 +118,9 @@ class HashIndex:
         slots = rows.selectExpr("*", f"shiftright(key, {self.key_bits - _depth(directory)}) AS slot")
         return attach(slots, directory, ["slot"], "left").drop("slot")
 
+    def _buckets_of(self, keys: DataFrame, directory: Lookup) -> Lookup:
+        return TextLookup.of(self._routed(keys, directory).select("bucket", "version").distinct())
+
     def _entries(self, buckets: Lookup) -> DataFrame:
         """The stored pages of the given buckets, each read from its own version."""
         names = [row.version for row in buckets.table.select("version").distinct().collect() if row.version]

@@ -1,6 +1,8 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
+
 from barriometer.llm.exact_dedup import HashIndex, drop_exact_copies
 from tests.llm.corpus import odd_rows, ordered, prose, table
 
@@ -45,6 +47,18 @@ def test_an_insert_doubles_the_directory_and_rewrites_only_its_own_buckets(spark
     assert index.entries().selectExpr("max(size(members))").first()[0] < 40
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30])
+def test_a_later_batch_loses_the_texts_that_the_index_holds(spark, tmp_path, set_limits, broadcast_bytes):
+    index, first = HashIndex(spark, str(tmp_path), key_bits=2), table(spark, ROWS)
+    unseen = index.unseen_rows(first)
+    index.insert(unseen)
+    assert ordered(unseen.collect()) == ordered(first.collect())
+    set_limits(broadcast_bytes=broadcast_bytes)
+    new = [(500, "new"), (500, "new"), (None, "hot  copy")]
+    later = table(spark, [*new, (501, "HOT COPY"), (502, None), (503, "éCOLE")])
+    assert ordered(index.unseen_rows(later).collect()) == ordered(table(spark, new).collect())
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, set_limits):
     set_limits(broadcast_bytes=0, rows_per_task=20)
     docs = table(spark, ROWS)
