@@ -26,6 +26,8 @@ _SHINGLES = "transform(sequence(1, size(words) - width + 1), start -> array_join
 _PARTITIONS_PER_DOUBLING = 4
 # Where the threshold allows it, a candidate shares this many minima with its item, so a stock phrase makes none.
 _EVIDENCE = 2
+# A shingle of more items than this is taken for part of their template, such as a common instruction.
+_TEMPLATE_ITEMS = 16
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.5) -> DataFrame:
@@ -56,9 +58,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float
     # The index does not grow with the corpus, and spares it a shuffle of all hashes, so the higher limit applies.
     hits = attach(minima, Lookup.of(sketches.select("hash", "item", "needed_minima")), ["hash"])
     agreements = hits.groupBy("row_key", "item", "needed_minima").agg(F.count_distinct("hash").alias("minima"))
-    candidates = agreements.where("minima >= needed_minima").select("row_key", "item")
-    suspects = attach(rows, candidates, ["row_key"])
-    return _verified(attach(suspects, Lookup.of(items.drop("words", "partition")), ["item"]))
+    candidates = store(agreements.where("minima >= needed_minima").select("row_key", "item"))
+    return _verified(candidates, rows, items, width)
 
 
 def _items(benchmark: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -77,13 +78,18 @@ def _items(benchmark: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 
 def _item_sketches(items: DataFrame, width: int) -> DataFrame:
-    """The ``k`` least hashes of each item, and how many of them a document that contains it is sure to have."""
+    """The ``k`` least hashes of each item, and how many of them a document that contains it is sure to have.
+
+    Any ``k`` would miss nothing. Those of a template come last, or a document that quotes it would meet all its items.
+    """
     lengths = items.groupBy("partition").agg(F.expr(f"max(size(shingles) - needed) + {_EVIDENCE} AS k"))
     tuned = items.join(F.broadcast(lengths), "partition").selectExpr(
         "* EXCEPT (shingles)", "least(k, size(shingles)) - (size(shingles) - needed) AS needed_minima"
     )
     hashed = _with_hashes(tuned, width).drop("words", "item_id").distinct()
-    return hashed.selectExpr("*", "row_number() OVER (PARTITION BY item ORDER BY hash) AS place").where("place <= k")
+    templates = hashed.groupBy("hash").count().where(f"count > {_TEMPLATE_ITEMS}")
+    place = "row_number() OVER (PARTITION BY item ORDER BY count NULLS FIRST, hash) AS place"
+    return attach(hashed, templates, ["hash"], "left").selectExpr("* EXCEPT (count)", place).where("place <= k")
 
 
 def _document_sketches(rows: DataFrame, partitions: list[Row], width: int) -> DataFrame:
@@ -100,27 +106,31 @@ def _document_sketches(rows: DataFrame, partitions: list[Row], width: int) -> Da
 
 
 def _with_hashes(worded: DataFrame, longest: int) -> DataFrame:
-    """One row per shingle, with its ``hash``. No shingle is spelled out, and the step stays in generated code."""
-    parts = ", ".join(f"if(width > {step}, words[start + {step}], NULL)" for step in range(longest))
+    """One row per shingle, with its ``hash``. No shingle is spelled out."""
+    return _per_shingle(worded, longest, "xxhash64({words}) AS hash")
+
+
+def _per_shingle(worded: DataFrame, longest: int, column: str) -> DataFrame:
+    """One row per shingle, with a ``column`` made of its ``{words}``. The step stays in generated code."""
+    words = ", ".join(f"if(width > {step}, words[start + {step}], NULL)" for step in range(longest))
     starts = worded.selectExpr("*", "explode(sequence(0, size(words) - width)) AS start")
-    return starts.selectExpr("* EXCEPT (start)", f"xxhash64({parts}) AS hash")
+    return starts.selectExpr("* EXCEPT (start)", column.format(words=words))
+
 
+def _verified(candidates: DataFrame, rows: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """The candidates that share enough shingles, now compared as text.
 
-def _verified(candidates: DataFrame) -> DataFrame:
-    """The candidates that share enough shingles, now compared as text."""
-    pairs = candidates.selectExpr("*", f"{_WORDS} AS words")
-    shared = f"explode(array(size(array_intersect({_SHINGLES}, shingles)))) AS shared"
+    A document is cut once for all its items of one width, so one that holds a whole benchmark costs only its length.
+    """
+    wanted = Lookup.of(items.drop("words").join(candidates.select("item").distinct(), "item"))
+    pairs = attach(candidates, wanted.select("item", "item_id", "width", "needed", "size(shingles) AS size"), ["item"])
+    suspects = attach(rows, pairs.select("row_key", "width").distinct(), ["row_key"])
+    worded = suspects.selectExpr("row_key", "width", f"{_WORDS} AS words")
+    present = _per_shingle(worded, width, "concat_ws(' ', {words}) AS shingle").select("row_key", "shingle")
+    owners = Lookup.of(wanted.table.selectExpr("item", "posexplode(shingles) AS (place, shingle)"))
+    found = attach(present, owners, ["shingle"]).groupBy("row_key", "item")
     return (
-        pairs.selectExpr("*", shared)
-        .where("shared >= needed")
-        .selectExpr(
-            "row_key",
-            "item",
-            "item_id",
-            "bigint(shared) AS n_shared",
-            "bigint(size(shingles)) AS n_shingles",
-            "shared / size(shingles) AS containment",
-        )
-        .distinct()
-        .drop("item")
+        pairs.join(found.agg(F.count_distinct("place").alias("n_shared")), ["row_key", "item"])
+        .where("n_shared >= needed")
+        .selectExpr("row_key", "item_id", "n_shared", "bigint(size) AS n_shingles", "n_shared / size AS containment")
     )

@@ -1,8 +1,10 @@
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 
+from barriometer.llm import decontamination
 from barriometer.llm.decontamination import drop_contaminated, find_benchmark_items
 from tests.llm.corpus import edited, odd_rows, ordered, prose, table
 
@@ -55,3 +57,20 @@ def test_clean_rows_stay_even_if_they_share_an_id_with_a_leak(spark, set_limits)
     kept = drop_contaminated(docs, table(spark, ITEMS, ("item_id", "text")))
     assert kept.columns == docs.columns
     assert ordered(row[:2] for row in kept.collect()) == ordered(row for row in rows if row not in leaks)
+
+
+def test_a_document_that_holds_a_whole_benchmark_matches_every_item(spark):
+    items = [(number, prose(f"item {number}", 40)) for number in range(4000)]
+    docs = table(spark, [(1, "\n".join(text for _, text in items)), (2, prose("clean", 200))])
+    found = find_benchmark_items(docs, table(spark, items, ("item_id", "text"))).collect()
+    assert ordered(found) == ordered((1, number, 36, 36, 1.0) for number, _ in items)
+
+
+def test_quoting_the_instruction_of_many_items_makes_no_candidates(spark):
+    instruction = prose("instruction", 15)
+    items = [*((number, f"{instruction} {prose(f'item {number}', 30)}") for number in range(100)), (100, instruction)]
+    rows = [*((number, f"{prose(number, 50)} {instruction}") for number in range(60)), (60, items[7][1])]
+    with patch.object(decontamination, "_verified", wraps=decontamination._verified) as verified:
+        found = find_benchmark_items(table(spark, rows), table(spark, items, ("item_id", "text"))).collect()
+    assert ordered(row[:2] for row in found) == ordered([*((number, 100) for number in range(61)), (60, 7)])
+    assert verified.call_args.args[0].count() == len(found)
