@@ -4,6 +4,10 @@ At each level every child draws ``ln(u) / weight``, where ``u`` is a uniform has
 name, and the highest draw wins (the straw buckets of Weil et al., "CRUSH", 2006). A child wins in proportion to its
 weight, and its draw does not depend on its siblings. So when weights change, no document moves between two subtrees
 that both kept theirs.
+
+A *closed* shard keeps its weight in the tree but takes nothing. Its documents go to the open shard that lost by the
+least, summed over the levels. Draws are exponential, so what a child lost by is again a fair draw: the open shards
+still fill by their weights, and opening or closing one moves no document between the others.
 """
 
 from __future__ import annotations
@@ -21,40 +25,60 @@ from barriometer.operators.ranking import with_position
 from barriometer.sources.parquet import write_table
 
 _LEVELS = ("region", "rack", "number")
+_UNIFORM = f"(shiftrightunsigned(xxhash64(bigint(doc_id), _child.name), 11) + 0.5D) / {double(2**53)}"
+# The children of a node, each with the ``margin`` of its path: 0 if it won every draw so far, else below that.
+_CONTEST = let(
+    {"_draws": f"transform(_node.below, _child -> ln({_UNIFORM}) / _child.weight)", "_highest": "array_max(_draws)"},
+    """zip_with(_node.below, _draws, (_child, _draw) -> struct(
+        _node.margin + (_draw - _highest) AS margin,
+        _child.any_open AS any_open,
+        _child.all_open AS all_open,
+        _child.below AS below
+    ))""",
+)
 
 
 @dataclass(frozen=True)
 class Shard:
-    """A leaf of the tree. A rack or region weighs as much as its shards together; weight 0 drains a shard."""
+    """A leaf of the tree. A rack or region weighs as much as its shards together, open or closed."""
 
     region: str
     rack: str
     number: int
     weight: float = 1.0
+    is_open: bool = True
 
 
 def even_tree(shards: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> list[Shard]:
     """Shards of equal weight, numbered from 0, that fill one rack and one region after the other.
 
-    A shard that opens a new region takes documents only into itself. One that joins a region makes it heavier, so
-    that region's other shards also gain some documents and pass others on.
+    The rest of the last region is there but closed, so at any count one more shard takes documents only into itself.
     """
-    racks = [number // shards_per_rack for number in range(shards)]
-    return [Shard(f"region-{rack // racks_per_region}", f"rack-{rack}", number) for number, rack in enumerate(racks)]
+    places = shards + -shards % (shards_per_rack * racks_per_region)
+    racks = [number // shards_per_rack for number in range(places)]
+    return [
+        Shard(f"region-{rack // racks_per_region}", f"rack-{rack}", number, is_open=number < shards)
+        for number, rack in enumerate(racks)
+    ]
 
 
 def shard_of(tree: Sequence[Shard]) -> Column:
     """The number of the shard that ``doc_id`` falls in. Equal ids fall together, and null is an id like any other."""
     if len({shard.number for shard in tree}) < len(tree):
         raise ValueError("Shard numbers must differ.")
-    if not all(0 <= shard.weight < math.inf for shard in tree) or not any(shard.weight for shard in tree):
-        raise ValueError("Weights must be finite and not negative, and one must be positive.")
-    steps = {"_level0": _children([shard for shard in tree if shard.weight], 0)}
+    if not all(0 <= shard.weight < math.inf for shard in tree):
+        raise ValueError("Weights must be finite and not negative.")
+    weighted = [shard for shard in tree if shard.weight]
+    if not any(shard.is_open for shard in weighted):
+        raise ValueError("One shard must be open and have a positive weight.")
+    steps = {"_level0": f"array(struct(0D AS margin, {_children(weighted, 0)} AS below))"}
     for level in range(len(_LEVELS)):
-        uniform = f"(shiftrightunsigned(xxhash64(bigint(doc_id), _child.name), 11) + 0.5D) / {double(2**53)}"
-        draws = f"transform(_level{level}, (_child, _place) -> struct(ln({uniform}) / _child.weight, _place AS place))"
-        steps[f"_level{level + 1}"] = f"_level{level}[array_max({draws}).place].below"
-    return F.expr(let(steps, f"_level{len(_LEVELS)}"))
+        # Nothing behind a wholly open subtree can overtake it, so without closed shards only the winner is entered.
+        reached, bar = f"_reached{level}", f"_bar{level}"
+        steps[reached] = f"flatten(transform(_level{level}, _node -> {_CONTEST}))"
+        steps[bar] = f"coalesce(array_max(filter({reached}, _node -> _node.all_open).margin), double('-inf'))"
+        steps[f"_level{level + 1}"] = f"filter({reached}, _node -> _node.any_open AND _node.margin >= {bar})"
+    return F.expr(let(steps, f"array_max(_level{len(_LEVELS)}).below"))
 
 
 def assign_shards(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:
@@ -82,7 +106,7 @@ def write_shards(docs: DataFrame, tree: Sequence[Shard], table: str) -> None:
 
 
 def _children(shards: Sequence[Shard], level: int) -> str:
-    """SQL for the nodes of one level above these shards, each with its name, its weight and what lies below it."""
+    """SQL for the nodes of one level above these shards, each with its name, weight, state and what lies below."""
     if level == len(_LEVELS):
         return str(shards[0].number)
     subtrees = defaultdict(list)
@@ -90,6 +114,7 @@ def _children(shards: Sequence[Shard], level: int) -> str:
         subtrees[f"{level}/{getattr(shard, _LEVELS[level])}"].append(shard)
     nodes = (
         f"struct({text(name)} AS name, {double(math.fsum(shard.weight for shard in below))} AS weight, "
+        f"{any(shard.is_open for shard in below)} AS any_open, {all(shard.is_open for shard in below)} AS all_open, "
         f"{_children(below, level + 1)} AS below)"
         for name, below in sorted(subtrees.items())
     )

@@ -16,15 +16,26 @@ def placements(spark, *trees):
 
 
 def test_shards_fill_in_proportion_to_their_weight(spark):
-    tree = [replace(shard, weight=shard.number % 3) for shard in even_tree(12)]
+    tree = [replace(shard, weight=shard.number % 3) for shard in even_tree(12) if shard.is_open]
     sizes = Counter(shard for (shard,) in placements(spark, tree))
     assert [sizes[shard.number] for shard in tree] == pytest.approx([2000 * shard.weight for shard in tree], rel=0.08)
 
 
-def test_a_shard_in_a_new_region_takes_rows_only_into_itself(spark):
-    moved = [after for before, after in placements(spark, even_tree(24), even_tree(25)) if before != after]
-    assert set(moved) == {24}
-    assert len(moved) == pytest.approx(24_000 / 25, rel=0.1)
+@pytest.mark.parametrize("shards", [1, 12, 23, 24, 25])
+def test_one_more_shard_takes_rows_only_into_itself(spark, shards):
+    grown = placements(spark, even_tree(shards), even_tree(shards + 1))
+    moved = [after for before, after in grown if before != after]
+    assert set(moved) == {shards}
+    assert len(moved) == pytest.approx(24_000 / (shards + 1), rel=0.1)
+
+
+def test_closed_shards_hand_only_their_own_rows_to_all_others_by_weight(spark):
+    tree, closed = [replace(shard, weight=1 + shard.number % 2) for shard in even_tree(16)], {0, 1, 2, 3, 5, 12}
+    placed = placements(spark, tree, [replace(shard, is_open=shard.number not in closed) for shard in tree])
+    assert {before for before, after in placed if before != after} == closed
+    sizes = Counter(after for _, after in placed)
+    expected = {shard.number: 1600 * shard.weight for shard in tree if shard.number not in closed}
+    assert sizes == pytest.approx(expected, rel=0.08)
 
 
 def test_rows_move_only_into_subtrees_that_gain_weight(spark):
@@ -59,7 +70,10 @@ def test_other_columns_stay_and_shards_are_written_as_folders(spark, tmp_path):
     assert ordered(written.select("doc_id", "shard").collect()) == ordered(placed.select("doc_id", "shard").collect())
 
 
-@pytest.mark.parametrize("tree", [[], [Shard("a", "b", 0, -1)], [Shard("a", "b", 0), Shard("a", "c", 0)]])
+@pytest.mark.parametrize(
+    "tree",
+    [[], [Shard("a", "b", 0, -1)], [Shard("a", "b", 0, is_open=False)], [Shard("a", "b", 0), Shard("a", "c", 0)]],
+)
 def test_impossible_trees_are_refused(tree):
     with pytest.raises(ValueError):
         shard_of(tree)
