@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import urlsplit
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _FOLDER_LOCK = threading.Lock()
+_SCRATCH: ContextVar[list[str]] = ContextVar("scratch")
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,26 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, job: str) -> str:
+    """A new folder in shared storage. Inside :func:`scratch_space` it lasts until that block ends."""
+    folder = run_folder(spark, job)
+    _SCRATCH.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that this thread makes in the block. What leaves the block must not read them."""
+    folders: list[str] = []
+    token = _SCRATCH.set(folders)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, so that it can be reused and survives lost executors."""
     shared_folder(df.sparkSession)
@@ -81,7 +104,7 @@ def materialize_step(df: DataFrame) -> tuple[DataFrame, int]:
     A checkpoint keeps the size estimate of its plan. In a loop that joins its state with itself, that number gains
     digits exponentially and planning soon grinds to a halt; a written table has its true size.
     """
-    folder, observation = run_folder(df.sparkSession, "step"), Observation()
+    folder, observation = scratch_folder(df.sparkSession, "step"), Observation()
     df.observe(observation, F.expr("count(1) AS row_count")).write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder), observation.get["row_count"]
 
