@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barriometer.functions.sql import text
 from barriometer.llm.tables import TEXT, TextLookup, attach, columns, drop_rows, store
 from barriometer.operators.joins import Lookup, lookup_join
-from barriometer.runtime import parallelism, run_folder
+from barriometer.runtime import parallelism, scratch_folder, scratch_space
 from barriometer.sources.files import qualified
 from barriometer.sources.versions import current_version, new_version
 
@@ -192,12 +192,13 @@ class HashIndex:
 
 def index_documents(docs: DataFrame) -> HashIndex:
     """A new index of ``docs`` in shared storage."""
-    return HashIndex(docs.sparkSession, run_folder(docs.sparkSession, "hash-index")).insert(docs)
+    return HashIndex(docs.sparkSession, scratch_folder(docs.sparkSession, "hash-index")).insert(docs)
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """One row, with all its columns, of each group of equal texts; see :meth:`HashIndex.groups` for which."""
-    return index_documents(docs).kept_rows(docs)
+    with scratch_space(docs.sparkSession):
+        return index_documents(docs).kept_rows(docs)
 
 
 def _depth(table: Lookup) -> int:

@@ -24,7 +24,7 @@ from barriometer.llm.recurrence import recurring
 from barriometer.llm.tables import ROW_KEY, TextLookup, attach, columns, drop_rows, shares, store, texts
 from barriometer.operators.graph import connected_components
 from barriometer.operators.joins import salted_join, union_all
-from barriometer.runtime import Limit, parallelism, spread
+from barriometer.runtime import Limit, parallelism, scratch_space, spread
 
 # The longest inverted list that is probed without looking for a cheaper way through deletions.
 CROWDED_LIST = Limit("spark.barriometer.crowdedList", 64)
@@ -62,10 +62,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Of rows that repeat both id and text, one stays.
     """
-    rows = store(docs.groupBy(F.expr(f"{ROW_KEY} AS row_key")).count()).selectExpr("*", "row_key.doc_id")
-    labelled = _labelled(rows, _components(docs, _similarity(width, threshold)))
-    verdicts = labelled.selectExpr("row_key", "count", "label <=> doc_id AS keep_one")
-    return drop_rows(docs, verdicts.where("count > 1 OR NOT keep_one").drop("count"))
+    with scratch_space(docs.sparkSession):
+        rows = store(docs.groupBy(F.expr(f"{ROW_KEY} AS row_key")).count()).selectExpr("*", "row_key.doc_id")
+        labelled = _labelled(rows, _components(docs, _similarity(width, threshold)))
+        verdicts = labelled.selectExpr("row_key", "count", "label <=> doc_id AS keep_one")
+        return drop_rows(docs, verdicts.where("count > 1 OR NOT keep_one").drop("count"))
 
 
 def _similarity(width: int, threshold: float) -> Similarity:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barriometer.operators.joins import Lookup, lookup_join
-from barriometer.runtime import parallelism, run_folder
+from barriometer.runtime import parallelism, scratch_folder
 
 TEXT = "coalesce(string(text), '')"
 # Tells rows apart even where ids are null or repeated. Only rows with the same id and text share it.
@@ -54,7 +54,7 @@ def columns(*expressions: str) -> list[Column]:
 def store(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``df`` to shared storage and read it back, so that it is computed once and outlives executors."""
     spark = df.sparkSession
-    folder = folder or run_folder(spark, "step")
+    folder = folder or scratch_folder(spark, "step")
     with _releasing_shuffles(spark):
         df.write.parquet(folder, compression="zstd")
     return spark.read.schema(df.schema).parquet(folder)
