@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from barriometer.functions import sphere
 from barriometer.functions.sql import double
 from barriometer.operators.graph import connected_components
-from barriometer.operators.joins import Lookup, lookup_join, union_all
+from barriometer.operators.joins import Lookup, lookup_join, salted_join, union_all
 from barriometer.operators.proximity import aggregate_around_sparse
 from barriometer.operators.site_tree import box_aggregates, squared_length
 from barriometer.runtime import SITES_PER_CELL, materialize, materialize_with
 
-# Close sites are at most two cubes apart on each axis, so blocks of four cubes are searched two by two.
-_REACH, _BLOCK = 2, 4
+# Close sites are at most two cubes apart on each axis, so a cube searches one or two blocks along each.
+_REACH, _BLOCK = 2, 8
 # Each refinement cuts a cube's side in four. After this many, a box is as small as a position is precise.
 _SPLIT, _MAX_DEPTH = 4, 14
 _BOX = ("sites", "lon", "lat", *(f"{corner}_{axis}" for corner in ("low", "high") for axis in "xyz"))
@@ -70,7 +70,7 @@ def density_clusters(points: DataFrame, radius_m: float, min_points: int) -> Dat
             "*", "if(cluster IS NULL, 'noise', 'border') AS role"
         )
     )
-    return lookup_join(points, roles, ["lon", "lat"])
+    return salted_join(points, roles, ["lon", "lat"])
 
 
 def _cube(radius_m: float, depth: int, within: Sequence[str] = ()) -> str:
@@ -146,4 +146,5 @@ def _adjacent_cubes(cubes: Lookup, within: Sequence[str]) -> DataFrame:
     around = ", ".join(block("a_cube", (x, y, z)) for x in ways for y in ways for z in ways)
     first = _side(cubes, "a", "_label AS a", "_cube AS a_cube").table
     second = _side(cubes, "b", "_label AS b", "_cube AS b_cube", f"{block('_cube', (0, 0, 0))} AS _block")
-    return lookup_join(first.selectExpr("*", f"explode(array({around})) AS _block"), second, ["_block"], where="a < b")
+    visits = first.selectExpr("*", f"explode(array_distinct(array({around}))) AS _block")
+    return lookup_join(visits, second, ["_block"], where="a < b")

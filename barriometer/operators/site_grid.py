@@ -6,12 +6,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from barriometer.functions.sphere import SphereGrid, haversine_limit
+from barriometer.functions.sphere import SphereGrid, haversine, haversine_limit, reach_in_degrees
 from barriometer.operators.geometry import pinned
-from barriometer.operators.joins import Lookup, lookup_join, union_all
+from barriometer.operators.joins import Lookup, lookup_join, salted_join, union_all
 from barriometer.operators.site_tree import TO_TARGET, vector
 from barriometer.runtime import concurrently
 
+# In this form of the distance, mirror images come out exactly equal.
+HAVERSINE = haversine("lon", "lat", "target_lon", "target_lat")
+# A circle overlaps 2.25 cells on average if they are this many radii wide.
+_WIDE_CELL = 4
+
 
 @dataclass(frozen=True)
 class SiteGrid:
@@ -27,12 +32,10 @@ class SiteGrid:
     any_crowded: bool
 
     @classmethod
-    def of(cls, targets: DataFrame, radius_m: float, capacity: int | None, few_queries: bool = False) -> SiteGrid:
-        """With a ``capacity`` per cell the targets are read twice, so they should be materialized."""
+    def of(cls, targets: DataFrame, radius_m: float, capacity: int, few_queries: bool = False) -> SiteGrid:
+        """A cell holds up to ``capacity`` targets. They are read twice, so they should be materialized."""
         listed = _with_cell(targets, radius_m, "target_lon", "target_lat", all_nine=not few_queries)
         listed = listed.selectExpr("*", "false AS _crowded")
-        if capacity is None:
-            return cls(Lookup.of(listed), radius_m, few_queries, False)
         too_full = listed.groupBy("_cell").count().where(f"count > {capacity}").drop("count")
         cells, crowded = concurrently(targets.sparkSession, lambda: Lookup.of(listed), lambda: Lookup.of(too_full))
         if crowded.rows:
@@ -50,6 +53,32 @@ class SiteGrid:
         return lookup_join(queries, self.cells, ["_cell"], how, in_reach, add_keys=locate).drop("_cell", *vector("_"))
 
 
+def pairs_around_sparse(queries: DataFrame, targets: DataFrame, radius_m: float) -> DataFrame:
+    """Each query with each target in reach, where only a bounded number of queries lie near any one place.
+
+    A query stays in its own cell, and a target visits just the cells that its circle overlaps. It is the targets
+    that look up the queries, so a crowd of them is spread over tasks.
+    """
+    grid = SphereGrid(_WIDE_CELL * radius_m)
+    east, north = reach_in_degrees("target_lat", radius_m)
+
+    def visit(sites: DataFrame) -> DataFrame:
+        rows = f"sequence({grid.row(f'target_lat - {north}')}, {grid.row(f'target_lat + {north}')})"
+        steps = grid.columns_between("target_lon - _east", "target_lon + _east", "_columns")
+        cell = grid.cell("target_lon - _east", "_row", "_columns", "_step")
+        return (
+            sites.selectExpr("*", f"float({east}) AS _east", f"explode({rows}) AS _row")
+            .selectExpr("*", f"{grid.columns('_row')} AS _columns")
+            .selectExpr("*", f"explode(sequence(0, {steps})) AS _step")
+            .selectExpr("* EXCEPT (_row, _columns, _step)", f"{cell} AS _cell")
+        )
+
+    residents = _with_cell(queries, _WIDE_CELL * radius_m, "lon", "lat", all_nine=False)
+    in_box = f"abs(lat - target_lat) <= {north} AND least(abs(lon - target_lon), 360 - abs(lon - target_lon)) <= _east"
+    in_reach = f"if({in_box}, {HAVERSINE} <= {haversine_limit(radius_m)}, false)"
+    return salted_join(targets, residents, ["_cell"], where=in_reach, add_keys=visit).drop("_cell", "_east")
+
+
 def _with_cell(sites: DataFrame, radius_m: float, lon: str, lat: str, all_nine: bool) -> DataFrame:
     grid, steps = SphereGrid(radius_m), (-1, 0, 1) if all_nine else (0,)
     rows = sites.selectExpr("*", f"explode(array({', '.join(f'{grid.row(lat)} + {step}' for step in steps)})) AS _row")
