@@ -7,6 +7,7 @@ import struct
 import numpy as np
 import pyarrow as pa
 
+from barriometer.kernels.batches import slices
 from barriometer.kernels.wkb import from_arrow
 
 EXTENT = 4096
@@ -41,9 +42,9 @@ def encode_parts(features: pa.ListArray, earlier: pa.Array, name: str) -> pa.Arr
     keys = [field.name for field in features.type.value_type if field.name != "drawing"]
     heading = [_number(15, 2), _field(1, name.encode()), _number(5, EXTENT), *(_field(3, key.encode()) for key in keys)]
     parts = []
-    for rows, before in zip(features.to_pylist(), earlier.to_pylist()):
+    for rows, before in zip(features, earlier.to_pylist()):
         values, first_place, messages = {}, (before or 0) * len(keys), [] if before else list(heading)
-        for row in rows:
+        for row in (row for some in slices(rows.values) for row in some.to_pylist()):
             tags = b"".join(
                 _varint(number) + _varint(first_place + values.setdefault(_value(row[key]), len(values)))
                 for number, key in enumerate(keys)

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from barriometer.kernels import files, wkb
+from barriometer.kernels import files, mvt, wkb
 from barriometer.kernels.batches import slices
 from barriometer.kernels.rings import list_rings
+from barriometer.operators.geometry import arrow_function
 
 
 def circles(count, vertices=200):
@@ -61,3 +62,19 @@ def test_shapes_are_encoded_and_written_a_few_at_a_time(tmp_path, monkeypatch):
     written = pq.ParquetFile(tmp_path / "part-00000.parquet")
     assert written.num_row_groups > 1
     assert written.read() == encoded(None, pa.table(batch))
+
+
+def test_large_rows_that_lie_together_do_not_reach_a_kernel_at_once(spark):
+    def slice_bytes(values):
+        return pa.array([values.nbytes] * len(values), pa.int64())
+
+    rows = spark.range(0, 5000, numPartitions=1).selectExpr("repeat('x', if(id < 40, 100000, 1)) AS value")
+    sizes = [size for (size,) in rows.select(arrow_function(slice_bytes, "bigint")("value")).collect()]
+    assert len(sizes) == 5000 and max(sizes) < 300_000
+
+
+def test_a_crowded_tile_is_encoded_a_few_features_at_a_time():
+    features = pa.array([[{**{f"rate_{n}": 0.5 for n in range(10)}, "drawing": b"\x09\x00\x00"}] * 20_000])
+    with allocating_under(8 << 20):
+        (part,) = mvt.encode_parts(features, pa.array([None], pa.int64()), "zones").to_pylist()
+    assert part.count(b"\x22\x03\x09\x00\x00") == 20_000
