@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barriometer.functions.sphere import SphereGrid, haversine, haversine_limit, reach_in_degrees
 from barriometer.operators.geometry import pinned
 from barriometer.operators.joins import Lookup, lookup_join, salted_join, union_all
+from barriometer.operators.ranking import top_per_group
 from barriometer.operators.site_tree import TO_TARGET, vector
 from barriometer.runtime import concurrently
 
@@ -16,6 +18,8 @@ from barriometer.runtime import concurrently
 HAVERSINE = haversine("lon", "lat", "target_lon", "target_lat")
 # A circle overlaps 2.25 cells on average if they are this many radii wide.
 _WIDE_CELL = 4
+# Far more than the rounding error of the dot product of two positions.
+_DOT_SLACK = "1e-14D"
 
 
 @dataclass(frozen=True)
@@ -53,6 +57,49 @@ class SiteGrid:
         return lookup_join(queries, self.cells, ["_cell"], how, in_reach, add_keys=locate).drop("_cell", *vector("_"))
 
 
+@dataclass(frozen=True)
+class Neighbourhoods:
+    """One row per cell, which lists the targets of the nine cells around it; the list is null if they are too many.
+
+    A query meets a single row and ranks the list by itself, so its candidates are never shuffled or sorted as rows.
+    """
+
+    cells: Lookup
+    radius_m: float
+
+    @classmethod
+    def of(cls, targets: DataFrame, radius_m: float, capacity: int) -> Neighbourhoods:
+        """One target more than the ``capacity`` shows that a cell is crowded, so no more are gathered."""
+        columns = ("target_id", "target_lon", "target_lat")
+        listed = _with_cell(targets.select(*columns), radius_m, "target_lon", "target_lat", all_nine=True)
+        leading = top_per_group(listed, "target_lon, target_lat", ["_cell"], capacity + 1)
+        ordinates = (f"{value} AS {axis}" for axis, value in vector("", "target_lon", "target_lat").items())
+        target = f"struct({', '.join([*columns, *ordinates])})"
+        gathered = f"if(count(1) > {capacity}, NULL, collect_list({target})) AS _targets"
+        return cls(Lookup.of(leading.groupBy("_cell").agg(F.expr(gathered))), radius_m)
+
+    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
+        """Add ``_best``, the ``_haversine`` and ``target_id`` of up to ``k`` targets in reach, and ``_crowded``."""
+
+        def locate(rows: DataFrame) -> DataFrame:
+            return _with_cell(rows, self.radius_m, "lon", "lat", all_nine=False)
+
+        cells = self.cells.select("*", "_targets IS NULL AS _crowded")
+        met = pinned(lookup_join(queries, cells, ["_cell"], "left", add_keys=locate), **vector("_"))
+        # Dot products rank the targets without trigonometry, so only the winners and their near ties are measured.
+        scored = pinned(met, _dots="transform(_targets, t -> t.x * _x + t.y * _y + t.z * _z)")
+        bounded = pinned(scored, _least=f"coalesce(get(sort_array(_dots, false), {k - 1}) - {_DOT_SLACK}, -1D)")
+        gap = haversine("lon", "lat", "t.target_lon", "t.target_lat")
+        leading = "filter(_targets, (t, i) -> _dots[i] >= _least)"
+        measured = f"transform({leading}, t -> struct({gap} AS _haversine, t.target_id AS target_id))"
+        in_reach = f"filter({measured}, t -> t._haversine <= {haversine_limit(self.radius_m)})"
+        return bounded.selectExpr(
+            *queries.columns,
+            f"coalesce(slice(sort_array({in_reach}), 1, {k}), array()) AS _best",
+            "coalesce(_crowded, false) AS _crowded",
+        )
+
+
 def pairs_around_sparse(queries: DataFrame, targets: DataFrame, radius_m: float) -> DataFrame:
     """Each query with each target in reach, where only a bounded number of queries lie near any one place.
 

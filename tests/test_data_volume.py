@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from barriometer.operators.proximity import aggregate_around_sparse
+from barriometer.operators.proximity import aggregate_around_sparse, nearest
 from tests.brute_force.globe import distances
 from tests.compare import assert_same_rows, rows_of
 from tests.test_proximity import QUERIES, TARGETS, table
@@ -48,3 +48,14 @@ def test_sparse_sites_are_not_repeated_for_all_cells_around_them(spark, shuffled
 @pytest.mark.parametrize("radius_m", [0, 300, 3_000_000, 30_000_000])
 def test_circles_visit_each_cell_once_at_the_poles_and_the_antimeridian(spark, radius_m):
     assert_counts_neighbours(spark, QUERIES, TARGETS, radius_m)
+
+
+def test_the_candidates_of_a_nearest_search_are_not_shuffled(spark, shuffled_rows):
+    homes, schools = town(2, 4000), town(3, 100)
+    found = nearest(table(spark, homes, "id"), table(spark, schools, "target_id"), ["id"], 3, 1200)
+    expected = []
+    for n, home in enumerate(homes):
+        best = [(school, gap) for gap, school in sorted(zip(distances(home, schools), range(100)))[:3] if gap <= 1200]
+        expected += [(n, position, *hit) for position, hit in enumerate(best or [(None, None)], 1)]
+    assert_same_rows(rows_of(found), expected)
+    assert len(homes) < shuffled_rows() < 2 * len(homes)
