@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barriometer.functions import sphere
 from barriometer.functions.sql import double, let
 from barriometer.operators.joins import union_all
-from barriometer.operators.proximity import nearest
+from barriometer.operators.proximity import NearestIndex
 from barriometer.runtime import materialize, materialize_step
 
 # Dividing among a corner's second nearest site too saves a round or two.
@@ -37,22 +37,22 @@ def divide_among_sites(cells: DataFrame, sites: DataFrame, level: int) -> DataFr
         "CAST(array() AS array<bigint>) AS compared",
     )
     targets = sites.selectExpr("struct(site_id AS id, lon, lat) AS target_id", "lon", "lat")
-    settled = []
+    index, settled = NearestIndex.of(targets, _SITES_PER_CORNER), []
     while True:
         pieces, count = materialize_step(pieces.selectExpr("*", "monotonically_increasing_id() AS piece"))
         if not count:
             return union_all([*settled, pieces]).selectExpr("cx", "cy", "site.id AS site_id", "ring")
-        judged = materialize(pieces.join(_sites_of_corners(pieces, targets), "piece"))
+        judged = materialize(pieces.join(_sites_of_corners(pieces, count, index), "piece"))
         is_settled = F.expr("size(array_except(winners, compared)) = 0")
         settled.append(judged.where(is_settled & F.col("site").isNotNull()))
         pieces = _divided(judged.where(~is_settled))
 
 
-def _sites_of_corners(pieces: DataFrame, targets: DataFrame) -> DataFrame:
+def _sites_of_corners(pieces: DataFrame, count: int, index: NearestIndex) -> DataFrame:
     """For each piece, the ids of the ``winners`` of its corners, and the ``rivals``: these and the runners-up."""
     corners = pieces.selectExpr("piece", "posexplode(ring) AS (corner, at)")
     queries = corners.selectExpr("piece", "corner", "at.x AS lon", "least(90D, greatest(-90D, at.y)) AS lat")
-    return nearest(queries, targets, ["piece", "corner"], _SITES_PER_CORNER).groupBy("piece").agg(
+    return index.search(queries, ["piece", "corner"], few_queries=count < index.grid.cells.rows).groupBy("piece").agg(
         F.expr("collect_set(if(position = 1, target_id.id, NULL)) AS winners"),
         F.expr("sort_array(collect_set(target_id)) AS rivals"),
     )

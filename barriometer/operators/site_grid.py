@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,13 +78,20 @@ class Neighbourhoods:
         gathered = f"if(count(1) > {capacity}, NULL, collect_list({target})) AS _targets"
         return cls(Lookup.of(leading.groupBy("_cell").agg(F.expr(gathered))), radius_m)
 
-    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
-        """Add ``_best``, the ``_haversine`` and ``target_id`` of up to ``k`` targets in reach, and ``_crowded``."""
+    def nearest(self, queries: DataFrame, k: int, few_queries: bool = False) -> DataFrame:
+        """Add ``_best``, the ``_haversine`` and ``target_id`` of up to ``k`` targets in reach, and ``_crowded``.
+
+        With ``few_queries``, the cells that have none are dropped before a shuffle.
+        """
 
         def locate(rows: DataFrame) -> DataFrame:
             return _with_cell(rows, self.radius_m, "lon", "lat", all_nine=False)
 
         cells = self.cells.select("*", "_targets IS NULL AS _crowded")
+        if few_queries and not cells.fits_broadcast:
+            visited = Lookup.of(locate(queries).select("_cell").distinct())
+            if visited.fits_broadcast:
+                cells = replace(cells, table=lookup_join(cells.table, visited, ["_cell"], "left_semi"))
         met = pinned(lookup_join(queries, cells, ["_cell"], "left", add_keys=locate), **vector("_"))
         # Dot products rank the targets without trigonometry, so only the winners and their near ties are measured.
         scored = pinned(met, _dots="transform(_targets, t -> t.x * _x + t.y * _y + t.z * _z)")

@@ -1,10 +1,13 @@
 """How much the distance operators shuffle once their tables are too large to broadcast."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
-from barriometer.operators.proximity import aggregate_around_sparse, nearest
+from barriometer.operators.catchments import divide_among_sites
+from barriometer.operators.proximity import NearestIndex, aggregate_around_sparse, nearest
+from barriometer.operators.site_tree import SiteTree
 from tests.brute_force.globe import distances
 from tests.compare import assert_same_rows, rows_of
 from tests.test_proximity import QUERIES, TARGETS, table
@@ -59,3 +62,21 @@ def test_the_candidates_of_a_nearest_search_are_not_shuffled(spark, shuffled_row
         expected += [(n, position, *hit) for position, hit in enumerate(best or [(None, None)], 1)]
     assert_same_rows(rows_of(found), expected)
     assert len(homes) < shuffled_rows() < 2 * len(homes)
+
+
+def test_a_few_queries_do_not_shuffle_the_whole_index(spark, set_limits, shuffled_rows):
+    centres = town(4, 1000)
+    index = NearestIndex.of(table(spark, centres, "target_id"), within_m=100)
+    set_limits(broadcast_bytes=1000)
+    before = shuffled_rows()
+    found = index.search(table(spark, centres[:5], "id"), ["id"], few_queries=True)
+    assert_same_rows(rows_of(found), [(n, 1, n, 0.0) for n in range(5)])
+    assert shuffled_rows() - before < 50
+
+
+def test_all_cuts_of_the_catchments_share_one_index(spark, monkeypatch):
+    monkeypatch.setattr(SiteTree, "of", Mock(wraps=SiteTree.of))
+    cells = spark.createDataFrame([(0, 0)], "cx bigint, cy bigint")
+    pieces = divide_among_sites(cells, table(spark, [(0.001, 0.003), (0.006, 0.004)], "site_id"), -7)
+    assert_same_rows(rows_of(pieces.select("site_id")), [(0,), (1,)])
+    assert SiteTree.of.call_count == 1
