@@ -14,6 +14,7 @@ from barriometer.operators.vector_tiles import vector_tiles
 from barriometer.plans import ingest
 from barriometer.plans.bronze_checks import validate_bronze_geometries
 from barriometer.plans.exports import publish_points, read_window
+from barriometer.runtime import shuffle_partitions
 from barriometer.sources import geojson
 from barriometer.sources.bronze import land
 from barriometer.sources.files import read_files
@@ -90,6 +91,15 @@ def test_any_path_lands_inside_the_bronze_folder_and_is_found_again(spark):
     assert_same_rows(rows_of(read_files(spark, bronze).drop("fetched_at")), [(path, path.encode()) for path in paths])
 
 
+def test_many_small_files_are_read_by_a_bounded_number_of_tasks(spark, tmp_path):
+    names = [f"{number}.txt" for number in range(64 * shuffle_partitions(spark))]
+    for name in names:
+        (tmp_path / name).write_text(name)
+    files = read_files(spark, str(tmp_path))
+    assert files.rdd.getNumPartitions() == shuffle_partitions(spark)
+    assert_same_rows(rows_of(files.drop("fetched_at")), [(name, name.encode()) for name in names])
+
+
 def test_map_layer_reads_back(spark, layer, tmp_path):
     write_map_layer(layer, str(tmp_path), "code", {"code": "Code:", "the.name": "The name.:"})
     restored = geojson.read_geojson(spark, resolve(spark, str(tmp_path)), lines=True)
