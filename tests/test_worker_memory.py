@@ -11,7 +11,11 @@ import pyarrow.parquet as pq
 from barriometer.kernels import files, mvt, wkb
 from barriometer.kernels.batches import slices
 from barriometer.kernels.rings import list_rings
+from barriometer.operators.dissolve import outline_edges
 from barriometer.operators.geometry import arrow_function
+from barriometer.operators.shapes import Shapes
+from tests.builders import box, polygon
+from tests.compare import plan_of
 
 
 def circles(count, vertices=200):
@@ -78,3 +82,10 @@ def test_a_crowded_tile_is_encoded_a_few_features_at_a_time():
     with allocating_under(8 << 20):
         (part,) = mvt.encode_parts(features, pa.array([None], pa.int64()), "zones").to_pylist()
     assert part.count(b"\x22\x03\x09\x00\x00") == 20_000
+
+
+def test_outline_nodes_are_computed_by_one_worker_per_task(spark):
+    rows = [(1, polygon(box(0, 0, 2, 2))), (1, polygon(box(1, 1, 3, 3)))]
+    edges = outline_edges(Shapes.of(spark.createDataFrame(rows, "zone int, geometry binary"), ["zone"]))
+    assert plan_of(edges).count("ArrowEvalPython") == 1
+    assert edges.count() == 8
