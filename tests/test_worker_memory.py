@@ -1,5 +1,6 @@
 """The memory that a kernel needs beside its input does not follow the size of a batch."""
 
+import json
 import tracemalloc
 from contextlib import contextmanager
 from unittest.mock import Mock
@@ -14,6 +15,8 @@ from barriometer.kernels.rings import list_rings
 from barriometer.operators.dissolve import outline_edges
 from barriometer.operators.geometry import arrow_function
 from barriometer.operators.shapes import Shapes
+from barriometer.runtime import small_batches
+from barriometer.sources.files import for_each_partition
 from tests.builders import box, polygon
 from tests.compare import plan_of
 
@@ -23,6 +26,10 @@ def circles(count, vertices=200):
     return wkb.to_arrow([("Polygon", [[(turn + number).tobytes()]]) for number in range(count)])
 
 
+def wide_rows(spark):
+    return spark.range(0, 2000, numPartitions=1).selectExpr("repeat('x', 3000) || id AS value")
+
+
 @contextmanager
 def allocating_under(most_bytes):
     # Arrow imports pandas on first use, which is not the kernel's doing.
@@ -89,3 +96,30 @@ def test_outline_nodes_are_computed_by_one_worker_per_task(spark):
     edges = outline_edges(Shapes.of(spark.createDataFrame(rows, "zone int, geometry binary"), ["zone"]))
     assert plan_of(edges).count("ArrowEvalPython") == 1
     assert edges.count() == 8
+
+
+def test_a_writer_gets_all_rows_in_small_batches(spark, tmp_path):
+    def note_sizes(batches, path):
+        path.write_text(json.dumps([(len(batch), batch.nbytes) for batch in batches]))
+
+    for_each_partition(wide_rows(spark), note_sizes, path=tmp_path / "sizes")
+    rows, sizes = zip(*json.loads((tmp_path / "sizes").read_text()))
+    assert sum(rows) == 2000 and max(sizes) < 1 << 20
+
+
+def test_small_batches_leave_later_jobs_and_a_chosen_size_alone(spark):
+    def count_rows(batches):
+        return (pa.record_batch({"size": [len(batch)]}) for batch in batches)
+
+    def batch_rows():
+        return [size for (size,) in wide_rows(spark).mapInArrow(count_rows, "size bigint").collect()]
+
+    with small_batches(spark):
+        assert len(batch_rows()) > 1
+    assert batch_rows() == [2000]
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
+    try:
+        with small_batches(spark):
+            assert batch_rows() == [2000]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
