@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from barriometer.kernels import files, mvt, wkb
 from barriometer.kernels.batches import slices
@@ -15,9 +16,10 @@ from barriometer.kernels.rings import list_rings
 from barriometer.operators.dissolve import outline_edges
 from barriometer.operators.geometry import arrow_function
 from barriometer.operators.shapes import Shapes
+from barriometer.plans.gold import gold_schools
 from barriometer.runtime import small_batches
 from barriometer.sources.files import for_each_partition
-from tests.builders import box, polygon
+from tests.builders import box, point, polygon
 from tests.compare import plan_of
 
 
@@ -123,3 +125,29 @@ def test_small_batches_leave_later_jobs_and_a_chosen_size_alone(spark):
             assert batch_rows() == [2000]
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
+@pytest.fixture
+def refuse_large_batches(monkeypatch):
+    """Make the tasks fail in which the given module is handed a batch of 1 MiB or more."""
+
+    def small_slices(batch, *size):
+        assert batch.nbytes < 1 << 20
+        return slices(batch, *size)
+
+    return lambda module: monkeypatch.setattr(f"barriometer.{module}.slices", small_slices)
+
+
+def test_a_gold_table_is_written_in_small_batches(spark, tmp_path, refuse_large_batches):
+    codes, shapes = list(map(str, range(100))), wkb.encode(circles(100, vertices=3000))
+    tables = {
+        "districts": {"row_id": range(100), "coddistrit": codes, "nombre": codes, "codmuni": codes, "geometry": shapes},
+        "census_rows": {"row_id": [1], "distrito": ["Centre"], "poblacion_2024": [100.0]},
+        "name_aliases": {"census_name": ["CENTRE"], "district_name": ["CENTRO"]},
+        "schools": {"regimen": ["Público"], "geometry": [point(0.5, 0)]},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    refuse_large_batches("kernels.files")
+    gold = gold_schools(spark, str(tmp_path))
+    assert tuple(gold.selectExpr("count(1)", "sum(num_publicos)").first()) == (100, 2)
