@@ -17,6 +17,7 @@ from barriometer.operators.dissolve import outline_edges
 from barriometer.operators.geometry import arrow_function
 from barriometer.operators.shapes import Shapes
 from barriometer.plans.gold import gold_schools
+from barriometer.plans.territory import Territory
 from barriometer.runtime import small_batches
 from barriometer.sources.files import for_each_partition
 from tests.builders import box, point, polygon
@@ -151,3 +152,10 @@ def test_a_gold_table_is_written_in_small_batches(spark, tmp_path, refuse_large_
     refuse_large_batches("kernels.files")
     gold = gold_schools(spark, str(tmp_path))
     assert tuple(gold.selectExpr("count(1)", "sum(num_publicos)").first()) == (100, 2)
+
+
+def test_districts_are_merged_in_small_batches(spark, refuse_large_batches):
+    refuse_large_batches("operators.geometry")
+    pieces = pa.table({"coddistrit": np.arange(2000) % 1000, "geometry": wkb.encode(circles(2000))})
+    merged = Territory(spark.createDataFrame(pieces), Mock()).geometry
+    assert merged.where("size(geometry.parts) = 2").count() == 1000
