@@ -159,3 +159,9 @@ def test_districts_are_merged_in_small_batches(spark, refuse_large_batches):
     pieces = pa.table({"coddistrit": np.arange(2000) % 1000, "geometry": wkb.encode(circles(2000))})
     merged = Territory(spark.createDataFrame(pieces), Mock()).geometry
     assert merged.where("size(geometry.parts) = 2").count() == 1000
+
+
+def test_rings_are_decoded_in_small_batches(spark, refuse_large_batches):
+    refuse_large_batches("kernels.rings")
+    layer = spark.createDataFrame(pa.table({"zone": np.arange(1000), "geometry": wkb.encode(circles(1000))}))
+    assert Shapes.of(layer.coalesce(1), ["zone"]).rings.count() == 1000
