@@ -165,3 +165,15 @@ def test_rings_are_decoded_in_small_batches(spark, refuse_large_batches):
     refuse_large_batches("kernels.rings")
     layer = spark.createDataFrame(pa.table({"zone": np.arange(1000), "geometry": wkb.encode(circles(1000))}))
     assert Shapes.of(layer.coalesce(1), ["zone"]).rings.count() == 1000
+
+
+def test_copies_of_a_polygon_are_skipped_across_batches():
+    batch = pa.record_batch({"zone": ["a"] * 100, "geometry": wkb.encode(circles(100))})
+    assert sum(map(len, list_rings([batch] * 5))) == 100
+
+
+def test_a_task_remembers_a_bounded_number_of_polygons():
+    shapes = wkb.encode(circles(1000, vertices=3))
+    batches = (pa.record_batch({"zone": [zone] * 1000, "geometry": shapes}) for zone in range(60))
+    with allocating_under(4 << 20):
+        assert sum(map(len, list_rings(batches))) == 60_000
