@@ -78,6 +78,26 @@ def test_shapes_are_encoded_and_written_a_few_at_a_time(tmp_path, monkeypatch):
     assert written.read() == encoded(None, pa.table(batch))
 
 
+def test_a_writer_holds_one_row_group_and_none_of_its_input(tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "TaskContext", Mock(**{"get.return_value.partitionId.return_value": 0}))
+    batch, held = pa.record_batch({"zone": range(100), "geometry": circles(100)}), []
+
+    def received():
+        """As in a task, all columns of a batch are views of one message."""
+        for _ in range(100):
+            held.append(pa.total_allocated_bytes())
+            yield pa.ipc.read_record_batch(batch.serialize(), batch.schema)
+
+    def encoded(_, table):
+        return table.set_column(1, "geometry", wkb.encode(table["geometry"].combine_chunks()))
+
+    files.write_parquet(received(), tmp_path.as_uri(), encoded, "snappy")
+    written = pq.ParquetFile(tmp_path / "part-00000.parquet")
+    assert written.num_row_groups > 2
+    assert max(held) - held[0] < 1.25 * written.read_row_group(0).nbytes
+    assert written.read() == encoded(None, pa.Table.from_batches([batch] * 100))
+
+
 def test_large_rows_that_lie_together_do_not_reach_a_kernel_at_once(spark):
     def slice_bytes(values):
         return pa.array([values.nbytes] * len(values), pa.int64())
